@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,9 +18,9 @@ from stowage.sources.scratch import materialize
 # and the log-odds of its smoothed failure share single out the tasks that never work. Each feature
 # takes few values, which lets any number of runs be trained on as a small weighted table.
 _FEATURES = {
-    "is_first_run": "double(earlier_runs IS NULL)",
+    "is_first_run": "double(previous IS NULL)",
     "last_failed": "nvl(round(previous.share, 1), 0D)",
-    "failure_odds": "nvl(round(ln((earlier_failures + 0.2) / (earlier_runs - earlier_failures + 1)), 1), 0D)",
+    "failure_odds": "nvl(round(ln((earlier_failures + 0.2) / (earlier_successes + 1)), 1), 0D)",
 }
 _SCORE_STEPS = 1000
 
@@ -42,7 +42,7 @@ def run_features(events: DataFrame) -> DataFrame:
         F.count("*").alias("runs"), F.count_if("failed").alias("failures")
     )
     history = OrderedGroups.of(moments, ["config_id"], ["created_at"]).preceding(
-        earlier_runs=(F.sum, F.col("runs")),
+        earlier_successes=(F.sum, F.expr("runs - failures")),
         earlier_failures=(F.sum, F.col("failures")),
         previous=(F.max, F.expr("struct(created_at, failures / runs AS share)")),
     )
@@ -52,7 +52,7 @@ def run_features(events: DataFrame) -> DataFrame:
     return materialize(join_on(runs, features, ["config_id", "created_at"]))
 
 
-def fit(features: DataFrame) -> GeneralizedLinearRegressionModel:
+def fit(features: DataFrame) -> LogisticRegressionModel:
     """A logistic regression of failure on the features."""
     # One imagined first run of each outcome keeps the fit defined on a log that lacks either.
     prior = features.sparkSession.sql(
@@ -64,17 +64,15 @@ def fit(features: DataFrame) -> GeneralizedLinearRegressionModel:
         .groupBy(F.col("failed").cast("double").alias("label"), *_FEATURES)
         .count()
     )
-    regression = GeneralizedLinearRegression(
-        family="binomial", weightCol="count", regParam=1e-3, tol=1e-3
-    )
-    return regression.fit(_assembled(cells))
+    return LogisticRegression(weightCol="count", regParam=1e-3, tol=1e-4).fit(_assembled(cells))
 
 
-def score(model: GeneralizedLinearRegressionModel, features: DataFrame) -> DataFrame:
-    """Each run's `failure_probability`."""
-    return model.transform(_assembled(features)).selectExpr(
-        "id", "config_id", "failed", "prediction AS failure_probability"
-    )
+def score(model: LogisticRegressionModel, features: DataFrame) -> DataFrame:
+    """Each run's `failure_probability`, as a plain expression of the model's coefficients."""
+    weights = zip(_FEATURES, model.coefficients.toArray().tolist())
+    log_odds = sum(F.col(name) * weight for name, weight in weights) + model.intercept
+    probability = (1 / (1 + F.exp(-log_odds))).alias("failure_probability")
+    return features.select("id", "config_id", "failed", probability)
 
 
 def measure(scored: DataFrame) -> Quality:

@@ -10,9 +10,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
@@ -20,7 +19,8 @@ from pyspark.sql.types import IntegralType, StructType
 from stowage.operators.keys import ID
 from stowage.operators.schema import align_to, missing_columns
 from stowage.sources.dialects import DIALECTS
-from stowage.sources.jdbc import Database, DatabaseError, read_relation
+from stowage.sources.jdbc import Database, DatabaseError, Transaction, read_relation
+from stowage.sources.scratch import materialize
 from stowage.sources.table import Layout, Metrics, Receipt, observed, without_working_columns
 
 _RECEIPTS = "stowage_receipts"
@@ -55,7 +55,7 @@ class JdbcTable:
             if not (layout.generated_id and column.name == ID)
         ]
         parts += [f"PRIMARY KEY ({dialect.listed(layout.keys)})"] if layout.keys else []
-        with self.database.transaction(self.spark) as transaction:
+        with self._transaction() as transaction:
             if not transaction.has_table(self.name):
                 transaction.execute(f"CREATE TABLE {self._table} ({', '.join(parts)})")
             if not transaction.has_table(_RECEIPTS):
@@ -74,7 +74,7 @@ class JdbcTable:
     def receipt(self, label: str) -> Receipt | None:
         """The applied load of that label, if there is one."""
         query = f"SELECT receipt FROM {self._receipts} WHERE table_name = ? AND label = ?"
-        with self.database.transaction(self.spark) as transaction:
+        with self._transaction() as transaction:
             stored = transaction.scalar(query, self.name, label)
         return Receipt(**json.loads(stored)) if stored else None
 
@@ -103,67 +103,59 @@ class JdbcTable:
         if applied := self.receipt(label):
             return applied
         stored = self.schema
-        rows = align_to(rows, stored)
-        carried = without_working_columns(rows).schema
-        added = missing_columns(stored, carried)
-        settled = carried.names if mode == "insert_missing" else [*keys, *self.layout.fixed]
-        updated = [name for name in carried.names if name not in settled]
-
-        with self._staged(rows, carried, metrics) as (staging, measured):
-            sent = measured.pop("rows")
-            if not sent:
-                return Receipt(label, 0, [], measured)
-            with self.database.transaction(self.spark) as transaction:
-                for column in added:
-                    transaction.execute(f"ALTER TABLE {self._table} ADD {dialect.column(column)}")
-                changed = transaction.execute(
-                    dialect.insert(self.name, staging, carried.names)
-                    if mode == "append"
-                    else dialect.merge(self.name, staging, carried.names, keys, updated)
-                )
-                loaded = changed if mode == "insert_missing" else sent
-                receipt = Receipt(label, loaded, [column.name for column in added], measured)
-                transaction.execute(
-                    f"INSERT INTO {self._receipts} VALUES (?, ?, ?)",
-                    self.name,
-                    label,
-                    json.dumps(asdict(receipt)),
-                )
+        rows, observation = observed(align_to(rows, stored), metrics)
+        # The whole cluster computes the batch; only sending it is limited to a few connections.
+        batch = materialize(rows)
+        measured = dict(observation.get)
+        size = measured.pop("rows")
+        if not size:
+            return Receipt(label, 0, [], measured)
+
+        added = missing_columns(stored, batch.schema)
+        settled = batch.columns if mode == "insert_missing" else [*keys, *self.layout.fixed]
+        updated = [name for name in batch.columns if name not in settled]
+        with self._staged(batch, size) as staging, self._transaction() as transaction:
+            for column in added:
+                transaction.execute(f"ALTER TABLE {self._table} ADD {dialect.column(column)}")
+            changed = transaction.execute(
+                dialect.insert(self.name, staging, batch.columns)
+                if mode == "append"
+                else dialect.merge(self.name, staging, batch.columns, keys, updated)
+            )
+            loaded = changed if mode == "insert_missing" else size
+            receipt = Receipt(label, loaded, [column.name for column in added], measured)
+            entry = (self.name, label, json.dumps(asdict(receipt)))
+            transaction.execute(f"INSERT INTO {self._receipts} VALUES (?, ?, ?)", *entry)
         return receipt
 
     @contextmanager
-    def _staged(
-        self, rows: DataFrame, schema: StructType, metrics: Metrics | None
-    ) -> Iterator[tuple[str, dict[str, Any]]]:
-        """The name of a table that holds exactly these rows while the block runs, and their metrics.
+    def _staged(self, batch: DataFrame, size: int) -> Iterator[str]:
+        """The name of a new table that holds exactly the batch's rows while the block runs.
 
         An executor that is lost right after its commit has its rows written a second time. Counting
         shows that, and the batch is then staged afresh.
         """
         columns = ", ".join(
-            self._dialect.column(column, column.name in self.layout.keys) for column in schema
+            self._dialect.column(column, column.name in self.layout.keys) for column in batch.schema
         )
+        writer = batch.write.options(**self.database.options, numPartitions=self.connections)
         for _ in range(_STAGING_ATTEMPTS):
             name = f"stowage_staging_{uuid.uuid4().hex[:16]}"
             staging = self._dialect.quote(name)
-            with self.database.transaction(self.spark) as transaction:
+            with self._transaction() as transaction:
                 transaction.execute(f"CREATE TABLE {staging} ({columns})")
             try:
-                measured = self._write(rows, staging, metrics)
-                with self.database.transaction(self.spark) as transaction:
+                with self.database.redacting_errors():
+                    writer.save(format="jdbc", mode="append", dbtable=staging)
+                with self._transaction() as transaction:
                     staged = int(transaction.scalar(f"SELECT COUNT(*) FROM {staging}"))
-                if staged == measured["rows"]:
-                    yield name, measured
+                if staged == size:
+                    yield name
                     return
             finally:
-                with self.database.transaction(self.spark) as transaction:
+                with self._transaction() as transaction:
                     transaction.execute(f"DROP TABLE {staging}")
         raise DatabaseError(f"The batch for {self.name} could not be staged exactly once.")
 
-    def _write(self, rows: DataFrame, staging: str, metrics: Metrics | None) -> dict[str, Any]:
-        rows, observation = observed(rows, metrics)
-        with self.database.redacting_errors():
-            rows.write.format("jdbc").options(
-                **self.database.options, dbtable=staging, numPartitions=self.connections
-            ).mode("append").save()
-        return dict(observation.get)
+    def _transaction(self) -> AbstractContextManager[Transaction]:
+        return self.database.transaction(self.spark)
