@@ -19,6 +19,9 @@ def parse_object(text: Column | str, fields: str) -> Column:
         f"ARRAY<STRUCT<{fields}, _is_end BOOLEAN>>",
         _STRICT,
     )
-    return F.transform(
-        F.array(items), lambda parsed: F.when(F.get(parsed, 1)["_is_end"], F.get(parsed, 0))
-    )[0]
+
+    def first_if_ended(parsed: Column) -> Column:
+        return F.when(F.get(parsed, 1)["_is_end"], F.get(parsed, 0).dropFields("_is_end"))
+
+    # Going through a one-item array parses the text once, not once for each use of the result.
+    return F.transform(F.array(items), first_if_ended)[0]

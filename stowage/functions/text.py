@@ -62,7 +62,7 @@ def mask_digits(text: Column | str) -> Column:
 
 def parse_number(text: Column | str, pattern: str = "([0-9]+)") -> Column:
     """The BIGINT in the first group of `pattern`, which must match the whole text; else null."""
-    return F.regexp_extract(text, rf"\A{pattern}\z", 1).try_cast("bigint")
+    return empty_to_null(F.regexp_extract(text, rf"\A{pattern}\z", 1)).try_cast("bigint")
 
 
 def split_list(text: Column | str) -> Column:

@@ -31,11 +31,9 @@ def primary_key_checks(schema: StructType, keys: Sequence[str]) -> dict[str, Col
     }
 
 
-def split_by_checks(rows: DataFrame, checks: Checks) -> tuple[DataFrame, DataFrame]:
-    """The rows that pass every check, and the others with the first they fail in `refused_by`."""
-    refused_by = F.coalesce(*_failures(checks), F.lit(None).cast("string"))
-    refused = rows.where(refused_by.isNotNull()).withColumn("refused_by", refused_by)
-    return rows.where(refused_by.isNull()), refused
+def first_failed(checks: Checks) -> Column:
+    """The name of the first check that a row fails, or null if it passes them all."""
+    return F.coalesce(*_failures(checks), F.lit(None).cast("string"))
 
 
 def find_violations(

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.operators.columns import quote
 
+_SALT = "_salt"
+# Any key outside the hundred most frequent has less than 1% of the rows.
+_SALTED_KEYS = 100
+_SAMPLE_FRACTION = 0.01
 
-def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+
+def join_on(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on like-named columns, null equal to null, keeping the key columns of `rows`.
 
     `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
 
-    No side is forced into a broadcast: Spark broadcasts one only after checking its size, and
-    otherwise shuffles both and splits the partitions of hot keys. It can split only where both
-    sides come straight from a shuffle, which is not so for a side that was just aggregated on the
-    join key. Null-safe keys are hashed differently from grouping keys, so here it is always so.
+    Adaptive execution splits the partition of a hot key only where both sides come straight from
+    a shuffle, which is not so for a side that was just aggregated on the join key. Null-safe keys
+    are hashed differently from grouping keys, so in this join it is always so.
     """
     renamed = {key: f"_other_{place}" for place, key in enumerate(keys)}
     matches = " AND ".join(f"{quote(key)} <=> {theirs}" for key, theirs in renamed.items())
@@ -27,7 +33,46 @@ def join_on(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*renamed.values())
 
 
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_on` for many rows and a much smaller table that has few rows per key.
+
+    The table is broadcast if everything that it is read from fits the session's broadcast
+    threshold. Spark can't tell that by itself, as it takes a join of small tables to be as large
+    as their product. Otherwise both sides are shuffled, and the most frequent keys of `rows` are
+    salted so that no task gets all of one.
+    """
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    if _input_bytes(table) <= settings.autoBroadcastJoinThreshold():
+        return join_on(rows, F.broadcast(table), keys, how)
+
+    digest = F.xxhash64(*(F.col(quote(key)).cast(rows.schema[key].dataType) for key in keys))
+    frequent = (
+        rows.select(digest.alias("digest"))
+        .sample(_SAMPLE_FRACTION, seed=0)
+        .groupBy("digest")
+        .count()
+        .orderBy(F.desc("count"))
+        .take(_SALTED_KEYS)
+    )
+    is_hot = digest.isin([key.digest for key in frequent])
+    salts = F.when(is_hot, settings.numShufflePartitions() * 4).otherwise(1)
+    # A row's partition, unlike a random number, is the same when a lost task is run again.
+    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(salted, copies, [*keys, _SALT], how).drop(_SALT)
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of several tables, matched by column name. A column that a table lacks is null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """All rows of tables with the same columns, each with its table's name in a column `label`."""
-    named = (rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
-    return reduce(DataFrame.unionByName, named)
+    """All rows of several tables, each with its table's name in a column `label`."""
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    """The total size of the tables that rows are computed from. An unknown size counts as huge."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(inputs.apply(place).stats().sizeInBytes())) for place in range(inputs.size()))

@@ -1,14 +1,13 @@
 """Reducing versions of a row to one: deduplication, upsert and insert-missing.
 
-Keys compare null equal to null throughout, so that repeating a load never adds rows. Versions are
-reduced by aggregation: however often a key repeats, each input partition sends it on just once.
+Keys compare null equal to null throughout, so that repeating a load never adds rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.operators.columns import quote
@@ -16,44 +15,46 @@ from stowage.operators.joins import join_on
 from stowage.operators.schema import align_to
 
 VERSION = "_version"
+_RANK = "_rank"
 
 
-def last_per_key(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order_by: Sequence[str],
-    fixed: Collection[str] = (),
-    totals: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Keep the last whole row of each key in `order_by` order, nulls first.
+def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """Keep the last whole row of each key in `order_by` order, in which nulls come first.
 
-    Ties are broken by the other columns, so the result doesn't depend on partitioning. Columns in
-    `fixed` come from the key's first row instead. `totals` adds aggregates over all of a key's rows.
+    Spark applies the rank filter before the shuffle as well, so however often a key repeats, each
+    input partition sends it on once. Ties are broken by the other columns, which makes the result
+    independent of partitioning. Without keys, all rows stay.
     """
     if not keys:
-        raise ValueError("Rows can only be deduplicated by at least one key column.")
-    totals = totals or {}
-    order = [name for name in order_by if name not in keys]
-    changing = [name for name in rows.columns if name not in (*keys, *order, *fixed)]
-
-    def version(names: Collection[str]) -> Column:
-        return F.struct(*map(quote, dict.fromkeys([*order, *names])))
+        return rows
+    order = ", ".join(f"{quote(name)} DESC" for name in _total_order(rows, order_by))
+    rank = f"row_number() OVER (PARTITION BY {', '.join(map(quote, keys))} ORDER BY {order})"
+    return rows.selectExpr("*", f"{rank} AS {_RANK}").where(f"{_RANK} = 1").drop(_RANK)
 
-    unsortable = {name for name, kind in rows.dtypes if "map<" in kind or "variant" in kind}
-    if unsortable:
-        last = F.max_by(version(changing), version([n for n in changing if n not in unsortable]))
-        first = F.min_by(version(fixed), version([n for n in fixed if n not in unsortable]))
-    else:
-        last, first = F.max(version(changing)), F.min(version(fixed))
 
-    def source(name: str) -> str:
-        return ("" if name in keys else "_first." if name in fixed else "_last.") + quote(name)
+def summarize_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    totals: Mapping[str, Column],
+) -> DataFrame:
+    """Like `last_per_key`, with aggregates over all of a key's rows that add or replace columns.
 
-    named_totals = [total.alias(name) for name, total in totals.items()]
+    This aggregates partially before the shuffle, so it is as safe with a hot key, but slower.
+    """
+    others = [name for name in rows.columns if name not in (*keys, *totals)]
+    ranking = [name for name in _total_order(rows, order_by) if name not in keys]
+    rank = F.struct(*map(quote, ranking))
+    last = F.max(rank) if set(others) <= set(ranking) else F.max_by(F.struct("*"), rank)
     return (
         rows.groupBy(*map(quote, keys))
-        .agg(last.alias("_last"), first.alias("_first"), *named_totals)
-        .select(*map(source, rows.columns), *totals)
+        .agg(last.alias("_last"), *(total.alias(name) for name, total in totals.items()))
+        .select(
+            *(
+                f"_last.{quote(name)}" if name in others else quote(name)
+                for name in dict.fromkeys([*rows.columns, *totals])
+            )
+        )
     )
 
 
@@ -64,28 +65,29 @@ def merge_versions(
     fixed: Collection[str] = (),
     order_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Apply numbered batches to each other in one pass, as successive upserts would.
+    """Apply numbered, deduplicated batches to each other in one pass, as successive upserts would.
 
     Args:
         versions: the rows of all batches, with their batch's number in the column `VERSION`.
-        keys: the columns that identify a row.
+        keys: the columns that identify a row. A key has only as many rows as it has versions.
         carried: the columns that each batch has. It overwrites those, nulls included, and leaves
             the rest as they were.
         fixed: columns that keep the value they were inserted with.
-        order_by: ranks the rows of a key within a batch, if a batch can hold a key more than once.
+        order_by: ranks the versions of a key within a batch, if it can have several.
     """
-    rank = f"struct({', '.join([VERSION, *map(quote, order_by)])})" if order_by else VERSION
-
-    def current(name: str) -> Column:
-        without = [str(number) for number, columns in carried.items() if name not in columns]
-        eligible = f"if({VERSION} IN ({', '.join(without)}), NULL, {rank})" if without else rank
-        pick = "min_by" if name in fixed else "max_by"
-        return F.expr(f"{pick}({quote(name)}, {eligible}) AS {quote(name)}")
-
-    names = [name for name in versions.columns if name != VERSION]
-    values = [current(name) for name in names if name not in keys]
-    merged = versions.groupBy(*map(quote, keys)).agg(F.max(VERSION), *values)
-    return merged.select(*map(quote, names))
+    history = Window.partitionBy(*map(quote, keys)).orderBy(
+        *(F.desc(quote(name)) for name in [VERSION, *order_by])
+    )
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    picked = {_RANK: F.row_number().over(history)}
+    for name in set(versions.columns) - {VERSION}:
+        carriers = [number for number, columns in carried.items() if name in columns]
+        if carriers and (name in fixed or len(carriers) < len(carried)):
+            # The struct tells a null that a batch carried from a column that it lacked.
+            cell = F.when(F.col(VERSION).isin(carriers), F.struct(F.col(quote(name)).alias("value")))
+            pick = F.last if name in fixed else F.first
+            picked[name] = pick(cell, ignorenulls=True).over(whole)["value"]
+    return versions.withColumns(picked).where(f"{_RANK} = 1").drop(_RANK, VERSION)
 
 
 def upsert(
@@ -116,3 +118,9 @@ def with_generated_ids(rows: DataFrame, name: str, after: int) -> DataFrame:
     are gaps. The ids are settled only once written: store the result before using them.
     """
     return rows.select((F.monotonically_increasing_id() + (after + 1)).alias(name), "*")
+
+
+def _total_order(rows: DataFrame, order_by: Sequence[str]) -> list[str]:
+    """`order_by`, followed by every other column that can be sorted."""
+    sortable = (name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    return list(dict.fromkeys([*order_by, *sortable]))

@@ -1,7 +1,7 @@
 """Running totals, neighbours, positions and medians within groups of any size.
 
 A window over a key sends all of the key's rows to one task, and one busy tenant can hold a third
-of a log. Here the sorted rows are cut into stretches of equal size, regardless of where groups
+of a log. Here the sorted rows are cut into stretches of a fixed size, regardless of where groups
 begin and end. A window then only spans a group's rows in one stretch, and starts from a single row
 that sums up the group's earlier stretches.
 """
@@ -33,10 +33,13 @@ class OrderedGroups:
     order_by: Sequence[str]
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> OrderedGroups:
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], stretch_rows: int = 10_000
+    ) -> OrderedGroups:
         """Cut rows into stretches, and store them so that the cuts outlast a lost executor."""
-        ranges = rows.repartitionByRange(*keys, *order_by)
-        return cls(materialize(ranges.withColumn(_STRETCH, F.spark_partition_id())), keys, order_by)
+        in_order = rows.repartitionByRange(*keys, *order_by).sortWithinPartitions(*keys, *order_by)
+        stretch = F.expr(f"monotonically_increasing_id() div {stretch_rows}")
+        return cls(materialize(in_order.withColumn(_STRETCH, stretch)), keys, order_by)
 
     @property
     def rows(self) -> DataFrame:

@@ -48,7 +48,7 @@ _CREATE_TABLE = re.compile(
     re.IGNORECASE | re.DOTALL,
 )
 _COLUMN = re.compile(
-    r"""(?:\A|,)\s*(?!(?:PRIMARY|UNIQUE|CONSTRAINT|CHECK|FOREIGN|KEY|INDEX)\b)"""
+    r"""\s*(?!(?:PRIMARY|UNIQUE|CONSTRAINT|CHECK|FOREIGN|KEY|INDEX)\b)"""
     r"""["`]?(\w+)["`]?\s+(\w+(?:\s*\([\d\s,]+\))?)""",
     re.IGNORECASE,
 )
@@ -83,10 +83,11 @@ def declared_schema(definition: str | None, table: str) -> T.StructType | None:
     statement = _CREATE_TABLE.match(definition or "")
     if statement is None or statement[1].lower() != table.strip().lower():
         return None
+    columns = filter(None, map(_COLUMN.match, _list_items(statement[2])))
     return T.StructType.fromDDL(
         ", ".join(
             f"{quote(name)} {_SPARK_TYPE_NAMES.get(kind.lower(), kind)}"
-            for name, kind in _COLUMN.findall(statement[2])
+            for name, kind in (column.groups() for column in columns)
         )
     )
 
@@ -134,3 +135,15 @@ def type_checks(incoming: T.StructType, stored: T.StructType) -> dict[str, Colum
         else:
             checks[f"{column.name}_type"] = value.isNull() | value.try_cast(target).isNotNull()
     return checks
+
+
+def _list_items(sql: str) -> list[str]:
+    """The parts of SQL between the commas that lie outside all parentheses and string literals."""
+    items, depth = [""], 0
+    for piece in re.split(r"([(),])", re.sub(r"'[^']*'|--.*", "", sql)):
+        depth += (piece == "(") - (piece == ")")
+        if piece == "," and depth == 0:
+            items.append("")
+        else:
+            items[-1] += piece
+    return items

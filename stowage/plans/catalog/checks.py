@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions.text import is_filled, split_list, strip
 from stowage.operators.constraints import Checks, find_violations
-from stowage.operators.joins import join_on
+from stowage.operators.joins import lookup
 from stowage.operators.keys import ID
 from stowage.plans.catalog.model import SOURCE_TYPES, Catalog
 
@@ -25,7 +25,7 @@ def validate_catalog(catalog: Catalog) -> DataFrame:
 
     def orphans(entity: str, entries: DataFrame, parents: DataFrame, key: str) -> DataFrame:
         problem = "missing_object" if key == "object_id" else "missing_parent"
-        return problems(entity, join_on(entries, parents, [key], "left_anti"), {problem: "false"})
+        return problems(entity, lookup(entries, parents, [key], "left_anti"), {problem: "false"})
 
     source_type = F.col("source_type")
     has_dsn = (source_type == "sqlserver") & is_filled(strip("source_dsn"))
@@ -94,7 +94,7 @@ def resolve_upsert_keys(
         )
     )
     tasks = catalog.tasks.select("task_id", "object_id")
-    return join_on(tasks, resolved, ["object_id"]).drop("object_id")
+    return lookup(tasks, resolved, ["object_id"]).drop("object_id")
 
 
 def _of_destination(lists: Mapping[str, Sequence[str]]) -> Column:

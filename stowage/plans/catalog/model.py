@@ -10,14 +10,16 @@ The catalog grows with the business, so no join here forces a broadcast.
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.functions.text import parse_number, strip
-from stowage.operators.joins import join_on
+from stowage.functions.text import strip
+from stowage.operators.encryption import SecretKey, decrypt_columns
+from stowage.operators.joins import lookup
 from stowage.sources.dataset import read_table
 
 SCOPES = ("group", "company", "agency")
@@ -95,9 +97,10 @@ class Catalog:
 
     @cached_property
     def tasks(self) -> DataFrame:
-        """All tasks, with the default schedule filled in."""
+        """All tasks, with the default schedule. `config_id` is the id as logs and loaders write it."""
         return self.agency_task.selectExpr(
             "id AS task_id",
+            "string(id) AS config_id",
             "agency_id",
             "object_catalog_id AS object_id",
             "extract_sql",
@@ -111,23 +114,23 @@ class Catalog:
     @cached_property
     def company_lineage(self) -> DataFrame:
         """The companies whose group exists, with its columns."""
-        return join_on(self.companies, self.groups, ["group_id"])
+        return lookup(self.companies, self.groups, ["group_id"])
 
     @cached_property
     def agency_lineage(self) -> DataFrame:
         """The agencies whose company and group exist, with their columns."""
-        return join_on(self.agencies, self.company_lineage, ["company_id"])
+        return lookup(self.agencies, self.company_lineage, ["company_id"])
 
     @cached_property
     def task_lineage(self) -> DataFrame:
         """The tasks whose agency, company and group exist, with their columns."""
-        return join_on(self.tasks, self.agency_lineage, ["agency_id"])
+        return lookup(self.tasks, self.agency_lineage, ["agency_id"])
 
     @cached_property
     def runnable_tasks(self) -> DataFrame:
         """The active tasks whose object, agency, company and group all exist and are enabled."""
         return (
-            join_on(self.task_lineage, self.objects, ["object_id"])
+            lookup(self.task_lineage, self.objects, ["object_id"])
             .where("is_active AND object_enabled")
             .where("agency_enabled AND company_enabled AND group_enabled")
             .withColumn("task_name", F.concat_ws(" | ", "group_name", "company_name", "agency_name"))
@@ -166,16 +169,31 @@ class Catalog:
             .select("scope", "token", "owner.*")
         )
 
-    def tasks_served_to(self, scope: str, token: str | None = None) -> DataFrame:
+    def decrypted(self, key: SecretKey, only: Collection[str] | None = None) -> Catalog:
+        """The catalog with all its credentials, or `only` some, in plain text; null if unreadable."""
+
+        def opened(table: DataFrame, credentials: Sequence[str]) -> DataFrame:
+            wanted = [name for name in credentials if only is None or name in only]
+            return decrypt_columns(table, wanted, key) if wanted else table
+
+        return replace(
+            self,
+            client_group=opened(self.client_group, WAREHOUSE_CREDENTIALS),
+            company=opened(self.company, SOURCE_CREDENTIALS),
+        )
+
+    def tasks_served_to(self, scope: str | None, token: str | None = None) -> DataFrame:
         """The runnable tasks that loaders of a scope are given: all of them, or one token's.
 
         A company's loader only gets the tasks marked for it, so that it can run beside the loaders
-        of its agencies.
+        of its agencies. Without scope and token, these are the runnable tasks of all tenants.
 
         Raises:
             UnknownTokenError: no tenant of that scope has the token.
             TenantDisabledError: the tenant that has it may not load at present.
         """
+        if scope is None and token is None:
+            return self.runnable_tasks
         if scope not in SCOPES:
             raise ValueError(f"Unknown scope {scope!r}; use one of {SCOPES}.")
         served = self.runnable_tasks.where(f"{scope}_token != ''")
@@ -203,11 +221,6 @@ def access_state(scope: str) -> Column:
     return F.expr(f"CASE {cases} ELSE 'ok' END").alias("state")
 
 
-def task_id_of(config_id: Column | str) -> Column:
-    """The task that a log or a cached list names: `config_id` must be exactly its decimal id."""
-    return parse_number(config_id, "(0|-?[1-9][0-9]*)").alias("task_id")
-
-
 def token_digest(token: str) -> str:
     """A stand-in for a token that is safe to show in query plans, paths and labels."""
     return hashlib.sha256(token.encode()).hexdigest()

@@ -54,6 +54,13 @@ def group_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tasks.group_settings(Catalog.read(spark, data_dir))
 
 
+def loader_settings(
+    spark: SparkSession, data_dir: str, key: SecretKey = sample.SECRET_KEY
+) -> DataFrame:
+    """Build the settings and decrypted connections that each loader is served beside its tasks."""
+    return tasks.loader_settings(Catalog.read(spark, data_dir), key)
+
+
 def due_tasks(spark: SparkSession, data_dir: str, as_of: datetime = sample.AS_OF) -> DataFrame:
     """List the runnable tasks that are due, and why."""
     return tasks.due_tasks(
@@ -86,6 +93,12 @@ def detect_task_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.detect_task_changes(read_table(spark, data_dir, "config_snapshots"))
 
 
+def task_list_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where each loader's latest cached task list is behind the catalog."""
+    cached = read_table(spark, data_dir, "config_snapshots")
+    return snapshots.task_list_drift(cached, Catalog.read(spark, data_dir))
+
+
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the catalog entries that would make loads fail or tasks never run."""
     return checks.validate_catalog(Catalog.read(spark, data_dir))

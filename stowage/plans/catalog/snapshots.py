@@ -11,7 +11,8 @@ from stowage.operators.diff import diff_tables
 from stowage.operators.joins import join_on
 from stowage.operators.merge import last_per_key
 from stowage.operators.ordered import OrderedGroups
-from stowage.plans.catalog.model import DEFAULT_SOURCE_TYPE
+from stowage.plans.catalog.model import DEFAULT_SCHEDULE_SECONDS, DEFAULT_SOURCE_TYPE, Catalog
+from stowage.plans.catalog.tasks import describe_tasks
 
 # Each connection setting: the JSON fields that may hold it, in order of precedence, and its default.
 CONNECTION_FIELDS: dict[str, tuple[list[str], str | int]] = {
@@ -107,6 +108,31 @@ def detect_task_changes(snapshots: DataFrame) -> DataFrame:
     return changes.withColumnRenamed("newer_id", "snapshot_id")
 
 
+def task_list_drift(snapshots: DataFrame, catalog: Catalog) -> DataFrame:
+    """How each loader's latest cached list differs from the list that it would be served now.
+
+    Changes are from the cache to the catalog: a 'removed' task is one that the loader still runs
+    but shouldn't. A loader whose token is unknown or disabled has all its tasks removed.
+    """
+    fields = ["schedule_seconds", "extract_sql", "load_table", "upsert_keys"]
+    order = ["fetched_at", "snapshot_id"]
+    latest = last_per_key(snapshots.select("token", *order), ["token"], order)
+    entries = list_entries(snapshots.join(latest, "snapshot_id", "left_semi"))
+    cached = distinct_entries(entries.select("snapshot_id", "config_id", "list_position", *fields))
+    tokens = "array(group_token, agency_token, if(run_on_company_token, company_token, NULL))"
+    served = (
+        describe_tasks(catalog.runnable_tasks)
+        .selectExpr(f"explode(array_distinct({tokens})) AS token", "config_id", *fields)
+        .where("token != ''")
+    )
+    return diff_tables(
+        cached.fillna(DEFAULT_SCHEDULE_SECONDS, "schedule_seconds"),
+        join_on(served, latest, ["token"]),
+        ["snapshot_id", "config_id"],
+        fields,
+    )
+
+
 def _first_present(aliases: list[str], default: str | int) -> Column:
     kind = "INT" if isinstance(default, int) else "STRING"
     present = "if(to_json(record.{0}) IN ('0', '\"\"'), NULL, try_cast(record.{0} AS {1}))"

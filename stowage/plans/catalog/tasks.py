@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stowage.functions.text import empty_to_null, or_empty, split_list
 from stowage.functions.times import SECOND, instant, interval, iso_text
 from stowage.operators.encryption import SecretKey, decrypt_columns
-from stowage.operators.joins import join_on
+from stowage.operators.joins import lookup, union_all
 from stowage.operators.ordered import with_position
 from stowage.plans.catalog.model import (
     DEFAULT_REFRESH_SECONDS,
@@ -18,7 +18,8 @@ from stowage.plans.catalog.model import (
     SOURCE_CREDENTIALS,
     WAREHOUSE_CREDENTIALS,
     Catalog,
-    task_id_of,
+    access_state,
+    tenant_identity,
 )
 
 _DDL = ("create_table_sql", "constraint_name", "create_constraint_sql")
@@ -82,7 +83,7 @@ def group_tasks(catalog: Catalog, key: SecretKey, token: str | None = None) -> D
     sources = catalog.companies.select(
         "company_id", "source_type", "source_port", *SOURCE_CREDENTIALS
     )
-    return join_on(tasks, decrypt_columns(sources, SOURCE_CREDENTIALS, key), ["company_id"])
+    return lookup(tasks, decrypt_columns(sources, SOURCE_CREDENTIALS, key), ["company_id"])
 
 
 def groups_with_unreadable_credentials(catalog: Catalog, key: SecretKey) -> DataFrame:
@@ -118,6 +119,41 @@ def group_settings(catalog: Catalog) -> DataFrame:
     )
 
 
+def loader_settings(catalog: Catalog, key: SecretKey) -> DataFrame:
+    """What each loader that may run is served beside its tasks: logging, refresh and connections.
+
+    Credentials are decrypted, and null if that fails. A group's loader has no source of its own.
+    """
+    opened = catalog.decrypted(key)
+    inherited = {
+        "log_verbose": F.expr("verbose_logging IS TRUE"),
+        "refresh_seconds": F.coalesce("refresh_seconds", F.lit(DEFAULT_REFRESH_SECONDS)),
+    }
+    levels = {
+        "group": opened.groups.join(group_settings(catalog).drop("group_name"), "group_id"),
+        "company": opened.company_lineage.withColumns(inherited),
+        "agency": opened.agency_lineage.withColumns(inherited),
+    }
+    served = (
+        level.where(access_state(scope) == "ok").selectExpr("*", *tenant_identity(scope))
+        for scope, level in levels.items()
+    )
+    return (
+        union_all(served)
+        .where("token != ''")
+        .select(
+            "scope",
+            "tenant_id",
+            *inherited,
+            "warehouse_port",
+            *WAREHOUSE_CREDENTIALS,
+            "source_type",
+            "source_port",
+            *SOURCE_CREDENTIALS,
+        )
+    )
+
+
 def due_tasks(
     catalog: Catalog, events: DataFrame, snapshots: DataFrame, as_of: datetime
 ) -> DataFrame:
@@ -129,7 +165,7 @@ def due_tasks(
     now = instant(as_of)
     attempts = (
         events.where(F.col("created_at") <= now)
-        .groupBy(task_id_of("config_id"))
+        .groupBy("config_id")
         .agg(F.max("created_at").alias("last_attempt"))
     )
     cached = (
@@ -139,7 +175,7 @@ def due_tasks(
             "snapshot_id",
             "posexplode(arrays_zip(configs.id, configs.schedule_seconds)) AS (place, entry)",
         )
-        .groupBy(task_id_of("entry.id"))
+        .groupBy(F.col("entry.id").alias("config_id"))
         .agg(
             F.max_by(
                 F.coalesce("entry.schedule_seconds", F.lit(DEFAULT_SCHEDULE_SECONDS)),
@@ -154,8 +190,8 @@ def due_tasks(
         .when(now - last_attempt >= interval(SECOND) * schedule, "elapsed")
     )
     return (
-        catalog.runnable_tasks.join(attempts, "task_id", "left")
-        .join(cached, "task_id", "left")
+        catalog.runnable_tasks.join(attempts, "config_id", "left")
+        .join(cached, "config_id", "left")
         .select("task_id", schedule, last_attempt, reason.alias("reason"))
         .where("reason IS NOT NULL")
     )

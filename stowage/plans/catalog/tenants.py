@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.operators.encryption import SecretKey, decrypt_columns
-from stowage.operators.joins import join_on
+from stowage.operators.encryption import SecretKey
+from stowage.operators.joins import lookup, union_all
 from stowage.plans.catalog.model import SCOPES, Catalog, access_state, tenant_identity
 
 
@@ -18,7 +16,7 @@ def resolve_identity(records: DataFrame, catalog: Catalog) -> DataFrame:
     That is `tenant_id`, `group_id`, `group_name`, `company_name` ('' for a group) and `state`, all
     null if the token is unknown in that scope.
     """
-    return join_on(records, catalog.token_owners, ["scope", "token"], "left")
+    return lookup(records, catalog.token_owners, ["scope", "token"], "left")
 
 
 def tenant_profiles(catalog: Catalog, key: SecretKey) -> DataFrame:
@@ -27,18 +25,17 @@ def tenant_profiles(catalog: Catalog, key: SecretKey) -> DataFrame:
     The state is 'unknown' without a token or with an ancestor missing. User names and passwords
     are left out; hosts and database names are decrypted, once for each tenant that owns them.
     """
-    groups = decrypt_columns(catalog.groups, ["warehouse_host", "warehouse_database"], key)
-    own_sources = decrypt_columns(catalog.companies, ["source_host"], key)
-    companies = join_on(own_sources, groups, ["group_id"], "left")
-    agencies = join_on(catalog.agencies, companies, ["company_id"], "left")
+    catalog = catalog.decrypted(key, only=["warehouse_host", "warehouse_database", "source_host"])
+    companies = lookup(catalog.companies, catalog.groups, ["group_id"], "left")
+    agencies = lookup(catalog.agencies, companies, ["company_id"], "left")
     is_known = F.expr("token != '' AND group_enabled IS NOT NULL")
     profiles = (
         level.selectExpr("*", *tenant_identity(scope)).withColumn(
             "state", F.when(is_known, access_state(scope)).otherwise("unknown")
         )
-        for scope, level in zip(SCOPES, (groups, companies, agencies))
+        for scope, level in zip(SCOPES, (catalog.groups, companies, agencies))
     )
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), profiles).select(
+    return union_all(profiles).select(
         "scope",
         "tenant_id",
         "state",

@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from stowage.plans.monitoring.logs import IS_PENDING_ERROR
 from stowage.sources.stored_table import StoredTable
+from stowage.sources.table import WORKING
+
+_IS_NAMED = f"{WORKING}is_named"
+_WAS_CHANGED = f"{WORKING}was_changed"
 
 
 def acknowledge_events(events: DataFrame, ids: DataFrame, target: StoredTable) -> int:
@@ -14,8 +18,8 @@ def acknowledge_events(events: DataFrame, ids: DataFrame, target: StoredTable) -
 
     Returns how many of them were pending.
     """
-    named = ids.selectExpr("id", "true AS _is_named").distinct()
-    return _publish(events.join(named, "id", "left"), "_is_named", target)
+    named = ids.selectExpr("id", f"true AS {_IS_NAMED}").distinct()
+    return _publish(events.join(named, "id", "left"), _IS_NAMED, target)
 
 
 def acknowledge_all_errors(events: DataFrame, target: StoredTable) -> int:
@@ -40,9 +44,9 @@ def acknowledgement_outcomes(events: DataFrame, ids: DataFrame) -> DataFrame:
 def _publish(events: DataFrame, is_chosen: str, target: StoredTable) -> int:
     updated = events.withColumns(
         {
-            "_was_changed": F.expr(f"{is_chosen} AND is_acknowledged = 0"),
+            _WAS_CHANGED: F.expr(f"{is_chosen} AND is_acknowledged = 0"),
             "is_acknowledged": F.expr(f"if({is_chosen}, 1, is_acknowledged)"),
         }
     )
-    receipt = target.replace(updated, metrics={"acknowledged": F.count_if("_was_changed")})
+    receipt = target.replace(updated, metrics={"acknowledged": F.count_if(_WAS_CHANGED)})
     return receipt.metrics["acknowledged"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions.text import parse_number
 from stowage.functions.times import MINUTE, interval, period_number
-from stowage.operators.joins import join_on
+from stowage.operators.joins import join_on, lookup
 from stowage.plans.catalog.model import SCOPES, Catalog
 from stowage.plans.ingest.requests import (
     OWNERSHIP_PRECEDENCE,
@@ -28,7 +28,7 @@ def task_ownership(requests: DataFrame, catalog: Catalog) -> DataFrame:
     )
     tokens = " ".join(f"WHEN '{scope}' THEN {scope}_token" for scope in SCOPES)
     return (
-        join_on(marks, catalog.task_lineage, ["task_id"], "left")
+        lookup(marks, catalog.task_lineage, ["task_id"], "left")
         .withColumn("is_owned", F.expr(f"token = CASE scope {tokens} END"))
         .selectExpr(
             "request_id",

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from stowage.functions.masking import token_preview
 from stowage.functions.text import parse_number
-from stowage.operators.joins import join_on
+from stowage.operators.joins import lookup
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.catalog.tenants import resolve_identity
 from stowage.plans.ingest.requests import BY_REQUEST, id_range, run_reports
@@ -42,7 +42,7 @@ def judge_reports(requests: DataFrame, catalog: Catalog) -> DataFrame:
         {"rows_loaded": rows_loaded, "task_id": parse_number("body.config_id")}
     )
     tasks = catalog.task_lineage.selectExpr("task_id", "group_id", "company_name AS task_company")
-    return join_on(reports, tasks, ["task_id", "group_id"], "left").selectExpr(
+    return lookup(reports, tasks, ["task_id", "group_id"], "left").selectExpr(
         "request_id",
         "started_at AS created_at",
         "token",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions import text
 from stowage.operators.components import connected_components
-from stowage.operators.joins import join_on
+from stowage.operators.joins import join_on, lookup
 from stowage.plans.monitoring.logs import IS_ERROR
 from stowage.sources.scratch import materialize
 
@@ -58,7 +58,7 @@ def cluster_error_causes(events: DataFrame, min_similarity: float = 0.5) -> Data
         wordings.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     )
     causes = join_on(members.select("wording", "component"), _describe(members), ["component"])
-    return join_on(errors, causes, ["wording"]).drop("wording", "component", "is_acknowledged")
+    return lookup(errors, causes, ["wording"]).drop("wording", "component", "is_acknowledged")
 
 
 def _similar_pairs(wordings: DataFrame, min_similarity: float) -> DataFrame:

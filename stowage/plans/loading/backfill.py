@@ -8,15 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stowage.operators.joins import join_on
+from stowage.operators.joins import join_on, lookup
 from stowage.operators.ordered import OrderedGroups
 from stowage.plans.dealership import AGENCY, CHANGE_TIME
 from stowage.plans.loading.spec import LoadSpec
-from stowage.plans.loading.sync import TableSync
+from stowage.plans.loading.sync import TableSync, batch_label
 from stowage.sources.scratch import materialize
 from stowage.sources.stored_table import StoredTable
 
-_FIRST_ROUND = "first_round"
+_PROGRESS = (AGENCY, "round_no", "rows_extracted", "watermark")
 
 
 class Backfill:
@@ -24,85 +24,82 @@ class Backfill:
 
     A round never splits rows of the same change time, as a watermark couldn't tell them apart.
     Each stores its data and then its watermarks, and a new run goes on from the stored ones.
+    A stored row keeps the `round_no` that inserted it.
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: LoadSpec, shares: int = 8):
-        in_rounds = replace(
+        in_time_order = replace(
             spec,
             order_by=(CHANGE_TIME, *spec.order_by),
-            columns=spec.columns and (*spec.columns, _FIRST_ROUND),
-            fixed=(*spec.fixed, _FIRST_ROUND),
+            columns=spec.columns and (*spec.columns, "round_no"),
+            fixed=(*spec.fixed, "round_no"),
         )
-        self.sync = TableSync(spark, path, in_rounds)
+        self.sync = TableSync(spark, path, in_time_order)
         self.watermarks = StoredTable(spark, f"{path}/watermarks")
         self.shares = shares
 
     def run(self, source: DataFrame) -> None:
-        """Load round after round until no agency has stamped rows left."""
+        """Load until no agency has stamped rows left."""
         stamped = source.where(F.col(CHANGE_TIME).isNotNull())
         plan = self._plan(stamped)
-        self.watermarks.create(plan.schema)
-        bounds = plan.groupBy(AGENCY).agg(
-            F.min("round_no").alias("_next_round"),
-            F.min("first_change").alias("_start"),
-            F.collect_list("watermark").alias("_watermarks"),
-        )
-        round_no = f"_next_round + size(filter(_watermarks, passed -> passed < {CHANGE_TIME}))"
-        rows = (
-            join_on(stamped, bounds, [AGENCY])
-            .where(f"{CHANGE_TIME} >= _start")
-            .select(*source.columns, F.expr(round_no).alias(_FIRST_ROUND))
-        )
+        progress = plan.select(*_PROGRESS)
+        self.watermarks.create(progress.schema)
 
         def store_watermarks(number: int) -> None:
-            self.watermarks.append(plan.where(F.col("round_no") == number), f"round-{number}")
+            self.watermarks.append(progress.where(F.col("round_no") == number), batch_label(number))
 
-        self.sync.load_batches(rows, _FIRST_ROUND, store_watermarks)
+        rows = lookup(stamped, plan, [AGENCY]).where(
+            f"({CHANGE_TIME} > previous_watermark) IS NOT FALSE AND {CHANGE_TIME} <= watermark"
+        )
+        self.sync.load_batches(rows.select(*source.columns, "round_no"), "round_no", store_watermarks)
 
     def report(self) -> DataFrame:
         """Per agency and round: the rows extracted, the new watermark, and its rows in the table."""
-        inserted = self.sync.read().groupBy(AGENCY, F.col(_FIRST_ROUND).alias("round_no")).count()
+        inserted = self.sync.read().groupBy(AGENCY, "round_no").count()
         so_far = F.sum("count").over(Window.partitionBy(AGENCY).orderBy("round_no"))
-        return join_on(self.watermarks.read(), inserted, [AGENCY, "round_no"], "left").select(
-            AGENCY, "round_no", "rows_extracted", "watermark", so_far.alias("table_rows")
-        )
+        steps = join_on(self.watermarks.read(), inserted, [AGENCY, "round_no"], "left")
+        return steps.select(*_PROGRESS, so_far.alias("table_rows"))
 
     def _plan(self, stamped: DataFrame) -> DataFrame:
-        """Each agency's remaining rounds, at most `shares`, worked out from change times alone.
+        """Each agency's remaining watermarks, at most `shares`, worked out from change times alone.
 
-        A round ends at the first change time that fills the agency's quota. Ties make it overshoot,
-        so where it ends depends on where the last one did.
+        A round ends at the change time that fills the agency's quota. Ties make it overshoot, so
+        where it ends depends on where the one before did.
         """
-        ladder = self._ladder(stamped)
-        first_round = len(self.watermarks.loads()) + 1
-        ahead, rounds = ladder.withColumn("taken", F.lit(0)), []
-        for number in range(first_round, first_round + self.shares):
-            step = materialize(
-                ahead.where("earlier >= taken AND earlier < taken + quota")
-                .groupBy(AGENCY)
-                .agg(
-                    F.lit(number).alias("round_no"),
-                    F.sum("count").alias("rows_extracted"),
-                    F.min(CHANGE_TIME).alias("first_change"),
-                    F.max(CHANGE_TIME).alias("watermark"),
-                    F.expr("max(earlier + count) AS taken"),
+        ties = stamped.groupBy(AGENCY, CHANGE_TIME).agg(F.count("*").alias("tied"))
+        ordered = OrderedGroups.of(ties, [AGENCY], [CHANGE_TIME])
+        counted = ordered.preceding(earlier=(F.sum, F.col("tied"))).rows
+        ladder = materialize(counted.fillna(0, "earlier"))
+        first = len(self.watermarks.loads()) + 1
+        steps = [materialize(self._starting_points(ladder))]
+        for number in range(first, first + self.shares):
+            step = (
+                lookup(ladder, steps[-1].where("taken < total"), [AGENCY])
+                .where("least(taken + quota, total) BETWEEN earlier + 1 AND earlier + tied")
+                .selectExpr(
+                    AGENCY,
+                    "total",
+                    "quota",
+                    f"{number} AS round_no",
+                    "earlier + tied - taken AS rows_extracted",
+                    "earlier + tied AS taken",
+                    "watermark AS previous_watermark",
+                    f"{CHANGE_TIME} AS watermark",
                 )
             )
-            rounds.append(step.drop("taken"))
-            ahead = join_on(ladder, step.select(AGENCY, "taken"), [AGENCY])
-        return materialize(reduce(DataFrame.union, rounds).hint("rebalance"))
-
-    def _ladder(self, stamped: DataFrame) -> DataFrame:
-        """Each change time still to load, with its `count`, the rows `earlier`, and the `quota`."""
-        counts = stamped.groupBy(AGENCY, CHANGE_TIME).count()
-        quotas = stamped.groupBy(AGENCY).agg(
-            F.expr(f"(count(*) + {self.shares - 1}) div {self.shares} AS quota")
-        )
+            steps.append(materialize(step))
+        planned = reduce(DataFrame.union, steps[1:]).select(*_PROGRESS, "previous_watermark")
+        return materialize(planned.hint("rebalance", "round_no"))
+
+    def _starting_points(self, ladder: DataFrame) -> DataFrame:
+        """Each agency's `total` rows, `quota`, stored `watermark`, and rows `taken` up to that."""
         if self.watermarks.loads():
-            reached = self.watermarks.read().groupBy(AGENCY).agg(F.max("watermark").alias("reached"))
-            counts = join_on(counts, reached, [AGENCY], "left").where(
-                f"reached IS NULL OR {CHANGE_TIME} > reached"
-            )
-        ordered = OrderedGroups.of(counts, [AGENCY], [CHANGE_TIME])
-        ladder = ordered.preceding(earlier=(F.sum, F.col("count"))).rows.fillna(0, ["earlier"])
-        return materialize(join_on(ladder, quotas, [AGENCY]))
+            stored = self.watermarks.read().groupBy(AGENCY).agg(F.max("watermark").alias("watermark"))
+            ladder = lookup(ladder, stored, [AGENCY], "left")
+        else:
+            ladder = ladder.withColumn("watermark", F.lit(None).cast("timestamp_ntz"))
+        return ladder.groupBy(AGENCY, "watermark").agg(
+            F.expr("sum(tied) AS total"),
+            F.expr(f"(sum(tied) + {self.shares - 1}) div {self.shares} AS quota"),
+            F.expr(f"sum(if({CHANGE_TIME} <= watermark, tied, 0)) AS taken"),
+        )

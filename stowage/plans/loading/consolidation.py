@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from stowage.operators.cleaning import clean_cells
 from stowage.operators.columns import canonicalize_columns
-from stowage.operators.joins import join_on
+from stowage.operators.joins import lookup
 from stowage.operators.keys import resolve_key
 from stowage.operators.merge import last_per_key
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.dealership import AGENCY
 from stowage.plans.loading.spec import LoadSpec
-from stowage.sources.scratch import materialize
 from stowage.sources.stored_table import StoredTable
 from stowage.sources.table import Layout, Receipt
 
@@ -34,7 +33,7 @@ def consolidate_sources(source: DataFrame, catalog: Catalog, spec: LoadSpec) ->
     keys = ["group_id", *resolve_key(columns, spec.keys, spec.natural_key).columns]
     wanted = list(dict.fromkeys([*keys, "company_id", "task_id", *columns]))
     order = ["company_id", "task_id", *spec.order_by]
-    rows = join_on(cleaned, materialize(last_tasks), [AGENCY])
+    rows = lookup(cleaned, last_tasks, [AGENCY])
     return last_per_key(rows.select(*dict.fromkeys([*wanted, *order])), keys, order).select(*wanted)
 
 

@@ -20,7 +20,7 @@ from stowage.functions.text import is_filled
 from stowage.operators.cleaning import FULL_CLEANING, NUL_ONLY, clean_cells
 from stowage.operators.columns import canonicalize_columns, synonyms_of
 from stowage.operators.keys import ID, ResolvedKey, resolve_key
-from stowage.operators.merge import last_per_key
+from stowage.operators.merge import summarize_per_key
 from stowage.operators.schema import conform_types
 from stowage.plans.catalog.model import SOURCE_TYPES, Catalog, token_digest
 from stowage.plans.dealership import CHANGE_TIME, LOAD_ORDER, NATURAL_KEYS, SYNONYMS
@@ -78,10 +78,7 @@ class LoadCycle:
 
         Returns each task's `event_type`, `rows_extracted`, `rows_loaded`, `watermark` and `detail`.
         """
-        if token is not None and scope is None:
-            raise ValueError("A token needs its scope: 'group', 'company' or 'agency'.")
-        served = catalog.runnable_tasks if scope is None else catalog.tasks_served_to(scope, token)
-        served = served.where(F.col("destination").isin(*self.sources))
+        served = catalog.tasks_served_to(scope, token).where(F.col("destination").isin(*self.sources))
         label = self._open_cycle(f"{scope or 'all'}-{token_digest(token or '')[:12]}")
         if not self.outcomes.receipt(label):
             tasks = materialize(self._with_watermarks(served))
@@ -162,7 +159,7 @@ class LoadCycle:
         table = self.table(kind.object_id)
         if key.columns:
             totals = {"source_rows": F.count("*"), "last_change": F.max(CHANGE_TIME)}
-            rows = last_per_key(rows, ["task_id", *key.columns], LOAD_ORDER, totals=totals)
+            rows = summarize_per_key(rows, [*reversed(key.columns), "task_id"], LOAD_ORDER, totals)
             table.create(rows.schema, layout).upsert(rows, label)
         else:
             rows = rows.selectExpr("*", "1L AS source_rows", f"{CHANGE_TIME} AS last_change")
@@ -221,7 +218,7 @@ def _run_events(outcomes: DataFrame, served: DataFrame, scope: str | None) -> Da
         f"nvl({scope or 'company'}_token, '') AS token",
         "group_name",
         "company_name",
-        "string(task_id) AS config_id",
+        "config_id",
         "task_name",
         "event_type",
         "detail",

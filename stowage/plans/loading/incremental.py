@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions.times import instant
 from stowage.functions.watermarks import FIRST_WATERMARK, extract_start, is_incremental
-from stowage.operators.joins import join_on
+from stowage.operators.joins import lookup
 from stowage.plans.dealership import AGENCY, BATCH, CHANGE_TIME
 from stowage.plans.loading.spec import LoadSpec
 from stowage.plans.loading.sync import LoadReport, TableSync, batch_label, batch_numbers
@@ -34,7 +34,7 @@ def extract_for_tasks(
     )
     comparison = ">=" if reread_boundary else ">"
     return (
-        join_on(source, bounds, [AGENCY])
+        lookup(source, bounds, [AGENCY])
         .where(f"is_full OR {CHANGE_TIME} {comparison} _start")
         .drop("_start")
     )
@@ -77,7 +77,7 @@ class IncrementalSync:
         if self.watermarks.loads():
             stored = self.watermarks.read()
             is_behind = changed_at < F.col("watermark")
-            changed = join_on(stamped, stored, [by], "left").where(~is_behind.eqNullSafe(True))
+            changed = lookup(stamped, stored, [by], "left").where(~is_behind.eqNullSafe(True))
             stamps = stamps.union(stored)
         # Rows behind a watermark can't raise it, so the stamps need not be filtered as well.
         advanced = stamps.groupBy(by).agg(F.max("watermark").alias("watermark"))

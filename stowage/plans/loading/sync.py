@@ -7,11 +7,11 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import datetime, timezone
+from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,9 +20,9 @@ from stowage.functions.text import fold_case_and_accents
 from stowage.operators import schema
 from stowage.operators.cleaning import clean_cells
 from stowage.operators.columns import canonicalize_columns, quote
-from stowage.operators.constraints import primary_key_checks, split_by_checks
+from stowage.operators.constraints import first_failed, primary_key_checks
 from stowage.operators.keys import ID, resolve_key
-from stowage.operators.merge import last_per_key
+from stowage.operators.merge import last_per_key, summarize_per_key
 from stowage.plans.dealership import BATCH
 from stowage.plans.loading.spec import LoadSpec
 from stowage.sources.journal import Journal
@@ -32,7 +32,8 @@ from stowage.sources.table import WORKING, Layout, Metrics, Receipt, Table, with
 log = logging.getLogger(__name__)
 
 _BATCH = f"{WORKING}batch"
-_COPIES = f"{WORKING}copies"
+_REFUSED_BY = f"{WORKING}refused_by"
+_COUNTS = ("count(1) AS extracted", f"count({_REFUSED_BY}) AS refused")
 _FOLDED = "_folded"
 _EVENT_COLUMNS = """
     created_at TIMESTAMP_NTZ, event_type STRING, detail STRING, label STRING, rows_extracted BIGINT,
@@ -41,7 +42,7 @@ _EVENT_COLUMNS = """
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What became of one batch's rows. Loaded rows count whether or not they changed anything."""
+    """What became of one batch's rows. Upserted rows count whether or not they changed anything."""
 
     label: str
     rows_extracted: int = 0
@@ -51,20 +52,6 @@ class LoadReport:
     added_columns: list[str] = field(default_factory=list)
 
 
-@dataclass(frozen=True)
-class _Prepared:
-    """Extract rows in the table's shape, split into those it takes and those it refuses."""
-
-    accepted: DataFrame
-    refused: DataFrame | None
-    layout: Layout
-
-    def batch(self, number: Any) -> _Prepared:
-        is_member = F.col(_BATCH) == number
-        refused = None if self.refused is None else self.refused.where(is_member)
-        return _Prepared(self.accepted.where(is_member), refused, self.layout)
-
-
 def batch_numbers(extracts: DataFrame, batch_column: str = BATCH) -> list[Any]:
     """The batches among extracted rows, in load order: one value per load that is to be run."""
     return sorted(row[0] for row in extracts.select(batch_column).distinct().collect())
@@ -80,6 +67,7 @@ class TableSync:
 
     A batch's data is published first, then its progress is recorded, then its event is logged.
     Each step is skipped if it was done before, so a label must always stand for the same rows.
+    An extract is read more than once: `materialize` one that comes from a live database.
 
     Args:
         spark: the session.
@@ -115,7 +103,8 @@ class TableSync:
         if not extract.columns:
             return LoadReport(label)
         with self._logging_failure(label):
-            return self._load(self._prepare(extract), label, after_publish)
+            rows, layout = self._prepare(extract)
+            return self._load(rows, layout, label, rows.selectExpr(*_COUNTS).first(), after_publish)
 
     def load_batches(
         self,
@@ -128,12 +117,15 @@ class TableSync:
         `after_publish` is given the number of each batch between its data and its progress.
         """
         with self._logging_failure("setup"):
-            prepared = self._prepare(extracts.withColumn(_BATCH, F.col(batch_column)))
+            rows, layout = self._prepare(extracts.withColumn(_BATCH, F.col(batch_column)))
+            batches = sorted(rows.groupBy(_BATCH).agg(*map(F.expr, _COUNTS)).collect())
         reports = []
-        for number in batch_numbers(extracts, batch_column):
+        for counts in batches:
+            number = counts[_BATCH]
             label, callback = batch_label(number), after_publish and partial(after_publish, number)
             with self._logging_failure(label):
-                reports.append(self._load(prepared.batch(number), label, callback))
+                batch = rows.where(F.col(_BATCH) == number)
+                reports.append(self._load(batch, layout, label, counts, callback))
         return reports
 
     def create_table(self, extract: DataFrame) -> None:
@@ -148,39 +140,36 @@ class TableSync:
         return rows
 
     def read_events(self) -> DataFrame:
-        """One 'ok' event per loaded batch, with its report and totals, and one 'error' per failure."""
+        """An 'ok' event per loaded batch, with its report and totals, and an 'error' per failure."""
         totals = self.table.read().agg(*self._totals).schema if self._totals else []
         return self.events.read(StructType([*StructType.fromDDL(_EVENT_COLUMNS), *totals]))
 
-    def _prepare(self, extract: DataFrame) -> _Prepared:
+    def _prepare(self, extract: DataFrame) -> tuple[DataFrame, Layout]:
+        """Create the table if need be. Returns the rows, each with why it is refused, if it is."""
         spec = self.spec
         rows, keys = self._shape(extract)
-        folded = [name for name, kind in rows.dtypes if name in keys and kind == "string"]
-        folded = folded if spec.fold_keys else []
-        rows = rows.withColumns({key + _FOLDED: fold_case_and_accents(quote(key)) for key in folded})
+        texts = [name for name, kind in rows.dtypes if name in keys and kind == "string"]
+        folded = {key: key + _FOLDED for key in texts if spec.fold_keys}
+        rows = rows.withColumns({to: fold_case_and_accents(quote(key)) for key, to in folded.items()})
         incoming = without_working_columns(rows).schema
         layout = Layout(
-            keys=[key + _FOLDED if key in folded else key for key in keys],
+            keys=[folded.get(key, key) for key in keys],
             fixed=[*spec.fixed, *folded],
             generated_id=spec.generate_id and ID not in map(str.lower, incoming.names),
         )
         declared = schema.declared_schema(spec.definition, spec.table) or incoming
-        key_columns = StructType([incoming[key] for key in layout.keys])
-        self.table.create(
-            StructType([*declared, *schema.missing_columns(declared, key_columns)]), layout
-        )
+        self.table.create(StructType([*declared, *schema.missing_columns(declared, incoming)]), layout)
 
         stored = self.table.schema
         checks = primary_key_checks(incoming, keys) if spec.primary_key and keys else {}
         checks |= schema.type_checks(incoming, stored) | dict(spec.checks)
-        accepted, refused = split_by_checks(rows, checks) if checks else (rows, None)
-        return _Prepared(schema.align_to(accepted, stored), refused, layout.spelled_as(stored))
+        return rows.withColumn(_REFUSED_BY, first_failed(checks)), layout.spelled_as(stored)
 
     def _shape(self, extract: DataFrame) -> tuple[DataFrame, list[str]]:
         """The extract with warehouse names, cells and types, and its key columns."""
         spec = self.spec
-        ordered = extract.select("*", *map(_copy_of, spec.order_by, self._order))
-        rows = canonicalize_columns(ordered, spec.table, spec.synonyms)
+        order = {copy: F.col(quote(name)) for copy, name in zip(self._order, spec.order_by)}
+        rows = canonicalize_columns(extract.withColumns(order), spec.table, spec.synonyms)
         working = [name for name in rows.columns if name.startswith(WORKING)]
         if spec.columns is not None:
             rows = rows.select(*map(quote, spec.columns), *working)
@@ -192,12 +181,28 @@ class TableSync:
         return schema.conform_types(cleaned, spec.types, keep=working), key.columns
 
     def _load(
-        self, batch: _Prepared, label: str, after_publish: Callable[[], Any] | None = None
+        self,
+        rows: DataFrame,
+        layout: Layout,
+        label: str,
+        counts: Row,
+        after_publish: Callable[[], Any] | None,
     ) -> LoadReport:
         if recorded := self.progress.get(label):
             report = LoadReport(**recorded)
         else:
-            report = self._publish(batch, label)
+            if counts.refused:
+                refused = rows.where(F.isnotnull(_REFUSED_BY))
+                self.quarantine.append(refused.withColumnRenamed(_REFUSED_BY, "refused_by"), label)
+            receipt = self._store(rows.where(F.isnull(_REFUSED_BY)), layout, label)
+            report = LoadReport(
+                label=label,
+                rows_extracted=counts.extracted,
+                rows_refused=counts.refused,
+                rows_duplicate=counts.extracted - counts.refused - receipt.rows,
+                rows_loaded=receipt.rows,
+                added_columns=receipt.added_columns,
+            )
             if after_publish is not None:
                 after_publish()
             self.progress.record(label, asdict(report))
@@ -208,43 +213,35 @@ class TableSync:
             log.info("%s: %s", self.spec.table, report)
         return report
 
-    def _publish(self, batch: _Prepared, label: str) -> LoadReport:
-        refused = 0 if batch.refused is None else self.quarantine.append(batch.refused, label).rows
-        receipt = self._store(batch.accepted, batch.layout, label)
-        accepted = receipt.metrics["accepted"]
-        return LoadReport(
-            label=label,
-            rows_extracted=accepted + refused,
-            rows_refused=refused,
-            rows_duplicate=accepted - receipt.rows,
-            rows_loaded=receipt.rows,
-            added_columns=receipt.added_columns,
-        )
-
     def _store(self, rows: DataFrame, layout: Layout, label: str) -> Receipt:
         """Append without a key, insert the missing if no column can change, and otherwise upsert."""
+        # Converting to the table's types can make keys equal, so it comes before deduplication.
+        rows = schema.align_to(rows.drop(_BATCH, _REFUSED_BY), self.table.schema)
         if not layout.keys:
-            return self.table.append(rows, label, {"accepted": F.count("*")})
-        latest = last_per_key(
-            rows.drop(_BATCH), layout.keys, self._order, layout.fixed, {_COPIES: F.count("*")}
-        )
-        if set(without_working_columns(rows).columns) <= {*layout.keys, *layout.fixed}:
-            return self.table.insert_missing(latest, label, {"accepted": F.lit(rows.count())})
-        return self.table.upsert(latest, label, {"accepted": F.zeroifnull(F.sum(_COPIES))})
+            return self.table.append(rows, label)
+        first_spellings = {
+            name: F.min_by(quote(name), F.struct(*self._order, quote(name)))
+            for name in layout.fixed
+            if name + _FOLDED in layout.keys
+        }
+        if first_spellings:
+            latest = summarize_per_key(rows, layout.keys, self._order, first_spellings)
+        else:
+            latest = last_per_key(rows, layout.keys, self._order)
+        if set(rows.columns) <= {*layout.keys, *layout.fixed, *self._order}:
+            return self.table.insert_missing(latest, label)
+        return self.table.upsert(latest, label)
 
     @contextmanager
     def _logging_failure(self, label: str) -> Iterator[None]:
         try:
             yield
         except Exception as error:
-            detail = describe_failure(error, self._secrets)
-            self._log_event(f"{label}-{uuid.uuid4().hex}", "error", detail, asdict(LoadReport(label)))
+            name, detail = f"{label}-{uuid.uuid4().hex}", describe_failure(error, self._secrets)
+            self._log_event(name, "error", detail, asdict(LoadReport(label)))
             raise
 
     def _log_event(self, name: str, event_type: str, detail: str, facts: dict[str, Any]) -> None:
-        now = datetime.now(timezone.utc).replace(tzinfo=None).isoformat()
-        self.events.record(name, {"created_at": now, "event_type": event_type, "detail": detail} | facts)
-
-
-def _copy_of(column: str, name: str) -> Column:
-    return F.col(quote(column)).alias(name)
+        now = datetime.now(UTC).replace(tzinfo=None).isoformat()
+        event = {"created_at": now, "event_type": event_type, "detail": detail}
+        self.events.record(name, event | facts)

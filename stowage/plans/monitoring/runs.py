@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.times import SECOND, instant, interval, whole_units
-from stowage.operators.joins import join_on
+from stowage.operators.joins import lookup
 from stowage.operators.ordered import OrderedGroups, lower_medians
-from stowage.plans.catalog.model import Catalog, task_id_of
+from stowage.plans.catalog.model import Catalog
 from stowage.plans.monitoring.logs import IS_SUCCESS, NAMES_A_TASK
 from stowage.sources.scratch import materialize
 
@@ -21,16 +21,13 @@ def schedule_adherence(catalog: Catalog, events: DataFrame, as_of: datetime) ->
     A gap is early below half the interval and late above twice. A task is stale if it has not
     succeeded within two intervals of `as_of`.
     """
-    runs = events.select(
-        task_id_of("config_id"), "created_at", F.expr(f"{IS_SUCCESS} AS succeeded")
-    ).where("task_id IS NOT NULL")
-    tasks = catalog.tasks.where("is_active").select("task_id", "schedule_seconds")
-    history = OrderedGroups.of(runs, ["task_id"], ["created_at"])
-    gaps = history.preceding(previous=(F.max, F.col("created_at"))).rows.withColumn(
-        "gap", whole_units(F.expr("created_at - previous"), SECOND)
-    )
+    runs = events.selectExpr("config_id", "created_at", f"{IS_SUCCESS} AS succeeded")
+    tasks = catalog.tasks.where("is_active").select("config_id", "task_id", "schedule_seconds")
+    scheduled = lookup(runs, tasks, ["config_id"]).drop("config_id")
     totals = (
-        join_on(gaps, tasks, ["task_id"])
+        OrderedGroups.of(scheduled, ["task_id"], ["created_at"])
+        .preceding(previous=(F.max, F.col("created_at")))
+        .rows.withColumn("gap", whole_units(F.expr("created_at - previous"), SECOND))
         .groupBy("task_id")
         .agg(
             F.count("*").alias("runs"),
@@ -43,7 +40,8 @@ def schedule_adherence(catalog: Catalog, events: DataFrame, as_of: datetime) ->
     age = instant(as_of) - F.col("last_success")
     is_fresh = age <= interval(2 * SECOND) * F.col("schedule_seconds")
     return (
-        tasks.join(totals, "task_id", "left")
+        tasks.drop("config_id")
+        .join(totals, "task_id", "left")
         .fillna(0, ["runs", "early_gaps", "late_gaps"])
         .withColumn("is_stale", ~is_fresh.eqNullSafe(True))
     )
@@ -58,16 +56,15 @@ def double_run_tasks(catalog: Catalog, events: DataFrame) -> DataFrame:
     successes = events.where(IS_SUCCESS).select(
         "config_id", "created_at", "id", "token", "rows_loaded"
     )
-    shared = (
+    shared = materialize(
         successes.groupBy("config_id")
         .agg(F.count("*").alias("successes"), F.count_distinct("token").alias("loaders"))
         .where("loaders > 1")
-        .withColumn("task_id", task_id_of("config_id"))
-        .join(catalog.tasks.select("task_id", "schedule_seconds"), "task_id")
+        .join(catalog.tasks.select("config_id", "task_id", "schedule_seconds"), "config_id")
     )
     handover = F.expr("if(previous.token != token, previous.created_at, NULL)")
     history = (
-        OrderedGroups.of(join_on(successes, shared, ["config_id"]), ["task_id"], ["created_at", "id"])
+        OrderedGroups.of(lookup(successes, shared, ["config_id"]), ["task_id"], ["created_at", "id"])
         .preceding(previous=(F.max, F.struct("created_at", "id", "token")))
         .preceding(last_handover=(F.max, handover))
     )
@@ -91,7 +88,7 @@ def load_volume_anomalies(events: DataFrame, min_runs: int = 10, tolerance: int
     """
     runs = events.where(f"{IS_SUCCESS} AND {NAMES_A_TASK}")
     task = ["config_id"]
-    volumes = runs.groupBy(*task, "rows_loaded").agg(F.count("*").alias("runs"))
+    volumes = materialize(runs.groupBy(*task, "rows_loaded").agg(F.count("*").alias("runs")))
     usual = materialize(
         lower_medians(volumes, task, "rows_loaded", "runs")
         .where(F.col("size") >= min_runs)
@@ -99,10 +96,10 @@ def load_volume_anomalies(events: DataFrame, min_runs: int = 10, tolerance: int
     )
     # As decimals, because the distance between two BIGINT values need not be one.
     deviation = F.expr("abs(CAST(rows_loaded AS DECIMAL(20)) - usual_rows)")
-    deviations = join_on(volumes, usual, task).withColumn("deviation", deviation)
-    norms = lower_medians(deviations, [*task, "usual_rows"], "deviation", "runs")
+    deviations = lookup(volumes, usual, task).withColumn("deviation", deviation)
+    norms = materialize(lower_medians(deviations, [*task, "usual_rows"], "deviation", "runs"))
     return (
-        join_on(runs, norms, task)
+        lookup(runs, norms, task)
         .where(deviation > F.greatest("median", F.lit(1)) * tolerance)
         .selectExpr(
             "id",

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from stowage.functions.masking import token_preview
 from stowage.functions.times import HOUR, SECOND, floor_time, instant
-from stowage.operators.joins import join_on
-from stowage.plans.catalog.model import Catalog, task_id_of
+from stowage.operators.joins import lookup
+from stowage.plans.catalog.model import Catalog
 from stowage.plans.monitoring.logs import (
     IS_ERROR,
     IS_HTTP_ERROR,
@@ -97,12 +97,11 @@ def client_status_all_scopes(catalog: Catalog, events: DataFrame) -> DataFrame:
             rows_loaded(),
             F.max("created_at").alias("latest"),
         )
-        .withColumn("task_id", task_id_of("config_id"))
     )
     scopes = ("agency", "company", "group")
     sent_by = " ".join(f"WHEN {scope}_token THEN '{scope}'" for scope in scopes)
     totals = (
-        join_on(runs, catalog.task_lineage, ["task_id"])
+        lookup(runs, catalog.task_lineage, ["config_id"])
         .withColumn("scope", F.expr(f"CASE token {sent_by} END"))
         .where("scope IS NOT NULL")
         .groupBy("company_id")

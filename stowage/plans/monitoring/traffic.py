@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions import text
 from stowage.functions.times import HOUR, SECOND, instant, interval, period_number, whole_units
-from stowage.operators.joins import join_on
+from stowage.operators.joins import lookup
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.monitoring.logs import IS_REFUSAL
 
@@ -72,7 +72,7 @@ def refused_callers(catalog: Catalog, requests: DataFrame) -> DataFrame:
         .otherwise("unknown_token")
     )
     return (
-        join_on(join_on(attempts, exact, ["token"], "left"), near, ["loosely"], "left")
+        lookup(lookup(attempts, exact, ["token"], "left"), near, ["loosely"], "left")
         .groupBy("client_ip", "status_code", diagnosis.alias("diagnosis"))
         .agg(
             F.sum("requests").alias("requests"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions import text
 from stowage.operators.components import connected_components
-from stowage.operators.joins import join_on
+from stowage.operators.joins import join_on, lookup
 from stowage.operators.merge import last_per_key
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.dealership import AGENCY, CURSOR, CUSTOMER_KEY, LOAD_ORDER
@@ -26,11 +26,11 @@ def link_customer_identities(
     versions = extract.dropna(subset=list(CUSTOMER_KEY)).select(
         AGENCY, text.strip_nul("ndclientdms").alias("ndclientdms"), *LOAD_ORDER, "email", "phone"
     )
-    groups = join_on(catalog.agencies, catalog.companies, ["company_id"]).select(
+    groups = lookup(catalog.agencies, catalog.companies, ["company_id"]).select(
         F.col("agency_id").alias(AGENCY), "group_id"
     )
     customers = materialize(
-        join_on(last_per_key(versions, CUSTOMER_KEY, LOAD_ORDER), groups, [AGENCY]).select(
+        lookup(last_per_key(versions, CUSTOMER_KEY, LOAD_ORDER), groups, [AGENCY]).select(
             *CUSTOMER_KEY,
             "group_id",
             F.col(CURSOR).alias("node"),
@@ -56,7 +56,7 @@ def _links(customers: DataFrame, max_holders: int) -> DataFrame:
     One holder beyond the limit is enough to tell a placeholder. Spark applies that rank filter
     before the shuffle, so a placeholder's holders never gather in one task.
     """
-    holders = Window.partitionBy("group_id", "kind", "contact")
+    holders = Window.partitionBy("contact", "kind", "group_id")
     return (
         customers.unpivot(["group_id", "node"], ["email", "phone"], "kind", "contact")
         .where("contact != ''")

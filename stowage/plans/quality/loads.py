@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from stowage.functions.times import instant
 from stowage.functions.watermarks import FIRST_WATERMARK
 from stowage.operators.cleaning import NUL_ONLY, clean_cells
-from stowage.operators.joins import join_on
+from stowage.operators.joins import join_on, lookup
 from stowage.operators.merge import last_per_key
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.dealership import AGENCY, BATCH, CHANGE_TIME, CURSOR, LOAD_ORDER
+from stowage.sources.scratch import materialize
 
 
 def table_state(
@@ -56,12 +57,12 @@ def watermark_missed_rows(extract: DataFrame, keys: Sequence[str]) -> DataFrame:
         Window.partitionBy(AGENCY).orderBy(BATCH).rowsBetween(Window.unboundedPreceding, -1)
     )
     reached = F.greatest(F.max("latest").over(earlier_batches), instant(FIRST_WATERMARK))
-    watermarks = (
+    watermarks = materialize(
         extract.groupBy(AGENCY, BATCH)
         .agg(F.max(CHANGE_TIME).alias("latest"))
         .select(AGENCY, BATCH, reached.alias("watermark"))
     )
-    rows = join_on(extract.select(CURSOR, BATCH, *keys, CHANGE_TIME), watermarks, [AGENCY, BATCH])
+    rows = lookup(extract.select(CURSOR, BATCH, *keys, CHANGE_TIME), watermarks, [AGENCY, BATCH])
     is_extracted, place = F.expr(f"({CHANGE_TIME} >= watermark) IS TRUE"), F.struct(*LOAD_ORDER)
     last_extracted = rows.where(is_extracted).groupBy(*keys).agg(F.max(place).alias("last_place"))
     effect = (
@@ -100,7 +101,7 @@ def source_key_clashes(extract: DataFrame, catalog: Catalog, key: str) -> DataFr
     """The values of `key` that several agencies of a group send, and the agency that would win."""
     sent = extract.groupBy(F.col(AGENCY).alias("agency_id"), key).count()
     per_company = (
-        join_on(sent, catalog.agency_lineage, ["agency_id"])
+        lookup(sent, catalog.agency_lineage, ["agency_id"])
         .groupBy("group_id", key, "company_id")
         .agg(
             F.count("*").alias("agencies"),

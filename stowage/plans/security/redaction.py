@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.masking import mask_token, redact, token_preview
-from stowage.operators.encryption import SecretKey, decrypt_columns
-from stowage.operators.joins import join_on
-from stowage.plans.catalog.model import Catalog, task_id_of
+from stowage.operators.encryption import SecretKey
+from stowage.operators.joins import lookup
+from stowage.plans.catalog.model import Catalog
 
 # The secrets that a task's run can leak, in the order in which they are blanked out.
 TASK_SECRETS = (
@@ -29,14 +27,10 @@ def redact_secrets(events: DataFrame, catalog: Catalog, key: SecretKey) -> DataF
     An event is searched for its own token and its own task's secrets only. That is all it can have
     leaked, and it keeps the work per event the same however many tenants there are.
     """
-    opened = replace(
-        catalog,
-        client_group=decrypt_columns(catalog.client_group, ["warehouse_password"], key),
-        company=decrypt_columns(catalog.company, ["source_password", "source_username"], key),
-    )
-    secrets = opened.task_lineage.select("task_id", *TASK_SECRETS)
+    opened = catalog.decrypted(key, only=TASK_SECRETS)
+    secrets = opened.task_lineage.select("config_id", *TASK_SECRETS)
     return (
-        join_on(events.select("*", task_id_of("config_id")), secrets, ["task_id"], "left")
+        lookup(events, secrets, ["config_id"], "left")
         .withColumn("scrubbed", redact("detail", ["token", *TASK_SECRETS]))
         .withColumns(
             {"was_redacted": F.expr("scrubbed != nvl(detail, '')"), "detail": F.col("scrubbed")}

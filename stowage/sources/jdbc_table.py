@@ -21,7 +21,7 @@ from stowage.operators.schema import align_to, missing_columns
 from stowage.sources.dialects import DIALECTS
 from stowage.sources.jdbc import Database, DatabaseError, Transaction, read_relation
 from stowage.sources.scratch import materialize
-from stowage.sources.table import Layout, Metrics, Receipt, observed, without_working_columns
+from stowage.sources.table import Layout, Receipt, without_working_columns
 
 _RECEIPTS = "stowage_receipts"
 _STAGING_ATTEMPTS = 3
@@ -78,17 +78,17 @@ class JdbcTable:
             stored = transaction.scalar(query, self.name, label)
         return Receipt(**json.loads(stored)) if stored else None
 
-    def append(self, rows: DataFrame, label: str, metrics: Metrics | None = None) -> Receipt:
+    def append(self, rows: DataFrame, label: str) -> Receipt:
         """Add all rows."""
-        return self._load("append", rows, label, metrics)
+        return self._load("append", rows, label)
 
-    def upsert(self, rows: DataFrame, label: str, metrics: Metrics | None = None) -> Receipt:
+    def upsert(self, rows: DataFrame, label: str) -> Receipt:
         """Insert new keys and update known ones. `rows` holds each key once."""
-        return self._load("upsert", rows, label, metrics)
+        return self._load("upsert", rows, label)
 
-    def insert_missing(self, rows: DataFrame, label: str, metrics: Metrics | None = None) -> Receipt:
+    def insert_missing(self, rows: DataFrame, label: str) -> Receipt:
         """Add one row for each key that the table doesn't have yet."""
-        return self._load("insert_missing", rows.dropDuplicates(self.layout.keys), label, metrics)
+        return self._load("insert_missing", rows.dropDuplicates(self.layout.keys), label)
 
     def read(self) -> DataFrame:
         """The current rows, read in parallel if a key column is a whole number."""
@@ -96,20 +96,18 @@ class JdbcTable:
         split_by = next((name for name in numbers if name in (ID, *self.layout.keys)), None)
         return read_relation(self.spark, self.database, self._table, split_by, self.connections)
 
-    def _load(self, mode: str, rows: DataFrame, label: str, metrics: Metrics | None) -> Receipt:
+    def _load(self, mode: str, rows: DataFrame, label: str) -> Receipt:
         keys, dialect = self.layout.keys, self._dialect
         if mode != "append" and not keys:
             raise ValueError(f"{self.name} has no key to match rows on.")
         if applied := self.receipt(label):
             return applied
         stored = self.schema
-        rows, observation = observed(align_to(rows, stored), metrics)
         # The whole cluster computes the batch; only sending it is limited to a few connections.
-        batch = materialize(rows)
-        measured = dict(observation.get)
-        size = measured.pop("rows")
+        batch = materialize(align_to(without_working_columns(rows), stored))
+        size = batch.count()
         if not size:
-            return Receipt(label, 0, [], measured)
+            return Receipt(label, 0, [])
 
         added = missing_columns(stored, batch.schema)
         settled = batch.columns if mode == "insert_missing" else [*keys, *self.layout.fixed]
@@ -123,7 +121,7 @@ class JdbcTable:
                 else dialect.merge(self.name, staging, batch.columns, keys, updated)
             )
             loaded = changed if mode == "insert_missing" else size
-            receipt = Receipt(label, loaded, [column.name for column in added], measured)
+            receipt = Receipt(label, loaded, [column.name for column in added])
             entry = (self.name, label, json.dumps(asdict(receipt)))
             transaction.execute(f"INSERT INTO {self._receipts} VALUES (?, ?, ?)", *entry)
         return receipt

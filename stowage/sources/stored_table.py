@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -29,7 +29,7 @@ from stowage.operators.keys import ID
 from stowage.operators.merge import VERSION, merge_versions, unseen_rows, with_generated_ids
 from stowage.operators.schema import align_to, missing_columns, storage_type
 from stowage.sources.journal import Journal
-from stowage.sources.table import Layout, Metrics, Receipt, observed, without_working_columns
+from stowage.sources.table import Layout, Metrics, Receipt, without_working_columns
 
 _ATTEMPT = "_attempt"
 _SHARD = "_shard"
@@ -39,8 +39,13 @@ _SMALL_CHANGE_SHARE = 0.05
 
 @dataclass(frozen=True)
 class StoredLoad(Receipt):
-    """A receipt, with where the load lies, the columns it had and the table's schema after it."""
+    """A receipt, with where the load lies, the columns it had and the table's schema after it.
 
+    Its `metrics` were measured in the writing stage, which costs no second pass and counts a
+    retried task only once.
+    """
+
+    metrics: dict[str, Any]
     number: int
     mode: str
     folder: str
@@ -178,9 +183,12 @@ class StoredTable:
             self.create(without_working_columns(rows).schema)
         stored = self.schema
         rows = self._arranged(align_to(rows, stored))
+        measures = [metric.alias(name) for name, metric in (metrics or {}).items()]
         if self.layout.generated_id:
-            rows, metrics = self._with_ids(rows, mode), {**(metrics or {}), "last_id": F.max(ID)}
-        rows, observation = observed(rows, metrics)
+            rows = self._with_ids(rows, mode)
+            measures.append(F.max(ID).alias("last_id"))
+        observation = Observation()
+        rows = without_working_columns(rows.observe(observation, F.expr("count(1) rows"), *measures))
 
         folder = f"data/{VERSION}={number}/{_ATTEMPT}=a{uuid.uuid4().hex[:12]}"
         self._write(rows, f"{self.path}/{folder}")

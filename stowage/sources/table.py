@@ -4,17 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
-from typing import Any, Protocol
+from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import StructType
 
 Metrics = Mapping[str, Column]
-"""Numeric aggregates by name, measured while a load is written and kept in its receipt."""
+"""Numeric aggregates by name."""
 
 WORKING = "_stowage_"
-"""The prefix of working columns. Metrics can use them, but no table stores them."""
+"""The prefix of working columns. A load can use them, but no table stores them."""
 
 
 @dataclass(frozen=True)
@@ -53,7 +52,6 @@ class Receipt:
     label: str
     rows: int
     added_columns: list[str]
-    metrics: dict[str, Any]
 
 
 class Table(Protocol):
@@ -73,13 +71,13 @@ class Table(Protocol):
     def receipt(self, label: str) -> Receipt | None:
         """The published load of that label, if there is one."""
 
-    def append(self, rows: DataFrame, label: str, metrics: Metrics | None = None) -> Receipt:
+    def append(self, rows: DataFrame, label: str) -> Receipt:
         """Add all rows."""
 
-    def upsert(self, rows: DataFrame, label: str, metrics: Metrics | None = None) -> Receipt:
+    def upsert(self, rows: DataFrame, label: str) -> Receipt:
         """Insert new keys, and for known ones overwrite the columns that `rows` has."""
 
-    def insert_missing(self, rows: DataFrame, label: str, metrics: Metrics | None = None) -> Receipt:
+    def insert_missing(self, rows: DataFrame, label: str) -> Receipt:
         """Add one row for each key that the table doesn't have yet."""
 
     def read(self) -> DataFrame:
@@ -89,14 +87,3 @@ class Table(Protocol):
 def without_working_columns(rows: DataFrame) -> DataFrame:
     """The rows as a table stores them."""
     return rows.drop(*(name for name in rows.columns if name.startswith(WORKING)))
-
-
-def observed(rows: DataFrame, metrics: Metrics | None) -> tuple[DataFrame, Observation]:
-    """The rows to write, and an observation that has `rows` and `metrics` once they are written.
-
-    Measuring in the writing stage costs no second pass, and counts a retried task only once.
-    """
-    observation = Observation()
-    measures = [metric.alias(name) for name, metric in (metrics or {}).items()]
-    watched = rows.observe(observation, F.expr("count(1) AS rows"), *measures)
-    return without_working_columns(watched), observation

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.operators.joins import join_on
+from stowage.operators.joins import join_on, lookup
 from stowage.operators.merge import last_per_key
 from stowage.plans.catalog.model import DEFAULT_SCHEDULE_SECONDS
 from stowage.plans.catalog.snapshots import distinct_entries, list_entries
@@ -58,7 +58,7 @@ class StreamTaskState(StreamJob):
             )
         )
         errors = increment.where(f"latest.{IS_ERROR}").select(*_TASK, "latest")
-        failures = join_on(
+        failures = lookup(
             errors.union(self.open_failures.read()), touched.select(*_TASK, "success"), _TASK, "left"
         )
         still_open = failures.where("success IS NULL OR latest > success").drop("success")

@@ -250,6 +250,21 @@ def tenant_profiles(data: Data) -> Result:
         yield scope, chain[-1].id, state, *warehouse, *source, agency and agency.name
 
 
+def loader_settings(data: Data) -> Result:
+    running = grouped((chain[1] for chain in runnable_tasks(data)), lambda row: row.group_id)
+    for scope, chain in _chains(data):
+        if all(row and row.is_enabled for row in chain) and getattr(chain[-1], f"{scope}_token"):
+            group, companies, source = chain[0], chain[1:2] or running[chain[0].id], [None] * 7
+            refresh = min(filter(None, (row.refresh_seconds for row in companies)), default=60)
+            for company in chain[1:2]:
+                refresh = 0 if company.refresh_seconds == 0 else refresh
+                source = [(company.source_type or "sqlserver").lower(), company.source_port]
+                source += [decrypt(getattr(company, name)) for name in SOURCE_CREDENTIALS]
+            warehouse = (decrypt(getattr(group, name)) for name in WAREHOUSE_CREDENTIALS)
+            is_verbose = any(row.verbose_logging for row in companies)
+            yield scope, chain[-1].id, is_verbose, refresh, group.warehouse_port, *warehouse, *source
+
+
 def normalize_connections(data: Data) -> Result:
     for snapshot in data.config_snapshots:
         record = _json_object(snapshot.settings) or {}
@@ -278,23 +293,51 @@ def bind_extract_sql(data: Data) -> Result:
                 yield snapshot.snapshot_id, place, entry["id"], watermark, bound
 
 
-def detect_task_changes(data: Data) -> Result:
+def _histories(data: Data) -> Iterator[list[Row]]:
+    in_order = sorted(data.config_snapshots, key=lambda row: (row.fetched_at, row.snapshot_id))
+    yield from grouped(in_order, lambda row: row.token).values()
+
+
+def _entries(snapshot: Row) -> dict[str, dict]:
+    return {entry["id"]: dict(entry) for entry in snapshot.configs or [] if entry}
+
+
+def _changes(snapshot_id: int, before: dict, after: dict, fields: Iterable[str]) -> Result:
     def shown(value: Any) -> str | None:
         if isinstance(value, list):
             return ",".join(item for item in value if item is not None)
         return json.dumps(value) if isinstance(value, int) else value
 
-    for history in grouped(data.config_snapshots, lambda row: row.token).values():
-        for pair in pairwise(sorted(history, key=lambda row: (row.fetched_at, row.snapshot_id))):
-            old, new = ({e["id"]: e for e in row.configs or [] if e} for row in pair)
-            for task in {*old, *new} - {None}:
-                head = pair[1].snapshot_id, task
-                if task not in old or task not in new:
-                    yield *head, "", "added" if task in new else "removed", None, None
-                    continue
-                for name in TRACKED_TASK_FIELDS:
-                    if old[task][name] != new[task][name]:
-                        yield *head, name, "changed", shown(old[task][name]), shown(new[task][name])
+    for task in {*before, *after} - {None}:
+        if task not in before or task not in after:
+            yield snapshot_id, task, "", "added" if task in after else "removed", None, None
+            continue
+        for name in fields:
+            values = before[task][name], after[task][name]
+            if values[0] != values[1]:
+                yield snapshot_id, task, name, "changed", *map(shown, values)
+
+
+def detect_task_changes(data: Data) -> Result:
+    for history in _histories(data):
+        for pair in pairwise(history):
+            yield from _changes(pair[1].snapshot_id, *map(_entries, pair), TRACKED_TASK_FIELDS)
+
+
+def task_list_drift(data: Data) -> Result:
+    fields = ("schedule_seconds", "extract_sql", "load_table", "upsert_keys")
+    served = defaultdict(dict)
+    for group, company, agency, task, kind in runnable_tasks(data):
+        entry = task.schedule_seconds, task.extract_sql, kind.destination_table, _names(kind.upsert_keys)
+        company_token = task.run_on_company_token and company.company_token
+        for token in filter(None, (group.group_token, company_token, agency.agency_token)):
+            served[token][str(task.id)] = dict(zip(fields, entry))
+    for *_, latest in _histories(data):
+        lists = _entries(latest), served[latest.token]
+        for entry in (entry for entries in lists for entry in entries.values()):
+            if entry["schedule_seconds"] is None:
+                entry["schedule_seconds"] = 3600
+        yield from _changes(latest.snapshot_id, *lists, fields)
 
 
 def credential_cells(data: Data) -> Iterator[tuple[tuple[str, int, str], str | None]]:

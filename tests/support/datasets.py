@@ -18,6 +18,7 @@ from typing import Any
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,13 @@ def run_sql(folder: str, sql: str) -> list[tuple]:
         return connection.execute(sql).fetchall()
 
 
+def frame(spark: SparkSession, columns: str, rows: Sequence[tuple]) -> DataFrame:
+    """A DataFrame of the given columns (DDL) and rows."""
+    schema = StructType.fromDDL(columns)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
 def write_rows(path: Path, name: str, rows: Rows) -> None:
     """Write rows of one of the dataset's tables as a Parquet file. Missing columns are null."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -138,7 +146,7 @@ def _catalog(table: Callable[..., Rows]) -> dict[str, Rows]:
         "company": table(
             10,
             **tenant,
-            group_id=[1, 1, 1, 1, 2, 2, 3, 4, 5, 99],
+            group_id=lambda row: [1, 1, 2, 1, 2, 3, 4, 5, 99, 1][row - 1],
             company_token=tokens,
             verbose_logging=[True, False, None],
             refresh_seconds=[None, 0, 30, 90, -5],
@@ -147,7 +155,12 @@ def _catalog(table: Callable[..., Rows]) -> dict[str, Rows]:
             source_dsn=[None, "", " ", "dsn"],
             **_all("source_host source_database source_username source_password", cells),
         ),
-        "agency": table(12, **tenant, company_id=[1, 1, *range(1, 12)], agency_token=tokens),
+        "agency": table(
+            14,
+            **tenant,
+            company_id=lambda row: [2, 1, 3, 1, 1, 6, 10, 1, 4, 5, 7, 8, 9, 99][row - 1],
+            agency_token=tokens,
+        ),
         "object_catalog": table(
             len(kinds),
             id=int,
@@ -159,7 +172,7 @@ def _catalog(table: Callable[..., Rows]) -> dict[str, Rows]:
         "agency_task": table(
             160,
             id=int,
-            agency_id=[1, 1, 1, *range(1, 14)],
+            agency_id=[1, 1, 1, 2, 3, *range(1, 16)],
             object_catalog_id=range(1, len(kinds) + 2),
             extract_sql=["SELECT 1", "-- {last_run}\nx >= '{last_run}'", "'{last_run}'", "{LAST_RUN}"],
             schedule_seconds=[None, 0, 1, 61, 3600, 3600, 7200, 2**31 - 1],
