@@ -50,7 +50,7 @@ def iso_text(time: Column) -> Column:
 
 
 def starts_with_impossible_date(text: Column) -> Column:
-    """Whether ten leading characters are laid out like YYYY-MM-DD but name no day of years 1-9999."""
+    """Whether the first ten characters look like YYYY-MM-DD but are no day of years 1 to 9999."""
     day = F.substring(text, 1, 10)
     is_real = day.rlike(r"^(?!0000)\d{4}-\d\d-\d\d") & day.try_cast("date").isNotNull()
     return day.like("____-__-__") & ~is_real

@@ -67,7 +67,8 @@ def _local_pieces(seed: int) -> Callable[[Batches], Batches]:
             return
         nodes, pairs = np.unique(np.concatenate(ends), return_inverse=True)
         scrambled = (nodes.astype(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
-        draw = np.argsort((scrambled ^ (scrambled >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93))
+        scrambled = (scrambled ^ (scrambled >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        draw = np.argsort(scrambled)
         nodes, pairs = nodes[draw], np.argsort(draw)[pairs].reshape(-1, 2)
 
         root = np.arange(len(nodes))

@@ -33,16 +33,25 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether all that a table is read from stays within the session's broadcast threshold.
+
+    This bounds a table made by filters, aggregates and many-to-one joins, which Spark would take to
+    be as large as the product of its inputs. An input of unknown size never fits.
+    """
+    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return size <= settings.autoBroadcastJoinThreshold()
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`join_on` for many rows and a much smaller table that has few rows per key.
 
-    The table is broadcast if everything that it is read from fits the session's broadcast
-    threshold. Spark can't tell that by itself, as it takes a join of small tables to be as large
-    as their product. Otherwise both sides are shuffled, and the most frequent keys of `rows` are
-    salted so that no task gets all of one.
+    The table is broadcast if it is small enough. Otherwise both sides are shuffled, and the most
+    frequent keys of `rows`, found from a sample, are salted so that no task gets all of one.
     """
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    if _input_bytes(table) <= settings.autoBroadcastJoinThreshold():
+    if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
 
     digest = F.xxhash64(*(F.col(quote(key)).cast(rows.schema[key].dataType) for key in keys))
@@ -55,7 +64,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         .take(_SALTED_KEYS)
     )
     is_hot = digest.isin([key.digest for key in frequent])
-    salts = F.when(is_hot, settings.numShufflePartitions() * 4).otherwise(1)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_hot, 4 * partitions).otherwise(1)
     # A row's partition, unlike a random number, is the same when a lost task is run again.
     salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -70,9 +80,3 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of several tables, each with its table's name in a column `label`."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
-
-
-def _input_bytes(rows: DataFrame) -> int:
-    """The total size of the tables that rows are computed from. An unknown size counts as huge."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(inputs.apply(place).stats().sizeInBytes())) for place in range(inputs.size()))

@@ -33,7 +33,7 @@ def resolve_key(
     """Match key names to `columns`, ignoring case, padding, blanks and repeats.
 
     `natural_key` applies when no name matches. A name that matches nothing makes the key coarser
-    than intended, so that distinct rows overwrite each other: it is an error unless `strict` is off.
+    than intended, so that distinct rows overwrite each other: that is an error if `strict`.
     """
     spelling = {column.lower(): column for column in columns}
     names = [name.strip() for name in configured if name.strip()]

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.operators.columns import quote
-from stowage.operators.joins import join_on
+from stowage.operators.joins import fits_broadcast, join_on, lookup
 from stowage.operators.schema import align_to
 
 VERSION = "_version"
@@ -84,7 +84,8 @@ def merge_versions(
         carriers = [number for number, columns in carried.items() if name in columns]
         if carriers and (name in fixed or len(carriers) < len(carried)):
             # The struct tells a null that a batch carried from a column that it lacked.
-            cell = F.when(F.col(VERSION).isin(carriers), F.struct(F.col(quote(name)).alias("value")))
+            boxed = F.struct(F.col(quote(name)).alias("value"))
+            cell = F.when(F.col(VERSION).isin(carriers), boxed)
             pick = F.last if name in fixed else F.first
             picked[name] = pick(cell, ignorenulls=True).over(whole)["value"]
     return versions.withColumns(picked).where(f"{_RANK} = 1").drop(_RANK, VERSION)
@@ -108,7 +109,10 @@ def upsert(
 def unseen_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each key of the batch that `target` doesn't have."""
     known = target.select(*map(quote, keys))
-    return join_on(batch.dropDuplicates(list(keys)), known, keys, "left_anti")
+    if fits_broadcast(batch) and not fits_broadcast(target):
+        # A large table is then only scanned for the batch's keys, and not shuffled.
+        known = lookup(known, batch.select(*map(quote, keys)), keys, "left_semi")
+    return join_on(last_per_key(batch, keys, ()), known, keys, "left_anti")
 
 
 def with_generated_ids(rows: DataFrame, name: str, after: int) -> DataFrame:

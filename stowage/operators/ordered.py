@@ -34,7 +34,11 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], stretch_rows: int = 10_000
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order_by: Sequence[str],
+        stretch_rows: int = 10_000,
     ) -> OrderedGroups:
         """Cut rows into stretches, and store them so that the cuts outlast a lost executor."""
         in_order = rows.repartitionByRange(*keys, *order_by).sortWithinPartitions(*keys, *order_by)

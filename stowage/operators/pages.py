@@ -25,7 +25,8 @@ def newest(log: DataFrame, limit: int = DEFAULT_PAGE_SIZE) -> DataFrame:
     lowest_id = top(log.select("created_at", "id")).agg(F.min("id")).scalar()
     return (
         top(log.where(F.col("id") >= lowest_id))
-        .selectExpr("sort_array(collect_list(struct(created_at, id, struct(*) AS row)), false) AS page")
+        .selectExpr("struct(created_at, id, struct(*) AS row) AS entry")
+        .selectExpr("sort_array(collect_list(entry), false) AS page")
         .selectExpr("size(page) AS page_total", "posexplode(page.row) AS (place, row)")
         .selectExpr("place + 1 AS list_position", "page_total", "row.*")
     )

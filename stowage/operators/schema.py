@@ -79,7 +79,7 @@ def conform_types(rows: DataFrame, profile: str, keep: Collection[str] = ()) ->
 
 
 def declared_schema(definition: str | None, table: str) -> T.StructType | None:
-    """The columns that a CREATE TABLE statement gives `table`; None if it creates another or none."""
+    """The columns that a CREATE TABLE statement gives `table`; None if it doesn't create that."""
     statement = _CREATE_TABLE.match(definition or "")
     if statement is None or statement[1].lower() != table.strip().lower():
         return None

@@ -4,7 +4,7 @@ A group owns a warehouse and has companies. A company owns a source database and
 A task loads one object, a kind of warehouse table, for one agency. Any of the three tenant levels
 may have a token, with which a loader runs the tasks beneath it.
 
-The catalog grows with the business, so no join here forces a broadcast.
+The catalog grows with the business, so it is joined by `lookup`, which checks its size first.
 """
 
 from __future__ import annotations
@@ -97,7 +97,7 @@ class Catalog:
 
     @cached_property
     def tasks(self) -> DataFrame:
-        """All tasks, with the default schedule. `config_id` is the id as logs and loaders write it."""
+        """All tasks, with the default schedule. `config_id` is the id as loaders write it."""
         return self.agency_task.selectExpr(
             "id AS task_id",
             "string(id) AS config_id",
@@ -119,12 +119,12 @@ class Catalog:
     @cached_property
     def agency_lineage(self) -> DataFrame:
         """The agencies whose company and group exist, with their columns."""
-        return lookup(self.agencies, self.company_lineage, ["company_id"])
+        return self._with_company_and_group(self.agencies)
 
     @cached_property
     def task_lineage(self) -> DataFrame:
         """The tasks whose agency, company and group exist, with their columns."""
-        return lookup(self.tasks, self.agency_lineage, ["agency_id"])
+        return self._with_company_and_group(lookup(self.tasks, self.agencies, ["agency_id"]))
 
     @cached_property
     def runnable_tasks(self) -> DataFrame:
@@ -133,12 +133,12 @@ class Catalog:
             lookup(self.task_lineage, self.objects, ["object_id"])
             .where("is_active AND object_enabled")
             .where("agency_enabled AND company_enabled AND group_enabled")
-            .withColumn("task_name", F.concat_ws(" | ", "group_name", "company_name", "agency_name"))
+            .withColumn("task_name", F.concat_ws(" | ", *(f"{scope}_name" for scope in SCOPES)))
         )
 
     @cached_property
     def tokens(self) -> DataFrame:
-        """The `scope`, `tenant_id` and `token` of every tenant, even one without token or parent."""
+        """The `scope`, `tenant_id` and `token` of every tenant, even without token or parent."""
         levels = zip(SCOPES, (self.groups, self.companies, self.agencies))
         return reduce(
             DataFrame.union, (level.selectExpr(*tenant_identity(scope)) for scope, level in levels)
@@ -170,7 +170,7 @@ class Catalog:
         )
 
     def decrypted(self, key: SecretKey, only: Collection[str] | None = None) -> Catalog:
-        """The catalog with all its credentials, or `only` some, in plain text; null if unreadable."""
+        """The catalog with its credentials, or `only` some, in plain text; null if unreadable."""
 
         def opened(table: DataFrame, credentials: Sequence[str]) -> DataFrame:
             wanted = [name for name in credentials if only is None or name in only]
@@ -208,6 +208,9 @@ class Catalog:
             raise TenantDisabledError(f"The {scope} {owner.tenant_id} may not load: {owner.state}.")
         return served.where(_is(f"{scope}_token", token))
 
+    def _with_company_and_group(self, rows: DataFrame) -> DataFrame:
+        return lookup(lookup(rows, self.companies, ["company_id"]), self.groups, ["group_id"])
+
 
 def tenant_identity(scope: str) -> tuple[str, str, str]:
     """SQL for the `scope`, `tenant_id` and `token` of one level's tenants."""

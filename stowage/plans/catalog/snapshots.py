@@ -14,7 +14,7 @@ from stowage.operators.ordered import OrderedGroups
 from stowage.plans.catalog.model import DEFAULT_SCHEDULE_SECONDS, DEFAULT_SOURCE_TYPE, Catalog
 from stowage.plans.catalog.tasks import describe_tasks
 
-# Each connection setting: the JSON fields that may hold it, in order of precedence, and its default.
+# Each connection setting: the JSON fields that may hold it, by precedence, and its default.
 CONNECTION_FIELDS: dict[str, tuple[list[str], str | int]] = {
     "source_type": (["origen_tipo", "source_type"], DEFAULT_SOURCE_TYPE),
     "source_host": (["origen_ip", "source_host"], ""),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -50,16 +51,13 @@ def describe_tasks(tasks: DataFrame) -> DataFrame:
 
 def company_tasks(catalog: Catalog, token: str | None = None) -> DataFrame:
     """The task list of every company's loader, or of the one with `token`."""
-    listed = _listed(catalog.tasks_served_to("company", token), "company_id", ["task_id"])
-    return listed.select("task_id", "company_id", "list_position", *_TASK_FIELDS)
+    return _listed(catalog.tasks_served_to("company", token), ["company_id"], _TASK_FIELDS)
 
 
 def agency_tasks(catalog: Catalog, token: str | None = None) -> DataFrame:
     """The task list of every agency's loader, or of the one with `token`."""
-    listed = _listed(catalog.tasks_served_to("agency", token), "agency_id", ["task_id"])
-    return listed.select(
-        "task_id", "agency_id", "list_position", "run_on_company_token", *_TASK_FIELDS
-    )
+    fields = ("run_on_company_token", *_TASK_FIELDS)
+    return _listed(catalog.tasks_served_to("agency", token), ["agency_id"], fields)
 
 
 def group_tasks(catalog: Catalog, key: SecretKey, token: str | None = None) -> DataFrame:
@@ -68,18 +66,8 @@ def group_tasks(catalog: Catalog, key: SecretKey, token: str | None = None) -> D
     One such loader reads many sources, so each task carries its company's connection, decrypted.
     A credential that can't be decrypted is null: see `groups_with_unreadable_credentials`.
     """
-    listed = _listed(catalog.tasks_served_to("group", token), "group_id", ["company_id", "task_id"])
-    tasks = listed.select(
-        "task_id",
-        "group_id",
-        "company_id",
-        "list_position",
-        "task_name",
-        "load_table",
-        "upsert_keys",
-        "extract_sql",
-        "schedule_seconds",
-    )
+    fields = ("task_name", "load_table", "upsert_keys", "extract_sql", "schedule_seconds")
+    tasks = _listed(catalog.tasks_served_to("group", token), ["group_id", "company_id"], fields)
     sources = catalog.companies.select(
         "company_id", "source_type", "source_port", *SOURCE_CREDENTIALS
     )
@@ -197,8 +185,8 @@ def due_tasks(
     )
 
 
-def _listed(tasks: DataFrame, owner: str, order_by: list[str]) -> DataFrame:
-    """Described tasks with their `list_position`. Only ids are sorted, never SQL or credentials."""
-    places = with_position(tasks.select(owner, *order_by), [owner], order_by, "place")
-    positions = places.selectExpr("task_id", "int(place) AS list_position")
-    return describe_tasks(tasks).join(positions, "task_id")
+def _listed(tasks: DataFrame, owners: list[str], fields: Sequence[str]) -> DataFrame:
+    """Tasks with their `list_position` within the first owner, by the other owners and their id."""
+    described = describe_tasks(tasks).select("task_id", *owners, *fields)
+    numbered = with_position(described, owners[:1], [*owners[1:], "task_id"], "place")
+    return numbered.selectExpr("task_id", *owners, "int(place) AS list_position", *fields)

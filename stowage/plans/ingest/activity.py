@@ -10,7 +10,7 @@ from stowage.functions.text import decode_utf8, or_empty
 from stowage.functions.times import MILLISECOND, whole_units
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.catalog.tenants import resolve_identity
-from stowage.plans.ingest.requests import BY_REQUEST, id_range, with_sender
+from stowage.plans.ingest.requests import BY_REQUEST, id_span, with_sender
 from stowage.sources.stored_table import StoredTable
 from stowage.sources.table import Receipt
 
@@ -56,5 +56,5 @@ class RequestLog:
 
     def ingest(self, requests: DataFrame, label: str | None = None) -> Receipt:
         """Append the entries of the requests that are not logged yet."""
-        within = id_range(requests) if self.table.loads() else None
-        return self.table.insert_missing(log_entries(requests, self.catalog), label, within=within)
+        entries = log_entries(requests, self.catalog)
+        return self.table.insert_missing(entries, label, id_span(requests))

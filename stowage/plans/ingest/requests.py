@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.json_objects import parse_object
@@ -29,7 +29,8 @@ def with_sender(requests: DataFrame, precedence: Sequence[str] = IDENTITY_PRECED
     """Add the `scope` and `token` of the first non-empty token header; null and '' without one."""
     cases = " ".join(f"WHEN {TOKEN_HEADERS[scope]} != '' THEN '{scope}'" for scope in precedence)
     tokens = ", ".join(f"nullif({TOKEN_HEADERS[scope]}, '')" for scope in precedence)
-    return requests.selectExpr("*", f"CASE {cases} END AS scope", f"coalesce({tokens}, '') AS token")
+    sender = f"CASE {cases} END AS scope", f"coalesce({tokens}, '') AS token"
+    return requests.selectExpr("*", *sender)
 
 
 def run_reports(requests: DataFrame) -> DataFrame:
@@ -50,13 +51,13 @@ def acknowledgements(requests: DataFrame) -> DataFrame:
     return _numbered_puts(requests, "/monitor/events/", "/ack", "id")
 
 
-def id_range(requests: DataFrame) -> Column:
-    """A condition that holds for the `request_id` of all these requests.
+def id_span(requests: DataFrame) -> tuple[int, int] | None:
+    """The lowest and highest `request_id`, if there is any request.
 
-    Ids grow with time, so it lets a search for earlier deliveries skip most of a long log.
+    Ids grow with time, so these let a search for earlier deliveries skip most of a long log.
     """
     lowest, highest = requests.agg(F.min("request_id"), F.max("request_id")).first()
-    return F.col("request_id").between(lowest, highest)
+    return None if lowest is None else (lowest, highest)
 
 
 def _numbered_puts(requests: DataFrame, prefix: str, suffix: str, name: str) -> DataFrame:

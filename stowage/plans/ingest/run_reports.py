@@ -11,7 +11,7 @@ from stowage.functions.text import parse_number
 from stowage.operators.joins import lookup
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.catalog.tenants import resolve_identity
-from stowage.plans.ingest.requests import BY_REQUEST, id_range, run_reports
+from stowage.plans.ingest.requests import BY_REQUEST, id_span, run_reports
 from stowage.sources.scratch import materialize
 from stowage.sources.stored_table import StoredTable
 from stowage.sources.table import Receipt
@@ -92,6 +92,6 @@ class RunLog:
     def ingest(self, requests: DataFrame, label: str | None = None) -> Receipt:
         """Append the new reports among the requests, and quarantine those that are refused."""
         judged = materialize(judge_reports(requests, self.catalog))
-        within = id_range(judged) if self.quarantine.loads() else None
-        self.quarantine.insert_missing(refused(judged), label, within=within)
-        return self.table.insert_missing(accepted(judged), label, within=within)
+        span = id_span(judged)
+        self.quarantine.insert_missing(refused(judged), label, span)
+        return self.table.insert_missing(accepted(judged), label, span)

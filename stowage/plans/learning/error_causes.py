@@ -24,7 +24,7 @@ def wording(detail: Column | str) -> Column:
     """What a failure trail says went wrong, with numbers masked and white space evened out.
 
     Indented lines are stack frames and lines that end in a colon are headings. They tell where a
-    failure surfaced, which is much the same for all causes, so they count only if nothing else does.
+    failure surfaced, which is much the same for all causes, so they count only as a last resort.
     """
     messages = F.filter(
         text.non_blank_lines(detail), lambda line: ~line.rlike(r"(?U)\A\s|:\s*+\z")
@@ -54,9 +54,8 @@ def cluster_error_causes(events: DataFrame, min_similarity: float = 0.5) -> Data
         .withColumn("words", F.expr("array_distinct(split(lower(wording), ' '))"))
     )
     linked = connected_components(_similar_pairs(wordings, min_similarity))
-    members = materialize(
-        wordings.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    )
+    component = F.coalesce("component", "node")
+    members = materialize(wordings.join(linked, "node", "left").withColumn("component", component))
     causes = join_on(members.select("wording", "component"), _describe(members), ["component"])
     return lookup(errors, causes, ["wording"]).drop("wording", "component", "is_acknowledged")
 
@@ -73,7 +72,7 @@ def _similar_pairs(wordings: DataFrame, min_similarity: float) -> DataFrame:
         "errors",
         f"explode(transform(sequence(1, {_BANDS}), band -> {band_key})) AS bucket",
     )
-    leaders = placed.groupBy("bucket").agg(F.max(F.struct("errors", "node", "words")).alias("leader"))
+    leaders = placed.groupBy("bucket").agg(F.expr("max(struct(errors, node, words)) AS leader"))
     similarity = F.expr(
         "size(array_intersect(words, leader.words)) / size(array_union(words, leader.words))"
     )
@@ -105,7 +104,11 @@ def _describe(members: DataFrame) -> DataFrame:
         .groupBy("component")
         .agg(F.collect_list("word").alias("constant"))
     )
-    pattern = "transform(split(commonest, ' '), w -> if(array_contains(constant, lower(w)), w, '*'))"
+    shown = "word -> if(array_contains(constant, lower(word)), word, '*')"
     return causes.join(constant, "component", "left").selectExpr(
-        "component", "cause_id", f"array_join({pattern}, ' ') AS cause", "cause_errors", "cause_pending"
+        "component",
+        "cause_id",
+        f"array_join(transform(split(commonest, ' '), {shown}), ' ') AS cause",
+        "cause_errors",
+        "cause_pending",
     )

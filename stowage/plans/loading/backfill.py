@@ -51,10 +51,11 @@ class Backfill:
         rows = lookup(stamped, plan, [AGENCY]).where(
             f"({CHANGE_TIME} > previous_watermark) IS NOT FALSE AND {CHANGE_TIME} <= watermark"
         )
-        self.sync.load_batches(rows.select(*source.columns, "round_no"), "round_no", store_watermarks)
+        numbered = rows.select(*source.columns, "round_no")
+        self.sync.load_batches(numbered, "round_no", store_watermarks)
 
     def report(self) -> DataFrame:
-        """Per agency and round: the rows extracted, the new watermark, and its rows in the table."""
+        """Per agency and `round_no`: rows extracted, the new watermark, and rows in the table."""
         inserted = self.sync.read().groupBy(AGENCY, "round_no").count()
         so_far = F.sum("count").over(Window.partitionBy(AGENCY).orderBy("round_no"))
         steps = join_on(self.watermarks.read(), inserted, [AGENCY, "round_no"], "left")
@@ -94,7 +95,7 @@ class Backfill:
     def _starting_points(self, ladder: DataFrame) -> DataFrame:
         """Each agency's `total` rows, `quota`, stored `watermark`, and rows `taken` up to that."""
         if self.watermarks.loads():
-            stored = self.watermarks.read().groupBy(AGENCY).agg(F.max("watermark").alias("watermark"))
+            stored = self.watermarks.read().groupBy(AGENCY).agg(F.expr("max(watermark) watermark"))
             ladder = lookup(ladder, stored, [AGENCY], "left")
         else:
             ladder = ladder.withColumn("watermark", F.lit(None).cast("timestamp_ntz"))

@@ -59,7 +59,9 @@ class CatalogSqlRun:
         self.landed = StoredTable(spark, f"{path}/landed")
         self.outcomes = StoredTable(spark, f"{path}/outcomes")
 
-    def run(self, catalog: Catalog, scope: str | None = None, token: str | None = None) -> DataFrame:
+    def run(
+        self, catalog: Catalog, scope: str | None = None, token: str | None = None
+    ) -> DataFrame:
         """Run the tasks of all tenants, or those served to a `token` of a `scope`.
 
         Returns each task's `event_type`, `rows_extracted`, `columns`, `detail` (why it failed) and
@@ -67,11 +69,13 @@ class CatalogSqlRun:
         """
         tasks = self._after_ddl(catalog, self._plan(catalog, scope, token))
         queries = tasks.where("problem IS NULL").selectExpr("task_id AS id", "company_id", "sql")
-        sources = lookup(queries, catalog.companies, ["company_id"]).repartition(self.connections, "id")
-        logins = decrypt_columns(sources, SOURCE_CREDENTIALS, self.key).withColumn(
+        sources = lookup(queries, catalog.companies, ["company_id"])
+        spread = sources.repartition(self.connections, "id")
+        logins = decrypt_columns(spread, SOURCE_CREDENTIALS, self.key).withColumn(
             "login", _login("source", "company_id", F.col("source_type"), F.col("source_dsn"))
         )
-        self.landed.replace(dbapi.run_queries(logins, self.open_source).withColumnRenamed("id", "task_id"))
+        fetched = dbapi.run_queries(logins, self.open_source)
+        self.landed.replace(fetched.withColumnRenamed("id", "task_id"))
 
         ends = self.landed.read().where("cells IS NULL")
         self.outcomes.replace(
@@ -114,10 +118,12 @@ class CatalogSqlRun:
             yield rows.select("task_id", F.col("seq").alias("cursor_position"), *cells)
 
     def _plan(self, catalog: Catalog, scope: str | None, token: str | None) -> DataFrame:
-        """Each task's statements, and the `problem` with its connection settings, if there is one."""
+        """Each task's statements, and the `problem` with its connection settings, if any."""
         tasks = describe_tasks(catalog.decrypted(self.key).tasks_served_to(scope, token))
         is_unreadable = F.exists(F.array(*SOURCE_CREDENTIALS, *WAREHOUSE_CREDENTIALS), F.isnull)
-        problem = F.when(is_unreadable, "A credential can't be decrypted.").otherwise(connection_problem())
+        problem = F.coalesce(
+            F.when(is_unreadable, "A credential can't be decrypted."), connection_problem()
+        )
         sql = bind_watermark(F.col("extract_sql"), normalize_watermark(F.col("last_run_at")))
         owners = ("task_id", "company_id", "group_id", "object_id")
         ddl = ("create_table_sql", "create_constraint_sql")
@@ -136,8 +142,9 @@ class CatalogSqlRun:
             )
             .where("size(statements) > 0")
         )
-        warehouses = lookup(scripts, catalog.groups, ["group_id"]).repartition(self.connections, "group_id")
-        logins = decrypt_columns(warehouses, WAREHOUSE_CREDENTIALS, self.key).withColumns(
+        warehouses = lookup(scripts, catalog.groups, ["group_id"])
+        spread = warehouses.repartition(self.connections, "group_id")
+        logins = decrypt_columns(spread, WAREHOUSE_CREDENTIALS, self.key).withColumns(
             {
                 "id": F.col("group_id"),
                 "login": _login("warehouse", "group_id", F.lit(self.warehouse_type), F.lit("")),

@@ -37,7 +37,7 @@ def connection_problem() -> Column:
     """Why a task's connection settings can't work, or null if they can."""
     return (
         F.when(~is_filled("warehouse_host"), "The group has no warehouse host.")
-        .when(~is_filled("source_host") & ~is_filled("source_dsn"), "The company has no source host.")
+        .when(~is_filled("source_host") & ~is_filled("source_dsn"), "The company has no source.")
         .when(
             ~F.col("source_type").isin(*SOURCE_TYPES),
             F.format_string("The source type '%s' is not supported.", "source_type"),
@@ -59,7 +59,11 @@ class LoadCycle:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, sources: Mapping[str, DataFrame], parallel_loads: int = 8
+        self,
+        spark: SparkSession,
+        path: str,
+        sources: Mapping[str, DataFrame],
+        parallel_loads: int = 8,
     ):
         self.spark = spark
         self.path = path
@@ -73,12 +77,15 @@ class LoadCycle:
         """An object's table. Its `read_tenant(group_id)` is that group's table, read alone."""
         return StoredTable(self.spark, f"{self.path}/objects/{object_id}")
 
-    def run(self, catalog: Catalog, scope: str | None = None, token: str | None = None) -> DataFrame:
+    def run(
+        self, catalog: Catalog, scope: str | None = None, token: str | None = None
+    ) -> DataFrame:
         """Run the tasks of all tenants, or those served to a `token` of a `scope`.
 
         Returns each task's `event_type`, `rows_extracted`, `rows_loaded`, `watermark` and `detail`.
         """
-        served = catalog.tasks_served_to(scope, token).where(F.col("destination").isin(*self.sources))
+        has_source = F.col("destination").isin(*self.sources)
+        served = catalog.tasks_served_to(scope, token).where(has_source)
         label = self._open_cycle(f"{scope or 'all'}-{token_digest(token or '')[:12]}")
         if not self.outcomes.receipt(label):
             tasks = materialize(self._with_watermarks(served))
@@ -108,7 +115,7 @@ class LoadCycle:
         return served.select(*owners, *settings, connection_problem().alias("problem"))
 
     def _load_objects(self, tasks: DataFrame, label: str) -> tuple[dict[int, str], list[DataFrame]]:
-        """Load every object that has a task. Returns why some failed, and what the others stored."""
+        """Load every object that has a task. Returns why some failed, and what the rest stored."""
         runnable = tasks.where("problem IS NULL")
         objects = runnable.select("object_id", "destination", "upsert_keys").distinct().collect()
         with ThreadPoolExecutor(self.parallel_loads) as pool:
@@ -128,7 +135,7 @@ class LoadCycle:
         return failures, [load.result() for load in loads.values() if not load.exception()]
 
     def _load_object(self, kind: Row, tasks: DataFrame, label: str) -> DataFrame:
-        """Store one object's rows, each with how many source rows it stands for and their last change.
+        """Store one object's rows, each with the number and last change of those it stands for.
 
         Outcomes are added up from those stored columns. So a watermark describes exactly what was
         loaded, even if the cycle is resumed after the source has moved on.
@@ -141,7 +148,7 @@ class LoadCycle:
             strict=False,
         )
         if key.unmatched:
-            log.warning("Object %d: no column matches the key names %s", kind.object_id, key.unmatched)
+            log.warning("Object %d: no column matches the keys %s", kind.object_id, key.unmatched)
         rows = extract_for_tasks(
             _cleaned(source, kind.destination, key),
             tasks.where(F.col("object_id") == kind.object_id),

@@ -140,9 +140,8 @@ def consolidate_group_sources(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the vehicles of all of a group's companies into the group's one table."""
-    vehicles = consolidation.consolidate_sources(
-        read_extract(spark, data_dir, "services"), Catalog.read(spark, data_dir), spec.GROUP_VEHICLES
-    )
+    orders, catalog = read_extract(spark, data_dir, "services"), Catalog.read(spark, data_dir)
+    vehicles = consolidation.consolidate_sources(orders, catalog, spec.GROUP_VEHICLES)
     table = StoredTable(spark, output_dir or scratch_folder(spark, "group-vehicles"))
     consolidation.store_per_group(vehicles, spec.GROUP_VEHICLES, table)
     return table.read()

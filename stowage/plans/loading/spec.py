@@ -22,7 +22,7 @@ class LoadSpec:
         columns: the columns to load, by their warehouse names; None for all.
         cleaning: what to do to text and binary cells.
         keys: the names of the key columns. Without any key, rows are appended.
-        natural_key: the key to use if `keys` matches nothing. With it, the source's `id` is dropped.
+        natural_key: the key to use if `keys` matches nothing. It displaces the source's `id`.
         strict_keys: whether a key name that matches no column is an error.
         types: the profile that derives column types; see `operators.schema.TYPE_PROFILES`.
         definition: a CREATE TABLE statement, whose types win over derived ones.
@@ -79,7 +79,14 @@ CUSTOMERS = LoadSpec(
 )
 CUSTOMERS_BY_MYSQL_RULES = LoadSpec(
     "customers",
-    columns=(*dealership.CUSTOMER_KEY, "id", *_CONTACT, "credit_limit", "updated_by", "modified_at"),
+    columns=(
+        *dealership.CUSTOMER_KEY,
+        "id",
+        *_CONTACT,
+        "credit_limit",
+        "updated_by",
+        "modified_at",
+    ),
     cleaning=NUL_ONLY,
     keys=dealership.CUSTOMER_KEY,
     primary_key=True,

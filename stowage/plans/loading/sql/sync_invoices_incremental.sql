@@ -1,8 +1,11 @@
-WITH extracted AS (
+WITH batches AS (
+    SELECT idagency, batch_no, max(modified_at) AS latest FROM dms_invoices GROUP BY ALL
+), extracted AS (
     SELECT * REPLACE (replace(invoice_no, chr(0), '') AS invoice_no)
-    FROM dms_invoices
-    QUALIFY modified_at >= greatest(TIMESTAMP '1900-01-01', max(modified_at) OVER (
-        PARTITION BY idagency ORDER BY batch_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+    FROM dms_invoices i
+    WHERE modified_at >= (
+        SELECT greatest(TIMESTAMP '1900-01-01', max(latest)) FROM batches b
+        WHERE b.idagency IS NOT DISTINCT FROM i.idagency AND b.batch_no < i.batch_no)
 )
 SELECT idagency, invoice_no, order_no, replace(ndclientdms, chr(0), '') AS ndclientdms,
        replace(seller, chr(0), '') AS seller,

@@ -140,7 +140,7 @@ class TableSync:
         return rows
 
     def read_events(self) -> DataFrame:
-        """An 'ok' event per loaded batch, with its report and totals, and an 'error' per failure."""
+        """An 'ok' event per batch, with its report and totals, and an 'error' per failure."""
         totals = self.table.read().agg(*self._totals).schema if self._totals else []
         return self.events.read(StructType([*StructType.fromDDL(_EVENT_COLUMNS), *totals]))
 
@@ -150,7 +150,8 @@ class TableSync:
         rows, keys = self._shape(extract)
         texts = [name for name, kind in rows.dtypes if name in keys and kind == "string"]
         folded = {key: key + _FOLDED for key in texts if spec.fold_keys}
-        rows = rows.withColumns({to: fold_case_and_accents(quote(key)) for key, to in folded.items()})
+        for key, companion in folded.items():
+            rows = rows.withColumn(companion, fold_case_and_accents(quote(key)))
         incoming = without_working_columns(rows).schema
         layout = Layout(
             keys=[folded.get(key, key) for key in keys],
@@ -158,7 +159,8 @@ class TableSync:
             generated_id=spec.generate_id and ID not in map(str.lower, incoming.names),
         )
         declared = schema.declared_schema(spec.definition, spec.table) or incoming
-        self.table.create(StructType([*declared, *schema.missing_columns(declared, incoming)]), layout)
+        undeclared = schema.missing_columns(declared, incoming)
+        self.table.create(StructType([*declared, *undeclared]), layout)
 
         stored = self.table.schema
         checks = primary_key_checks(incoming, keys) if spec.primary_key and keys else {}
@@ -214,7 +216,7 @@ class TableSync:
         return report
 
     def _store(self, rows: DataFrame, layout: Layout, label: str) -> Receipt:
-        """Append without a key, insert the missing if no column can change, and otherwise upsert."""
+        """Append without a key, insert the missing if no column can change, or else upsert."""
         # Converting to the table's types can make keys equal, so it comes before deduplication.
         rows = schema.align_to(rows.drop(_BATCH, _REFUSED_BY), self.table.schema)
         if not layout.keys:

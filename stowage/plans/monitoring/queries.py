@@ -1,4 +1,4 @@
-"""Ready-made monitoring reports over a dataset folder. `as_of` is the time a report takes as now."""
+"""Ready-made monitoring reports over a dataset folder. A report takes `as_of` as now."""
 
 from __future__ import annotations
 
@@ -17,7 +17,9 @@ from stowage.sources.dataset import read_table
 log = logging.getLogger(__name__)
 
 
-def activity_rollup(spark: SparkSession, data_dir: str, as_of: datetime = sample.AS_OF) -> DataFrame:
+def activity_rollup(
+    spark: SparkSession, data_dir: str, as_of: datetime = sample.AS_OF
+) -> DataFrame:
     """Summarize the request log per token."""
     return status.activity_rollup(_requests(spark, data_dir), as_of)
 

@@ -63,8 +63,9 @@ def double_run_tasks(catalog: Catalog, events: DataFrame) -> DataFrame:
         .join(catalog.tasks.select("config_id", "task_id", "schedule_seconds"), "config_id")
     )
     handover = F.expr("if(previous.token != token, previous.created_at, NULL)")
+    contested = lookup(successes, shared, ["config_id"])
     history = (
-        OrderedGroups.of(lookup(successes, shared, ["config_id"]), ["task_id"], ["created_at", "id"])
+        OrderedGroups.of(contested, ["task_id"], ["created_at", "id"])
         .preceding(previous=(F.max, F.struct("created_at", "id", "token")))
         .preceding(last_handover=(F.max, handover))
     )

@@ -39,7 +39,7 @@ def activity_rollup(requests: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def execution_rollup(events: DataFrame, as_of: datetime) -> DataFrame:
-    """Per token: runs, errors, pending errors, errors since an hour before `as_of`, and last run."""
+    """Per token: runs, errors, pending ones, those since an hour before `as_of`, and last run."""
     is_error = F.expr(IS_ERROR)
     return events.groupBy("token").agg(
         F.count("*").alias("executions_total"),

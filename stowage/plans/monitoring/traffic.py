@@ -113,5 +113,7 @@ def latency_percentiles(requests: DataFrame, rank_error: float = 0.0005) -> Data
     ).agg(
         F.count("*").alias("requests"),
         F.max("response_ms").alias("max_ms"),
-        *(percentiles[place].alias(name) for place, name in enumerate(["p50_ms", "p95_ms", "p99_ms"])),
+        percentiles[0].alias("p50_ms"),
+        percentiles[1].alias("p95_ms"),
+        percentiles[2].alias("p99_ms"),
     )

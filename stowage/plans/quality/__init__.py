@@ -1 +1 @@
-"""What the extracts are like, and what loading does to them: cleaning, counts, drift and clashes."""
+"""What extracts are like, and what loading does to them: cleaning, counts, drift and clashes."""

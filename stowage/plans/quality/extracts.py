@@ -84,7 +84,7 @@ def cleaning_impact(customers: DataFrame) -> DataFrame:
 
 
 def column_alias_drift(extract: DataFrame, table: str, synonyms: Synonyms) -> DataFrame:
-    """Per agency and spelling of a column: when it was filled, and how often merging overrode it."""
+    """Per agency and spelling of a column: when it was filled, and how often it was overridden."""
     spellings: dict[str, list[str]] = {}
     for column, name in zip(extract.columns, canonical_names(extract.columns, table, synonyms)):
         spellings.setdefault(name, []).append(column)

@@ -18,7 +18,10 @@ from stowage.sources.scratch import materialize
 
 
 def table_state(
-    extract: DataFrame, keys: Sequence[str], columns: Sequence[str], through_batch: int | None = None
+    extract: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str],
+    through_batch: int | None = None,
 ) -> DataFrame:
     """The keys and `columns` of the table that all batches, or those up to one, would leave."""
     if through_batch is not None:
@@ -28,7 +31,7 @@ def table_state(
 
 
 def upsert_effects(extract: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """Per batch and agency: the keys inserted, updated and left unchanged in the `compared` columns.
+    """Per batch and agency: the keys inserted, updated and unchanged in the `compared` columns.
 
     `regressed` counts the updates that overwrote a row with a later change time.
     """
@@ -70,9 +73,10 @@ def watermark_missed_rows(extract: DataFrame, keys: Sequence[str]) -> DataFrame:
         .when(F.col("last_place") > place, "superseded")
         .otherwise("stale")
     )
+    reason = F.when(F.isnull(CHANGE_TIME), "no_stamp").otherwise("late")
     return (
         join_on(rows.where(~is_extracted), last_extracted, keys, "left")
-        .withColumns({"reason": F.expr(f"nvl2({CHANGE_TIME}, 'late', 'no_stamp')"), "effect": effect})
+        .withColumns({"reason": reason, "effect": effect})
         .drop("last_place")
     )
 

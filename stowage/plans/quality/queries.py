@@ -73,7 +73,8 @@ def dedupe_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
     invoices = read_extract(spark, data_dir, "invoices").select(
         BATCH, *INVOICE_KEY, CURSOR, "order_no", "seller", "amount", "paid", "modified_at"
     )
-    return last_per_key(clean_cells(invoices, NUL_ONLY, INVOICE_KEY), [BATCH, *INVOICE_KEY], [CURSOR])
+    cleaned = clean_cells(invoices, NUL_ONLY, INVOICE_KEY)
+    return last_per_key(cleaned, [*INVOICE_KEY, BATCH], [CURSOR])
 
 
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +143,8 @@ def diff_fields(spark: SparkSession, data_dir: str, since_batch: int = 1) -> Dat
     customers = read_extract(spark, data_dir, "customers")
     fields = ["name", "email", "phone", "birth_date", "updated_by", "timestamp_hex"]
     old, new = (
-        loads.table_state(customers, CUSTOMER_KEY, fields, through) for through in (since_batch, None)
+        loads.table_state(customers, CUSTOMER_KEY, fields, through)
+        for through in (since_batch, None)
     )
     return diff.diff_fields(old, new, CUSTOMER_KEY, fields)
 

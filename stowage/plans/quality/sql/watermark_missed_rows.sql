@@ -1,10 +1,12 @@
-WITH judged AS (
+WITH batches AS (
+    SELECT idagency, batch_no, max(modified_at) AS latest FROM dms_services GROUP BY ALL
+), judged AS (
     SELECT seq, batch_no, idagency, order_no, modified_at,
-           greatest(TIMESTAMP '1900-01-01', max(modified_at) OVER (
-               PARTITION BY idagency ORDER BY batch_no
-               RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)) AS watermark,
+           (SELECT greatest(TIMESTAMP '1900-01-01', max(latest)) FROM batches b
+            WHERE b.idagency IS NOT DISTINCT FROM s.idagency AND b.batch_no < s.batch_no)
+               AS watermark,
            row_number() OVER (ORDER BY batch_no, seq) AS place
-    FROM dms_services
+    FROM dms_services s
 ), placed AS (
     SELECT *, max(place) FILTER (modified_at >= watermark) OVER (PARTITION BY idagency, order_no)
                   AS last_extracted

@@ -91,7 +91,7 @@ def credential_audit(catalog: Catalog, events: DataFrame) -> DataFrame:
         .groupBy("scope", "tenant_id")
         .agg(F.count("*").alias("plain_credentials"))
     )
-    holders = catalog.tokens.where("token != ''").groupBy("token").agg(F.count("*").alias("holders"))
+    holders = catalog.tokens.where("token != ''").groupBy("token").agg(F.expr("count(*) holders"))
     leaks = (
         events.where("contains(detail, token)").groupBy("token").agg(F.count("*").alias("leaks"))
     )

@@ -23,4 +23,5 @@ DEFAULTS = {
 
 def build_session(name: str = "stowage", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return the running session, or start one with `DEFAULTS` overlaid by `settings`."""
-    return SparkSession.builder.appName(name).config(map=DEFAULTS | dict(settings or {})).getOrCreate()
+    builder = SparkSession.builder.appName(name).config(map=DEFAULTS | dict(settings or {}))
+    return builder.getOrCreate()

@@ -54,14 +54,10 @@ def connect(login: Login) -> Any:
     if not login["host"] and not (kind == "sqlserver" and dsn):
         raise ValueError(f"No host is set for the {kind} database.")
     if kind == "sqlserver":
-        server = f"{login['host']},{login['port'] or 1433}"
-        direct = {"Driver": "ODBC Driver 18 for SQL Server", "Server": server}
-        settings = {"UID": login["username"], "PWD": login["password"]}
-        settings |= {} if dsn else direct | {"Database": login["database"]}
-        braced = [f"{name}={{{text.replace('}', '}}')}}}" for name, text in settings.items() if text]
-        return import_module("pyodbc").connect(";".join([f"DSN={dsn}", *braced] if dsn else braced))
-    settings = {name: login[name] for name in ("host", "port", "database", "password") if login[name]}
+        return import_module("pyodbc").connect(_odbc_settings(login, dsn))
+    given = [name for name in ("host", "port", "database", "password") if login[name]]
     client = import_module("pymysql" if kind == "mysql" else "psycopg2")
+    return client.connect(user=login["username"], **{name: login[name] for name in given})
     return client.connect(user=login["username"], **settings)
 
 
@@ -109,6 +105,17 @@ def run_queries(queries: DataFrame, connector: Connector = connect) -> DataFrame
     return queries.select("id", "login", "sql").mapInArrow(run, from_arrow_schema(_QUERY_RESULTS))
 
 
+def _odbc_settings(login: Login, dsn: str) -> str:
+    """A connection string. Values are braced, so that no password can end one and start another."""
+    settings = {"UID": login["username"], "PWD": login["password"]}
+    if not dsn:
+        settings["Driver"] = "ODBC Driver 18 for SQL Server"
+        settings["Server"] = f"{login['host']},{login['port'] or 1433}"
+        settings["Database"] = login["database"]
+    parts = [name + "={" + text.replace("}", "}}") + "}" for name, text in settings.items() if text]
+    return ";".join([f"DSN={dsn}", *parts] if dsn else parts)
+
+
 def _attempt(connection: Any, sql: str, login: Login) -> str | None:
     try:
         connection.cursor().execute(sql)

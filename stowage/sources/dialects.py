@@ -45,7 +45,8 @@ class Dialect:
     def insert(self, target: str, staging: str, columns: Sequence[str]) -> str:
         """A statement that copies all staged rows."""
         names = self.listed(columns)
-        return f"INSERT INTO {self.quote(target)} ({names}) SELECT {names} FROM {self.quote(staging)} s"
+        source = f"SELECT {names} FROM {self.quote(staging)} s"
+        return f"INSERT INTO {self.quote(target)} ({names}) {source}"
 
     def merge(
         self,
@@ -69,7 +70,11 @@ class PostgreSQL(Dialect):
     """PostgreSQL."""
 
     key_text = "TEXT"
-    type_names = Dialect.type_names | {"string": "TEXT", "binary": "BYTEA", "timestamp": "TIMESTAMPTZ"}
+    type_names = Dialect.type_names | {
+        "string": "TEXT",
+        "binary": "BYTEA",
+        "timestamp": "TIMESTAMPTZ",
+    }
 
     def merge(
         self,
@@ -79,8 +84,9 @@ class PostgreSQL(Dialect):
         keys: Sequence[str],
         updated: Sequence[str],
     ) -> str:
-        action = f"UPDATE SET {self.listed(updated, '{0} = EXCLUDED.{0}')}" if updated else "NOTHING"
-        return f"{self.insert(target, staging, columns)} ON CONFLICT ({self.listed(keys)}) DO {action}"
+        changes = self.listed(updated, "{0} = EXCLUDED.{0}")
+        action = f"DO UPDATE SET {changes}" if updated else "DO NOTHING"
+        return f"{self.insert(target, staging, columns)} ON CONFLICT ({self.listed(keys)}) {action}"
 
 
 class MySQL(Dialect):

@@ -184,22 +184,17 @@ def read_relation(
     connections: int = 8,
 ) -> DataFrame:
     """A table or an aliased subquery, read in ranges of `split_by` if that is given."""
-    with database.redacting_errors():
-        reader = spark.read.format("jdbc").options(**database.options, dbtable=relation)
-        whole = reader.load()
-        if split_by is None:
-            return whole
+    options = database.options | {"dbtable": relation}
+    if split_by is not None:
         column = f"`{split_by}`" if database.kind == "mysql" else f'"{split_by}"'
-    with database.transaction(spark) as transaction:
-        lowest, highest = (
-            transaction.scalar(f"SELECT {end}({column}) FROM {relation}") for end in ("MIN", "MAX")
-        )
-    if lowest is None:
-        return whole
+        with database.transaction(spark) as transaction:
+            lowest = transaction.scalar(f"SELECT MIN({column}) FROM {relation}")
+            highest = transaction.scalar(f"SELECT MAX({column}) FROM {relation}")
+        if lowest is not None:
+            options |= {"partitionColumn": split_by, "numPartitions": str(connections)}
+            options |= {"lowerBound": lowest, "upperBound": highest}
     with database.redacting_errors():
-        return reader.load(
-            partitionColumn=split_by, lowerBound=lowest, upperBound=highest, numPartitions=connections
-        )
+        return spark.read.load(format="jdbc", **options)
 
 
 def _connect(spark: SparkSession, options: dict[str, str]) -> Any:

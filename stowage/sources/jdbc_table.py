@@ -92,7 +92,7 @@ class JdbcTable:
 
     def read(self) -> DataFrame:
         """The current rows, read in parallel if a key column is a whole number."""
-        numbers = (column.name for column in self.schema if isinstance(column.dataType, IntegralType))
+        numbers = (each.name for each in self.schema if isinstance(each.dataType, IntegralType))
         split_by = next((name for name in numbers if name in (ID, *self.layout.keys)), None)
         return read_relation(self.spark, self.database, self._table, split_by, self.connections)
 

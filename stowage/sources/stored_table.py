@@ -77,7 +77,8 @@ class StoredTable:
         if not self.exists():
             generated = StructType([StructField(ID, LongType())] if layout.generated_id else [])
             columns = StructType([*generated, *missing_columns(generated, schema)])
-            definition = {"schema": columns.jsonValue(), "layout": asdict(layout.spelled_as(columns))}
+            layout = layout.spelled_as(columns)
+            definition = {"schema": columns.jsonValue(), "layout": asdict(layout)}
             self._journal.record("definition", definition)
         elif _lowered(layout.keys) != _lowered(self.layout.keys):
             raise ValueError(f"{self.path} is keyed on {self.layout.keys}, not on {layout.keys}.")
@@ -133,19 +134,26 @@ class StoredTable:
         return receipt
 
     def insert_missing(
-        self,
-        rows: DataFrame,
-        label: str | None = None,
-        metrics: Metrics | None = None,
-        within: Column | None = None,
+        self, rows: DataFrame, label: str | None = None, span: tuple[int, int] | None = None
     ) -> StoredLoad:
         """Add one row for each key that the table doesn't have yet.
 
-        `within` is a condition that holds for every stored row that could match. With it, only
-        those rows are read.
+        Where the first key column is a number that grows with time, give its lowest and highest
+        value among `rows` as `span`. Loads with a span that doesn't overlap are then not opened.
         """
         self._require_keys(rows)
-        stored = self.read() if within is None else self.read().where(within)
+        if span is None:
+            stored, metrics = self.read(), None
+        else:
+            lowest, highest = span
+            near = [
+                load
+                for load in _live(self.loads())
+                if load.metrics.get("lowest", lowest) <= highest
+                and load.metrics.get("highest", highest) >= lowest
+            ]
+            stored = self._content(near, F.col(quote(self.layout.keys[0])).between(*span))
+            metrics = {"lowest": F.lit(lowest), "highest": F.lit(highest)}
         unseen = unseen_rows(stored, align_to(rows, self.schema), self.layout.keys)
         return self.append(unseen, label, metrics)
 
@@ -188,7 +196,8 @@ class StoredTable:
             rows = self._with_ids(rows, mode)
             measures.append(F.max(ID).alias("last_id"))
         observation = Observation()
-        rows = without_working_columns(rows.observe(observation, F.expr("count(1) rows"), *measures))
+        rows = rows.observe(observation, F.expr("count(1) AS rows"), *measures)
+        rows = without_working_columns(rows)
 
         folder = f"data/{VERSION}={number}/{_ATTEMPT}=a{uuid.uuid4().hex[:12]}"
         self._write(rows, f"{self.path}/{folder}")
@@ -214,7 +223,7 @@ class StoredTable:
         rows.write.parquet(folder, partitionBy=_SHARD if self.layout.tenant else None)
 
     def _with_ids(self, rows: DataFrame, mode: str) -> DataFrame:
-        """Give every row an id, as a sequence would. A known key keeps the one that it got first."""
+        """Give every row an id, as a sequence would. A known key keeps the one it got first."""
         if ID not in rows.columns:
             last_id = max((load.metrics["last_id"] or 0 for load in self._loads), default=0)
             return with_generated_ids(rows, ID, after=last_id)

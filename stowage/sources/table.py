@@ -39,9 +39,8 @@ class Layout:
     def spelled_as(self, schema: StructType) -> Layout:
         """The layout with its key and fixed columns in the case in which `schema` has them."""
         spelling = {name.lower(): name for name in schema.names}
-        keys, fixed = (
-            [spelling.get(name.lower(), name) for name in names] for names in (self.keys, self.fixed)
-        )
+        keys = [spelling.get(name.lower(), name) for name in self.keys]
+        fixed = [spelling.get(name.lower(), name) for name in self.fixed]
         return replace(self, keys=keys, fixed=fixed)
 
 

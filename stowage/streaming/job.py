@@ -27,7 +27,7 @@ class StreamJob(ABC):
         self.path = path
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start from the saved progress: work off what has arrived, or go on at interval `every`."""
+        """Start from the saved progress: drain what has arrived, or go on at interval `every`."""
         stream = self.prepare(*streams)
         self.create_tables(self.spark.createDataFrame([], stream.schema))
         trigger = {"processingTime": every} if every else {"availableNow": True}

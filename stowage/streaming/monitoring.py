@@ -14,6 +14,7 @@ from stowage.plans.catalog.model import Catalog
 from stowage.plans.ingest.requests import acknowledgements
 from stowage.plans.monitoring.logs import IS_ERROR, IS_HTTP_ERROR, IS_PENDING_ERROR, IS_RUN
 from stowage.plans.monitoring.status import run_outcomes
+from stowage.sources.scratch import materialize
 from stowage.sources.stored_table import StoredTable
 from stowage.sources.table import Layout
 from stowage.streaming.job import StreamJob, SubtotalJob
@@ -55,9 +56,9 @@ class StreamClientStatus(StreamJob):
         self.table.create(self._status(empty_increment, "left").schema, Layout(["company_id"]))
 
     def apply(self, increment: DataFrame, label: str) -> None:
-        # No label: totals are absolute, so a replay does no harm, and skipping one would leave its
-        # state uncommitted.
-        self.table.upsert(self._status(increment, "inner" if self.table.loads() else "left"))
+        # The aggregate's state advances only if the increment is computed, even on a replay.
+        totals = materialize(increment)
+        self.table.upsert(self._status(totals, "inner" if self.table.loads() else "left"), label)
 
     def read(self) -> DataFrame:
         stored = self.table.read().drop("company_name")
@@ -148,9 +149,8 @@ class StreamPendingAlerts(StreamJob):
         self.acknowledged = StoredTable(spark, f"{path}/acknowledged")
 
     def prepare(self, events: DataFrame, requests: DataFrame) -> DataFrame:
-        alerts = events.where(IS_PENDING_ERROR).selectExpr(
-            "id", "created_at", "group_name", "company_name", "config_id", "task_name", "true AS opens"
-        )
+        shown = ("id", "created_at", "group_name", "company_name", "config_id", "task_name")
+        alerts = events.where(IS_PENDING_ERROR).selectExpr(*shown, "true AS opens")
         closings = acknowledgements(requests).selectExpr("id", "false AS opens")
         return alerts.unionByName(closings, allowMissingColumns=True)
 

@@ -58,9 +58,8 @@ class StreamTaskState(StreamJob):
             )
         )
         errors = increment.where(f"latest.{IS_ERROR}").select(*_TASK, "latest")
-        failures = lookup(
-            errors.union(self.open_failures.read()), touched.select(*_TASK, "success"), _TASK, "left"
-        )
+        last_successes = touched.select(*_TASK, "success")
+        failures = lookup(errors.union(self.open_failures.read()), last_successes, _TASK, "left")
         still_open = failures.where("success IS NULL OR latest > success").drop("success")
         self.open_failures.replace(still_open.hint("rebalance"), label)
 

@@ -81,7 +81,7 @@ def _json_object(text: str | None) -> dict | None:
 
 
 def _chains(data: Data) -> Iterator[tuple[str, list[Row | None]]]:
-    """Each tenant's scope, and its chain from the group down to itself with None for the missing."""
+    """Each tenant's scope, and its chain from the group down to itself; None where missing."""
     groups = {group.id: group for group in data.client_group}
     companies = {company.id: [groups.get(company.group_id), company] for company in data.company}
     yield from (("group", [group]) for group in data.client_group)
@@ -181,7 +181,8 @@ def run_load_cycle(data: Data) -> Result:
             continue
         table, _, key, _ = _resolved_key(data, kind)
         works = group.warehouse_host and (company.source_host or company.source_dsn)
-        works = works and (company.source_type or "").lower() in ("", "sqlserver", "mysql", "postgresql")
+        source_type = (company.source_type or "").lower()
+        works = works and source_type in ("", "sqlserver", "mysql", "postgresql")
         rows = sources[table][agency.id] if works else []
         if "{last_run}" in task.extract_sql:
             since = task.last_run_at or datetime(1900, 1, 1)
@@ -198,8 +199,9 @@ def link_customer_identities(data: Data) -> Result:
     customers = _latest(known, lambda row: (row.idagency, _no_nul(row.ndclientdms)))
     holders = defaultdict(list)
     for row in customers.values():
-        holders[groups[row.idagency], "email", (row.email or "").strip().lower()].append(row.seq)
-        holders[groups[row.idagency], "phone", re.sub("[^0-9]", "", row.phone or "")].append(row.seq)
+        group = groups[row.idagency]
+        holders[group, "email", (row.email or "").strip().lower()].append(row.seq)
+        holders[group, "phone", re.sub("[^0-9]", "", row.phone or "")].append(row.seq)
     identity = {row.seq: {row.seq} for row in customers.values()}
     for (_, _, contact), members in holders.items():
         if contact and len(members) <= 20:
@@ -262,7 +264,8 @@ def loader_settings(data: Data) -> Result:
                 source += [decrypt(getattr(company, name)) for name in SOURCE_CREDENTIALS]
             warehouse = (decrypt(getattr(group, name)) for name in WAREHOUSE_CREDENTIALS)
             is_verbose = any(row.verbose_logging for row in companies)
-            yield scope, chain[-1].id, is_verbose, refresh, group.warehouse_port, *warehouse, *source
+            head = scope, chain[-1].id, is_verbose, refresh, group.warehouse_port
+            yield *head, *warehouse, *source
 
 
 def normalize_connections(data: Data) -> Result:
@@ -280,7 +283,8 @@ def _watermark(text: str) -> str:
     if re.fullmatch(rf"(\d{{4}}-\d\d-\d\d|\d{{8}})([T ]{clock})?", text):
         with suppress(ValueError):
             moment = datetime.fromisoformat(text)
-            return (moment - (moment.utcoffset() or timedelta())).isoformat(" ", "milliseconds")[:23]
+            utc = moment.replace(tzinfo=None) - (moment.utcoffset() or timedelta())
+            return utc.isoformat(" ", "milliseconds")
     return text or "1900-01-01 00:00:00"
 
 
@@ -288,7 +292,8 @@ def bind_extract_sql(data: Data) -> Result:
     for snapshot in data.config_snapshots:
         for place, entry in enumerate(snapshot.configs or [], 1):
             if entry:
-                watermark, sql = _watermark((entry["last_run_at"] or "").strip()), entry["extract_sql"]
+                watermark = _watermark((entry["last_run_at"] or "").strip())
+                sql = entry["extract_sql"]
                 bound = sql and watermark.replace("'", "''").join(sql.split("{last_run}"))
                 yield snapshot.snapshot_id, place, entry["id"], watermark, bound
 
@@ -328,7 +333,8 @@ def task_list_drift(data: Data) -> Result:
     fields = ("schedule_seconds", "extract_sql", "load_table", "upsert_keys")
     served = defaultdict(dict)
     for group, company, agency, task, kind in runnable_tasks(data):
-        entry = task.schedule_seconds, task.extract_sql, kind.destination_table, _names(kind.upsert_keys)
+        keys = _names(kind.upsert_keys)
+        entry = task.schedule_seconds, task.extract_sql, kind.destination_table, keys
         company_token = task.run_on_company_token and company.company_token
         for token in filter(None, (group.group_token, company_token, agency.agency_token)):
             served[token][str(task.id)] = dict(zip(fields, entry))
@@ -359,7 +365,8 @@ def redact_secrets(data: Data) -> Result:
     secrets = {
         str(task.id): [
             *(company.company_token, group.group_token, agency.agency_token),
-            *map(decrypt, (group.warehouse_password, company.source_password, company.source_username)),
+            decrypt(group.warehouse_password),
+            *map(decrypt, (company.source_password, company.source_username)),
         ]
         for group, company, agency, task in _tasks(data)
     }
@@ -378,7 +385,8 @@ def _senders(data: Data) -> Iterator[tuple[Row, str, list[Row] | None]]:
         if all(chain)
     }
     for request in {request.request_id: request for request in data.api_requests}.values():
-        sent = zip(("group", "agency", "company"), pick(request, "x_group_token x_agency_token x_token"))
+        headers = pick(request, "x_group_token x_agency_token x_token")
+        sent = zip(("group", "agency", "company"), headers)
         sender = next((header for header in sent if header[1]), (None, ""))
         yield request, sender[1], owners.get(sender)
 

@@ -71,7 +71,7 @@ def write(folder: Path, **tables: Rows) -> str:
 _TOKENS = [f"{word}-token-0123456789-0123456789-01234" for word in ("ant", "bee", "cat", "dog")]
 _TOKENS += ["short", "ñ\U0001f699abcdefgh", "AB12"]
 _SENT_TOKENS = [_TOKENS[0]] * 6 + _TOKENS + ["", "stranger", " SHORT\xa0", " "]
-_CONFIG_IDS = ["1"] * 10 + [str(number) for number in range(2, 14)] + ["", "01", " 2", "x", "9" * 25]
+_CONFIG_IDS = ["1"] * 10 + [*map(str, range(2, 14)), "", "01", " 2", "x", "9" * 25]
 _CODES = ["C1"] * 8 + [f"C{number}" for number in range(2, 14)]
 _CODES += [None, "", "c1", "C1 ", "C1\0", "NÚM", "num", "NU\u0301M", "한", "\u1112\u1161\u11ab"]
 _LONG_CODES = ["\U0001f699" * 40, "x" * 41, "\U0001f699" * 255, "y" * 256]
@@ -84,19 +84,21 @@ _TRAILS += [" a\r\n\r\n  b\x0bc\x1cd\u2028 e 7 \n\n", "a\x1c", "x\ry\x85z", "p$w
 _TRAILS += [f"Refused: header {_TOKENS[0]}{_TOKENS[0]} and short, señal"]
 _WATERMARKS = [None, "", " \t", "2025", "d'ayer", "2025-03-02", "20250302", "20250302T10:15"]
 _WATERMARKS += ["2025-02-30T01:10:21", "2025-03-02T24:00:00", "2025-03-02T10:15:60", "2025-0302"]
-_WATERMARKS += [" 2025-03-02T23:59:59.9999999-06:00\xa0", "2025-03-09 02:30:00.2+05:30", "0000-01-01"]
-_WATERMARKS += ["2025-03-09T02:30Z", "2025-03-02Z", "2025-03-02T10:15:07.1234567891234", "0987-01-01"]
+_WATERMARKS += [" 2025-03-02T23:59:59.9999999-06:00\xa0", "2025-03-09 02:30:00.2+05:30"]
+_WATERMARKS += ["0000-01-01", "2025-03-09T02:30Z", "2025-03-02Z"]
+_WATERMARKS += ["2025-03-02T10:15:07.1234567891234", "0987-01-01"]
 
 
 def awkward(seed: int = 0) -> dict[str, Rows]:
-    """Small tables drawn from pools of edge cases, with nulls, ties, repeats and one hot key each."""
+    """Small tables drawn from pools of edge cases, with nulls, ties, repeats and hot keys."""
     draw = random.Random(seed)
 
+    def cell(pool: Sequence | Callable[[int], Any], row: int) -> Any:
+        return pool(row) if callable(pool) else draw.choice(pool)
+
     def table(size: int, **pools: Sequence | Callable[[int], Any]) -> Rows:
-        return [
-            {name: pool(row) if callable(pool) else draw.choice(pool) for name, pool in pools.items()}
-            for row in range(1, size + 1)
-        ]
+        numbers = range(1, size + 1)
+        return [{name: cell(pool, row) for name, pool in pools.items()} for row in numbers]
 
     return _catalog(table) | _snapshots(table) | _logs(table, draw) | _extracts(table, draw)
 
@@ -141,7 +143,8 @@ def _catalog(table: Callable[..., Rows]) -> dict[str, Rows]:
             **tenant,
             group_token=tokens,
             warehouse_port=[None, 0, 5432],
-            **_all("warehouse_host warehouse_database warehouse_username warehouse_password", cells),
+            **_all("warehouse_host warehouse_database", cells),
+            **_all("warehouse_username warehouse_password", cells),
         ),
         "company": table(
             10,
@@ -174,7 +177,7 @@ def _catalog(table: Callable[..., Rows]) -> dict[str, Rows]:
             id=int,
             agency_id=[1, 1, 1, 2, 3, *range(1, 16)],
             object_catalog_id=range(1, len(kinds) + 2),
-            extract_sql=["SELECT 1", "-- {last_run}\nx >= '{last_run}'", "'{last_run}'", "{LAST_RUN}"],
+            extract_sql=["SELECT 1", "-- {last_run}\n'{last_run}'", "'{last_run}'", "{LAST_RUN}"],
             schedule_seconds=[None, 0, 1, 61, 3600, 3600, 7200, 2**31 - 1],
             **_all("is_active run_on_company_token", [True] * 6 + [False, None]),
             **_all("last_run_at updated_at", [None, *_times(0, 77400, 86399.9996, 0.5)]),
@@ -218,7 +221,8 @@ def _snapshots(table: Callable[..., Rows]) -> dict[str, Rows]:
 
 def _logs(table: Callable[..., Rows], draw: random.Random) -> dict[str, Rows]:
     anchors = (0, 3600, 21600, 43200, 77400, 172800, 259200, 400000)
-    times = _times(*(anchor + step for anchor in anchors for step in (-0.5, 0, 1e-6, 60, 120.25, 1800)))
+    steps = (-0.5, 0, 1e-6, 60, 120.25, 1800)
+    times = _times(*(anchor + step for anchor in anchors for step in steps))
     names = _all("group_name company_name", [None, "", "Norte"])
     addresses = [None, "", "10.0.0.1", "10.0.0.1", "::1"]
     reports = table(
@@ -230,10 +234,14 @@ def _logs(table: Callable[..., Rows], draw: random.Random) -> dict[str, Rows]:
         rows_loaded=[None, 0, 12, 12, 12, "12", "-3", 2**63 - 1, 2**63, 1.5, "many", "", True],
         extra=[{"config_id": "2"}],
     )
-    bodies = [json.dumps({k: v for k, v in report.items() if draw.random() < 0.9}) for report in reports]
-    bodies += [None, "", "{}", "null", "7", "{'detail': 'x'}", '[{"event_type": "ok"}]', "{} {}", '{"a']
+    bodies = [
+        json.dumps({name: value for name, value in report.items() if draw.random() < 0.9})
+        for report in reports
+    ]
+    bodies += [None, "", "{}", "null", "7", "{'detail': 'x'}", '[{"detail": "x"}]', "{} {}", '{"a']
     numbers = ["1"] * 6 + ["2", "3", "5", "007", "55", "400", "9999", "9" * 19, "x", "1\n", "٣"]
-    calls = [("POST", "/client-event")] * 40 + [("GET", "/client-event"), ("GET", "/configs/1/last_run")]
+    calls = [("POST", "/client-event")] * 40
+    calls += [("GET", "/client-event"), ("GET", "/configs/1/last_run")]
     calls += [("PUT", f"/configs/{number}/last_run") for number in numbers] * 2
     calls += [("PUT", f"/monitor/events/{number}/ack") for number in [*numbers, *range(10, 40)]]
     calls += [("PUT", "/configs/1/last_run\n"), ("PUT", "/monitor/events/4/ack/")]
@@ -303,7 +311,7 @@ def _extracts(table: Callable[..., Rows], draw: random.Random) -> dict[str, Rows
             id=[None, *range(9)],
             ndclientdms=[*_CODES, *_LONG_CODES],
             name=[*_WORDS, "\0" * 28 + "abcd"],
-            email=[None, " ", *["desk@example.com"] * 40, *(f" P{n}@example.com" for n in range(60))],
+            email=[None, " ", *["desk@a.example"] * 40, *(f" P{n}@a.example" for n in range(60))],
             phone=[None, "n/a", *(f"({n}) 55-{n}" for n in range(90))],
             notes=[None, b"", b"a\0b", b"a\xffb\xf0\x9f\x9a", "ñ".encode() * 300, b"0000-00-00"],
             credit_limit=[None, 0.0, 1.5],

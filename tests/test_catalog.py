@@ -17,7 +17,8 @@ from tests.support.compare import assert_rows, executed_plan
 def folder(spark, tmp_path_factory):
     """Three tenants in a line each. The second company is disabled; the third lost its key."""
     numbers, enabled = (1, 2, 3), {"name": "n", "is_enabled": True}
-    passwords = {1: "in-the-clear", 2: fernet.encrypt(b"sealed"), 3: fernet.encrypt(b"x", bytes(32))}
+    lost = fernet.encrypt(b"x", bytes(32))
+    passwords = {1: "in-the-clear", 2: fernet.encrypt(b"sealed"), 3: lost}
     return datasets.write(
         tmp_path_factory.mktemp("catalog"),
         client_group=[{"id": n, "group_token": f"group-{n}", **enabled} for n in numbers],
@@ -26,7 +27,9 @@ def folder(spark, tmp_path_factory):
             | {"company_token": f"company-{n}", "source_password": passwords[n]}
             for n in numbers
         ],
-        agency=[{"id": n, "company_id": n, "agency_token": f"agency-{n}", **enabled} for n in numbers],
+        agency=[
+            {"id": n, "company_id": n, "agency_token": f"agency-{n}", **enabled} for n in numbers
+        ],
         object_catalog=[{"id": 1, "destination_table": "services", **enabled}],
         agency_task=[
             {"id": 10 * n + flag, "agency_id": n, "object_catalog_id": 1, "is_active": True}
@@ -42,7 +45,9 @@ def catalog(spark, folder):
     return Catalog.read(spark, folder)
 
 
-@pytest.mark.parametrize("scope, ids", [("group", [10, 11]), ("company", [11]), ("agency", [10, 11])])
+@pytest.mark.parametrize(
+    "scope, ids", [("group", [10, 11]), ("company", [11]), ("agency", [10, 11])]
+)
 def test_a_token_is_served_its_own_tasks_and_shows_in_no_plan(catalog, scope, ids):
     served = catalog.tasks_served_to(scope, f"{scope}-1").select("task_id")
     assert_rows(served, zip(ids))
@@ -61,7 +66,7 @@ def test_groups_with_an_unreadable_credential_are_reported(catalog):
     assert_rows(tasks.groups_with_unreadable_credentials(catalog, sample.SECRET_KEY), [(3, 1)])
 
 
-def test_rotation_stores_no_plain_text_and_changes_no_other_column(spark, folder, catalog, tmp_path):
+def test_rotation_stores_no_plain_text_and_changes_nothing_else(spark, folder, catalog, tmp_path):
     security.rotate_credentials(spark, folder, output_dir=str(tmp_path))
     company = StoredTable(spark, str(tmp_path / "company")).read()
     assert_rows(company.drop("source_password"), catalog.company.drop("source_password"))

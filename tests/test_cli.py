@@ -29,9 +29,10 @@ def test_run_takes_its_key_from_the_environment_only(spark, awkward_dir, tmp_pat
 
 
 def test_load_and_compact_leave_plain_parquet(spark, tmp_path, capsys):
-    spec = {"table": "cars", "keys": ["vin"], "order_by": ["kms"], "cleaning": {"max_lengths": {"vin": 1}}}
-    (tmp_path / "spec.json").write_text(json.dumps(spec))
-    settings = ["--format", "csv", "--spec", str(tmp_path / "spec.json"), "--output-dir", str(tmp_path)]
+    spec = {"table": "cars", "keys": ["vin"], "order_by": ["kms"]}
+    spec_file = tmp_path / "spec.json"
+    spec_file.write_text(json.dumps(spec | {"cleaning": {"max_lengths": {"vin": 1}}}))
+    settings = ["--format", "csv", "--spec", str(spec_file), "--output-dir", str(tmp_path)]
     for label, lines in {"one": "a1,1\na2,2\nb,3", "two": "b,0"}.items():
         (tmp_path / label).write_text(f"vin,kms\n{lines}")
         main(["load", "--source", str(tmp_path / label), "--label", label, *settings])
@@ -42,6 +43,7 @@ def test_load_and_compact_leave_plain_parquet(spark, tmp_path, capsys):
 def test_stream_drains_what_has_landed(spark, tmp_path):
     event = {"id": 1, "created_at": sample.AS_OF, "config_id": "7", "event_type": "error"}
     datasets.write_rows(tmp_path / "client_events" / "a.parquet", "client_events", [event])
-    main(["stream", "task_state", "--landing", str(tmp_path), "--output-dir", str(tmp_path / "job")])
-    state = StreamTaskState(spark, str(tmp_path / "job")).read()
+    output_dir = str(tmp_path / "job")
+    main(["stream", "task_state", "--landing", str(tmp_path), "--output-dir", output_dir])
+    state = StreamTaskState(spark, output_dir).read()
     assert_rows(state.select("config_id", "failures_since_success"), [("7", 1)])

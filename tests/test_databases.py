@@ -120,7 +120,8 @@ def test_catalog_sql_runs_as_written_on_each_tenants_own_databases(spark, tmp_pa
 
     sqlite3.connect(tmp_path / "dealer").executescript(
         "CREATE TABLE cars (vin, kms, photo, seen);"
-        "INSERT INTO cars VALUES ('a', 1, NULL, '2024'), ('b', 2, x'41', '2026'), ('b', 3, x'42', '2026')"
+        "INSERT INTO cars VALUES ('a', 1, NULL, '2024');"
+        "INSERT INTO cars VALUES ('b', 2, x'41', '2026'), ('b', 3, x'42', '2026')"
     )
     enabled = {"name": "n", "is_enabled": True, "source_host": fernet.encrypt(b"dealer")}
     changed = "SELECT vin, kms, photo FROM cars WHERE seen > '{last_run}' ORDER BY kms DESC"
@@ -134,7 +135,8 @@ def test_catalog_sql_runs_as_written_on_each_tenants_own_databases(spark, tmp_pa
         ],
         agency=[{"id": number, "company_id": number, **enabled} for number in (1, 2)],
         object_catalog=[
-            {"id": 1, "create_table_sql": "CREATE TABLE cars (vin)", "create_constraint_sql": "?", **enabled},
+            {"id": 1, "create_table_sql": "CREATE TABLE cars (vin)", **enabled}
+            | {"create_constraint_sql": "ALTER nothing"},
             {"id": 2, "create_table_sql": "CREATE nonsense", **enabled},
         ],
         agency_task=[

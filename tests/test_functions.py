@@ -22,11 +22,12 @@ def check(frame):
 
 
 def test_strip_knows_unicode_white_space_but_not_nul(check):
-    check(text.strip, {"\xa0\t a b \r\n": "a b", "\0 a": "\0 a", "　": "", None: None})
+    check(text.strip, {"\xa0\t a b\u2003\r\n": "a b", "\0 a": "\0 a", "\u3000": "", None: None})
 
 
 def test_lines_end_where_python_ends_them(check):
-    texts = ["", "\n", "a\n", "a\n\n", "a\r\nb\rc", "a\r\n\r\n", "a\vb\fc\x1cd\x85e ", "a\x1fb"]
+    texts = ["", "\n", "a\n", "a\n\n", "a\r\nb\rc", "a\r\n\r\n", "a\vb\fc\x1cd\x85e", "a\x1fb"]
+    texts += ["a\N{LINE SEPARATOR}b\N{PARAGRAPH SEPARATOR}"]
     check(text.lines, {value: value.splitlines() for value in texts} | {None: []})
 
 
@@ -52,7 +53,7 @@ def test_folding_agrees_with_unicode_decomposition(check):
         return "".join(part for part in parts if not unicodedata.category(part).startswith("M"))
 
     letters = map(chr, [*range(0x20, 0x530), *range(0x1E00, 0x2000), *range(0xAC00, 0xD7A4, 97)])
-    words = [*letters, "NÚM 7 ", "Núm", "Straße", "\U0001f699é", ""]
+    words = [*letters, "NÚM 7 ", "Nu\u0301m", "Straße", "\U0001f699é", ""]
     check(text.fold_case_and_accents, {word: folded(word) for word in words} | {None: None})
 
 
@@ -64,7 +65,8 @@ def test_times_are_not_moved_by_a_daylight_saving_gap(check):
 
 
 def test_watermarks_become_utc_literals_and_junk_is_only_trimmed(check):
-    junk = ["2025", "2025-02-30", "2025-03-27T25:00", "0001-01-01T00:00+01:00", "9999-12-31T23:30-01:00"]
+    beyond_the_calendar = ["0001-01-01T00:00+01:00", "9999-12-31T23:30-01:00"]
+    junk = ["2025", "2025-02-30", "2025-03-27T25:00", *beyond_the_calendar]
     expected = {
         None: "1900-01-01 00:00:00",
         " \t": "1900-01-01 00:00:00",
@@ -85,13 +87,15 @@ def test_binding_a_watermark_cannot_end_its_literal(check):
 
 
 def test_only_one_whole_json_object_is_parsed(check):
-    refused = dict.fromkeys([None, "", "null", '[{"a": 1}]', '{"a": 1} x', "{'a': 1}", '{"a"', "{}, {}"])
+    refused = dict.fromkeys([None, "", "null", '[{"a": 1}]', '{"a": 1} x', "{'a': 1}", '{"a"'])
+    refused |= dict.fromkeys(["{}, {}", "{}] x"])
     parsed = {' {"a": 1} ': ("1",), '{"A": 1}': (None,), '{"a": 1, "a": "x"}': ("x",)}
     check(lambda body: parse_object(body, "a STRING"), parsed | refused)
 
 
 def test_masks(check):
-    check(masking.mask_token, {None: "(empty)", "": "(empty)", "abcdef": "******", "abcdefg": "abc...fg"})
+    check(masking.mask_token, dict.fromkeys([None, ""], "(empty)"))
+    check(masking.mask_token, {"abcdef": "******", "abcdefg": "abc...fg"})
     check(masking.token_preview, {None: "...", "abc": "abc...", "abcdefghi": "abcdefgh..."})
 
 

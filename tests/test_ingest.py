@@ -34,7 +34,8 @@ def test_acknowledging_all_errors_counts_them_and_finds_none_the_second_time(
     spark, awkward_dir, tmp_path
 ):
     events, log = read_table(spark, awkward_dir, "client_events"), StoredTable(spark, str(tmp_path))
-    states = [(row.event_type, row.is_acknowledged) for row in datasets.load(awkward_dir).client_events]
+    rows = datasets.load(awkward_dir).client_events
+    states = [(row.event_type, row.is_acknowledged) for row in rows]
     assert acknowledgements.acknowledge_all_errors(events, log) == states.count(("error", 0))
     assert acknowledgements.acknowledge_all_errors(log.read(), log) == 0
     assert_rows(log.read().drop("is_acknowledged"), events.drop("is_acknowledged"))

@@ -19,7 +19,8 @@ from tests.support.compare import assert_rows
 
 def area_under_roc(scored):
     successes = sorted(score for score, failed in scored if not failed)
-    places = (bisect_left(successes, s) + bisect_right(successes, s) for s, failed in scored if failed)
+    failures = (score for score, failed in scored if failed)
+    places = (bisect_left(successes, score) + bisect_right(successes, score) for score in failures)
     return mean(places) / 2 / len(successes)
 
 
@@ -28,17 +29,19 @@ def test_the_model_beats_both_baselines_on_held_out_runs(spark, sample_dir, tmp_
     histories, split = grouped(runs, lambda run: run.config_id), AS_OF - queries.HELD_OUT
 
     def failure_share(earlier_than, among):
-        return mean([run.event_type == "error" for run in among if run.created_at < earlier_than] or [0])
+        earlier = [run.event_type == "error" for run in among if run.created_at < earlier_than]
+        return mean(earlier or [0])
 
+    held_out = [run for run in runs if run.created_at >= split]
     by_history = [
         (failure_share(run.created_at, histories[run.config_id]), run.event_type == "error")
-        for run in runs
-        if run.created_at >= split
+        for run in held_out
     ]
     rows = queries.predict_run_failure(spark, sample_dir, output_dir=str(tmp_path)).collect()
     scored = [(row.failure_probability, row.failed) for row in rows]
-    squared_error, constant = mean((p - failed) ** 2 for p, failed in scored), failure_share(split, runs)
-    assert sorted(row.id for row in rows) == sorted(run.id for run in runs if run.created_at >= split)
+    squared_error = mean((probability - failed) ** 2 for probability, failed in scored)
+    constant = failure_share(split, runs)
+    assert sorted(row.id for row in rows) == sorted(run.id for run in held_out)
     assert area_under_roc(scored) > area_under_roc(by_history)
     assert squared_error < mean((constant - failed) ** 2 for _, failed in scored)
 
@@ -66,7 +69,9 @@ def test_features_know_nothing_of_a_run_itself_its_ties_or_later_runs(spark, awk
 
 def test_errors_are_grouped_by_their_planted_causes_whatever_their_trails(spark, tmp_path):
     causes = {
-        "LinkRefused: nothing listens at {word}, attempt {n}": "LinkRefused: nothing listens at * attempt #",
+        "LinkRefused: nothing listens at {word}, attempt {n}": (
+            "LinkRefused: nothing listens at * attempt #"
+        ),
         "LoginDenied: the user {word} may not log in": "LoginDenied: the user * may not log in",
         "OperationalError: disk is {n} blocks short\nHINT: free some": (
             "OperationalError: disk is # blocks short HINT: free some"
@@ -78,12 +83,12 @@ def test_errors_are_grouped_by_their_planted_causes_whatever_their_trails(spark,
     draw, events, expected = random.Random(4), [], []
     for number in range(200):
         message = draw.choice(list(causes))
-        frames = draw.sample(["  at job.pull", "  at link.open", "\tsend(page)", "  at cycle.turn"], 2)
+        frames = draw.sample(["  at job.pull", "  at link.open", "\tsend(page)", "  at turn"], 2)
         said = message.format(word="".join(draw.choices("abcdefgh", k=6)), n=number)
         detail = draw.choice([said, "\r\n".join(["Trail, oldest call first:", *frames, said, " "])])
         events.append({"id": number, "event_type": "error", "detail": detail})
         expected.append((number, causes[message]))
-    events += [{"id": 200, "event_type": "error"}, {"id": 201, "event_type": "ok", "detail": "fine"}]
+    events += [{"id": 200, "event_type": "error"}, {"id": 201, "event_type": "ok", "detail": "x"}]
 
     clustered = queries.cluster_error_causes(spark, datasets.write(tmp_path, client_events=events))
     assert_rows(clustered.select("id", "cause"), [*expected, (200, "")])

@@ -13,7 +13,7 @@ from stowage.plans.loading.cycle import LoadCycle
 from stowage.plans.loading.incremental import IncrementalSync
 from stowage.plans.loading.spec import LoadSpec
 from stowage.plans.loading.sync import LoadReport, TableSync
-from stowage.sources.dataset import SCHEMAS
+from stowage.sources.dataset import read_table
 from tests.support import datasets
 from tests.support.compare import assert_rows
 
@@ -32,9 +32,11 @@ def stop(*_):
 def test_a_batch_is_reported_and_its_refused_rows_are_quarantined(spark, frame, tmp_path):
     definition = "CREATE TABLE things (k INT, v VARCHAR(2))"
     spec = replace(KEYED, definition=definition, primary_key=True, checks={"polite": "v != 'no'"})
-    rows = [(1, "1", "a"), (2, "01", "b"), (3, None, "c"), (4, "x", "d"), (5, "2", "abc"), (6, "3", "no")]
+    rows = [(1, "1", "a"), (2, "01", "b")]
+    rows += [(3, None, "c"), (4, "x", "d"), (5, "2", "abc"), (6, "3", "no")]
     sync = TableSync(spark, str(tmp_path), spec)
-    assert sync.load(frame("seq int, k string, v string", *rows), "one") == LoadReport("one", 6, 4, 1, 1)
+    report = sync.load(frame("seq int, k string, v string", *rows), "one")
+    assert report == LoadReport("one", 6, rows_refused=4, rows_duplicate=1, rows_loaded=1)
     assert_rows(sync.read(), [(1, "b", 2)])
     assert_rows(
         sync.quarantine.read().select("seq", "refused_by"),
@@ -43,7 +45,7 @@ def test_a_batch_is_reported_and_its_refused_rows_are_quarantined(spark, frame,
     assert_rows(sync.read_events().select("label", "event_type", "rows_loaded"), [("one", "ok", 1)])
 
 
-def test_a_definition_of_another_table_is_ignored_and_new_columns_are_reported(spark, frame, tmp_path):
+def test_another_tables_definition_is_ignored_and_new_columns_are_reported(spark, frame, tmp_path):
     sync = TableSync(spark, str(tmp_path), replace(KEYED, definition="CREATE TABLE other (k INT)"))
     sync.load(frame("seq int, k string", (1, "x")), "one")
     assert sync.load(frame("SEQ int, K string, v int", (1, "y", 5)), "two").added_columns == ["v"]
@@ -67,7 +69,7 @@ def test_a_failure_is_logged_without_secrets_and_records_no_progress(spark, tmp_
 
 
 @pytest.mark.parametrize("step", ["progress", "events"])
-def test_a_keyless_load_that_stops_after_publishing_appends_nothing_twice(spark, frame, tmp_path, step):
+def test_a_load_that_stops_after_publishing_appends_nothing_twice(spark, frame, tmp_path, step):
     rows = frame("batch_no int, seq int", (1, 1), (1, 2), (2, 3))
     stopping = TableSync(spark, str(tmp_path), LoadSpec("things"))
     getattr(stopping, step).record = stop
@@ -107,7 +109,8 @@ def test_a_stopped_backfill_resumes_from_its_stored_watermarks(spark, frame, tmp
 
     resumed = Backfill(spark, str(tmp_path), KEYED, shares=3)
     resumed.run(source)
-    assert_rows(resumed.report(), [(1, 1, 4, day(2), 4), (1, 2, 3, day(5), 6), (1, 3, 2, day(7), 6)])
+    steps = [(1, 1, 4, day(2), 4), (1, 2, 3, day(5), 6), (1, 3, 2, day(7), 6)]
+    assert_rows(resumed.report(), steps)
     assert_rows(resumed.sync.read().select("k", "seq"), [(seq % 6, seq) for seq in range(3, 9)])
 
 
@@ -131,8 +134,8 @@ def tenants_dir(spark, tmp_path_factory):
         ],
         agency=[{"id": n, "company_id": n, **enabled} for n in (1, 2)],
         object_catalog=[
-            {"id": 1, "destination_table": "invoices", "is_enabled": True},
-            {"id": 2, "destination_table": "services", "upsert_keys": "order_no", "is_enabled": True},
+            {"id": 1, "destination_table": "invoices", **enabled},
+            {"id": 2, "destination_table": "services", "upsert_keys": "order_no", **enabled},
         ],
         agency_task=[
             {"id": 10 * agency + kind, "agency_id": agency, "object_catalog_id": kind, **task}
@@ -144,24 +147,26 @@ def tenants_dir(spark, tmp_path_factory):
     )
 
 
-@pytest.mark.parametrize("step, write", [("outcomes", "append"), ("events", "append")])
+@pytest.mark.parametrize("step", ["outcomes", "events"])
 def test_a_stopped_cycle_is_taken_up_again_and_loads_no_row_twice(
-    spark, tenants_dir, tmp_path, step, write
+    spark, tenants_dir, tmp_path, step
 ):
     catalog, sources = Catalog.read(spark, tenants_dir), read_extracts(spark, tenants_dir)
     stopping = LoadCycle(spark, str(tmp_path), sources)
-    setattr(getattr(stopping, step), write, stop)
+    getattr(stopping, step).append = stop
     with pytest.raises(InterruptedError):
         stopping.run(catalog)
 
     cycle = LoadCycle(spark, str(tmp_path), sources)
     counts = ("task_id", "rows_extracted", "rows_loaded")
-    assert_rows(cycle.run(catalog).select(*counts), [(11, 2, 2), (12, 2, 1), (21, 1, 1), (22, 1, 1)])
-    assert_rows(cycle.run(catalog).select(*counts), [(11, 0, 0), (12, 1, 1), (21, 0, 0), (22, 1, 1)])
+    resumed, following = (cycle.run(catalog).select(*counts) for _ in range(2))
+    assert_rows(resumed, [(11, 2, 2), (12, 2, 1), (21, 1, 1), (22, 1, 1)])
+    assert_rows(following, [(11, 0, 0), (12, 1, 1), (21, 0, 0), (22, 1, 1)])
     assert_rows(cycle.table(1).read().select("seq"), [(1,), (2,), (3,)])
     assert_rows(cycle.table(2).read_tenant(1).select("seq"), [(2,)])
     events = cycle.events.read()
-    assert events.count() == 8 and events.dtypes == spark.createDataFrame([], SCHEMAS["client_events"]).dtypes
+    assert events.count() == 8
+    assert events.dtypes == read_table(spark, tenants_dir, "client_events").dtypes
 
 
 def test_a_failing_object_stops_no_other_and_leaks_no_secret(spark, tenants_dir, tmp_path):
@@ -169,7 +174,8 @@ def test_a_failing_object_stops_no_other_and_leaks_no_secret(spark, tenants_dir,
     failure = F.raise_error("denied: pass-1").cast("string")
     sources["invoices"] = sources["invoices"].withColumn("seller", failure)
     cycle = LoadCycle(spark, str(tmp_path), sources)
-    failed, succeeded = sorted(cycle.run(Catalog.read(spark, tenants_dir), "group", "group-1").collect())
+    outcomes = cycle.run(Catalog.read(spark, tenants_dir), "group", "group-1")
+    failed, succeeded = sorted(outcomes.collect())
     assert succeeded[:5] == (12, "ok", 2, 1, day(2))
     assert failed[:5] == (11, "error", 0, 0, None) and "denied: ***REDACTED***" in failed.detail
     assert_rows(cycle.watermarks.read(), [(12, day(2))])

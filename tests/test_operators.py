@@ -23,8 +23,8 @@ from tests.support.compare import assert_rows, settings
 UNCOALESCED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 # "hello" under the sample key, made with OpenSSL.
 HELLO = (
-    "ENC:gAAAAAAAAAAAEBESExQVFhcYGRobHB0eH7MVoJwBJDmy4UbB1AeW3lcuCfdpbXeGxwEqX5YudiNbBNMKyvJyRv0gzcV"
-    "xljIBUg=="
+    "ENC:gAAAAAAAAAAAEBESExQVFhcYGRobHB0eH7MVoJwBJDmy4UbB"
+    "1AeW3lcuCfdpbXeGxwEqX5YudiNbBNMKyvJyRv0gzcVxljIBUg=="
 )
 
 
@@ -33,7 +33,8 @@ def test_synonyms_merge_at_the_leftmost_place_and_the_rightmost_value_wins(frame
     merged = columns.canonicalize_columns(rows, " Services ", {"SERVICES": {"Km": "kms"}})
     assert merged.columns == ["kms", "a.b"]
     assert_rows(merged, [(0, "x"), (1, "y"), (None, "z")])
-    assert columns.canonicalize_columns(rows, "other", {"services": {"km": "kms"}}).columns == rows.columns
+    unmapped = columns.canonicalize_columns(rows, "other", {"services": {"km": "kms"}})
+    assert unmapped.columns == rows.columns
 
 
 def test_date_like_names():
@@ -42,9 +43,10 @@ def test_date_like_names():
 
 
 def test_cleaning_checks_dates_then_decodes_then_cuts_then_strips_nul(frame):
-    rows = frame("raw_date binary, due_date string, Name string", (b"0000-00-00\xff", "\0", "a\0bc"))
+    cells = b"0000-00-00\xff", "\0", "a\0bc"
+    rows = frame("raw_date binary, due_date string, Name string", cells)
     rules = cleaning.CleaningRules(True, True, {"name": 3}, True)
-    assert_rows(cleaning.clean_cells(rows, rules), [("0000-00-00�", "", "ab")])
+    assert_rows(cleaning.clean_cells(rows, rules), [("0000-00-00\ufffd", "", "ab")])
     assert_rows(cleaning.clean_cells(rows, cleaning.NO_CLEANING), rows)
 
 
@@ -58,7 +60,8 @@ def test_cleaning_checks_dates_then_decodes_then_cuts_then_strips_nul(frame):
     ],
 )
 def test_type_profiles_follow_from_the_schema_alone(frame, profile, types):
-    rows = frame("a long, b float, c decimal(20,6), d array<int>, e boolean, f date, g timestamp_ntz")
+    unchanged = "e boolean, f date, g timestamp_ntz"
+    rows = frame(f"a long, b float, c decimal(20,6), d array<int>, {unchanged}")
     conformed = [kind for _, kind in schema.conform_types(rows, profile).dtypes]
     assert conformed == [*types.split(), "boolean", "date", "timestamp_ntz"]
 

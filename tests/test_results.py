@@ -69,7 +69,8 @@ def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
 def test_surrogate_ids_are_stable_distinct_and_grow_with_each_batch(spark, data_dir):
     rows = JOBS["assign_surrogate_ids"](spark, data_dir).collect()
     orders = datasets.load(data_dir).dms_services
-    assert_rows([row[:3] for row in rows], {pick(row, "batch_no idagency order_no") for row in orders})
+    sent = {pick(row, "batch_no idagency order_no") for row in orders}
+    assert_rows([row[:3] for row in rows], sent)
 
     firsts = []
     for history in grouped(rows, lambda row: row[1:3]).values():
@@ -91,8 +92,9 @@ def test_key_profile_counts_exactly_and_estimates_within_five_percent(spark, dat
         so_far = [key for number, key in keyed if number <= profile.batch_no]
         assert profile.rows_extracted == len(batch)
         assert profile.rows_null_key == sum(None in key for key in batch)
-        for estimate, keys in ((profile.distinct_keys, batch), (profile.distinct_keys_so_far, so_far)):
-            assert estimate == pytest.approx(len({k for k in keys if None not in k}), rel=0.05, abs=2)
+        exact = [len({key for key in keys if None not in key}) for keys in (batch, so_far)]
+        estimates = [profile.distinct_keys, profile.distinct_keys_so_far]
+        assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
 def test_latency_percentiles_are_observed_values_of_nearly_the_right_rank(spark, data_dir):

@@ -110,6 +110,14 @@ def test_a_batch_with_nothing_new_adds_no_rows(frame, keyed):
     assert [keyed.insert_missing(rows).rows for _ in range(2)] == [2, 0]
 
 
+def test_loads_outside_the_span_of_new_keys_are_not_opened(frame, keyed):
+    keyed.insert_missing(frame("k int", (1,), (5,)), span=(1, 5))
+    keyed.insert_missing(frame("k int", (6,), (9,)), span=(6, 9))
+    for file in Path(keyed.live_folders()[0]).glob("*.parquet"):
+        file.write_text("made unreadable for this test")
+    assert keyed.insert_missing(frame("k int", (6,), (7,), (9,)), span=(6, 9)).rows == 1
+
+
 def test_one_tenant_is_read_from_its_own_shard(spark, path):
     rows = spark.range(100).selectExpr("id % 10 AS tenant", "id AS k")
     table = StoredTable(spark, path).create(rows.schema, Layout(tenant="tenant", shards=4))

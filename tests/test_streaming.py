@@ -65,13 +65,16 @@ def deliver(spark, tmp_path):
 
 def test_the_later_increment_wins_and_each_logs_one_event(deliver):
     order = {"seq": 1, "batch_no": 1, "order_no": 7}
-    deliver(loading.StreamSync, dms_services=[order | {"vin": "a", "modified_at": at(9)}], crash=True)
-    job = deliver(loading.StreamSync, dms_services=[order | {"km": 5, "modified_at": at(0)}])
+    newer, older = {"vin": "a", "modified_at": at(9)}, {"km": 5, "modified_at": at(0)}
+    deliver(loading.StreamSync, dms_services=[order | newer], crash=True)
+    job = deliver(loading.StreamSync, dms_services=[order | older])
     assert_rows(job.read().select("order_no", "vin", "kms"), [(7, None, 5)])
     assert_rows(job.sync.read_events().select("event_type", "rows_loaded"), [("ok", 1), ("ok", 1)])
 
 
-@pytest.mark.parametrize("kind, ids", [(loading.StreamActivity, [1, 2, 3]), (loading.StreamRunEvents, [1, 3])])
+@pytest.mark.parametrize(
+    "kind, ids", [(loading.StreamActivity, [1, 2, 3]), (loading.StreamRunEvents, [1, 3])]
+)
 def test_a_request_is_logged_once_however_often_it_comes(deliver, catalog, kind, ids):
     broken = request(2, body="[]")
     deliver(kind, catalog, api_requests=[request(1), request(1), broken], crash=True)
@@ -127,8 +130,8 @@ def test_a_late_success_cuts_a_streak_of_failures(deliver):
 
 def test_a_task_list_is_replaced_whole_and_never_by_an_older_one(deliver):
     def snapshot(token, seconds, *ids):
-        entries = [{"id": task} for task in ids]
-        return {"snapshot_id": seconds, "fetched_at": at(seconds), "token": token, "configs": entries}
+        fetch = {"snapshot_id": seconds, "fetched_at": at(seconds), "token": token}
+        return fetch | {"configs": [{"id": task} for task in ids]}
 
     kind = tasks.StreamTaskCatalog
     deliver(kind, config_snapshots=[snapshot("a", 1, "1", "2"), snapshot("b", 4)], crash=True)
