@@ -3,6 +3,8 @@
 import math
 import re
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -26,19 +28,37 @@ STATED_BY_LAWS = [
 ]
 
 
+@pytest.fixture(scope="module")
+def result_of(spark, sample_dir, awkward_dir):
+    """A job's rows on a dataset. Small jobs leave most cores idle, so a few run ahead at a time."""
+
+    def run(name, folder):
+        return JOBS[name](spark, folder).collect()
+
+    pool = ThreadPoolExecutor(3)
+    cases = product(STATED_IN_SQL + STATED_IN_PYTHON, (sample_dir, awkward_dir))
+    ahead = {case: pool.submit(run, *case) for case in reversed(list(cases))}
+
+    def result(*case):
+        return ahead[case].result() if case in ahead and not ahead[case].cancel() else run(*case)
+
+    yield result
+    pool.shutdown(cancel_futures=True)
+
+
 def test_every_job_is_checked():
     assert sorted(STATED_IN_SQL + STATED_IN_PYTHON + STATED_BY_LAWS) == sorted(JOBS)
 
 
 @pytest.mark.parametrize("name", STATED_IN_SQL)
-def test_job_matches_its_sql(spark, data_dir, name):
+def test_job_matches_its_sql(result_of, data_dir, name):
     sql = sql_file(JOBS[name]).read_text(encoding="utf-8")
-    assert_rows(JOBS[name](spark, data_dir), datasets.run_sql(data_dir, sql))
+    assert_rows(result_of(name, data_dir), datasets.run_sql(data_dir, sql))
 
 
 @pytest.mark.parametrize("name", STATED_IN_PYTHON)
-def test_job_matches_brute_force(spark, data_dir, name):
-    rows = JOBS[name](spark, data_dir).collect()
+def test_job_matches_brute_force(result_of, data_dir, name):
+    rows = result_of(name, data_dir)
     if name in WITH_GENERATED_IDS:
         assert len({row.id for row in rows} - {None}) == len(rows)
         rows = [row[1:] for row in rows]
@@ -66,8 +86,8 @@ def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
     assert JOBS[name](spark, empty_dir).collect() == []
 
 
-def test_surrogate_ids_are_stable_distinct_and_grow_with_each_batch(spark, data_dir):
-    rows = JOBS["assign_surrogate_ids"](spark, data_dir).collect()
+def test_surrogate_ids_are_stable_distinct_and_grow_with_each_batch(result_of, data_dir):
+    rows = result_of("assign_surrogate_ids", data_dir)
     orders = datasets.load(data_dir).dms_services
     sent = {pick(row, "batch_no idagency order_no") for row in orders}
     assert_rows([row[:3] for row in rows], sent)
@@ -81,9 +101,9 @@ def test_surrogate_ids_are_stable_distinct_and_grow_with_each_batch(spark, data_
     assert ids == sorted(set(ids)) and ids[0] > 0
 
 
-def test_key_profile_counts_exactly_and_estimates_within_five_percent(spark, data_dir):
+def test_key_profile_counts_exactly_and_estimates_within_five_percent(result_of, data_dir):
     data = datasets.load(data_dir)
-    profiles = JOBS["approx_key_profile"](spark, data_dir).collect()
+    profiles = result_of("approx_key_profile", data_dir)
     assert len(profiles) == 6 * 4
     for profile in profiles:
         rows = getattr(data, f"dms_{profile.load_table}")
@@ -97,12 +117,12 @@ def test_key_profile_counts_exactly_and_estimates_within_five_percent(spark, dat
         assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
 
-def test_latency_percentiles_are_observed_values_of_nearly_the_right_rank(spark, data_dir):
+def test_latency_percentiles_are_observed_values_of_nearly_the_right_rank(result_of, data_dir):
     routes = grouped(
         datasets.load(data_dir).activity_log,
         lambda call: (call.created_at.date(), call.method, re.sub("[0-9]+", "#", call.endpoint)),
     )
-    rows = JOBS["approx_latency_percentiles"](spark, data_dir).collect()
+    rows = result_of("approx_latency_percentiles", data_dir)
     assert_rows([row[:3] for row in rows], routes)
     for row in rows:
         times = sorted(call.response_ms for call in routes[row[:3]])
@@ -113,9 +133,9 @@ def test_latency_percentiles_are_observed_values_of_nearly_the_right_rank(spark,
             assert estimate in times[lowest - 1 : math.ceil((share + 0.005) * len(times)) + 1]
 
 
-def test_rotated_credentials_open_with_the_new_key_only(spark, data_dir):
+def test_rotated_credentials_open_with_the_new_key_only(result_of, data_dir):
     cells = dict(brute_force.credential_cells(datasets.load(data_dir)))
-    rows = JOBS["rotate_credentials"](spark, data_dir).collect()
+    rows = result_of("rotate_credentials", data_dir)
     assert_rows([row[:3] for row in rows], cells)
     values = Counter(row.new_value for row in rows)
     for row in rows:
