@@ -54,7 +54,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
 
-    digest = F.xxhash64(*(F.col(quote(key)).cast(rows.schema[key].dataType) for key in keys))
+    digest = F.xxhash64(*(F.col(quote(key)).try_cast(rows.schema[key].dataType) for key in keys))
     frequent = (
         rows.select(digest.alias("digest"))
         .sample(_SAMPLE_FRACTION, seed=0)

@@ -8,24 +8,24 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from concurrent.futures import Future, ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.functions.masking import describe_failure, redact
+from stowage.functions.masking import redact
 from stowage.functions.text import is_filled
 from stowage.operators.cleaning import FULL_CLEANING, NUL_ONLY, clean_cells
 from stowage.operators.columns import canonicalize_columns, synonyms_of
+from stowage.operators.joins import union_all
 from stowage.operators.keys import ID, ResolvedKey, resolve_key
 from stowage.operators.merge import summarize_per_key
 from stowage.operators.schema import conform_types
 from stowage.plans.catalog.model import SOURCE_TYPES, Catalog, token_digest
 from stowage.plans.dealership import CHANGE_TIME, LOAD_ORDER, NATURAL_KEYS, SYNONYMS
 from stowage.plans.loading.incremental import extract_for_tasks
-from stowage.plans.security.redaction import TASK_SECRETS
+from stowage.plans.security.redaction import TASK_SECRETS, describe_shared_failure
 from stowage.sources.scratch import materialize
 from stowage.sources.stored_table import StoredTable
 from stowage.sources.table import Layout
@@ -89,8 +89,14 @@ class LoadCycle:
         label = self._open_cycle(f"{scope or 'all'}-{token_digest(token or '')[:12]}")
         if not self.outcomes.receipt(label):
             tasks = materialize(self._with_watermarks(served))
-            failures, totals = self._load_objects(tasks, label)
-            self.outcomes.append(_outcomes(tasks, served, failures, totals), label)
+            stored, failures = [], {}
+            for object_id, load in self._load_objects(tasks, label).items():
+                if load.exception() is None:
+                    stored.append(load.result())
+                else:
+                    failures[object_id] = describe_shared_failure(load.exception(), served)
+                    log.warning("Object %d failed to load: %s", object_id, failures[object_id])
+            self.outcomes.append(_outcomes(tasks, stored, failures), label)
 
         outcomes = self.outcomes.read_load(label)
         advanced = outcomes.where("event_type = 'ok'").select("task_id", "watermark")
@@ -114,25 +120,16 @@ class LoadCycle:
         settings = ("object_id", "destination", "upsert_keys", "extract_sql", "last_run_at")
         return served.select(*owners, *settings, connection_problem().alias("problem"))
 
-    def _load_objects(self, tasks: DataFrame, label: str) -> tuple[dict[int, str], list[DataFrame]]:
-        """Load every object that has a task. Returns why some failed, and what the rest stored."""
+    def _load_objects(self, tasks: DataFrame, label: str) -> dict[int, Future[DataFrame]]:
+        """Load every object that has a task, each regardless of how the others fare."""
         runnable = tasks.where("problem IS NULL")
         objects = runnable.select("object_id", "destination", "upsert_keys").distinct().collect()
+        in_session = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(self.parallel_loads) as pool:
-            loads = {
-                kind.object_id: pool.submit(
-                    inheritable_thread_target(self.spark)(self._load_object), kind, runnable, label
-                )
+            return {
+                kind.object_id: pool.submit(in_session(self._load_object), kind, runnable, label)
                 for kind in objects
             }
-        failures = {
-            object_id: describe_failure(load.exception())
-            for object_id, load in loads.items()
-            if load.exception()
-        }
-        if failures:
-            log.warning("The objects %s failed to load; see their tasks' events", sorted(failures))
-        return failures, [load.result() for load in loads.values() if not load.exception()]
 
     def _load_object(self, kind: Row, tasks: DataFrame, label: str) -> DataFrame:
         """Store one object's rows, each with the number and last change of those it stands for.
@@ -189,38 +186,37 @@ def _cleaned(source: DataFrame, destination: str, key: ResolvedKey) -> DataFrame
 
 
 def _outcomes(
-    tasks: DataFrame, served: DataFrame, failures: Mapping[int, str], stored: Sequence[DataFrame]
+    tasks: DataFrame, stored: Sequence[DataFrame], failures: Mapping[int, str]
 ) -> DataFrame:
-    idle = tasks.selectExpr("task_id", "NULL AS source_rows", "NULL AS last_change")
+    idle = tasks.selectExpr(
+        "task_id", "bigint(NULL) AS source_rows", "CAST(NULL AS TIMESTAMP_NTZ) AS last_change"
+    )
     totals = (
-        reduce(DataFrame.union, stored, idle)
+        union_all([idle, *stored])
         .groupBy("task_id")
         .agg(
-            F.expr("nvl(sum(bigint(source_rows)), 0) AS rows_extracted"),
-            F.expr("count(source_rows) AS rows_loaded"),
-            F.expr("max(last_change) AS last_change"),
+            F.zeroifnull(F.sum("source_rows")).alias("rows_extracted"),
+            F.count("source_rows").alias("rows_loaded"),
+            F.max("last_change").alias("last_change"),
         )
     )
     failed = [F.when(F.col("object_id") == object_id, why) for object_id, why in failures.items()]
     problem = F.coalesce("problem", *failed)
     summary = F.format_string("%d rows loaded into %s", "rows_loaded", "destination")
-    return (
-        tasks.join(totals, "task_id")
-        .join(served.select("task_id", *TASK_SECRETS), "task_id", "left")
-        .select(
-            "task_id",
-            F.when(problem.isNull(), "ok").otherwise("error").alias("event_type"),
-            "rows_extracted",
-            "rows_loaded",
-            F.coalesce("last_change", "last_run_at").alias("watermark"),
-            redact(F.coalesce(problem, summary), TASK_SECRETS).alias("detail"),
-        )
+    return tasks.join(totals, "task_id").select(
+        "task_id",
+        F.when(problem.isNull(), "ok").otherwise("error").alias("event_type"),
+        "rows_extracted",
+        "rows_loaded",
+        F.coalesce("last_change", "last_run_at").alias("watermark"),
+        F.coalesce(problem, summary).alias("detail"),
     )
 
 
 def _run_events(outcomes: DataFrame, served: DataFrame, scope: str | None) -> DataFrame:
     """Outcomes as rows of the run log, so that every monitoring report can read them."""
-    return outcomes.join(served, "task_id").selectExpr(
+    events = outcomes.join(served, "task_id").withColumn("detail", redact("detail", TASK_SECRETS))
+    return events.selectExpr(
         "convert_timezone('UTC', localtimestamp()) AS created_at",
         f"nvl({scope or 'company'}_token, '') AS token",
         "group_name",

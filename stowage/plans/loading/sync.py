@@ -194,8 +194,7 @@ class TableSync:
             report = LoadReport(**recorded)
         else:
             if counts.refused:
-                refused = rows.where(F.isnotnull(_REFUSED_BY))
-                self.quarantine.append(refused.withColumnRenamed(_REFUSED_BY, "refused_by"), label)
+                self._set_aside(rows.where(F.isnotnull(_REFUSED_BY)), label)
             receipt = self._store(rows.where(F.isnull(_REFUSED_BY)), layout, label)
             report = LoadReport(
                 label=label,
@@ -215,6 +214,12 @@ class TableSync:
             log.info("%s: %s", self.spec.table, report)
         return report
 
+    def _set_aside(self, refused: DataFrame, label: str) -> None:
+        """Quarantine rows as text, since their types may be the very thing that is wrong."""
+        rows = refused.withColumnRenamed(_REFUSED_BY, "refused_by")
+        as_text = {name: F.col(quote(name)).cast("string") for name in rows.columns}
+        self.quarantine.append(rows.withColumns(as_text), label)
+
     def _store(self, rows: DataFrame, layout: Layout, label: str) -> Receipt:
         """Append without a key, insert the missing if no column can change, or else upsert."""
         # Converting to the table's types can make keys equal, so it comes before deduplication.

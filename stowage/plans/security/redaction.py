@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.functions.masking import mask_token, redact, token_preview
+from stowage.functions.masking import describe_failure, mask_token, redact, token_preview
 from stowage.operators.encryption import SecretKey
 from stowage.operators.joins import lookup
 from stowage.plans.catalog.model import Catalog
@@ -39,6 +40,17 @@ def redact_secrets(events: DataFrame, catalog: Catalog, key: SecretKey) -> DataF
     )
 
 
+def describe_shared_failure(error: BaseException, tasks: DataFrame) -> str:
+    """The failure of a job that ran many tenants' tasks at once, without any of their secrets.
+
+    The message goes to the secrets as table data, and only those that it contains come back.
+    """
+    message = tasks.sparkSession.createDataFrame(pa.table({"message": [str(error)]})).scalar()
+    secrets = tasks.select(F.explode(F.array(*TASK_SECRETS)).alias("secret"))
+    leaked = secrets.where(F.contains(message, "secret")).distinct().collect()
+    return describe_failure(error, [row.secret for row in leaked])
+
+
 def mask_tokens(log: DataFrame) -> DataFrame:
     """A log with its `token` replaced by `token_masked` and `token_preview`."""
     token = F.col("token")

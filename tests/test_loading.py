@@ -40,7 +40,7 @@ def test_a_batch_is_reported_and_its_refused_rows_are_quarantined(spark, frame,
     assert_rows(sync.read(), [(1, "b", 2)])
     assert_rows(
         sync.quarantine.read().select("seq", "refused_by"),
-        [(3, "key_not_null"), (4, "k_type"), (5, "v_length"), (6, "polite")],
+        [("3", "key_not_null"), ("4", "k_type"), ("5", "v_length"), ("6", "polite")],
     )
     assert_rows(sync.read_events().select("label", "event_type", "rows_loaded"), [("one", "ok", 1)])
 
@@ -174,8 +174,15 @@ def test_a_failing_object_stops_no_other_and_leaks_no_secret(spark, tenants_dir,
     failure = F.raise_error("denied: pass-1").cast("string")
     sources["invoices"] = sources["invoices"].withColumn("seller", failure)
     cycle = LoadCycle(spark, str(tmp_path), sources)
-    outcomes = cycle.run(Catalog.read(spark, tenants_dir), "group", "group-1")
-    failed, succeeded = sorted(outcomes.collect())
-    assert succeeded[:5] == (12, "ok", 2, 1, day(2))
-    assert failed[:5] == (11, "error", 0, 0, None) and "denied: ***REDACTED***" in failed.detail
-    assert_rows(cycle.watermarks.read(), [(12, day(2))])
+    outcomes = cycle.run(Catalog.read(spark, tenants_dir))
+    failed = outcomes.where("event_type = 'error' AND contains(detail, 'denied: ***REDACTED***')")
+    assert_rows(failed.drop("event_type", "detail"), [(11, 0, 0, None), (21, 0, 0, None)])
+    assert_rows(cycle.watermarks.read(), [(12, day(2)), (22, day(3))])
+    assert cycle.events.read().where("contains(detail, 'pass-1')").isEmpty()
+
+
+def test_a_cycle_for_one_token_loads_only_its_tenant(spark, tenants_dir, tmp_path):
+    cycle = LoadCycle(spark, str(tmp_path), read_extracts(spark, tenants_dir))
+    outcomes = cycle.run(Catalog.read(spark, tenants_dir), "group", "group-2")
+    assert_rows(outcomes.select("task_id"), [(21,), (22,)])
+    assert_rows(cycle.table(1).read().select("group_id"), [(2,)])
