@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.operators.joins import join_on
+from stowage.operators.joins import join_on, lookup
 from stowage.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
     components = levels.pop()
     for level in reversed(levels):
         contracted = components.selectExpr("node AS component", "component AS merged_into")
-        components = join_on(level, contracted, ["component"], "left").selectExpr(
+        components = lookup(level, contracted, ["component"], "left").selectExpr(
             "node", "nvl(merged_into, component) AS component"
         )
     return components

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from stowage.operators.columns import quote
-from stowage.operators.joins import join_on
+from stowage.operators.joins import lookup
 
 Checks = Mapping[str, Column | str]
 """Conditions by name, as columns or SQL text. As in SQL, a row passes unless one is false."""
@@ -57,7 +57,7 @@ def find_violations(
             .agg(F.count("*").alias("_repeats"))
             .where("_repeats > 1")
         )
-        rows = join_on(rows, repeated, scope, "left")
+        rows = lookup(rows, repeated, scope, "left")
         checks |= {"key_not_null": key_is_filled(keys), "key_unique": "_repeats IS NULL"}
     broken = F.explode(F.array(*_failures(checks))).alias("constraint_name")
     return rows.select(*columns, broken).where("constraint_name IS NOT NULL")

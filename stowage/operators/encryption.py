@@ -23,15 +23,20 @@ def is_encrypted(cell: Column) -> Column:
     return cell.startswith(PREFIX)
 
 
-def decrypt_columns(rows: DataFrame, columns: Sequence[str], key: SecretKey) -> DataFrame:
+def decrypt_columns(
+    rows: DataFrame, columns: Sequence[str], key: SecretKey, strict: bool = False
+) -> DataFrame:
     """Replace each cell of `columns` by its plain text.
 
-    Unencrypted text stays, null gives '', and a token that doesn't verify gives null. Without a
-    key, the first encrypted cell fails the job.
+    Unencrypted text stays and null gives ''. A token that doesn't verify gives null, or fails the
+    job if `strict`. Without a key, the first encrypted cell fails the job.
     """
-    opened = _with_plain_cells(rows, columns, key)
-    plain = {name: F.expr(f"_plain[{place}]") for place, name in enumerate(columns)}
-    return opened.withColumns(plain).drop("_plain")
+    plain = {}
+    for place, name in enumerate(columns):
+        plain[name] = F.expr(f"_plain[{place}]")
+        if strict:
+            plain[name] = F.coalesce(plain[name], F.raise_error(f"{name} can't be decrypted."))
+    return _with_plain_cells(rows, columns, key).withColumns(plain).drop("_plain")
 
 
 def reencrypt_columns(

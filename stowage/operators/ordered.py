@@ -14,7 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stowage.operators.joins import join_on
+from stowage.operators.joins import lookup
 from stowage.sources.scratch import materialize
 
 Total = tuple[Callable[[str], Column], Column]
@@ -99,7 +99,7 @@ def lower_medians(histogram: DataFrame, keys: Sequence[str], value: str, weight:
     sizes = ordered.rows.groupBy(*keys).agg(F.sum(weight).alias("size"))
     placed = ordered.preceding(_before=(F.sum, F.col(weight))).rows
     return (
-        join_on(placed, sizes, keys)
+        lookup(placed, sizes, keys)
         .where("2 * nvl(_before, 0) < size")
         .groupBy(*keys, "size")
         .agg(F.max(value).alias("median"))

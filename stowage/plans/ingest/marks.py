@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions.text import parse_number
 from stowage.functions.times import MINUTE, interval, period_number
-from stowage.operators.joins import join_on, lookup
+from stowage.operators.joins import lookup
 from stowage.plans.catalog.model import SCOPES, Catalog
 from stowage.plans.ingest.requests import (
     OWNERSHIP_PRECEDENCE,
@@ -87,7 +87,7 @@ def unmarked_successes(requests: DataFrame, lead: timedelta = MINUTE) -> DataFra
     )
     is_marked = (F.col("first_within") <= sent) | (F.col("last_before") >= sent - interval(lead))
     return (
-        join_on(successes, nearby, ["task_id", "token", "period"], "left")
+        lookup(successes, nearby, ["task_id", "token", "period"], "left")
         .where(~is_marked.eqNullSafe(True))
         .select("request_id", "task_id", sent)
         .distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions import text
 from stowage.operators.components import connected_components
-from stowage.operators.joins import join_on, lookup
+from stowage.operators.joins import lookup
 from stowage.plans.monitoring.logs import IS_ERROR
 from stowage.sources.scratch import materialize
 
@@ -56,7 +56,7 @@ def cluster_error_causes(events: DataFrame, min_similarity: float = 0.5) -> Data
     linked = connected_components(_similar_pairs(wordings, min_similarity))
     component = F.coalesce("component", "node")
     members = materialize(wordings.join(linked, "node", "left").withColumn("component", component))
-    causes = join_on(members.select("wording", "component"), _describe(members), ["component"])
+    causes = lookup(members.select("wording", "component"), _describe(members), ["component"])
     return lookup(errors, causes, ["wording"]).drop("wording", "component", "is_acknowledged")
 
 
@@ -77,7 +77,7 @@ def _similar_pairs(wordings: DataFrame, min_similarity: float) -> DataFrame:
         "size(array_intersect(words, leader.words)) / size(array_union(words, leader.words))"
     )
     return (
-        join_on(placed, leaders, ["bucket"])
+        lookup(placed, leaders, ["bucket"])
         .where((F.col("node") != F.col("leader.node")) & (similarity >= min_similarity))
         .selectExpr("node AS a", "leader.node AS b")
         .distinct()
@@ -100,7 +100,7 @@ def _describe(members: DataFrame) -> DataFrame:
     )
     # Words that all wordings have are a subset of any one wording, so their list is short.
     constant = (
-        join_on(usage, causes, ["component", "wordings"], "left_semi")
+        lookup(usage, causes, ["component", "wordings"], "left_semi")
         .groupBy("component")
         .agg(F.collect_list("word").alias("constant"))
     )

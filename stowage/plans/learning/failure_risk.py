@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowage.operators.joins import join_on
+from stowage.operators.joins import lookup
 from stowage.operators.ordered import OrderedGroups
 from stowage.plans.monitoring.logs import IS_ERROR, IS_RUN
 from stowage.sources.scratch import materialize
@@ -49,7 +49,7 @@ def run_features(events: DataFrame) -> DataFrame:
     features = history.rows.selectExpr(
         "config_id", "created_at", *(f"{value} AS {name}" for name, value in _FEATURES.items())
     )
-    return materialize(join_on(runs, features, ["config_id", "created_at"]))
+    return materialize(lookup(runs, features, ["config_id", "created_at"]))
 
 
 def fit(features: DataFrame) -> LogisticRegressionModel:

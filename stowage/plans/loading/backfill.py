@@ -71,9 +71,8 @@ class Backfill:
         ordered = OrderedGroups.of(ties, [AGENCY], [CHANGE_TIME])
         counted = ordered.preceding(earlier=(F.sum, F.col("tied"))).rows
         ladder = materialize(counted.fillna(0, "earlier"))
-        first = len(self.watermarks.loads()) + 1
         steps = [materialize(self._starting_points(ladder))]
-        for number in range(first, first + self.shares):
+        for _ in range(self.shares):
             step = (
                 lookup(ladder, steps[-1].where("taken < total"), [AGENCY])
                 .where("least(taken + quota, total) BETWEEN earlier + 1 AND earlier + tied")
@@ -81,7 +80,7 @@ class Backfill:
                     AGENCY,
                     "total",
                     "quota",
-                    f"{number} AS round_no",
+                    "round_no + 1 AS round_no",
                     "earlier + tied - taken AS rows_extracted",
                     "earlier + tied AS taken",
                     "watermark AS previous_watermark",
@@ -95,11 +94,13 @@ class Backfill:
     def _starting_points(self, ladder: DataFrame) -> DataFrame:
         """Each agency's `total` rows, `quota`, stored `watermark`, and rows `taken` up to that."""
         if self.watermarks.loads():
-            stored = self.watermarks.read().groupBy(AGENCY).agg(F.expr("max(watermark) watermark"))
+            by_agency = self.watermarks.read().groupBy(AGENCY)
+            stored = by_agency.agg(F.max("watermark").alias("watermark"))
             ladder = lookup(ladder, stored, [AGENCY], "left")
         else:
             ladder = ladder.withColumn("watermark", F.lit(None).cast("timestamp_ntz"))
         return ladder.groupBy(AGENCY, "watermark").agg(
+            F.lit(len(self.watermarks.loads())).alias("round_no"),
             F.expr("sum(tied) AS total"),
             F.expr(f"(sum(tied) + {self.shares - 1}) div {self.shares} AS quota"),
             F.expr(f"sum(if({CHANGE_TIME} <= watermark, tied, 0)) AS taken"),

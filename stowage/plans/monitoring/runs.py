@@ -21,11 +21,11 @@ def schedule_adherence(catalog: Catalog, events: DataFrame, as_of: datetime) ->
     A gap is early below half the interval and late above twice. A task is stale if it has not
     succeeded within two intervals of `as_of`.
     """
-    runs = events.selectExpr("config_id", "created_at", f"{IS_SUCCESS} AS succeeded")
+    runs = events.selectExpr("config_id", "created_at", "id", f"{IS_SUCCESS} AS succeeded")
     tasks = catalog.tasks.where("is_active").select("config_id", "task_id", "schedule_seconds")
     scheduled = lookup(runs, tasks, ["config_id"]).drop("config_id")
     totals = (
-        OrderedGroups.of(scheduled, ["task_id"], ["created_at"])
+        OrderedGroups.of(scheduled, ["task_id"], ["created_at", "id"])
         .preceding(previous=(F.max, F.col("created_at")))
         .rows.withColumn("gap", whole_units(F.expr("created_at - previous"), SECOND))
         .groupBy("task_id")

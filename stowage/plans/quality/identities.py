@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions import text
 from stowage.operators.components import connected_components
-from stowage.operators.joins import join_on, lookup
+from stowage.operators.joins import lookup
 from stowage.operators.merge import last_per_key
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.dealership import AGENCY, CURSOR, CUSTOMER_KEY, LOAD_ORDER
@@ -42,7 +42,7 @@ def link_customer_identities(
     identities = members.groupBy("component").agg(
         F.min("node").alias("first_node"), F.count("*").alias("size")
     )
-    return customers.join(join_on(members, identities, ["component"]), "node", "left").selectExpr(
+    return customers.join(lookup(members, identities, ["component"]), "node", "left").selectExpr(
         *CUSTOMER_KEY,
         "group_id",
         "nvl(first_node, node) AS identity_seq",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stowage.functions.times import instant
 from stowage.functions.watermarks import FIRST_WATERMARK
 from stowage.operators.cleaning import NUL_ONLY, clean_cells
-from stowage.operators.joins import join_on, lookup
+from stowage.operators.joins import lookup
 from stowage.operators.merge import last_per_key
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.dealership import AGENCY, BATCH, CHANGE_TIME, CURSOR, LOAD_ORDER
@@ -75,7 +75,7 @@ def watermark_missed_rows(extract: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     reason = F.when(F.isnull(CHANGE_TIME), "no_stamp").otherwise("late")
     return (
-        join_on(rows.where(~is_extracted), last_extracted, keys, "left")
+        lookup(rows.where(~is_extracted), last_extracted, keys, "left")
         .withColumns({"reason": reason, "effect": effect})
         .drop("last_place")
     )
@@ -89,7 +89,7 @@ def orphan_references(children: DataFrame, parents: DataFrame, key: Sequence[str
 
     arrivals = keyed(parents).groupBy(*key).agg(F.min(BATCH).alias("parent_batch"))
     return (
-        join_on(keyed(children), arrivals, key, "left")
+        lookup(keyed(children), arrivals, key, "left")
         .where(f"parent_batch IS NULL OR parent_batch > {BATCH}")
         .selectExpr(
             CURSOR,

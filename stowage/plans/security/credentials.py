@@ -14,7 +14,7 @@ from stowage.operators.encryption import (
     is_encrypted,
     reencrypt_columns,
 )
-from stowage.operators.joins import join_on
+from stowage.operators.joins import lookup
 from stowage.plans.catalog.model import SOURCE_CREDENTIALS, WAREHOUSE_CREDENTIALS, Catalog
 from stowage.sources.stored_table import StoredTable
 
@@ -96,7 +96,7 @@ def credential_audit(catalog: Catalog, events: DataFrame) -> DataFrame:
         events.where("contains(detail, token)").groupBy("token").agg(F.count("*").alias("leaks"))
     )
     return (
-        join_on(catalog.tokens, holders.join(leaks, "token", "left"), ["token"], "left")
+        lookup(catalog.tokens, holders.join(leaks, "token", "left"), ["token"], "left")
         .join(plain, ["scope", "tenant_id"], "left")
         .selectExpr(
             "scope",

@@ -33,6 +33,8 @@ from stowage.sources.table import Layout, Metrics, Receipt, without_working_colu
 
 _ATTEMPT = "_attempt"
 _SHARD = "_shard"
+# Spreads the shard of a very large tenant. Adaptive execution merges or splits these further.
+_WRITERS_PER_SHARD = 8
 # Upserts this much smaller than the table are joined to it, so that its other rows aren't merged.
 _SMALL_CHANGE_SHARE = 0.05
 
@@ -235,9 +237,13 @@ class StoredTable:
         if self.layout.tenant is None:
             return rows
         tenant = F.col(quote(self.layout.tenant))
-        # Unlike a repartition, a rebalance splits the shard of a very large tenant among tasks.
-        sharded = rows.withColumn(_SHARD, self._shard_of(tenant)).hint("rebalance", _SHARD)
-        return sharded.sortWithinPartitions(_SHARD, tenant)
+        writer = F.spark_partition_id() % _WRITERS_PER_SHARD
+        return (
+            rows.withColumns({_SHARD: self._shard_of(tenant), "_writer": writer})
+            .hint("rebalance", _SHARD, "_writer")
+            .drop("_writer")
+            .sortWithinPartitions(_SHARD, tenant)
+        )
 
     def _shard_of(self, tenant: Column) -> Column:
         return F.pmod(F.xxhash64(tenant), self.layout.shards).cast("int")

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 
 from stowage import sample
+from stowage.plans.catalog.importing import read_catalog
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.loading.catalog_sql import CatalogSqlRun
 from stowage.plans.loading.spec import LoadSpec
@@ -77,6 +78,24 @@ def test_the_source_evaluates_a_query_in_ranges_from_its_watermark(spark, frame,
     assert_rows(extract_query(spark, database, sql), rows)
 
 
+def test_an_older_spanish_catalog_serves_its_companies(spark, database):
+    tables = {
+        "grupo (id INT, nombre VARCHAR(9), enabled SMALLINT)": "1, 'G', 1",
+        "razon_social (id INT, id_grupo INT, nombre CHAR, token CHAR, enabled INT)": (
+            "2, 1, 'C', 't', 1"
+        ),
+        "agencia (id INT, id_razon_social INT, nombre CHAR, enabled INT)": "3, 2, 'A', 1",
+        "catalogo_objeto (id INT, tabla_destino VARCHAR(9), enabled INT)": "4, 'cars', 1",
+        "agencia_objeto (id INT, id_agencia INT, id_objeto INT, active INT)": "5, 3, 4, 1",
+    }
+    with database.transaction(spark) as transaction:
+        for definition, values in tables.items():
+            transaction.execute(f"CREATE TABLE {definition}")
+            transaction.execute(f"INSERT INTO {definition.split()[0]} VALUES ({values})")
+    served = read_catalog(spark, database, spanish=True).tasks_served_to("company", "t")
+    assert_rows(served.select("task_id", "task_name", "destination"), [(5, "G | C | A", "cars")])
+
+
 def test_settings_are_checked_and_credentials_shown_nowhere(spark):
     with pytest.raises(ValueError, match="Unsupported"):
         Database.from_settings("flatfile", "db.example")

@@ -205,6 +205,8 @@ def test_decryption_takes_a_text_key_and_shows_it_in_no_plan(frame):
     rows = frame("a string, b string", (HELLO, None), (HELLO[:-6] + "AAAA==", "plain"))
     opened = encryption.decrypt_columns(rows, ["a", "b"], key)
     assert_rows(opened, [("hello", ""), (None, "plain")])
+    with pytest.raises(SparkRuntimeException, match="a can't be decrypted"):
+        encryption.decrypt_columns(rows, ["a", "b"], key, strict=True).collect()
     plans = opened._jdf.queryExecution().toString().lower()
     assert sample.SECRET_KEY[16:].hex() not in plans and "36373435" not in plans
 
