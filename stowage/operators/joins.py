@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.operators.columns import quote
@@ -55,19 +55,9 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
         return join_on(rows, F.broadcast(table), keys, how)
 
     digest = F.xxhash64(*(F.col(quote(key)).try_cast(rows.schema[key].dataType) for key in keys))
-    frequent = (
-        rows.select(digest.alias("digest"))
-        .sample(_SAMPLE_FRACTION, seed=0)
-        .groupBy("digest")
-        .count()
-        .orderBy(F.desc("count"))
-        .take(_SALTED_KEYS)
-    )
-    is_hot = digest.isin([key.digest for key in frequent])
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, 4 * partitions).otherwise(1)
-    # A row's partition, unlike a random number, is the same when a lost task is run again.
-    salted = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    salts = F.when(digest.isin(_most_frequent(rows, digest)), 4 * partitions).otherwise(1)
+    salted = rows.withColumn(_SALT, F.pmod(_scatter(rows, keys), salts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, copies, [*keys, _SALT], how).drop(_SALT)
 
@@ -80,3 +70,19 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     """All rows of several tables, each with its table's name in a column `label`."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+
+
+def _most_frequent(rows: DataFrame, value: Column) -> list[int]:
+    sample = rows.select(value.alias("value")).sample(_SAMPLE_FRACTION, seed=0)
+    counts = sample.groupBy("value").count().where("count > 1")
+    return [row.value for row in counts.orderBy(F.desc("count")).take(_SALTED_KEYS)]
+
+
+def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies among a key's rows, yet is the same when a lost task is run again.
+
+    It comes from the first other BIGINT column, usually an id, and from the row's partition, which
+    parts even exact copies.
+    """
+    numbers = [quote(name) for name, kind in rows.dtypes if kind == "bigint" and name not in keys]
+    return F.hash(F.spark_partition_id(), *numbers[:1])
