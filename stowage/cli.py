@@ -25,7 +25,8 @@ from typing import Any
 from pyspark.sql import DataFrame
 
 from stowage.plans.catalog.model import SCOPES, Catalog
-from stowage.plans.loading.catalog_sql import CatalogSqlRun
+from stowage.plans.loading.catalog_sql import CatalogSqlRun, DatabaseSource
+from stowage.plans.loading.cycle import LoadCycle
 from stowage.plans.loading.spec import LoadSpec
 from stowage.plans.loading.sync import TableSync
 from stowage.session import build_session
@@ -104,12 +105,13 @@ def _load(arguments: argparse.Namespace) -> None:
     TableSync(spark, arguments.output_dir, spec, table).load(extract, arguments.label)
 
 
-def _extract(arguments: argparse.Namespace) -> None:
-    """Run the catalog's own DDL and extract SQL on the tenants' databases, and land the rows."""
-    spark = build_session("extract")
-    job = CatalogSqlRun(spark, arguments.output_dir, os.environ.get("STOWAGE_SECRET_KEY"))
+def _cycle(arguments: argparse.Namespace) -> None:
+    """Run one load cycle, extracting with the tasks' own SQL from the tenants' databases."""
+    spark, path = build_session("cycle"), arguments.output_dir
+    extraction = CatalogSqlRun(spark, f"{path}/extraction", os.environ.get("STOWAGE_SECRET_KEY"))
+    cycle = LoadCycle(spark, path, DatabaseSource(extraction))
     catalog = Catalog.read(spark, arguments.data_dir)
-    outcomes = job.run(catalog, arguments.scope, os.environ.get("STOWAGE_TOKEN"))
+    outcomes = cycle.run(catalog, arguments.scope, os.environ.get("STOWAGE_TOKEN"))
     outcomes.groupBy("event_type").count().show()
 
 
@@ -177,10 +179,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--label", required=True, help="the batch's name; a name is loaded once")
     load.add_argument("--output-dir", required=True)
 
-    extract = command(_extract)
-    extract.add_argument("--data-dir", required=True, help="the folder of the catalog")
-    extract.add_argument("--output-dir", required=True)
-    extract.add_argument("--scope", choices=SCOPES, help="the kind of STOWAGE_TOKEN")
+    cycle = command(_cycle)
+    cycle.add_argument("--data-dir", required=True, help="the folder of the catalog")
+    cycle.add_argument("--output-dir", required=True)
+    cycle.add_argument("--scope", choices=SCOPES, help="the kind of STOWAGE_TOKEN")
 
     stream = command(_stream)
     stream.add_argument("job", choices=STREAMS)

@@ -224,13 +224,13 @@ def access_state(scope: str) -> Column:
     return F.expr(f"CASE {cases} ELSE 'ok' END").alias("state")
 
 
-def token_digest(token: str) -> str:
-    """A stand-in for a token that is safe to show in query plans, paths and labels."""
-    return hashlib.sha256(token.encode()).hexdigest()
+def digest(text: str) -> str:
+    """A stand-in for a text, such as a token, that is safe to show in query plans and labels."""
+    return hashlib.sha256(text.encode()).hexdigest()
 
 
 def _is(column: str, token: str) -> Column:
-    return F.sha2(column, 256) == token_digest(token)
+    return F.sha2(column, 256) == digest(token)
 
 
 def _tenant_view(table: DataFrame, scope: str) -> DataFrame:

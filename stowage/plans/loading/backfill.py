@@ -99,8 +99,9 @@ class Backfill:
             ladder = lookup(ladder, stored, [AGENCY], "left")
         else:
             ladder = ladder.withColumn("watermark", F.lit(None).cast("timestamp_ntz"))
+        finished = sum(load.mode == "append" for load in self.watermarks.loads())
         return ladder.groupBy(AGENCY, "watermark").agg(
-            F.lit(len(self.watermarks.loads())).alias("round_no"),
+            F.lit(finished).alias("round_no"),
             F.expr("sum(tied) AS total"),
             F.expr(f"(sum(tied) + {self.shares - 1}) div {self.shares} AS quota"),
             F.expr(f"sum(if({CHANGE_TIME} <= watermark, tied, 0)) AS taken"),

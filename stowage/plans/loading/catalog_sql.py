@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.functions.watermarks import bind_watermark, normalize_watermark
+from stowage.functions.times import instant
+from stowage.functions.watermarks import FIRST_WATERMARK, bind_watermark, normalize_watermark
+from stowage.operators.columns import canonicalize_columns
 from stowage.operators.encryption import SecretKey, decrypt_columns
-from stowage.operators.joins import join_on, lookup
+from stowage.operators.joins import lookup
 from stowage.plans.catalog.model import SOURCE_CREDENTIALS, WAREHOUSE_CREDENTIALS, Catalog
 from stowage.plans.catalog.tasks import describe_tasks
-from stowage.plans.loading.cycle import connection_problem
+from stowage.plans.dealership import CHANGE_TIME, SYNONYMS
+from stowage.plans.loading.task_sources import ORIGIN, connection_problem
 from stowage.sources import dbapi
 from stowage.sources.scratch import materialize
 from stowage.sources.stored_table import StoredTable
@@ -95,27 +99,26 @@ class CatalogSqlRun:
     def extracts(self, tasks: DataFrame) -> Iterator[DataFrame]:
         """The landed rows of the given `task_id`s with their own columns and types, ready to load.
 
-        There is one DataFrame for each distinct list of columns. Rows also have `task_id` and
-        `cursor_position`, by which to order them. Rows of a query that failed midway are left out.
+        There is one DataFrame for each distinct list of columns. Rows also have the columns of
+        `tasks` and their `cursor_position`. Rows of a query that failed midway are left out.
         """
         landed = self.landed.read()
-        ends = landed.where("columns IS NOT NULL").join(tasks, "task_id", "left_semi")
-        kinds: dict[tuple[str, ...], dict[int, str | None]] = {}
-        for columns, place, kind in (
+        ends = landed.where("columns IS NOT NULL").join(tasks, "task_id")
+        shapes = (
             ends.selectExpr("columns", "posexplode(kinds) AS (place, kind)")
             .groupBy("columns", "place")
-            .agg(F.expr("if(min(kind) = max(kind), min(kind), NULL)"))
-            .collect()
-        ):
-            kinds.setdefault(tuple(columns), {})[place] = kind
-        for columns, kind_at in kinds.items():
-            alike = ends.where(F.col("columns") == F.lit(list(columns))).select("task_id")
+            .agg(F.expr("if(min(kind) = max(kind), min(kind), NULL) AS kind"))
+            .groupBy("columns")
+            .agg(F.expr("sort_array(collect_list(struct(place, kind))) AS kinds"))
+        )
+        for columns, kinds in sorted(shapes.collect()):
+            alike = ends.where(F.col("columns") == F.lit(columns)).select(*tasks.columns)
             cells = (
-                F.expr(_READERS.get(kind_at[place], "{}").format(f"cells[{place}]")).alias(name)
-                for place, name in enumerate(columns)
+                F.expr(_READERS.get(kind, "{}").format(f"cells[{place}]")).alias(columns[place])
+                for place, kind in kinds
             )
-            rows = join_on(landed.where("cells IS NOT NULL"), alike, ["task_id"], "left_semi")
-            yield rows.select("task_id", F.col("seq").alias("cursor_position"), *cells)
+            rows = lookup(landed.where("cells IS NOT NULL"), materialize(alike), ["task_id"])
+            yield rows.select(*tasks.columns, F.col("seq").alias("cursor_position"), *cells)
 
     def _plan(self, catalog: Catalog, scope: str | None, token: str | None) -> DataFrame:
         """Each task's statements, and the `problem` with its connection settings, if any."""
@@ -157,6 +160,35 @@ class CatalogSqlRun:
         return tasks.withColumn("problem", F.coalesce("problem", "table_error"))
 
 
+class DatabaseSource:
+    """A `TaskSource` that gets a load cycle its rows by running the tasks' own SQL.
+
+    A task's new watermark is the latest change time among its rows. If they have no such column, it
+    is the UTC time at which the extracts began, so that changes made meanwhile are read again.
+    """
+
+    order_by = ("cursor_position",)
+
+    def __init__(self, run: CatalogSqlRun):
+        self.run = run
+        self._began_at = FIRST_WATERMARK
+
+    def start(self, catalog: Catalog, scope: str | None, token: str | None) -> DataFrame:
+        """Run all served tasks' SQL and land their rows. A task whose SQL failed has a problem."""
+        self._began_at = datetime.now(UTC).replace(tzinfo=None)
+        outcomes = self.run.run(catalog, scope, token)
+        problems = outcomes.selectExpr("task_id", "nullif(detail, '') AS problem")
+        return catalog.runnable_tasks.join(problems, "task_id")
+
+    def extracts(self, kind: Row, tasks: DataFrame) -> Iterator[DataFrame]:
+        """The landed rows of one object's tasks, under their warehouse column names."""
+        for landed in self.run.extracts(tasks.select(*ORIGIN)):
+            rows = canonicalize_columns(landed, kind.destination, SYNONYMS)
+            times = [name.lower() for name, dtype in rows.dtypes if dtype == "timestamp_ntz"]
+            last_change = F.col(CHANGE_TIME) if CHANGE_TIME in times else instant(self._began_at)
+            yield rows.withColumn("last_change", last_change)
+
+
 def _login(prefix: str, owner: str, kind: Column, dsn: Column) -> Column:
     settings = ("host", "port", "database", "username", "password")
     return F.struct(

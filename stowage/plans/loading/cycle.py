@@ -9,22 +9,22 @@ from __future__ import annotations
 import logging
 from collections.abc import Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.masking import redact
-from stowage.functions.text import is_filled
 from stowage.operators.cleaning import FULL_CLEANING, NUL_ONLY, clean_cells
 from stowage.operators.columns import canonicalize_columns, synonyms_of
 from stowage.operators.joins import union_all
-from stowage.operators.keys import ID, ResolvedKey, resolve_key
+from stowage.operators.keys import ID, ResolvedKey
 from stowage.operators.merge import summarize_per_key
 from stowage.operators.schema import conform_types
-from stowage.plans.catalog.model import SOURCE_TYPES, Catalog, token_digest
-from stowage.plans.dealership import CHANGE_TIME, LOAD_ORDER, NATURAL_KEYS, SYNONYMS
-from stowage.plans.loading.incremental import extract_for_tasks
+from stowage.plans.catalog.model import Catalog, digest
+from stowage.plans.dealership import SYNONYMS
+from stowage.plans.loading.task_sources import ORIGIN, TaskSource, key_of
 from stowage.plans.security.redaction import TASK_SECRETS, describe_shared_failure
 from stowage.sources.scratch import materialize
 from stowage.sources.stored_table import StoredTable
@@ -32,17 +32,9 @@ from stowage.sources.table import Layout
 
 log = logging.getLogger(__name__)
 
-
-def connection_problem() -> Column:
-    """Why a task's connection settings can't work, or null if they can."""
-    return (
-        F.when(~is_filled("warehouse_host"), "The group has no warehouse host.")
-        .when(~is_filled("source_host") & ~is_filled("source_dsn"), "The company has no source.")
-        .when(
-            ~F.col("source_type").isin(*SOURCE_TYPES),
-            F.format_string("The source type '%s' is not supported.", "source_type"),
-        )
-    )
+_OBJECT = ("object_id", "destination", "upsert_keys")
+# What a load needs to know of a task. It gets written to scratch, so no credential is among it.
+_TASK = (*ORIGIN, *_OBJECT, "agency_id", "extract_sql", "last_run_at", "problem")
 
 
 class LoadCycle:
@@ -54,20 +46,14 @@ class LoadCycle:
     Args:
         spark: the session.
         path: the warehouse's folder.
-        sources: the rows of all agencies, by lower-case destination. Other destinations don't run.
+        source: where rows come from: a `TableSource`, or a `DatabaseSource` for the tasks' own SQL.
         parallel_loads: how many objects load at the same time.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        sources: Mapping[str, DataFrame],
-        parallel_loads: int = 8,
-    ):
+    def __init__(self, spark: SparkSession, path: str, source: TaskSource, parallel_loads: int = 8):
         self.spark = spark
         self.path = path
-        self.sources = sources
+        self.source = source
         self.parallel_loads = parallel_loads
         self.outcomes = StoredTable(spark, f"{path}/outcomes")
         self.watermarks = StoredTable(spark, f"{path}/watermarks")
@@ -84,24 +70,23 @@ class LoadCycle:
 
         Returns each task's `event_type`, `rows_extracted`, `rows_loaded`, `watermark` and `detail`.
         """
-        has_source = F.col("destination").isin(*self.sources)
-        served = catalog.tasks_served_to(scope, token).where(has_source)
-        label = self._open_cycle(f"{scope or 'all'}-{token_digest(token or '')[:12]}")
+        label = self._open_cycle(f"{scope or 'all'}-{digest(token or '')[:12]}")
         if not self.outcomes.receipt(label):
-            tasks = materialize(self._with_watermarks(served))
+            started = self.source.start(self._with_watermarks(catalog), scope, token)
+            tasks = materialize(started.select(*_TASK))
             stored, failures = [], {}
             for object_id, load in self._load_objects(tasks, label).items():
-                if load.exception() is None:
-                    stored.append(load.result())
-                else:
-                    failures[object_id] = describe_shared_failure(load.exception(), served)
+                if error := load.exception():
+                    failures[object_id] = describe_shared_failure(error, catalog.runnable_tasks)
                     log.warning("Object %d failed to load: %s", object_id, failures[object_id])
+                else:
+                    stored += load.result()
             self.outcomes.append(_outcomes(tasks, stored, failures), label)
 
         outcomes = self.outcomes.read_load(label)
         advanced = outcomes.where("event_type = 'ok'").select("task_id", "watermark")
         self.watermarks.create(advanced.schema, Layout(["task_id"])).upsert(advanced, label)
-        events = _run_events(outcomes, served, scope)
+        events = _run_events(outcomes, catalog.runnable_tasks, scope)
         self.events.create(events.schema, Layout(generated_id=True)).append(events, label)
         return outcomes
 
@@ -110,63 +95,54 @@ class LoadCycle:
         finished = sum(load.label.startswith(loader) for load in self.events.loads())
         return f"{loader}-cycle-{finished + 1}"
 
-    def _with_watermarks(self, served: DataFrame) -> DataFrame:
-        """What a load needs to know of its tasks. No credential is among it, as it gets written."""
-        if self.watermarks.exists():
-            served = served.join(self.watermarks.read(), "task_id", "left").withColumn(
-                "last_run_at", F.coalesce("watermark", "last_run_at")
-            )
-        owners = ("task_id", "agency_id", "company_id", "group_id")
-        settings = ("object_id", "destination", "upsert_keys", "extract_sql", "last_run_at")
-        return served.select(*owners, *settings, connection_problem().alias("problem"))
-
-    def _load_objects(self, tasks: DataFrame, label: str) -> dict[int, Future[DataFrame]]:
+    def _with_watermarks(self, catalog: Catalog) -> Catalog:
+        """The catalog with the watermarks that earlier cycles stored in place of its own."""
+        if not self.watermarks.exists():
+            return catalog
+        stored = self.watermarks.read().withColumnRenamed("task_id", "id")
+        tasks = catalog.agency_task.join(stored, "id", "left")
+        last_run_at = F.coalesce("watermark", "last_run_at")
+        return replace(catalog, agency_task=tasks.withColumn("last_run_at", last_run_at))
+
+    def _load_objects(self, tasks: DataFrame, label: str) -> dict[int, Future[list[DataFrame]]]:
         """Load every object that has a task, each regardless of how the others fare."""
         runnable = tasks.where("problem IS NULL")
-        objects = runnable.select("object_id", "destination", "upsert_keys").distinct().collect()
+
+        def load(kind: Row) -> list[DataFrame]:
+            own = runnable.where(F.col("object_id") == kind.object_id)
+            return [self._store(kind, rows, label) for rows in self.source.extracts(kind, own)]
+
         in_session = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(self.parallel_loads) as pool:
-            return {
-                kind.object_id: pool.submit(in_session(self._load_object), kind, runnable, label)
-                for kind in objects
-            }
+            objects = runnable.select(*_OBJECT).distinct().collect()
+            return {kind.object_id: pool.submit(in_session(load), kind) for kind in objects}
 
-    def _load_object(self, kind: Row, tasks: DataFrame, label: str) -> DataFrame:
-        """Store one object's rows, each with the number and last change of those it stands for.
+    def _store(self, kind: Row, extract: DataFrame, cycle: str) -> DataFrame:
+        """Store an extract's rows, each with the number and last change of those it stands for.
 
         Outcomes are added up from those stored columns. So a watermark describes exactly what was
         loaded, even if the cycle is resumed after the source has moved on.
         """
-        source = self.sources[kind.destination]
-        key = resolve_key(
-            source.columns,
-            (kind.upsert_keys or "").split(","),
-            NATURAL_KEYS.get(kind.destination, ()),
-            strict=False,
-        )
+        key = key_of(kind, [name for name in extract.columns if name not in ORIGIN])
         if key.unmatched:
             log.warning("Object %d: no column matches the keys %s", kind.object_id, key.unmatched)
-        rows = extract_for_tasks(
-            _cleaned(source, kind.destination, key),
-            tasks.where(F.col("object_id") == kind.object_id),
-            "group_id",
-            "company_id",
-            reread_boundary=bool(key.columns),
-        ).drop("is_full")
+        rows = _cleaned(extract, kind.destination, key)
         layout = Layout(
             keys=["group_id", *key.columns] if key.columns else [],
-            generated_id=ID not in rows.columns,
+            generated_id=ID not in map(str.lower, rows.columns),
             order_by=["company_id", "task_id"],
             tenant="group_id",
             shards=self.spark.sparkContext.defaultParallelism,
         )
-        table = self.table(kind.object_id)
+        table, label = self.table(kind.object_id), f"{cycle}-{digest(str(extract.columns))[:12]}"
         if key.columns:
-            totals = {"source_rows": F.count("*"), "last_change": F.max(CHANGE_TIME)}
-            rows = summarize_per_key(rows, [*reversed(key.columns), "task_id"], LOAD_ORDER, totals)
+            totals = {"source_rows": F.count("*"), "last_change": F.max("last_change")}
+            # Sorting is quickest when the first column varies most, and keys end in that one.
+            per_task = [*reversed(key.columns), "task_id"]
+            rows = summarize_per_key(rows, per_task, self.source.order_by, totals)
             table.create(rows.schema, layout).upsert(rows, label)
         else:
-            rows = rows.selectExpr("*", "1L AS source_rows", f"{CHANGE_TIME} AS last_change")
+            rows = rows.selectExpr("*", "1L AS source_rows")
             table.create(rows.schema, layout).append(rows, label)
         return table.read_load(label).select("task_id", "source_rows", "last_change")
 
@@ -213,9 +189,9 @@ def _outcomes(
     )
 
 
-def _run_events(outcomes: DataFrame, served: DataFrame, scope: str | None) -> DataFrame:
+def _run_events(outcomes: DataFrame, tasks: DataFrame, scope: str | None) -> DataFrame:
     """Outcomes as rows of the run log, so that every monitoring report can read them."""
-    events = outcomes.join(served, "task_id").withColumn("detail", redact("detail", TASK_SECRETS))
+    events = outcomes.join(tasks, "task_id").withColumn("detail", redact("detail", TASK_SECRETS))
     return events.selectExpr(
         "convert_timezone('UTC', localtimestamp()) AS created_at",
         f"nvl({scope or 'company'}_token, '') AS token",

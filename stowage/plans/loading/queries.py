@@ -29,6 +29,7 @@ from stowage.plans.loading.cycle import LoadCycle
 from stowage.plans.loading.incremental import IncrementalSync, extract_for_tasks
 from stowage.plans.loading.spec import LoadSpec
 from stowage.plans.loading.sync import TableSync, batch_label, batch_numbers
+from stowage.plans.loading.task_sources import TableSource
 from stowage.sources.jdbc import Database
 from stowage.sources.jdbc_table import JdbcTable
 from stowage.sources.scratch import scratch_folder
@@ -156,7 +157,7 @@ def run_load_cycle(
 ) -> DataFrame:
     """Run one loader cycle for all tenants, or for one token, and return each task's outcome."""
     path = output_dir or scratch_folder(spark, "warehouse")
-    cycle = LoadCycle(spark, path, read_extracts(spark, data_dir))
+    cycle = LoadCycle(spark, path, TableSource(read_extracts(spark, data_dir)))
     return cycle.run(Catalog.read(spark, data_dir), scope, token).drop("detail")
 
 

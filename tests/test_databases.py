@@ -10,7 +10,8 @@ import pytest
 from stowage import sample
 from stowage.plans.catalog.importing import read_catalog
 from stowage.plans.catalog.model import Catalog
-from stowage.plans.loading.catalog_sql import CatalogSqlRun
+from stowage.plans.loading.catalog_sql import CatalogSqlRun, DatabaseSource
+from stowage.plans.loading.cycle import LoadCycle
 from stowage.plans.loading.spec import LoadSpec
 from stowage.plans.loading.sync import TableSync
 from stowage.sources import dbapi
@@ -131,51 +132,66 @@ def test_a_sql_server_login_is_escaped_and_may_go_by_dsn(monkeypatch):
         dbapi.connect(login | {"kind": "mysql"})
 
 
-def test_catalog_sql_runs_as_written_on_each_tenants_own_databases(spark, tmp_path):
+@pytest.fixture
+def tenants(spark, tmp_path):
+    """A catalog of sound and broken tasks, and a run that opens its databases as SQLite files."""
+
     def open_file(login):
         if login["password"] == "stale-password":
             raise PermissionError(f"refused {login['password']}")
         return sqlite3.connect(tmp_path / login["host"])
 
     sqlite3.connect(tmp_path / "dealer").executescript(
-        "CREATE TABLE cars (vin, kms, photo, seen);"
-        "INSERT INTO cars VALUES ('a', 1, NULL, '2024');"
-        "INSERT INTO cars VALUES ('b', 2, x'41', '2026'), ('b', 3, x'42', '2026')"
+        "CREATE TABLE cars (vin, km, photo, seen);"
+        "INSERT INTO cars VALUES ('a', 1, NULL, '2020');"
+        "INSERT INTO cars VALUES ('b', 2, x'41', '2022'), ('b', 3, x'42', '2022')"
     )
-    enabled = {"name": "n", "is_enabled": True, "source_host": fernet.encrypt(b"dealer")}
-    changed = "SELECT vin, kms, photo FROM cars WHERE seen > '{last_run}' ORDER BY kms DESC"
+    common = {"name": "n", "is_enabled": True, "source_host": fernet.encrypt(b"dealer")}
+    common |= {"destination_table": "services", "upsert_keys": "VIN"}
+    changed = "SELECT vin, km, photo FROM cars WHERE seen > '{last_run}' ORDER BY km DESC"
     tasks = [(1, 1, changed), (1, 1, "EXEC nothing"), (2, 1, changed), (1, 2, changed)]
+    tasks += [(1, 1, "SELECT vin AS Vin, seen FROM cars")]
     folder = datasets.write(
         tmp_path / "catalog",
-        client_group=[{"id": 1, "warehouse_host": "warehouse", **enabled}],
+        client_group=[{"id": 1, "warehouse_host": "warehouse", **common}],
         company=[
-            {"id": 1, "group_id": 1, **enabled},
-            {"id": 2, "group_id": 1, "source_password": "stale-password", **enabled},
+            {"id": 1, "group_id": 1, **common},
+            {"id": 2, "group_id": 1, "source_password": "stale-password", **common},
         ],
-        agency=[{"id": number, "company_id": number, **enabled} for number in (1, 2)],
+        agency=[{"id": number, "company_id": number, **common} for number in (1, 2)],
         object_catalog=[
-            {"id": 1, "create_table_sql": "CREATE TABLE cars (vin)", **enabled}
+            {"id": 1, "create_table_sql": "CREATE TABLE IF NOT EXISTS cars (vin)", **common}
             | {"create_constraint_sql": "ALTER nothing"},
-            {"id": 2, "create_table_sql": "CREATE nonsense", **enabled},
+            {"id": 2, "create_table_sql": "CREATE nonsense", **common},
         ],
         agency_task=[
             {"id": number, "agency_id": agency, "object_catalog_id": kind, "extract_sql": sql}
-            | {"is_active": True, "last_run_at": datetime(2025, 1, 1)}
+            | {"is_active": True, "last_run_at": datetime(2021, 1, 1)}
             for number, (agency, kind, sql) in enumerate(tasks, 1)
         ],
     )
     job = CatalogSqlRun(spark, str(tmp_path / "run"), sample.SECRET_KEY, open_file, open_file)
-    outcomes = job.run(Catalog.read(spark, folder))
+    return Catalog.read(spark, folder), job
+
 
-    sound, bad_sql, bad_login, bad_ddl = sorted(outcomes.collect())
+def test_catalog_sql_runs_as_written_on_each_tenants_own_databases(tenants, tmp_path):
+    catalog, job = tenants
+    sound, bad_sql, bad_login, bad_ddl, _ = sorted(job.run(catalog).collect())
     assert (sound.event_type, sound.rows_extracted) == ("ok", 2) and sound.constraint_error
     assert {row.event_type for row in (bad_sql, bad_login, bad_ddl)} == {"error"}
     assert "EXEC" in bad_sql.detail and "nonsense" in bad_ddl.detail
     assert bad_login.detail == "PermissionError: refused ***REDACTED***"
     assert sqlite3.connect(tmp_path / "warehouse").execute("SELECT vin FROM cars").fetchall() == []
 
-    (extract,) = job.extracts(outcomes)
-    spec = LoadSpec("cars", ["cursor_position"], columns=sound.columns, keys=["vin"])
-    sync = TableSync(spark, str(tmp_path / "cars"), spec)
-    sync.load(extract, "one")
-    assert_rows(sync.read(), [("b", 2, "A")])
+
+def test_a_cycle_merges_differently_shaped_extracts_and_moves_on(spark, tenants, tmp_path):
+    catalog, job = tenants
+    cycle = LoadCycle(spark, str(tmp_path / "cycles"), DatabaseSource(job))
+    first, second = (
+        cycle.run(catalog).where("event_type = 'ok'").select("task_id", "rows_extracted")
+        for _ in range(2)
+    )
+    assert_rows(first, [(1, 2), (5, 3)])
+    assert_rows(second, [(1, 0), (5, 3)])
+    stored = cycle.table(1).read_tenant(1).select("vin", "kms", "photo", "seen")
+    assert_rows(stored, [("a", None, None, "2020"), ("b", 2, "A", "2022")])

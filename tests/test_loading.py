@@ -13,6 +13,7 @@ from stowage.plans.loading.cycle import LoadCycle
 from stowage.plans.loading.incremental import IncrementalSync
 from stowage.plans.loading.spec import LoadSpec
 from stowage.plans.loading.sync import LoadReport, TableSync
+from stowage.plans.loading.task_sources import TableSource
 from stowage.sources.dataset import read_table
 from tests.support import datasets
 from tests.support.compare import assert_rows
@@ -152,12 +153,12 @@ def test_a_stopped_cycle_is_taken_up_again_and_loads_no_row_twice(
     spark, tenants_dir, tmp_path, step
 ):
     catalog, sources = Catalog.read(spark, tenants_dir), read_extracts(spark, tenants_dir)
-    stopping = LoadCycle(spark, str(tmp_path), sources)
+    stopping = LoadCycle(spark, str(tmp_path), TableSource(sources))
     getattr(stopping, step).append = stop
     with pytest.raises(InterruptedError):
         stopping.run(catalog)
 
-    cycle = LoadCycle(spark, str(tmp_path), sources)
+    cycle = LoadCycle(spark, str(tmp_path), TableSource(sources))
     counts = ("task_id", "rows_extracted", "rows_loaded")
     resumed, following = (cycle.run(catalog).select(*counts) for _ in range(2))
     assert_rows(resumed, [(11, 2, 2), (12, 2, 1), (21, 1, 1), (22, 1, 1)])
@@ -173,7 +174,7 @@ def test_a_failing_object_stops_no_other_and_leaks_no_secret(spark, tenants_dir,
     sources = read_extracts(spark, tenants_dir)
     failure = F.raise_error("denied: pass-1").cast("string")
     sources["invoices"] = sources["invoices"].withColumn("seller", failure)
-    cycle = LoadCycle(spark, str(tmp_path), sources)
+    cycle = LoadCycle(spark, str(tmp_path), TableSource(sources))
     outcomes = cycle.run(Catalog.read(spark, tenants_dir))
     failed = outcomes.where("event_type = 'error' AND contains(detail, 'denied: ***REDACTED***')")
     assert_rows(failed.drop("event_type", "detail"), [(11, 0, 0, None), (21, 0, 0, None)])
@@ -182,7 +183,7 @@ def test_a_failing_object_stops_no_other_and_leaks_no_secret(spark, tenants_dir,
 
 
 def test_a_cycle_for_one_token_loads_only_its_tenant(spark, tenants_dir, tmp_path):
-    cycle = LoadCycle(spark, str(tmp_path), read_extracts(spark, tenants_dir))
+    cycle = LoadCycle(spark, str(tmp_path), TableSource(read_extracts(spark, tenants_dir)))
     outcomes = cycle.run(Catalog.read(spark, tenants_dir), "group", "group-2")
     assert_rows(outcomes.select("task_id"), [(21,), (22,)])
     assert_rows(cycle.table(1).read().select("group_id"), [(2,)])
