@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,15 +35,20 @@ def join_on(
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether all that a table is read from stays within the session's broadcast threshold.
+    """Whether a table, or else all that it is read from, is within the session's broadcast limit.
 
-    This bounds a table made by filters, aggregates and many-to-one joins, which Spark would take to
-    be as large as the product of its inputs. An input of unknown size never fits.
+    The inputs bound a table made by filters, aggregates and many-to-one joins, which Spark would
+    take to be as large as their product. An input of unknown size never fits.
     """
-    inputs = table._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(str(inputs.apply(n).stats().sizeInBytes())) for n in range(inputs.size()))
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    query = table._jdf.queryExecution()
+    inputs = query.analyzed().collectLeaves()
+
+    def size(plan: Any) -> int:
+        return int(str(plan.stats().sizeInBytes()))
+
+    input_size = sum(size(inputs.apply(place)) for place in range(inputs.size()))
+    return input_size <= limit or size(query.optimizedPlan()) <= limit
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

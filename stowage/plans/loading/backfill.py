@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stowage.operators.joins import join_on, lookup
+from stowage.operators.joins import join_on, lookup, union_all
 from stowage.operators.ordered import OrderedGroups
 from stowage.plans.dealership import AGENCY, CHANGE_TIME
 from stowage.plans.loading.spec import LoadSpec
@@ -51,7 +50,8 @@ class Backfill:
         rows = lookup(stamped, plan, [AGENCY]).where(
             f"({CHANGE_TIME} > previous_watermark) IS NOT FALSE AND {CHANGE_TIME} <= watermark"
         )
-        numbered = rows.select(*source.columns, "round_no")
+        # Sorting the rows into their rounds once spares every round a pass over the whole source.
+        numbered = materialize(rows.select(*source.columns, "round_no"), partition_by="round_no")
         self.sync.load_batches(numbered, "round_no", store_watermarks)
 
     def report(self) -> DataFrame:
@@ -69,12 +69,11 @@ class Backfill:
         """
         ties = stamped.groupBy(AGENCY, CHANGE_TIME).agg(F.count("*").alias("tied"))
         ordered = OrderedGroups.of(ties, [AGENCY], [CHANGE_TIME])
-        counted = ordered.preceding(earlier=(F.sum, F.col("tied"))).rows
-        ladder = materialize(counted.fillna(0, "earlier"))
-        steps = [materialize(self._starting_points(ladder))]
+        steps = [materialize(self._starting_points(ordered.rows))]
+        stops = materialize(self._possible_stops(ordered, steps[0]))
         for _ in range(self.shares):
             step = (
-                lookup(ladder, steps[-1].where("taken < total"), [AGENCY])
+                lookup(stops, steps[-1].where("taken < total"), [AGENCY])
                 .where("least(taken + quota, total) BETWEEN earlier + 1 AND earlier + tied")
                 .selectExpr(
                     AGENCY,
@@ -88,21 +87,36 @@ class Backfill:
                 )
             )
             steps.append(materialize(step))
-        planned = reduce(DataFrame.union, steps[1:]).select(*_PROGRESS, "previous_watermark")
+        planned = union_all(steps[1:]).select(*_PROGRESS, "previous_watermark")
         return materialize(planned.hint("rebalance", "round_no"))
 
-    def _starting_points(self, ladder: DataFrame) -> DataFrame:
+    def _starting_points(self, ties: DataFrame) -> DataFrame:
         """Each agency's `total` rows, `quota`, stored `watermark`, and rows `taken` up to that."""
         if self.watermarks.loads():
             by_agency = self.watermarks.read().groupBy(AGENCY)
             stored = by_agency.agg(F.max("watermark").alias("watermark"))
-            ladder = lookup(ladder, stored, [AGENCY], "left")
+            ties = lookup(ties, stored, [AGENCY], "left")
         else:
-            ladder = ladder.withColumn("watermark", F.lit(None).cast("timestamp_ntz"))
+            ties = ties.withColumn("watermark", F.lit(None).cast("timestamp_ntz"))
         finished = sum(load.mode == "append" for load in self.watermarks.loads())
-        return ladder.groupBy(AGENCY, "watermark").agg(
+        return ties.groupBy(AGENCY, "watermark").agg(
             F.lit(finished).alias("round_no"),
             F.expr("sum(tied) AS total"),
             F.expr(f"(sum(tied) + {self.shares - 1}) div {self.shares} AS quota"),
             F.expr(f"sum(if({CHANGE_TIME} <= watermark, tied, 0)) AS taken"),
+            F.expr(f"least(sum(tied - 1), {self.shares} * max(tied - 1)) AS most_overshoot"),
+        )
+
+    def _possible_stops(self, ties: OrderedGroups, starts: DataFrame) -> DataFrame:
+        """The change times at which a round can end, each with the number of rows `earlier`.
+
+        Those are the last one, and any that lie no further past a multiple of the quota than all
+        rounds together can overshoot. Of a large agency's times, that leaves very few.
+        """
+        placed = ties.preceding(earlier=(F.sum, F.col("tied"))).rows.fillna(0, "earlier")
+        is_near = "(earlier + tied - taken) % quota < tied + most_overshoot"
+        return (
+            lookup(placed, starts, [AGENCY])
+            .where(f"earlier >= taken AND ({is_near} OR earlier + tied = total)")
+            .select(*placed.columns)
         )

@@ -30,6 +30,7 @@ class TaskSource(Protocol):
         """The rows of one object's tasks: a DataFrame for each set of columns that they return.
 
         Rows also have the `ORIGIN` columns, and in `last_change` the watermark that they justify.
+        On a key clash the later DataFrame wins, and within one the later task.
         """
 
 

@@ -6,6 +6,7 @@ from datetime import datetime
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from stowage import sample
 from stowage.plans.catalog.importing import read_catalog
@@ -60,6 +61,20 @@ def test_a_refused_or_empty_batch_leaves_nothing_behind(spark, frame, database,
         assert transaction.scalar("SELECT count(*) FROM sys.systables WHERE tabletype = 'T'") == "2"
 
 
+def test_a_batch_that_was_staged_twice_over_is_staged_afresh(frame, keyed, monkeypatch):
+    save, attempts = DataFrameWriter.save, []
+
+    def save_twice_at_first(writer, **options):
+        attempts.append(options["dbtable"])
+        for _ in range(2 if len(attempts) == 1 else 1):
+            save(writer, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_twice_at_first)
+    keyed.append(frame(COLUMNS, (1, "a")), "one")
+    assert len(set(attempts)) == 2
+    assert_rows(keyed.read(), [(1, "a")])
+
+
 def test_the_database_generates_ids_that_updates_keep(spark, frame, database, tmp_path):
     spec = LoadSpec("things", order_by=["v"], keys=["k"], generate_id=True)
     sync = TableSync(spark, str(tmp_path), spec, JdbcTable(spark, database, "things"))
