@@ -1,8 +1,7 @@
-"""Warehouse types: derived from an extract, declared by a definition, and widened over time."""
+"""Warehouse types: deriving them from an extract, and fitting later extracts to them."""
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
@@ -21,38 +20,13 @@ _SQL_TYPES = {
 }
 # The warehouse type for each kind of source type. The first match counts; no match keeps the type.
 TYPE_PROFILES: dict[str, dict[type, T.DataType]] = {
-    "native": {},
-    "money": {T.DecimalType: _MONEY},
+    "native": {T.NullType: T.StringType()},
+    "money": {T.NullType: T.StringType(), T.DecimalType: _MONEY},
     "postgresql": _SQL_TYPES | {T.DataType: T.StringType()},
     "mysql": _SQL_TYPES
     | {T.IntegralType: T.IntegerType(), T.NumericType: T.DoubleType(), T.DataType: T.StringType()},
 }
 
-# Spark's names for the column types that SQL databases call otherwise.
-_SPARK_TYPE_NAMES = {
-    "text": "string",
-    "varchar": "string",
-    "bool": "boolean",
-    "tinyint(1)": "boolean",
-    "serial": "int",
-    "bigserial": "bigint",
-    "numeric": "decimal(38,18)",
-    "timestamp": "timestamp_ntz",
-    "datetime": "timestamp_ntz",
-    "timestamptz": "timestamp_ltz",
-    "bytea": "binary",
-    "blob": "binary",
-}
-_CREATE_TABLE = re.compile(
-    r"""\s*CREATE\s+TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?(?:\S+\.)?["`]?(\w+)["`]?\s*\((.*)\)""",
-    re.IGNORECASE | re.DOTALL,
-)
-_COLUMN = re.compile(
-    r"""\s*(?!(?:PRIMARY|UNIQUE|CONSTRAINT|CHECK|FOREIGN|KEY|INDEX)\b)"""
-    r"""["`]?(\w+)["`]?\s+(\w+(?:\s*\([\d\s,]+\))?)""",
-    re.IGNORECASE,
-)
-
 
 def conform_types(rows: DataFrame, profile: str, keep: Collection[str] = ()) -> DataFrame:
     """Give every column but those in `keep` its type under one of `TYPE_PROFILES`.
@@ -78,20 +52,6 @@ def conform_types(rows: DataFrame, profile: str, keep: Collection[str] = ()) ->
     return rows.withColumns(converted)
 
 
-def declared_schema(definition: str | None, table: str) -> T.StructType | None:
-    """The columns that a CREATE TABLE statement gives `table`; None if it doesn't create that."""
-    statement = _CREATE_TABLE.match(definition or "")
-    if statement is None or statement[1].lower() != table.strip().lower():
-        return None
-    columns = filter(None, map(_COLUMN.match, _list_items(statement[2])))
-    return T.StructType.fromDDL(
-        ", ".join(
-            f"{quote(name)} {_SPARK_TYPE_NAMES.get(kind.lower(), kind)}"
-            for name, kind in (column.groups() for column in columns)
-        )
-    )
-
-
 def missing_columns(stored: T.StructType, incoming: T.StructType) -> list[T.StructField]:
     """The incoming columns that a table lacks, ignoring case."""
     known = {column.name.lower() for column in stored}
@@ -135,15 +95,3 @@ def type_checks(incoming: T.StructType, stored: T.StructType) -> dict[str, Colum
         else:
             checks[f"{column.name}_type"] = value.isNull() | value.try_cast(target).isNotNull()
     return checks
-
-
-def _list_items(sql: str) -> list[str]:
-    """The parts of SQL between the commas that lie outside all parentheses and string literals."""
-    items, depth = [""], 0
-    for piece in re.split(r"([(),])", re.sub(r"'[^']*'|--.*", "", sql)):
-        depth += (piece == "(") - (piece == ")")
-        if piece == "," and depth == 0:
-            items.append("")
-        else:
-            items[-1] += piece
-    return items

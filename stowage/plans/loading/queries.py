@@ -23,7 +23,7 @@ from stowage.plans.dealership import (
     read_extract,
     read_extracts,
 )
-from stowage.plans.loading import consolidation, spec
+from stowage.plans.loading import consolidation, tables
 from stowage.plans.loading.backfill import Backfill
 from stowage.plans.loading.cycle import LoadCycle
 from stowage.plans.loading.incremental import IncrementalSync, extract_for_tasks
@@ -36,17 +36,17 @@ from stowage.sources.scratch import scratch_folder
 from stowage.sources.stored_table import StoredTable
 
 
-def sync_table(extracts: DataFrame, settings: LoadSpec, output_dir: str | None = None) -> DataFrame:
+def sync_table(extracts: DataFrame, spec: LoadSpec, output_dir: str | None = None) -> DataFrame:
     """Load all batches of any extract by the given settings, and return the table."""
     spark = extracts.sparkSession
-    sync = TableSync(spark, output_dir or scratch_folder(spark, settings.table), settings)
+    sync = TableSync(spark, output_dir or scratch_folder(spark, spec.table), spec)
     sync.load_batches(extracts)
     return sync.read()
 
 
 def sync_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load customers: cleaned, matched on their natural key, with stable generated ids."""
-    return sync_table(read_extract(spark, data_dir, "customers"), spec.CUSTOMERS, output_dir)
+    return sync_table(read_extract(spark, data_dir, "customers"), tables.CUSTOMERS, output_dir)
 
 
 def sync_customers_mysql_rules(
@@ -54,12 +54,12 @@ def sync_customers_mysql_rules(
 ) -> DataFrame:
     """Load customers as a MySQL warehouse would, its primary key blind to case and accents."""
     customers = read_extract(spark, data_dir, "customers")
-    return sync_table(customers, spec.CUSTOMERS_BY_MYSQL_RULES, output_dir)
+    return sync_table(customers, tables.CUSTOMERS_BY_MYSQL_RULES, output_dir)
 
 
 def sync_services(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load workshop orders from sources that spell their columns differently."""
-    return sync_table(read_extract(spark, data_dir, "services"), spec.SERVICES, output_dir)
+    return sync_table(read_extract(spark, data_dir, "services"), tables.SERVICES, output_dir)
 
 
 def sync_customer_vehicle(
@@ -67,7 +67,7 @@ def sync_customer_vehicle(
 ) -> DataFrame:
     """Add the unseen links between customers and vehicles."""
     links = read_extract(spark, data_dir, "services").withColumn("first_batch", F.col(BATCH))
-    return sync_table(links, spec.CUSTOMER_VEHICLE, output_dir)
+    return sync_table(links, tables.CUSTOMER_VEHICLE, output_dir)
 
 
 def sync_last_customer_seller(
@@ -75,21 +75,23 @@ def sync_last_customer_seller(
 ) -> DataFrame:
     """Keep each customer's last seller, from invoices in order of issue."""
     invoices = read_extract(spark, data_dir, "invoices")
-    return sync_table(invoices, spec.LAST_CUSTOMER_SELLER, output_dir)
+    return sync_table(invoices, tables.LAST_CUSTOMER_SELLER, output_dir)
 
 
 def append_keyless_invoices(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append every cleaned invoice row to a table that has no business key."""
-    return sync_table(read_extract(spark, data_dir, "invoices"), spec.KEYLESS_INVOICES, output_dir)
+    invoices = read_extract(spark, data_dir, "invoices")
+    return sync_table(invoices, tables.KEYLESS_INVOICES, output_dir)
 
 
 def create_declared_target(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load invoices into a table made from its definition, quarantining rows that don't fit it."""
-    return sync_table(read_extract(spark, data_dir, "invoices"), spec.DECLARED_INVOICES, output_dir)
+    invoices = read_extract(spark, data_dir, "invoices")
+    return sync_table(invoices, tables.DECLARED_INVOICES, output_dir)
 
 
 def assign_surrogate_ids(
@@ -99,7 +101,7 @@ def assign_surrogate_ids(
     orders = read_extract(spark, data_dir, "services").withColumn("first_batch", F.col(BATCH))
     path = output_dir or scratch_folder(spark, "order-ids")
     table = StoredTable(spark, f"{path}/table")
-    TableSync(spark, path, spec.ORDER_IDS, table).load_batches(orders)
+    TableSync(spark, path, tables.ORDER_IDS, table).load_batches(orders)
     states = (
         table.read(through=batch_label(number)).where(F.col(BATCH) == number)
         for number in batch_numbers(orders)
@@ -114,7 +116,7 @@ def sync_invoices_incremental(
 ) -> DataFrame:
     """Keep invoices current, taking from each batch what changed since its agency's watermark."""
     invoices = read_extract(spark, data_dir, "invoices")
-    job = IncrementalSync(spark, output_dir or scratch_folder(spark, "invoices"), spec.INVOICES)
+    job = IncrementalSync(spark, output_dir or scratch_folder(spark, "invoices"), tables.INVOICES)
     job.run_batches(invoices)
     return job.sync.read()
 
@@ -132,7 +134,7 @@ def backfill_until_caught_up(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Load the history of workshop orders an eighth at a time, and report each agency's steps."""
-    backfill = Backfill(spark, output_dir or scratch_folder(spark, "services"), spec.SERVICES)
+    backfill = Backfill(spark, output_dir or scratch_folder(spark, "services"), tables.SERVICES)
     backfill.run(read_extract(spark, data_dir, "services"))
     return backfill.report()
 
@@ -142,9 +144,9 @@ def consolidate_group_sources(
 ) -> DataFrame:
     """Load the vehicles of all of a group's companies into the group's one table."""
     orders, catalog = read_extract(spark, data_dir, "services"), Catalog.read(spark, data_dir)
-    vehicles = consolidation.consolidate_sources(orders, catalog, spec.GROUP_VEHICLES)
+    vehicles = consolidation.consolidate_sources(orders, catalog, tables.GROUP_VEHICLES)
     table = StoredTable(spark, output_dir or scratch_folder(spark, "group-vehicles"))
-    consolidation.store_per_group(vehicles, spec.GROUP_VEHICLES, table)
+    consolidation.store_per_group(vehicles, tables.GROUP_VEHICLES, table)
     return table.read()
 
 
@@ -168,8 +170,8 @@ def load_into_database(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Upsert invoices into a SQL database, by default an embedded one, and read the table back."""
-    settings = replace(
-        spec.INVOICES,
+    spec = replace(
+        tables.INVOICES,
         columns=(*INVOICE_KEY, "order_no", "amount", "paid", "issued_at"),
         primary_key=True,
     )
@@ -177,7 +179,7 @@ def load_into_database(
     invoices = read_extract(spark, data_dir, "invoices").withColumn(
         "invoice_no", F.rtrim(strip_nul("invoice_no"))
     )
-    table = JdbcTable(spark, database or Database.embedded(spark), settings.table)
-    sync = TableSync(spark, output_dir or scratch_folder(spark, settings.table), settings, table)
+    table = JdbcTable(spark, database or Database.embedded(spark), spec.table)
+    sync = TableSync(spark, output_dir or scratch_folder(spark, spec.table), spec, table)
     sync.load_batches(invoices)
     return sync.read()

@@ -1,4 +1,4 @@
-"""The settings of a load, and those of the dealership tables."""
+"""The settings of a load."""
 
 from __future__ import annotations
 
@@ -6,9 +6,8 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from stowage.operators.cleaning import FULL_CLEANING, NO_CLEANING, NUL_ONLY, CleaningRules
+from stowage.operators.cleaning import FULL_CLEANING, CleaningRules
 from stowage.operators.columns import Synonyms
-from stowage.plans import dealership
 
 
 @dataclass(frozen=True)
@@ -17,7 +16,8 @@ class LoadSpec:
 
     Attributes:
         table: the table's name, which picks its synonyms and is matched with `definition`.
-        order_by: the extract's sort order. Of the rows of a key in one batch, the last is loaded.
+        order_by: the extract's sort order. Of the rows of a key in one batch, the last is loaded;
+            without an order, the one with the greatest values.
         synonyms: source spellings of column names, by table.
         columns: the columns to load, by their warehouse names; None for all.
         cleaning: what to do to text and binary cells.
@@ -34,7 +34,7 @@ class LoadSpec:
     """
 
     table: str
-    order_by: Sequence[str] = (dealership.CURSOR,)
+    order_by: Sequence[str] = ()
     synonyms: Synonyms = field(default_factory=dict)
     columns: Sequence[str] | None = None
     cleaning: CleaningRules = FULL_CLEANING
@@ -56,106 +56,3 @@ class LoadSpec:
         if "cleaning" in settings:
             return replace(spec, cleaning=CleaningRules(**settings["cleaning"]))
         return spec
-
-
-_CONTACT = ("name", "email", "phone", "birth_date")
-_WORK = ("vin", "service_to_perform", "kms", "order_date", "order_status")
-_BILLING = ("client_bussines_name", "amount", "paid", "issued_at")
-
-CUSTOMERS = LoadSpec(
-    "customers",
-    columns=(
-        "id",
-        *dealership.CUSTOMER_KEY,
-        *_CONTACT,
-        "notes",
-        "credit_limit",
-        "updated_by",
-        "timestamp_hex",
-        "modified_at",
-    ),
-    natural_key=dealership.CUSTOMER_KEY,
-    generate_id=True,
-)
-CUSTOMERS_BY_MYSQL_RULES = LoadSpec(
-    "customers",
-    columns=(
-        *dealership.CUSTOMER_KEY,
-        "id",
-        *_CONTACT,
-        "credit_limit",
-        "updated_by",
-        "modified_at",
-    ),
-    cleaning=NUL_ONLY,
-    keys=dealership.CUSTOMER_KEY,
-    primary_key=True,
-    fold_keys=True,
-)
-SERVICES = LoadSpec(
-    "services",
-    synonyms=dealership.SYNONYMS,
-    columns=(*dealership.ORDER_KEY, "ndclientdms", *_WORK, "labor_hours", "total", "modified_at"),
-    keys=dealership.ORDER_KEY,
-    types="money",
-)
-INVOICES = LoadSpec(
-    "invoices",
-    synonyms=dealership.SYNONYMS,
-    columns=(
-        *dealership.INVOICE_KEY,
-        "order_no",
-        "ndclientdms",
-        "seller",
-        *_BILLING,
-        "due_date",
-        "modified_at",
-    ),
-    keys=dealership.INVOICE_KEY,
-    types="money",
-)
-KEYLESS_INVOICES = replace(
-    INVOICES,
-    columns=(dealership.CURSOR, dealership.BATCH, *dealership.INVOICE_KEY, *_BILLING),
-    keys=(),
-    generate_id=True,
-)
-DECLARED_INVOICES = LoadSpec(
-    "invoices",
-    columns=(*dealership.INVOICE_KEY, "amount", "paid", "seller"),
-    cleaning=NO_CLEANING,
-    keys=dealership.INVOICE_KEY,
-    definition="""
-        CREATE TABLE IF NOT EXISTS invoices (
-            idagency BIGINT, invoice_no VARCHAR(40), amount DECIMAL(18,2), paid BOOLEAN,
-            currency VARCHAR(3))""",
-)
-CUSTOMER_VEHICLE = LoadSpec(
-    "customer_vehicle",
-    columns=(*dealership.VEHICLE_LINK_KEY, "first_batch"),
-    keys=dealership.VEHICLE_LINK_KEY,
-    fixed=("first_batch",),
-)
-LAST_CUSTOMER_SELLER = LoadSpec(
-    "last_customer_seller",
-    order_by=("issued_at", dealership.CURSOR),
-    columns=(*dealership.CUSTOMER_KEY, "seller", "invoice_no", "issued_at"),
-    keys=dealership.CUSTOMER_KEY,
-)
-ORDER_IDS = LoadSpec(
-    "order_ids",
-    columns=(*dealership.ORDER_KEY, dealership.BATCH, "first_batch"),
-    keys=dealership.ORDER_KEY,
-    fixed=("first_batch",),
-    generate_id=True,
-)
-GROUP_VEHICLES = LoadSpec(
-    "customer_vehicle",
-    order_by=dealership.LOAD_ORDER,
-    synonyms={"customer_vehicle": dealership.SYNONYMS["services"]},
-    columns=("vin", *dealership.CUSTOMER_KEY, "kms", "modified_at"),
-    keys=("vin",),
-)
-STREAMED_SERVICES = replace(
-    SERVICES, order_by=dealership.LOAD_ORDER, columns=(*dealership.ORDER_KEY, *_WORK, "modified_at")
-)

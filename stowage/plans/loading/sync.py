@@ -21,6 +21,7 @@ from stowage.operators import schema
 from stowage.operators.cleaning import clean_cells
 from stowage.operators.columns import canonicalize_columns, quote
 from stowage.operators.constraints import first_failed, primary_key_checks
+from stowage.operators.definitions import declared_schema
 from stowage.operators.keys import ID, resolve_key
 from stowage.operators.merge import last_per_key, summarize_per_key
 from stowage.plans.dealership import BATCH
@@ -158,7 +159,7 @@ class TableSync:
             fixed=[*spec.fixed, *folded],
             generated_id=spec.generate_id and ID not in map(str.lower, incoming.names),
         )
-        declared = schema.declared_schema(spec.definition, spec.table) or incoming
+        declared = declared_schema(spec.definition, spec.table) or incoming
         undeclared = schema.missing_columns(declared, incoming)
         self.table.create(StructType([*declared, *undeclared]), layout)
 

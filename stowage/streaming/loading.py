@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.ingest.activity import RequestLog
 from stowage.plans.ingest.run_reports import RunLog
-from stowage.plans.loading.spec import STREAMED_SERVICES, LoadSpec
+from stowage.plans.loading.spec import LoadSpec
 from stowage.plans.loading.sync import TableSync
+from stowage.plans.loading.tables import STREAMED_SERVICES
 from stowage.streaming.job import StreamJob
 
 

@@ -18,7 +18,7 @@ from stowage.sources.dataset import read_table
 from tests.support import datasets
 from tests.support.compare import assert_rows
 
-KEYED = LoadSpec("things", keys=["K"])
+KEYED = LoadSpec("things", order_by=["seq"], keys=["K"])
 STAMPED = "seq int, idagency long, k int, modified_at timestamp_ntz"
 
 

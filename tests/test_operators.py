@@ -14,6 +14,7 @@ from stowage import sample
 from stowage.operators import cleaning, columns, diff, encryption, merge, schema
 from stowage.operators.components import connected_components
 from stowage.operators.constraints import find_violations
+from stowage.operators.definitions import declared_schema
 from stowage.operators.keys import ResolvedKey, resolve_key
 from stowage.operators.ordered import OrderedGroups, lower_medians
 from stowage.operators.pages import newest
@@ -75,11 +76,24 @@ def test_a_definition_gives_its_columns_and_skips_its_constraints(spark):
     definition = """create table if not exists public."Cars" (
         id BIGSERIAL PRIMARY KEY, "Vin" VARCHAR(17) NOT NULL, note TEXT DEFAULT 'a, b c',
         price NUMERIC(10, 2) CHECK (price IN (1, 2)), sold TIMESTAMP, UNIQUE (id, price DESC))"""
-    assert schema.declared_schema(definition, " cars").simpleString() == (
+    assert declared_schema(definition, " cars").simpleString() == (
         "struct<id:bigint,Vin:varchar(17),note:string,price:decimal(10,2),sold:timestamp_ntz>"
     )
-    assert schema.declared_schema(definition, "vans") is None
-    assert schema.declared_schema(None, "cars") is None
+    assert declared_schema(definition, "vans") is None
+    assert declared_schema(None, "cars") is None
+
+
+def test_a_definition_may_be_one_statement_of_several_in_any_dialect(spark):
+    script = """CREATE TABLE vans (a INT); CREATE TABLE `cars` (
+        a INT(11), b TINYINT(1), c CHARACTER VARYING(3), d DOUBLE PRECISION, e DATETIME(6), f UUID
+        ) ENGINE=InnoDB; CREATE INDEX newest ON cars (a, e DESC)"""
+    assert declared_schema(script, "cars").simpleString() == (
+        "struct<a:int,b:boolean,c:varchar(3),d:double,e:timestamp_ntz,f:string>"
+    )
+
+
+def test_a_column_of_untyped_nulls_becomes_text(spark):
+    assert schema.conform_types(spark.sql("SELECT NULL AS a"), "native").dtypes == [("a", "string")]
 
 
 def test_keys_match_ignoring_case_padding_blanks_and_repeats():
