@@ -10,6 +10,7 @@ their chains (Bögeholz, Brand and Todor, "In-database connected component analy
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from stowage.sources.scratch import materialize
 
 Batches = Iterator[pa.RecordBatch]
 
+# How many Arrow batches of edges a task joins up at once, which bounds its memory.
+_BATCHES_AT_ONCE = 500
+
 
 def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFrame:
     """Each `node` of the undirected edges (`a`, `b`) with a `component` that linked nodes share.
@@ -33,6 +37,7 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
         both_ways = edges.selectExpr(*near, "stack(2, a, b, b, a) AS (a, b)")
         pieces = materialize(
             both_ways.repartitionByRange(*near, "a", "b")
+            .sortWithinPartitions(*near, "a")
             .select("a", "b")
             .mapInArrow(_local_pieces(seed=len(levels)), "node BIGINT, piece BIGINT")
         )
@@ -61,11 +66,8 @@ def _local_pieces(seed: int) -> Callable[[Batches], Batches]:
     It is a closure, which Spark sends to executors whole, so they don't need this package.
     """
 
-    def label(batches: Batches) -> Batches:
-        ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
-        if not ends:
-            return
-        nodes, pairs = np.unique(np.concatenate(ends), return_inverse=True)
+    def pieces_of(edges: np.ndarray) -> pa.Table:
+        nodes, pairs = np.unique(edges, return_inverse=True)
         scrambled = (nodes.astype(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
         scrambled = (scrambled ^ (scrambled >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         draw = np.argsort(scrambled)
@@ -78,6 +80,11 @@ def _local_pieces(seed: int) -> Callable[[Batches], Batches]:
                 root = root[root]
             pairs = root[pairs]
             pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        yield from pa.table({"node": nodes, "piece": nodes[root]}).to_batches(1 << 16)
+        return pa.table({"node": nodes, "piece": nodes[root]})
+
+    def label(batches: Batches) -> Batches:
+        ends = (np.column_stack([batch["a"], batch["b"]]) for batch in batches)
+        while chunk := list(islice(ends, _BATCHES_AT_ONCE)):
+            yield from pieces_of(np.concatenate(chunk)).to_batches(1 << 16)
 
     return label
