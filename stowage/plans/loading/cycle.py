@@ -72,8 +72,7 @@ class LoadCycle:
         """
         label = self._open_cycle(f"{scope or 'all'}-{digest(token or '')[:12]}")
         if not self.outcomes.receipt(label):
-            started = self.source.start(self._with_watermarks(catalog), scope, token)
-            tasks = materialize(started.select(*_TASK))
+            tasks = materialize(self._start(catalog, scope, token))
             stored, failures = [], {}
             for object_id, load in self._load_objects(tasks, label).items():
                 if error := load.exception():
@@ -95,14 +94,16 @@ class LoadCycle:
         finished = sum(load.label.startswith(loader) for load in self.events.loads())
         return f"{loader}-cycle-{finished + 1}"
 
-    def _with_watermarks(self, catalog: Catalog) -> Catalog:
-        """The catalog with the watermarks that earlier cycles stored in place of its own."""
+    def _start(self, catalog: Catalog, scope: str | None, token: str | None) -> DataFrame:
+        """The cycle's tasks. A watermark that an earlier cycle stored overrides the catalog's."""
         if not self.watermarks.exists():
-            return catalog
-        stored = self.watermarks.read().withColumnRenamed("task_id", "id")
-        tasks = catalog.agency_task.join(stored, "id", "left")
-        last_run_at = F.coalesce("watermark", "last_run_at")
-        return replace(catalog, agency_task=tasks.withColumn("last_run_at", last_run_at))
+            tasks = self.source.start(catalog, scope, token).select(*_TASK)
+            return tasks.withColumn("loaded_through", F.lit(None).cast("timestamp_ntz"))
+        stored = self.watermarks.read().toDF("task_id", "loaded_through")
+        advanced = catalog.agency_task.join(stored.withColumnRenamed("task_id", "id"), "id", "left")
+        advanced = advanced.withColumn("last_run_at", F.coalesce("loaded_through", "last_run_at"))
+        tasks = self.source.start(replace(catalog, agency_task=advanced), scope, token)
+        return tasks.select(*_TASK).join(stored, "task_id", "left")
 
     def _load_objects(self, tasks: DataFrame, label: str) -> dict[int, Future[list[DataFrame]]]:
         """Load every object that has a task, each regardless of how the others fare."""

@@ -179,7 +179,10 @@ def load_into_database(
     invoices = read_extract(spark, data_dir, "invoices").withColumn(
         "invoice_no", F.rtrim(strip_nul("invoice_no"))
     )
-    table = JdbcTable(spark, database or Database.embedded(spark), spec.table)
+    if database is None:
+        # Progress must not outlive the database that it describes.
+        database, output_dir = Database.embedded(spark), None
+    table = JdbcTable(spark, database, spec.table)
     sync = TableSync(spark, output_dir or scratch_folder(spark, spec.table), spec, table)
     sync.load_batches(invoices)
     return sync.read()

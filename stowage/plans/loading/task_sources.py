@@ -51,8 +51,13 @@ class TableSource:
         """Each task's share of its destination's table."""
         table = self.tables[kind.destination]
         is_keyed = bool(key_of(kind, table.columns).columns)
-        rows = extract_for_tasks(table, tasks, "group_id", "company_id", reread_boundary=is_keyed)
-        return [rows.drop("is_full").withColumn("last_change", F.col(CHANGE_TIME))]
+        carried = ("group_id", "company_id", "loaded_through")
+        rows = extract_for_tasks(table, tasks, *carried, reread_boundary=is_keyed)
+        if not is_keyed:
+            # Extracts start at a whole millisecond, which may lie before the last row appended.
+            rows = rows.where(f"is_full OR ({CHANGE_TIME} > loaded_through) IS NOT FALSE")
+        rows = rows.drop("is_full", "loaded_through")
+        return [rows.withColumn("last_change", F.col(CHANGE_TIME))]
 
 
 def connection_problem() -> Column:

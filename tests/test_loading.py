@@ -23,7 +23,8 @@ STAMPED = "seq int, idagency long, k int, modified_at timestamp_ntz"
 
 
 def day(number):
-    return datetime(2025, 1, number)
+    """A time on that day which is not a whole millisecond, unlike the watermarks sources get."""
+    return datetime(2025, 1, number, microsecond=1500)
 
 
 def stop(*_):
