@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,8 +76,9 @@ class IncrementalSync:
         by, changed_at = self.source_column, F.col(self.change_time)
         stamped = source.where(changed_at >= instant(FIRST_WATERMARK))
         changed, stamps = stamped, stamped.select(by, changed_at.alias("watermark"))
-        if self.watermarks.loads():
-            stored = self.watermarks.read()
+        # A run that is taken up again starts from the same watermarks as it did the first time.
+        if earlier := list(takewhile(lambda load: load.label != label, self.watermarks.loads())):
+            stored = self.watermarks.read(through=earlier[-1].label)
             is_behind = changed_at < F.col("watermark")
             changed = lookup(stamped, stored, [by], "left").where(~is_behind.eqNullSafe(True))
             stamps = stamps.union(stored)

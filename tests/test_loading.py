@@ -100,6 +100,16 @@ def test_watermarks_are_per_source_and_outlast_empty_and_failed_runs(spark, fram
     assert_rows(job.sync.read().select("k"), [(1,), (2,), (5,), (7,)])
 
 
+def test_a_run_that_stopped_after_moving_its_watermark_reports_all_its_rows(spark, frame, tmp_path):
+    source = frame(STAMPED, (1, 1, 1, day(1)), (2, 1, 2, day(2)))
+    stopping = IncrementalSync(spark, str(tmp_path), KEYED)
+    stopping.sync.progress.record = stop
+    with pytest.raises(InterruptedError):
+        stopping.run(source, "one")
+    report = IncrementalSync(spark, str(tmp_path), KEYED).run(source, "one")
+    assert report == LoadReport("one", rows_extracted=2, rows_loaded=2)
+
+
 def test_a_stopped_backfill_resumes_from_its_stored_watermarks(spark, frame, tmp_path):
     days = [1, 2, 2, 2, 3, 4, 5, 6, 7]
     source = frame(STAMPED, *((seq, 1, seq % 6, day(number)) for seq, number in enumerate(days)))
