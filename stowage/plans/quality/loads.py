@@ -17,15 +17,8 @@ from stowage.plans.dealership import AGENCY, BATCH, CHANGE_TIME, CURSOR, LOAD_OR
 from stowage.sources.scratch import materialize
 
 
-def table_state(
-    extract: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str],
-    through_batch: int | None = None,
-) -> DataFrame:
-    """The keys and `columns` of the table that all batches, or those up to one, would leave."""
-    if through_batch is not None:
-        extract = extract.where(F.col(BATCH) <= through_batch)
+def table_state(extract: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The keys and `columns` of the table that upserting these batches would leave."""
     versions = extract.select(*keys, *columns, *LOAD_ORDER)
     return last_per_key(versions, keys, LOAD_ORDER).drop(*LOAD_ORDER)
 

@@ -132,8 +132,8 @@ def diff_keys(spark: SparkSession, data_dir: str, since_batch: int = 1) -> DataF
     """List the customer-vehicle links of workshop orders that came or went since a batch."""
     orders = read_extract(spark, data_dir, "services")
     old, new = (
-        loads.table_state(orders, ORDER_KEY, ["ndclientdms", "vin"], through)
-        for through in (since_batch, None)
+        loads.table_state(loaded, ORDER_KEY, ["ndclientdms", "vin"])
+        for loaded in (orders.where(orders[BATCH] <= since_batch), orders)
     )
     return diff.diff_keys(old, new, VEHICLE_LINK_KEY)
 
@@ -142,11 +142,11 @@ def diff_fields(spark: SparkSession, data_dir: str, since_batch: int = 1) -> Dat
     """List the customer fields that changed since a batch, with old and new values."""
     customers = read_extract(spark, data_dir, "customers")
     fields = ["name", "email", "phone", "birth_date", "updated_by", "timestamp_hex"]
-    old, new = (
-        loads.table_state(customers, CUSTOMER_KEY, fields, through)
-        for through in (since_batch, None)
-    )
-    return diff.diff_fields(old, new, CUSTOMER_KEY, fields)
+    is_later = customers[BATCH] > since_batch
+    old = loads.table_state(customers.where(~is_later), CUSTOMER_KEY, fields)
+    # Only a customer that was sent again can differ, so the rest of the new state isn't needed.
+    sent_again = loads.table_state(customers.where(is_later), CUSTOMER_KEY, fields)
+    return diff.diff_fields(old, sent_again, CUSTOMER_KEY, fields)
 
 
 def source_key_clashes(spark: SparkSession, data_dir: str) -> DataFrame:
