@@ -66,22 +66,17 @@ def _similar_pairs(wordings: DataFrame, min_similarity: float) -> DataFrame:
         "xxhash64(band, array_min(transform(words, word -> xxhash64(word, band, 0))),"
         " array_min(transform(words, word -> xxhash64(word, band, 1))))"
     )
-    placed = wordings.selectExpr(
-        "node",
-        "words",
-        "errors",
-        f"explode(transform(sequence(1, {_BANDS}), band -> {band_key})) AS bucket",
-    )
-    leaders = placed.groupBy("bucket").agg(F.expr("max(struct(errors, node, words)) AS leader"))
-    similarity = F.expr(
-        "size(array_intersect(words, leader.words)) / size(array_union(words, leader.words))"
-    )
-    return (
-        lookup(placed, leaders, ["bucket"])
-        .where((F.col("node") != F.col("leader.node")) & (similarity >= min_similarity))
-        .selectExpr("node AS a", "leader.node AS b")
-        .distinct()
-    )
+    buckets = f"explode(transform(sequence(1, {_BANDS}), band -> {band_key})) AS bucket"
+    placed = materialize(wordings.selectExpr("node", "errors", buckets))
+    leaders = placed.groupBy("bucket").agg(F.expr("max_by(node, struct(errors, node)) AS b"))
+    pairs = lookup(placed, leaders, ["bucket"]).selectExpr("node AS a", "b").where("a != b")
+    # Words are fetched only now, so that a long wording isn't shuffled once for every band.
+    compared = pairs.distinct()
+    for side in ("a", "b"):
+        words = wordings.selectExpr(f"node AS {side}", f"words AS {side}_words")
+        compared = lookup(compared, words, [side])
+    similarity = "size(array_intersect(a_words, b_words)) / size(array_union(a_words, b_words))"
+    return compared.where(F.expr(similarity) >= min_similarity).select("a", "b")
 
 
 def _describe(members: DataFrame) -> DataFrame:
@@ -96,19 +91,18 @@ def _describe(members: DataFrame) -> DataFrame:
     usage = (
         members.select("component", F.explode("words").alias("word"))
         .groupBy("component", "word")
-        .agg(F.count("*").alias("wordings"))
+        .agg(F.count("*").alias("used_by"))
     )
-    # Words that all wordings have are a subset of any one wording, so their list is short.
-    constant = (
-        lookup(usage, causes, ["component", "wordings"], "left_semi")
+    words = causes.selectExpr(
+        "component", "wordings", "posexplode(split(commonest, ' ')) AS (place, spelling)"
+    ).withColumn("word", F.lower("spelling"))
+    patterns = (
+        lookup(words, usage, ["component", "word"], "left")
+        .withColumn("shown", F.expr("if(used_by = wordings, spelling, '*')"))
         .groupBy("component")
-        .agg(F.collect_list("word").alias("constant"))
+        .agg(F.expr("sort_array(collect_list(struct(place, shown))) AS one_wording"))
+        .selectExpr("component", "array_join(one_wording.shown, ' ') AS cause")
     )
-    shown = "word -> if(array_contains(constant, lower(word)), word, '*')"
-    return causes.join(constant, "component", "left").selectExpr(
-        "component",
-        "cause_id",
-        f"array_join(transform(split(commonest, ' '), {shown}), ' ') AS cause",
-        "cause_errors",
-        "cause_pending",
+    return causes.join(patterns, "component").select(
+        "component", "cause_id", "cause", "cause_errors", "cause_pending"
     )
