@@ -113,9 +113,10 @@ class LoadCycle:
             own = runnable.where(F.col("object_id") == kind.object_id)
             return [self._store(kind, rows, label) for rows in self.source.extracts(kind, own)]
 
+        # One row comes back for each kind of table, however many tenants there are.
+        objects = runnable.select(*_OBJECT).distinct().collect()
         in_session = inheritable_thread_target(self.spark)
         with ThreadPoolExecutor(self.parallel_loads) as pool:
-            objects = runnable.select(*_OBJECT).distinct().collect()
             return {kind.object_id: pool.submit(in_session(load), kind) for kind in objects}
 
     def _store(self, kind: Row, extract: DataFrame, cycle: str) -> DataFrame:

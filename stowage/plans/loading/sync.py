@@ -119,6 +119,7 @@ class TableSync:
         """
         with self._logging_failure("setup"):
             rows, layout = self._prepare(extracts.withColumn(_BATCH, F.col(batch_column)))
+            # One row of counts comes back for each load that is about to run.
             batches = sorted(rows.groupBy(_BATCH).agg(*map(F.expr, _COUNTS)).collect())
         reports = []
         for counts in batches:

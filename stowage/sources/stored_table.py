@@ -6,7 +6,7 @@ a folder of its own, and is published afterwards by a receipt that names the fol
 - Readers follow receipts, so they never see a half-written or abandoned load.
 - A load that is given a label is published once, so a replayed batch changes nothing.
 - An upsert writes only the batch, however large the table. Reading applies the pending upserts,
-  and after a few of them the table is written out whole again.
+  and once they amount to a fair share of the table, it is written out whole again.
 
 A table has one writer at a time. Nothing is ever deleted here: `live_folders` tells a retention
 job which folders are still in use.
@@ -37,6 +37,8 @@ _SHARD = "_shard"
 _WRITERS_PER_SHARD = 8
 # Upserts this much smaller than the table are joined to it, so that its other rows aren't merged.
 _SMALL_CHANGE_SHARE = 0.05
+# However small they are, more loads than this take too long to list.
+_MOST_PENDING_LOADS = 1000
 
 
 @dataclass(frozen=True)
@@ -61,10 +63,10 @@ class StoredTable:
     Without a call to `create`, the first load creates the table, with no key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, max_pending_upserts: int = 12):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 12):
         self.spark = spark
         self.path = path
-        self.max_pending_upserts = max_pending_upserts
+        self.compact_after = compact_after
         self._journal = Journal(spark, f"{path}/receipts")
         self._definition: dict[str, Any] | None = None
         self._loads: list[StoredLoad] = []
@@ -131,7 +133,7 @@ class StoredTable:
         """
         self._require_keys(rows)
         receipt = self._load("upsert", rows, label, metrics)
-        if sum(load.mode == "upsert" for load in _live(self.loads())) > self.max_pending_upserts:
+        if self.is_due_for_compaction():
             self.compact()
         return receipt
 
@@ -159,6 +161,16 @@ class StoredTable:
         unseen = unseen_rows(stored, align_to(rows, self.schema), self.layout.keys)
         return self.append(unseen, label, metrics)
 
+    def is_due_for_compaction(self) -> bool:
+        """Whether at least `compact_after` loads are pending, and justify a rewrite.
+
+        A trickle of small batches must not have a huge table rewritten every few minutes.
+        """
+        loads = _live(self.loads())
+        base, pending = loads[:1], loads[1:]
+        is_worthwhile = not _are_small(pending, base) or len(pending) >= _MOST_PENDING_LOADS
+        return len(pending) >= self.compact_after and is_worthwhile
+
     def compact(self) -> StoredLoad:
         """Write the table out whole, so that reading it is a plain scan of one folder."""
         return self.replace(self.read())
@@ -260,7 +272,7 @@ class StoredTable:
             fixed = [*layout.fixed, ID] if layout.generated_id else layout.fixed
             return merge_versions(versions, layout.keys, carried, fixed, layout.order_by)
 
-        if sum(load.rows for load in later) > _SMALL_CHANGE_SHARE * sum(load.rows for load in base):
+        if not _are_small(later, base):
             return merged(self._scan(loads, schema, where))
         settled, changes = (self._scan(part, schema, where) for part in (base, later))
         changed_keys = changes.select(*map(quote, layout.keys))
@@ -298,6 +310,11 @@ class StoredTable:
             raise ValueError(f"The columns {rows.columns} can't be matched on the key {keys}.")
 
 
+def _are_small(changes: Sequence[StoredLoad], base: Sequence[StoredLoad]) -> bool:
+    changed, settled = (sum(load.rows for load in part) for part in (changes, base))
+    return changed <= _SMALL_CHANGE_SHARE * settled
+
+
 def _lowered(names: Sequence[str]) -> set[str]:
     return {name.lower() for name in names}
 

@@ -64,11 +64,11 @@ class SubtotalJob(StreamJob):
     rewrite. Every so often the table is replaced by its combined form, to keep reading it cheap.
     """
 
-    max_parts = 32
+    compact_after = 32
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.subtotals = StoredTable(spark, f"{path}/table")
+        self.subtotals = StoredTable(spark, f"{path}/table", self.compact_after)
 
     @abstractmethod
     def summarize(self, increment: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ class SubtotalJob(StreamJob):
 
     def apply(self, increment: DataFrame, label: str) -> None:
         self.subtotals.append(self.summarize(increment), label)
-        if len(self.subtotals.live_folders()) > self.max_parts:
+        if self.subtotals.is_due_for_compaction():
             self.subtotals.replace(self.combine(self.subtotals.read()))
 
     def read(self) -> DataFrame:

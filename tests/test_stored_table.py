@@ -23,7 +23,7 @@ def keyed(spark, frame, path):
 
 
 def test_random_partial_upserts_equal_updating_a_dict_across_compactions(spark, frame, path):
-    table = StoredTable(spark, path, max_pending_upserts=3)
+    table = StoredTable(spark, path, compact_after=3)
     table.create(frame("k int, a int, b int, born int").schema, Layout(["k"], fixed=["born"]))
     draw, expected = random.Random(3), {}
     for batch in range(10):
@@ -46,6 +46,16 @@ def test_a_small_upsert_is_read_without_shuffling_the_untouched_rows(spark, fram
     assert "LeftAnti, BuildRight" in executed_plan(keyed.read())
 
 
+def test_a_table_is_rewritten_only_once_its_changes_are_worth_it(spark, frame, keyed):
+    keyed.compact_after = 2
+    keyed.upsert(spark.range(1000).selectExpr("id AS k"))
+    for key in range(3):
+        keyed.upsert(frame("k int", (key,)))
+    assert len(keyed.live_folders()) == 4
+    keyed.upsert(spark.range(100).selectExpr("id AS k"))
+    assert len(keyed.live_folders()) == 1 and keyed.read().count() == 1000
+
+
 def test_a_label_is_published_once_and_old_states_stay_readable(frame, keyed):
     keyed.upsert(frame("k int, v string", (1, "first")), "one")
     keyed.upsert(frame("k int, v string", (1, "second")), "two")

@@ -93,7 +93,7 @@ def test_company_totals_count_a_replayed_increment_once(deliver, catalog):
 
 def test_a_row_that_is_days_late_corrects_its_four_windows(deliver, monkeypatch):
     kind = monitoring.StreamErrorWindows
-    monkeypatch.setattr(kind, "max_parts", 1)
+    monkeypatch.setattr(kind, "compact_after", 1)
     deliver(kind, client_events=[event(1, 0), event(2, 500_000)], crash=True)
     job = deliver(kind, client_events=[event(3, 899)])
     corrected = job.read().where("exec_errors = 2").select("window_start")
