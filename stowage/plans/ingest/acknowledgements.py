@@ -1,4 +1,8 @@
-"""Acknowledging events of the run log, which takes them off the monitor's list of open errors."""
+"""Acknowledging events of the run log, which takes them off the monitor's list of open errors.
+
+A log that is already stored gets only its changed flags upserted. With `events`, those are
+published as the whole log instead, the acknowledgements applied.
+"""
 
 from __future__ import annotations
 
@@ -7,24 +11,23 @@ from pyspark.sql import functions as F
 
 from stowage.plans.monitoring.logs import IS_PENDING_ERROR
 from stowage.sources.stored_table import StoredTable
-from stowage.sources.table import WORKING
+from stowage.sources.table import WORKING, Layout, without_working_columns
 
 _IS_NAMED = f"{WORKING}is_named"
 _WAS_CHANGED = f"{WORKING}was_changed"
 
 
-def acknowledge_events(events: DataFrame, ids: DataFrame, target: StoredTable) -> int:
-    """Publish the run log with the events of the given `id`s acknowledged, whatever their type.
-
-    Returns how many of them were pending.
-    """
+def acknowledge_events(log: StoredTable, ids: DataFrame, events: DataFrame | None = None) -> int:
+    """Acknowledge the events of the given `id`s, of any type, and return how many changed."""
     named = ids.selectExpr("id", f"true AS {_IS_NAMED}").distinct()
-    return _publish(events.join(named, "id", "left"), _IS_NAMED, target)
+    marked = (log.read() if events is None else events).join(named, "id", "left")
+    return _publish(log, marked, _IS_NAMED, is_stored=events is None)
 
 
-def acknowledge_all_errors(events: DataFrame, target: StoredTable) -> int:
-    """Publish the run log with every pending error acknowledged, and return their number."""
-    return _publish(events, IS_PENDING_ERROR, target)
+def acknowledge_all_errors(log: StoredTable, events: DataFrame | None = None) -> int:
+    """Acknowledge every pending error, and return their number."""
+    current = log.read() if events is None else events
+    return _publish(log, current, IS_PENDING_ERROR, is_stored=events is None)
 
 
 def acknowledgement_outcomes(events: DataFrame, ids: DataFrame) -> DataFrame:
@@ -41,12 +44,14 @@ def acknowledgement_outcomes(events: DataFrame, ids: DataFrame) -> DataFrame:
     )
 
 
-def _publish(events: DataFrame, is_chosen: str, target: StoredTable) -> int:
+def _publish(log: StoredTable, events: DataFrame, is_chosen: str, is_stored: bool) -> int:
     updated = events.withColumns(
         {
             _WAS_CHANGED: F.expr(f"{is_chosen} AND is_acknowledged = 0"),
             "is_acknowledged": F.expr(f"if({is_chosen}, 1, is_acknowledged)"),
         }
     )
-    receipt = target.replace(updated, metrics={"acknowledged": F.count_if(_WAS_CHANGED)})
-    return receipt.metrics["acknowledged"]
+    if is_stored:
+        return log.upsert(updated.where(_WAS_CHANGED).select("id", "is_acknowledged")).rows
+    log.create(without_working_columns(updated).schema, Layout(["id"]))
+    return log.replace(updated, metrics={"changed": F.count_if(_WAS_CHANGED)}).metrics["changed"]

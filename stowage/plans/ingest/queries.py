@@ -89,7 +89,7 @@ def acknowledge_events(
     events = read_table(spark, data_dir, "client_events")
     ids = requests.acknowledgements(read_table(spark, data_dir, "api_requests"))
     run_log = StoredTable(spark, output_dir or scratch_folder(spark, "run-log"))
-    log.info("Acknowledged %d events", acknowledgements.acknowledge_events(events, ids, run_log))
+    log.info("Acknowledged %d events", acknowledgements.acknowledge_events(run_log, ids, events))
     return (
         run_log.read()
         .join(acknowledgements.acknowledgement_outcomes(events, ids), "id", "full")
@@ -103,7 +103,7 @@ def acknowledge_all_errors(
     """Acknowledge every pending error, and return the run log with the changed events flagged."""
     events = read_table(spark, data_dir, "client_events")
     run_log = StoredTable(spark, output_dir or scratch_folder(spark, "run-log"))
-    log.info("Acknowledged %d errors", acknowledgements.acknowledge_all_errors(events, run_log))
+    log.info("Acknowledged %d errors", acknowledgements.acknowledge_all_errors(run_log, events))
     changed = events.where(IS_PENDING_ERROR).selectExpr("id", "true AS was_changed")
     return (
         run_log.read()

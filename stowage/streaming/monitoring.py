@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stowage.functions.text import or_empty
 from stowage.functions.times import MINUTE, interval, period_number
-from stowage.operators.joins import join_on
+from stowage.operators.merge import unseen_rows
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.ingest.requests import acknowledgements
 from stowage.plans.monitoring.logs import IS_ERROR, IS_HTTP_ERROR, IS_PENDING_ERROR, IS_RUN
@@ -161,8 +161,7 @@ class StreamPendingAlerts(StreamJob):
     def apply(self, increment: DataFrame, label: str) -> None:
         self.acknowledged.append(increment.where("NOT opens").select("id").distinct(), label)
         alerts = increment.where("opens").drop("opens").union(self.table.read())
-        still_open = join_on(alerts, self.acknowledged.read(), ["id"], "left_anti")
-        self.table.replace(still_open.hint("rebalance"), label)
+        self.table.replace(unseen_rows(self.acknowledged.read(), alerts, ["id"]), label)
 
     def read(self) -> DataFrame:
         return self.table.read()

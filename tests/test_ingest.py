@@ -36,8 +36,8 @@ def test_acknowledging_all_errors_counts_them_and_finds_none_the_second_time(
     events, log = read_table(spark, awkward_dir, "client_events"), StoredTable(spark, str(tmp_path))
     rows = datasets.load(awkward_dir).client_events
     states = [(row.event_type, row.is_acknowledged) for row in rows]
-    assert acknowledgements.acknowledge_all_errors(events, log) == states.count(("error", 0))
-    assert acknowledgements.acknowledge_all_errors(log.read(), log) == 0
+    assert acknowledgements.acknowledge_all_errors(log, events) == states.count(("error", 0))
+    assert acknowledgements.acknowledge_all_errors(log) == 0
     assert_rows(log.read().drop("is_acknowledged"), events.drop("is_acknowledged"))
 
 
@@ -49,6 +49,15 @@ def test_acknowledging_by_id_changes_nothing_but_flags(spark, awkward_dir, tmp_p
     assert_rows(stored.drop("is_acknowledged"), original.drop("is_acknowledged"))
 
 
+def test_a_stored_log_gets_only_its_changed_flags_written(spark, frame, tmp_path):
+    events = frame("id long, event_type string, is_acknowledged int", (1, "warn", 0), (2, "ok", 1))
+    log = StoredTable(spark, str(tmp_path))
+    acknowledgements.acknowledge_all_errors(log, events)
+    assert acknowledgements.acknowledge_events(log, frame("id long", (1,), (2,), (3,))) == 1
+    assert (log.loads()[-1].rows, log.loads()[-1].columns) == (1, ["id", "is_acknowledged"])
+    assert_rows(log.read(), [(1, "warn", 1), (2, "ok", 1)])
+
+
 def test_only_errors_can_be_opened_and_other_ids_are_reported(spark, awkward_dir):
     rows = datasets.load(awkward_dir).client_events
     error = next(row.id for row in rows if (row.event_type, row.detail) == ("error", "one"))
