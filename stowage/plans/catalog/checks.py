@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.functions.text import is_filled, split_list, strip
 from stowage.operators.constraints import Checks, find_violations
-from stowage.operators.joins import lookup
+from stowage.operators.joins import lookup, union_all
 from stowage.operators.keys import ID
 from stowage.plans.catalog.model import SOURCE_TYPES, Catalog
 
@@ -18,14 +17,12 @@ from stowage.plans.catalog.model import SOURCE_TYPES, Catalog
 def validate_catalog(catalog: Catalog) -> DataFrame:
     """One row per `entity`, `entity_id` and `problem` that makes loads fail or never start."""
 
-    def problems(entity: str, entries: DataFrame, checks: Checks) -> DataFrame:
-        return find_violations(entries, checks=checks).selectExpr(
-            f"'{entity}' AS entity", f"{entity}_id AS entity_id", "constraint_name AS problem"
-        )
+    def failing(entity: str, entries: DataFrame, checks: Checks) -> DataFrame:
+        return _findings(entity, find_violations(entries, checks=checks), F.col("constraint_name"))
 
-    def orphans(entity: str, entries: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    def dangling(entity: str, entries: DataFrame, targets: DataFrame, key: str) -> DataFrame:
         problem = "missing_object" if key == "object_id" else "missing_parent"
-        return problems(entity, lookup(entries, parents, [key], "left_anti"), {problem: "false"})
+        return _findings(entity, lookup(entries, targets, [key], "left_anti"), F.lit(problem))
 
     source_type = F.col("source_type")
     has_dsn = (source_type == "sqlserver") & is_filled(strip("source_dsn"))
@@ -39,15 +36,15 @@ def validate_catalog(catalog: Catalog) -> DataFrame:
         | (is_filled("company_token") & F.col("run_on_company_token"))
     )
     findings = [
-        problems("group", catalog.groups, {"no_warehouse_host": is_filled("warehouse_host")}),
-        problems("company", catalog.companies, source_checks),
-        problems("task", catalog.task_lineage, {"no_loader": has_loader}),
-        orphans("company", catalog.companies, catalog.groups, "group_id"),
-        orphans("agency", catalog.agencies, catalog.companies, "company_id"),
-        orphans("task", catalog.tasks, catalog.agencies, "agency_id"),
-        orphans("task", catalog.tasks, catalog.objects, "object_id"),
+        failing("group", catalog.groups, {"no_warehouse_host": is_filled("warehouse_host")}),
+        failing("company", catalog.companies, source_checks),
+        failing("task", catalog.task_lineage, {"no_loader": has_loader}),
+        dangling("company", catalog.companies, catalog.groups, "group_id"),
+        dangling("agency", catalog.agencies, catalog.companies, "company_id"),
+        dangling("task", catalog.tasks, catalog.agencies, "agency_id"),
+        dangling("task", catalog.tasks, catalog.objects, "object_id"),
     ]
-    return reduce(DataFrame.union, findings)
+    return union_all(findings)
 
 
 def resolve_upsert_keys(
@@ -97,6 +94,11 @@ def resolve_upsert_keys(
     return lookup(tasks, resolved, ["object_id"]).drop("object_id")
 
 
+def _findings(entity: str, entries: DataFrame, problem: Column) -> DataFrame:
+    findings = entries.select(F.lit(entity), f"{entity}_id", problem)
+    return findings.toDF("entity", "entity_id", "problem")
+
+
 def _of_destination(lists: Mapping[str, Sequence[str]]) -> Column:
     destination = F.col("destination")
     choices = [F.when(destination == name, F.lit(list(items))) for name, items in lists.items()]

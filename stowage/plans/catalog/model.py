@@ -12,14 +12,14 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property, reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.text import strip
 from stowage.operators.encryption import SecretKey, decrypt_columns
-from stowage.operators.joins import lookup
+from stowage.operators.joins import lookup, union_all
 from stowage.sources.dataset import read_table
 
 SCOPES = ("group", "company", "agency")
@@ -140,9 +140,7 @@ class Catalog:
     def tokens(self) -> DataFrame:
         """The `scope`, `tenant_id` and `token` of every tenant, even without token or parent."""
         levels = zip(SCOPES, (self.groups, self.companies, self.agencies))
-        return reduce(
-            DataFrame.union, (level.selectExpr(*tenant_identity(scope)) for scope, level in levels)
-        )
+        return union_all(level.selectExpr(*tenant_identity(scope)) for scope, level in levels)
 
     @cached_property
     def token_owners(self) -> DataFrame:
@@ -162,7 +160,7 @@ class Catalog:
             for scope, level in zip(SCOPES, (groups, self.company_lineage, self.agency_lineage))
         )
         return (
-            reduce(DataFrame.union, holders)
+            union_all(holders)
             .where("token != ''")
             .groupBy("scope", "token")
             .agg(F.min("owner").alias("owner"))

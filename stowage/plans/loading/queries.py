@@ -7,12 +7,12 @@ the same `output_dir`, a load goes on from what is stored there.
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.text import strip_nul
+from stowage.operators.joins import union_all
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.dealership import (
     BATCH,
@@ -106,7 +106,7 @@ def assign_surrogate_ids(
         table.read(through=batch_label(number)).where(F.col(BATCH) == number)
         for number in batch_numbers(orders)
     )
-    return reduce(DataFrame.union, states, table.read().limit(0)).selectExpr(
+    return union_all([table.read().limit(0), *states]).selectExpr(
         BATCH, *ORDER_KEY, "id", f"first_batch = {BATCH} AS is_new"
     )
 
