@@ -1,7 +1,10 @@
 """Loads that fail, stop, restart and repeat. All tokens and passwords here are made up."""
 
+import math
+import random
+from bisect import bisect_right
 from dataclasses import replace
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -126,6 +129,24 @@ def test_a_stopped_backfill_resumes_from_its_stored_watermarks(spark, frame, tmp
     assert_rows(resumed.sync.read().select("k", "seq"), [(seq % 6, seq) for seq in range(3, 9)])
 
 
+def test_backfill_steps_equal_a_walk_through_each_agencys_sorted_times(spark, frame, tmp_path):
+    draw, shares, rows, expected = random.Random(5), 4, [], []
+    for agency in range(120):
+        size = draw.choice([1, 3, 17, 90, 400])
+        seconds = draw.choices(range(draw.choice([2, size, 5 * size, 10**6])), k=size)
+        left = sorted(day(1) + timedelta(seconds=second) for second in seconds)
+        rows += [(0, agency, 0, time) for time in left]
+        for number in range(1, shares + 1):
+            if left:
+                watermark = left[: math.ceil(size / shares)][-1]
+                taken = bisect_right(left, watermark)
+                expected.append((agency, number, taken, watermark))
+                left = left[taken:]
+    backfill = Backfill(spark, str(tmp_path), KEYED, shares)
+    backfill.run(frame(STAMPED, *rows))
+    assert_rows(backfill.watermarks.read(), expected)
+
+
 @pytest.fixture(scope="module")
 def tenants_dir(spark, tmp_path_factory):
     """Two groups of one agency each, with a keyless invoice task and a keyed workshop task."""
