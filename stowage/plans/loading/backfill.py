@@ -88,7 +88,7 @@ class Backfill:
             )
             steps.append(materialize(step))
         planned = union_all(steps[1:]).select(*_PROGRESS, "previous_watermark")
-        return materialize(planned.hint("rebalance", "round_no"))
+        return materialize(planned.hint("rebalance"))
 
     def _starting_points(self, ties: DataFrame) -> DataFrame:
         """Each agency's `total` rows, `quota`, stored `watermark`, and rows `taken` up to that."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.text import strip_nul
-from stowage.operators.joins import union_all
+from stowage.operators.joins import lookup, union_all
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.dealership import (
     BATCH,
@@ -125,7 +125,7 @@ def extract_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pull the rows that each workshop task would extract from its watermark."""
     catalog = Catalog.read(spark, data_dir)
     workshop = catalog.objects.where("destination = 'services'")
-    tasks = catalog.tasks.join(workshop, "object_id", "left_semi")
+    tasks = lookup(catalog.tasks, workshop, ["object_id"], "left_semi")
     extracted = extract_for_tasks(read_extract(spark, data_dir, "services"), tasks)
     return extracted.select("task_id", CURSOR, "is_full", *ORDER_KEY, "vin", CHANGE_TIME)
 
