@@ -1,3 +1,10 @@
 """Stowage: load and monitor a multi-tenant data warehouse with PySpark."""
 
-__version__ = "0.1.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.2.0"
+
+# Tasks carry the code that they run, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

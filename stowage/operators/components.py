@@ -1,15 +1,18 @@
 """Connected components, by repeated contraction of the graph.
 
-Each partition joins up the edges that it holds and names every piece after one of its nodes, drawn
-at random. Pieces of different partitions that share a node are then the edges of a smaller graph.
-A component that lies within one partition drops out at once. The others shrink by a constant
-factor per pass on average, so passes grow with the logarithm of their size, not with the length of
-their chains (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+Each task joins up the edges that it holds and names every piece after one of its nodes, drawn at
+random. Pieces of different tasks that share a node are then the edges of a smaller graph. A
+component that lies within one task drops out at once. The others shrink by a constant factor per
+pass on average, so passes grow with the logarithm of their size, not with the length of their
+chains (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). Every pass has
+as many tasks as its edges need, so the last one finishes what is left.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import islice
 
 import numpy as np
@@ -26,20 +29,26 @@ Batches = Iterator[pa.RecordBatch]
 _BATCHES_AT_ONCE = 500
 
 
-def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFrame:
-    """Each `node` of the undirected edges (`a`, `b`) with a `component` that linked nodes share.
+def connected_components(
+    edges: DataFrame, near: Sequence[str] = (), edges_per_task: int = 500_000
+) -> DataFrame:
+    """Each `node` of the undirected edges (`a`, `b`) with a `component`, one of its nodes.
 
     Nodes are BIGINT. `near` names columns of `edges` that linked edges tend to agree in. They only
-    serve to put such edges into one partition; a value with very many edges is still split.
+    serve to put such edges into one task; a value with very many edges is still split.
     """
     levels = []
     while True:
+        edges = materialize(edges.select(*near, "a", "b"))
+        tasks = max(1, math.ceil(edges.count() / edges_per_task))
         both_ways = edges.selectExpr(*near, "stack(2, a, b, b, a) AS (a, b)")
+        if tasks > 1:
+            both_ways = both_ways.repartitionByRange(tasks, *near, "a", "b")
         pieces = materialize(
-            both_ways.repartitionByRange(*near, "a", "b")
+            both_ways.coalesce(tasks)
             .sortWithinPartitions(*near, "a")
             .select("a", "b")
-            .mapInArrow(_local_pieces(seed=len(levels)), "node BIGINT, piece BIGINT")
+            .mapInArrow(partial(_local_pieces, len(levels)), "node BIGINT, piece BIGINT")
         )
         names = pieces.groupBy("node").agg(
             F.min("piece").alias("component"), F.expr("min(piece) != max(piece) AS is_shared")
@@ -60,31 +69,26 @@ def connected_components(edges: DataFrame, near: Sequence[str] = ()) -> DataFram
     return components
 
 
-def _local_pieces(seed: int) -> Callable[[Batches], Batches]:
-    """A function that gives each node of a partition's edges the name of its piece.
-
-    It is a closure, which Spark sends to executors whole, so they don't need this package.
-    """
-
-    def pieces_of(edges: np.ndarray) -> pa.Table:
-        nodes, pairs = np.unique(edges, return_inverse=True)
+def join_up(roots: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Each node's smallest connected node, once `pairs` are added to the forest `roots`."""
+    while True:
+        pairs = roots[pairs]
+        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+        if not len(pairs):
+            return roots
+        np.minimum.at(roots, pairs.max(axis=1), pairs.min(axis=1))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+
+
+def _local_pieces(seed: int, batches: Batches) -> Batches:
+    """Give each node of a partition's edges the name of its piece."""
+    ends = (np.column_stack([batch["a"], batch["b"]]) for batch in batches)
+    while chunk := list(islice(ends, _BATCHES_AT_ONCE)):
+        nodes, pairs = np.unique(np.concatenate(chunk), return_inverse=True)
         scrambled = (nodes.astype(np.uint64) + np.uint64(seed)) * np.uint64(0x9E3779B97F4A7C15)
         scrambled = (scrambled ^ (scrambled >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
         draw = np.argsort(scrambled)
         nodes, pairs = nodes[draw], np.argsort(draw)[pairs].reshape(-1, 2)
-
-        root = np.arange(len(nodes))
-        while len(pairs):
-            np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            pairs = root[pairs]
-            pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        return pa.table({"node": nodes, "piece": nodes[root]})
-
-    def label(batches: Batches) -> Batches:
-        ends = (np.column_stack([batch["a"], batch["b"]]) for batch in batches)
-        while chunk := list(islice(ends, _BATCHES_AT_ONCE)):
-            yield from pieces_of(np.concatenate(chunk)).to_batches(1 << 16)
-
-    return label
+        roots = join_up(np.arange(len(nodes)), pairs)
+        yield from pa.table({"node": nodes, "piece": nodes[roots]}).to_batches(1 << 16)
