@@ -31,12 +31,13 @@ class FuseFilter:
         """Build the filter of some signed 64-bit keys, which may repeat."""
         keys = np.unique(keys)
         log_size = math.log(max(len(keys), 2))
-        segment_length = 1 << min(int(log_size / math.log(3.33) + 2.25), _MAX_SEGMENT_BITS)
+        segment_bits = min(int(log_size / math.log(3.33) + 2.25), _MAX_SEGMENT_BITS)
         capacity = len(keys) * max(1.125, 0.875 + 0.25 * math.log(1e6) / log_size)
-        segments = max(math.ceil(capacity / segment_length), _ARITY)
         for seed in count():
-            # A rare failure is retried with other hashes, and now and then with more room.
-            cells = np.zeros((segments + seed // 4) * segment_length, np.uint8)
+            # A failure is retried with other hashes, with shorter segments, and at last more room.
+            segment_length = 1 << segment_bits - seed % 2
+            segments = max(math.ceil(capacity / segment_length), _ARITY) + seed // 8
+            cells = np.zeros(segments * segment_length, np.uint8)
             places, fingerprints = _locate(keys, seed, segment_length, len(cells))
             if (rounds := _peel(places, len(cells))) is not None:
                 for peeled, own_cells in reversed(rounds):
