@@ -20,7 +20,7 @@ _CELLS_AT_ONCE = 1 << 16
 
 
 class Alignments(NamedTuple):
-    """Per pair: the best score, its matched words, and its words `start` to `end` of the passage."""
+    """Per pair: the best score, its matched words, and the passage's words `start` to `end`."""
 
     score: np.ndarray
     matches: np.ndarray

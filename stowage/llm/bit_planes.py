@@ -1,9 +1,9 @@
 """Comparing one 64-bit fingerprint with 64 others at once.
 
-Fingerprints are stored on their side, in blocks of 64: plane b of a block is a word that holds bit b
-of each of them. XOR with a probe's bit gives 64 mismatches in one operation, and carry-save adders
-add those to 64 counters, which are stored on their side too. The counters start so high that they
-overflow just beyond the radius, and a block is abandoned as soon as all of its counters have.
+Fingerprints are stored on their side, in blocks of 64: plane b of a block is a word that holds bit
+b of each of them. XOR with a probe's bit gives 64 mismatches in one operation, and carry-save
+adders add those to 64 counters, which are stored on their side too. The counters start so high that
+they overflow just beyond the radius, and a block is abandoned as soon as all of its counters have.
 """
 
 from __future__ import annotations

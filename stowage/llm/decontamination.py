@@ -3,7 +3,7 @@
 1. All words of the corpus are counted. An item's seeds are its rare n-grams: those that the words'
    frequencies make unlikely to arise by chance. Unlike a count of the n-gram itself, that doesn't
    hide an item for having leaked into very many documents.
-2. A sketch of the seeds, of bounded size, picks the passages that may hold one. Only those are kept.
+2. A sketch of the seeds, of bounded size, picks the passages that may hold one. Only those go on.
 3. Passages join items on their seeds, and each pair is aligned word by word with Smith-Waterman.
 
 Words are runs of letters and digits, compared without case; a Chinese or Japanese sign is a word.
@@ -24,7 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stowage.llm.alignment import GAP, MATCH, MAX_ITEM_WORDS, align
-from stowage.llm.batches import count_over_texts, decoded, lists_by_owner, over_texts, stretches, utf8
+from stowage.llm.batches import (
+    count_over_texts,
+    decoded,
+    lists_by_owner,
+    over_texts,
+    stretches,
+    utf8,
+)
 from stowage.llm.documents import KEY, keyed, or_empty, without
 from stowage.llm.ngrams import Characters, Words, ngram_hashes
 from stowage.operators.joins import join_on, lookup
@@ -72,7 +79,8 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
     `end` of the document. Null texts match nothing. Repeated rows count once, and items with equal
     texts are each reported. Raises `ValueError` for an item of over `MAX_ITEM_WORDS` words.
     """
-    items = items.select("item_id", or_empty().alias("text"), F.xxhash64(or_empty()).alias("wording"))
+    items = items.select("item_id", or_empty().alias("text"))
+    items = items.withColumn("wording", F.xxhash64("text"))
     wordings = materialize(items.select("wording", "text").distinct())
     seeds = materialize(_seeds(wordings, _log_frequencies(documents), rules))
 
@@ -144,7 +152,7 @@ def contamination_report(
 def drop_contaminated(
     documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()
 ) -> DataFrame:
-    """The documents that leak no item, with all their columns. Repeated rows stay or go together."""
+    """The documents that leak no item, with all their columns. Repeated rows fare alike."""
     return without(documents, find_leaks(documents, items, rules))
 
 
@@ -196,7 +204,8 @@ def _seeds(wordings: DataFrame, log_frequencies: np.ndarray, rules: LeakRules) -
         .dropna()
         .distinct()
     )
-    sharing = ngrams.groupBy("seed").agg(F.greatest(F.count("*"), F.lit(rules.max_sharing)).alias("sharing"))
+    holders = F.greatest(F.count("*"), F.lit(rules.max_sharing))
+    sharing = ngrams.groupBy("seed").agg(holders.alias("sharing"))
     rarest_first = Window.partitionBy("wording").orderBy("sharing", "log_chance", "seed")
     is_rare = (F.col("sharing") == rules.max_sharing) & (
         F.col("log_chance") <= math.log(rules.max_chance)
@@ -212,7 +221,7 @@ def _seeds(wordings: DataFrame, log_frequencies: np.ndarray, rules: LeakRules) -
 def _sketch(seeds: DataFrame) -> np.ndarray:
     """Slots that hold, on a log scale, the length of the longest item with a seed in them.
 
-    As in a Bloom filter, an n-gram with an empty slot is no seed, and a full sketch only costs time.
+    As in a Bloom filter, an n-gram with an empty slot is no seed. A full sketch only costs time.
     """
     count, longest = seeds.agg(F.count("*"), F.zeroifnull(F.max("n_words"))).first()
     if longest > MAX_ITEM_WORDS:

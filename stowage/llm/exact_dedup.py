@@ -1,10 +1,11 @@
 """Exact deduplication of a corpus that grows batch by batch.
 
-Texts are equal if they are identical once ASCII white space is deleted. Each batch is sealed into an
-immutable snapshot of its digests, with a binary fuse filter per bucket of them. A new batch's own
-duplicates are found by grouping its digests. For those in older snapshots, its digests are screened
-by the filters, and only the positives join the snapshot's exact digests. Last, the documents that
-share a digest are fetched and compared byte by byte, so no other text is ever shuffled.
+Texts are equal if they are identical once ASCII white space is deleted. Each batch is sealed into
+an immutable snapshot of its digests, with a binary fuse filter per bucket of them. A new batch's
+own duplicates are found by grouping its digests. For those in older snapshots, its digests are
+screened by the filters, and only the positives join the snapshot's exact digests. Last, the
+documents that share a digest are fetched and compared byte by byte, so no other text is ever
+shuffled.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ class Snapshot:
 
     @property
     def digests(self) -> DataFrame:
-        """Per row: `KEY`, the SHA-256 `digest` of its normalized text, and its original `length`."""
+        """Per row: `KEY`, the SHA-256 `digest` of its normalized text, and its own `length`."""
         return self.documents.sparkSession.read.parquet(f"{self.folder}/digests")
 
     def screen(self, batch: Snapshot) -> DataFrame:
@@ -73,7 +74,7 @@ class Snapshot:
         """
         portions = max(1, math.ceil(batch.rows / self.buckets / self.keys_per_filter))
         keys = _keys_by_part(batch.digests, self.buckets * portions)
-        filters = self.documents.sparkSession.read.schema(_FILTERS).parquet(f"{self.folder}/filters")
+        filters = keys.sparkSession.read.schema(_FILTERS).parquet(f"{self.folder}/filters")
         paired = keys.withColumn("bucket", F.col("part") % self.buckets).join(filters, "bucket")
         return paired.mapInArrow(_positives, "key BIGINT")
 

@@ -1,7 +1,8 @@
 """A binary fuse filter: a static set of 64-bit keys in about 10 bits each (Graf and Lemire, 2022).
 
-A key has one cell in each of three consecutive segments of an array, and the cells are filled so that
-those three XOR to the key's 8-bit fingerprint. A member is always found, and 1 other key in 256 is.
+A key has one cell in each of three consecutive segments of an array, and the cells are filled so
+that those three XOR to the key's 8-bit fingerprint. A member is always found, and 1 other key in
+256 is.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ _MAX_SEGMENT_BITS = 18
 
 @dataclass(frozen=True)
 class FuseFilter:
-    """The filled `cells`, the length of their segments, and the `seed` that keys are hashed with."""
+    """The filled `cells`, the length of their segments, and the `seed` of the keys' hashes."""
 
     seed: int
     segment_length: int

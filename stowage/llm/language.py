@@ -1,8 +1,8 @@
 """Language identification by multinomial logistic regression on TF-IDF character n-grams.
 
-The weights are learned by follow-the-regularised-leader with an elastic-net penalty (McMahan et al.,
-"Ad click prediction", 2013), which leaves most of them exactly zero. One temperature, fitted on
-examples that the weights never saw, then turns the scores into probabilities (Guo et al., 2017).
+The weights are learned by follow-the-regularised-leader with an elastic-net penalty (McMahan et
+al., "Ad click prediction", 2013), which leaves most of them exactly zero. One temperature, fitted
+on examples that the weights never saw, then turns the scores into probabilities (Guo et al., 2017).
 """
 
 from __future__ import annotations
@@ -198,7 +198,7 @@ def _every_nth_of_class(classes: np.ndarray, n: int) -> np.ndarray:
 
 
 def _ngram_lists(texts: list[str]) -> pa.Array:
-    """Each text's n-grams, an entry having the feature in its low half and the count in its high."""
+    """Each text's n-grams, with the feature in an entry's low half and the count in its high."""
     owners, features, counts = character_ngrams(texts)
     return lists_by_owner(owners, pa.array(counts << 32 | features), len(texts))
 

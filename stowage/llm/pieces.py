@@ -1,8 +1,8 @@
 """SentencePiece encoding and decoding, by a Viterbi search that words with a common prefix share.
 
-A task cuts its normalized texts into marked words, at places that no piece spans. Its distinct words,
-sorted, are a depth-first walk of their trie. The forward scores of the current branch are kept on a
-stack, so each node of the trie is scored once, however many words pass through it.
+A task cuts its normalized texts into marked words, at places that no piece spans. Its distinct
+words, sorted, are a depth-first walk of their trie. The forward scores of the current branch are
+kept on a stack, so each node of the trie is scored once, however many words pass through it.
 
 A unigram model takes the path of the highest score. A BPE model's scores are ranks of merges, and
 its own segmentation is the one path on which every two neighbouring pieces, merged afresh, come out
@@ -123,7 +123,7 @@ class PieceTokenizer:
             known: dict[str, list[int]] = {}
             for batch in batches:
                 for part in slices(batch, _SLICE_BYTES):
-                    marked = [normalize(text).replace(WORD_MARK, " ") for text in decoded(batch[part])]
+                    marked = [normalize(text) for text in decoded(batch[part])]
                     words, first_words = _cut_into_words(marked, cuttable)
                     distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
                     if len(known) > _REMEMBERED:
@@ -154,7 +154,8 @@ class PieceTokenizer:
                     _, ends, data = surfaces.take(np.where(is_piece, flat, unknown_id)).buffers()
                     counts = batch[part].value_lengths().fill_null(0).to_numpy()
                     bounds = np.frombuffer(ends, np.int64)[np.cumsum([0, *counts])].tolist()
-                    texts = (data[a:b].to_pybytes().removeprefix(first_mark) for a, b in pairwise(bounds))
+                    texts = (data[start:end].to_pybytes() for start, end in pairwise(bounds))
+                    texts = (text.removeprefix(first_mark) for text in texts)
                     yield pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
         return decode_pieces(ids)
@@ -187,7 +188,7 @@ def _cut_into_words(
     texts: list[str], cuttable: np.ndarray
 ) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words of the texts, and the place among them at which each text begins."""
-    encoded = [text.encode() for text in texts]
+    encoded = [text.replace(WORD_MARK, " ").encode() for text in texts]
     bounds = np.cumsum([0, *map(len, encoded)])
     data = np.frombuffer(b"".join(encoded), np.uint8)
     is_cut = np.ones(len(data) + 1, bool)

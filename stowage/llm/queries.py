@@ -92,7 +92,7 @@ def flag_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each page's verdict by `URL_RULES`, or else by where the rules and junk titles show bad pages.
+    """Each page's verdict by `URL_RULES`, or else by templates learned from those and from titles.
 
     A title is junk if it doubles a sign, says a word three times running or has three bars.
     """

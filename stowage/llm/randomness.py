@@ -70,7 +70,7 @@ def run_battery(tokens: Sequence[str]) -> Battery:
     squares = np.bincount(cells // 64, counts.astype(float) ** 2, len(tokens))
     classes = np.bincount(owners * 3 + _CLASSES[data], minlength=3 * len(tokens)).reshape(-1, 3)
 
-    # Neighbours on different sides of the alphabet's middle begin a new run, as half of them should.
+    # Neighbours on different sides of the alphabet's middle begin a new run, as half should.
     standard = (values - (sizes[owners] - 1) / 2) / np.sqrt((sizes[owners] ** 2 - 1) / 12)
     products = standard[:-1] * standard[1:] * (owners[:-1] == owners[1:])
     pairs = lengths - 1
@@ -87,8 +87,8 @@ def run_battery(tokens: Sequence[str]) -> Battery:
 def _symbol_uniformity(statistic: np.ndarray, k: np.ndarray, n: np.ndarray) -> np.ndarray:
     """The tail of Pearson's statistic for n draws of k symbols.
 
-    Tokens are shorter than their alphabets, where the usual chi-squared limit is too thin-tailed. So
-    this takes the chi-squared curve that has the statistic's exact first three moments.
+    Tokens are shorter than their alphabets, where the usual chi-squared limit is too thin-tailed.
+    So this takes the chi-squared curve that has the statistic's exact first three moments.
     """
     variance = 2 * (k - 1) * (1 - 1 / n)
     third_moment = 4 * (k - 1) * (2 + (k - 8) / n - (k - 6) / n**2)

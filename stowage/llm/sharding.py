@@ -1,9 +1,10 @@
 """Sharding by longest processing time first: each group, largest first, goes to the emptiest shard.
 
-Groups of one size are interchangeable. So the heap of shards is run over the histogram of sizes, and
-only says how many groups of each size a shard takes; a group finds its own shard from its rank within
-its size. The result is that of a heap run over all groups. But different sizes that sum to T bytes
-number at most the square root of 2T, which for 100 TB is 14 million, and they stream past the heap.
+Groups of one size are interchangeable. So the heap of shards is run over the histogram of sizes,
+and only says how many groups of each size a shard takes; a group finds its own shard from its rank
+within its size. The result is that of a heap run over all groups. But different sizes that sum to T
+bytes number at most the square root of 2T, which for 100 TB is 14 million, and they stream past the
+heap.
 """
 
 from __future__ import annotations
@@ -59,9 +60,10 @@ def assign_shards(
     """Per row: `KEY`, `size`, the `carried` columns, its `shard`, and its `slot` in that from 0.
 
     Rows that are equal in `group` get one shard and consecutive slots; by default those are rows
-    with equal texts, null being empty. The default `size` is a text's UTF-8 bytes plus 1, and a null
-    or negative size is 0. Ties go by a digest of the group and then by id, whatever the partitioning.
-    Repeated rows get a slot each. No shard's load is over 4/3 of the least possible maximum.
+    with equal texts, null being empty. The default `size` is a text's UTF-8 bytes plus 1, and a
+    null or negative size is 0. Ties go by a digest of the group and then by id, whatever the
+    partitioning. Repeated rows get a slot each. No shard's load is over 4/3 of the least possible
+    maximum.
     """
     group = or_empty(F.col("text") if group is None else group.cast("string"))
     size = F.octet_length(or_empty()) + 1 if size is None else F.greatest(size, F.lit(0))

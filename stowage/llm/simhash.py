@@ -1,10 +1,10 @@
 """Near-duplicate detection by SimHash (Charikar, 2002; Manku, Jain and Das Sarma, 2007).
 
-Fingerprints within a radius of r bits agree wholly in all but r of any bands that they are cut into.
-So each choice of all but r bands is a table, and two close fingerprints share a bucket in some table.
-Within buckets they are compared by `bit_planes`. Only distinct fingerprints take part, a large bucket
-is split into tiles that cover all its pairs, and a task gives a spanning forest of the links that it
-finds instead of the pairs. None of that loses a link.
+Fingerprints within a radius of r bits agree wholly in all but r of any bands that they are cut
+into. So each choice of all but r bands is a table, and two close fingerprints share a bucket in
+some table. Within buckets they are compared by `bit_planes`. Only distinct fingerprints take part,
+a large bucket is split into tiles that cover all its pairs, and a task gives a spanning forest of
+the links that it finds instead of the pairs. None of that loses a link.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from stowage.operators.joins import join_on, lookup
 from stowage.sources.scratch import materialize
 
 _SEED = 42
-# More bands make more tables with longer keys. There are as few as keep buckets this small on average.
+# More bands make more tables with longer keys. There are as few as keep the mean bucket this small.
 _MEAN_BUCKET = 1 << 10
 _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
 _TILE = ("mask", "key", "low", "high")
@@ -49,13 +49,14 @@ class SimHash:
     def fingerprint(self, text: Column | str = "text") -> Column:
         """A BIGINT in which a bit is set if it is in the XXH64 of over half of the text's shingles.
 
-        Words end at ASCII white space, and only A to Z are lower-cased. A text shorter than a shingle
-        is one shingle. A text that is null or has no words gives 0, which links like any other value.
+        Words end at ASCII white space, and only A to Z are lower-cased. A text shorter than a
+        shingle is one shingle. A text that is null or has no words gives 0, which links like any
+        other value.
         """
         return over_texts(partial(_fingerprints, self.shingle_words), "BIGINT", text)
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
-        """Edges (`a`, `b`) that connect the distinct values of `fingerprint` as all close pairs do."""
+        """Edges (`a`, `b`) that connect distinct values of `fingerprint` as all close pairs do."""
         masks = table_masks(self.max_distance, fingerprints.count())
         buckets = fingerprints.select(
             "fingerprint", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask")
@@ -110,7 +111,8 @@ def near_duplicate_groups(documents: DataFrame, method: SimHash = SimHash()) ->
 
 def drop_near_duplicates(documents: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """One row of each group of `near_duplicate_groups`, with all its columns."""
-    return one_per_group(documents, near_duplicate_groups(documents, method).where("group_size > 1"))
+    groups = near_duplicate_groups(documents, method)
+    return one_per_group(documents, groups.where("group_size > 1"))
 
 
 def table_masks(radius: int, fingerprints: int) -> list[int]:

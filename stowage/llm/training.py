@@ -15,7 +15,7 @@ from stowage.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Examples:
-    """Labelled feature lists in a fixed order; example i has `entries[offsets[i]:offsets[i + 1]]`."""
+    """Labelled lists of features, in a fixed order. Each begins at its offset in `entries`."""
 
     labels: list
     offsets: np.ndarray

@@ -5,8 +5,8 @@ each level branches become one wildcard where they only vary or where their labe
 apart. Subtrees of merged branches are pooled, so their children are judged together. A leaf is a
 template such as `/*/item/{n}`, and it is rejected if its labelled URLs are purely enough bad.
 
-All of it is built-in functions. URLs are counted per host and path before any join or window, and no
-window spans a host, so one host may hold most of a crawl.
+All of it is built-in functions. URLs are counted per host and path before any join or window, and
+no window spans a host, so one host may hold most of a crawl.
 """
 
 from __future__ import annotations
@@ -32,6 +32,7 @@ _VARIABLE_FORMS = {
     r"^[0-9A-Fa-f-]{16,}(?=\.[A-Za-z]+$|$)": "{id}",
 }
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_FITTING_RULE = "STRUCT<rule STRING, verdict STRING>"
 _TALLIES = ("urls", "labelled", "bad")
 
 
@@ -52,8 +53,8 @@ class TemplateTree:
     `max_rare_urls` URLs merge, with labels or without, if there are `min_variants` such rare ones.
     Segments beyond `max_depth` are one wildcard, `**`.
 
-    A template's purity is its share of bad labels after adding `prior_weight` imagined ones, of which
-    `prior` are bad. It is rejected from `min_purity` on, so one without labels is allowed.
+    A template's purity is its share of bad labels after adding `prior_weight` imagined ones, of
+    which `prior` are bad. It is rejected from `min_purity` on, so one without labels is allowed.
     """
 
     max_depth: int = 8
@@ -139,8 +140,8 @@ def judge_urls(
 ) -> DataFrame:
     """Per row of `pages`: `page_id`, `host`, `path`, `rule`, `verdict`, `template` and `purity`.
 
-    The longest rule that fits a `url` decides it, and of equally long ones the first. All other URLs
-    are decided by the tree. It learns from the rules' verdicts and, where no rule fits, from
+    The longest rule that fits a `url` decides it, and of equally long ones the first. All other
+    URLs are decided by the tree. It learns from the rules' verdicts and, where no rule fits, from
     `is_bad`, a condition on the pages that is null where there is no label.
 
     A URL that is null or has no '://' has an empty host and path. Repeated rows are counted again.
@@ -171,11 +172,11 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     fitting = [
         F.when(
             dotted_host.endswith(f".{rule.host}") & F.col("path").startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)).cast(_FITTING_RULE),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]
-    return F.coalesce(*fitting, F.lit(None).cast("STRUCT<rule STRING, verdict STRING>"))
+    return F.coalesce(*fitting, F.lit(None).cast(_FITTING_RULE))
 
 
 def _z_against_siblings() -> Column:
@@ -183,5 +184,6 @@ def _z_against_siblings() -> Column:
     others = F.col("all_labelled") - F.col("labelled")
     difference = F.try_divide("bad", "labelled") - F.try_divide(F.expr("all_bad - bad"), others)
     pooled = F.try_divide("all_bad", "all_labelled")
-    variance = pooled * (1 - pooled) * F.try_divide(F.try_divide("all_labelled", "labelled"), others)
+    inverse_sizes = F.try_divide(F.try_divide("all_labelled", "labelled"), others)
+    variance = pooled * (1 - pooled) * inverse_sizes
     return F.try_divide(F.abs(difference), F.sqrt(variance))

@@ -47,10 +47,10 @@ RECORDS = pa.schema(
     }
 )
 
-# A skippable frame's magic number and length; the magic numbers of the dictionary's and of a plain one.
+# A skippable frame begins with its magic number, a dictionary's or a plain one, and its length.
 _SKIPPABLE = "<II"
 _DICTIONARY_MAGIC, _PLAIN_MAGIC = 0x184D2A5D, 0x184D2A50
-# Spark's text writer ends each value with a separator. This one is an empty frame that readers skip.
+# Spark's text writer ends each value with a separator. This one is an empty, skippable frame.
 _END_OF_ARCHIVE = struct.pack(_SKIPPABLE, _PLAIN_MAGIC, 0).decode("ascii")
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _NO_URL = "about:blank"
@@ -133,7 +133,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", "content").mapInArrow(records, from_arrow_schema(RECORDS))
 
 
-def pack_archives(records: Iterable[bytes], dictionary: bytes, form: ArchiveFormat) -> Iterator[bytes]:
+def pack_archives(
+    records: Iterable[bytes], dictionary: bytes, form: ArchiveFormat
+) -> Iterator[bytes]:
     """Whole archives, each of the dictionary's frame and then one frame per record."""
     compressor = zstandard.ZstdCompressor(
         form.level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True

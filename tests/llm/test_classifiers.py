@@ -32,7 +32,8 @@ def test_held_out_quality_is_right_for_both_classes(spark, sample_dir):
     rows = queries.score_quality(spark, sample_dir).collect()
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.5) for row in rows)
     for label in (0, 1):
-        predicted = [row.predicted for row in rows if row.held_out and truth.get(row.doc_id) == label]
+        unseen = (row for row in rows if row.held_out and truth.get(row.doc_id) == label)
+        predicted = [row.predicted for row in unseen]
         assert predicted.count(label) > 0.94 * len(predicted)
 
 
@@ -42,7 +43,7 @@ def test_held_out_labels_change_no_result(spark, tmp_path, job):
     results = []
     for changed in (set(), {row.doc_id for row in held_out}):
         kinds = [(number + (number in changed)) % 2 for number in range(60)]
-        texts = [(n, prose(n, lang=LANGUAGES[n % 2]), LANGUAGES[kind]) for n, kind in enumerate(kinds)]
+        texts = [(n, prose(n, lang=LANGUAGES[n % 2]), LANGUAGES[kinds[n]]) for n in range(60)]
         folder = tmp_path / str(len(changed))
         write_corpus(folder, documents=texts, labels=list(enumerate(kinds)))
         results.append(job(spark, str(folder)).collect())
@@ -107,7 +108,8 @@ def test_ratios_cover_all_labels_and_junk_is_known_in_an_unseen_language(spark,
         return " ".join(f"{word} " * 6 for word in text.split()[:12])
 
     texts = [prose(n) if n % 2 else stuttered(prose(n)) for n in range(80)]
-    labels = frame("doc_id long, quality int", *((n, n % 2) for n in range(80)), (None, 1), (1, None))
+    marks = [(n, n % 2) for n in range(80)]
+    labels = frame("doc_id long, quality int", *marks, (None, 1), (1, None))
     with settings(spark, NO_BROADCAST):
         model = train_quality_model(frame(DOCUMENTS, *enumerate(texts)), labels, Sample(30))
     owners, features, _ = ngram_indicators(texts)

@@ -85,7 +85,8 @@ def test_an_item_is_found_although_most_of_the_corpus_holds_it(frame):
 
 def test_the_corpus_is_flagged_where_it_holds_an_item(spark, sample_dir):
     items = [" ".join(words(row["text"])) for row in rows_of(sample_dir, "benchmark")]
-    texts = {row["doc_id"]: " ".join(words(row["text"])) for row in rows_of(sample_dir, "documents")}
+    documents = rows_of(sample_dir, "documents")
+    texts = {row["doc_id"]: " ".join(words(row["text"])) for row in documents}
     verbatim = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
     report = queries.flag_contamination(spark, sample_dir).collect()
     flagged = {row.doc_id for row in report if row.contaminated}

@@ -40,11 +40,12 @@ def test_groups_match_their_sql_however_the_rows_are_batched(spark, sample_dir,
 
 def test_a_new_batch_is_screened_by_the_filters_of_a_reopened_snapshot(spark, tmp_path):
     old = spark.range(5000).selectExpr("id AS doc_id", "string(id) AS text")
-    new = spark.range(5000, 15_000).selectExpr("id AS doc_id", "string(least(id - 1, 14997)) AS text")
+    new = spark.range(5000, 15_000).selectExpr("id doc_id", "string(least(id - 1, 14997)) text")
     with pytest.raises(FileNotFoundError):
         Snapshot.open(old, str(tmp_path / "old"))
     Snapshot.seal(old, str(tmp_path / "old"), keys_per_filter=1000)
-    snapshot, batch = Snapshot.open(old, str(tmp_path / "old")), Snapshot.seal(new, str(tmp_path / "new"))
+    snapshot = Snapshot.open(old, str(tmp_path / "old"))
+    batch = Snapshot.seal(new, str(tmp_path / "new"))
     assert snapshot.buckets == 5 and 1 <= snapshot.screen(batch).count() < 80
     groups = duplicates_of_batch(batch, [snapshot]).select("doc_id", "keep_id")
     assert_rows(groups, [(4999, 4999), (5000, 4999), (14_998, 14_998), (14_999, 14_998)])

@@ -36,7 +36,7 @@ CLEAN = [(n, prose(n)) for n in range(60)] + [(60, LONG), (None, prose("no id"))
 
 @pytest.fixture(scope="module")
 def odd_dir(tmp_path_factory):
-    texts = [*enumerate([*ODD_TEXTS, LONG, ITEM, ITEM]), (None, ITEM), (None, None), (1, "again")] * 2
+    texts = [*enumerate([*ODD_TEXTS, LONG, ITEM, ITEM]), (None, ITEM), (None, None), (1, "z")] * 2
     return write_corpus(
         tmp_path_factory.mktemp("odd"),
         documents=[(n, text, [None, "aa", "bb"][(n or 0) % 3], "x", "y") for n, text in texts],

@@ -13,7 +13,8 @@ from stowage.llm.secrets import discovery_cutoffs, find_secrets
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, prose, rows_of, write_corpus
 from tests.support.compare import assert_rows
 
-ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+NAME = "(?ia)(password|passwd|secret|token|api_?key)"
+ASSIGNMENT = NAME + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 STRUCTURED = [
     "Donaudampfschifffahrtsgesellschaft",
     "internationalization",
@@ -60,7 +61,7 @@ def test_known_kinds_match_plain_regexes(spark, sample_dir, tmp_path):
 def test_random_tokens_are_found_and_structured_ones_left_alone(frame):
     keys = random_tokens("base64", 40, 60) + random_tokens("base62", 24, 60)
     keys += random_tokens("base32", 32, 60)
-    texts = [f"é {prose(seed)} {token} {prose(seed)}" for seed, token in enumerate(keys + STRUCTURED)]
+    texts = [f"é {prose(n)} {token} {prose(n)}" for n, token in enumerate(keys + STRUCTURED)]
     spans = find_secrets(frame(DOCUMENTS, *enumerate(texts))).collect()
     found = {texts[doc_id][span.start : span.end] for doc_id, own in spans for span in own}
     assert found <= set(keys) and len(found) >= 0.97 * len(keys)
@@ -90,7 +91,7 @@ def test_each_test_notices_its_own_kind_of_structure(token, test):
 
 def test_cutoffs_equal_the_step_up_procedure(frame):
     draw = random.Random(3)
-    families = {str(power): [round(draw.random() ** power, 3) for _ in range(200)] for power in (2, 9)}
+    families = {str(n): [round(draw.random() ** n, 3) for _ in range(200)] for n in (2, 9)}
     expected = [
         (family, max(p for rank, p in enumerate(sorted(values), 1) if p <= 0.1 * rank / 200))
         for family, values in families.items()

@@ -52,7 +52,7 @@ def test_documents_get_the_shards_of_the_plain_heap_and_gapless_slots(spark, sam
 
 
 def test_any_column_can_be_the_group_and_the_size(frame):
-    rows = [(1, "", "a", 5), (1, "", "a", 5), (None, "", None, 7), (3, "", "c", 4), (4, "", "d", None)]
+    rows = [(1, "", "a", 5)] * 2 + [(None, "", None, 7), (3, "", "c", 4), (4, "", "d", None)]
     documents = frame(f"{DOCUMENTS}, site string, tokens int", *rows)
     placed = assign_shards(documents, 2, F.col("site"), F.col("tokens"))
     assert_rows(placed.select("doc_id", "shard"), [(1, 0), (1, 0), (None, 1), (3, 1), (4, 0)])

@@ -16,7 +16,7 @@ from tests.support.compare import assert_rows, settings
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     shingles = [b" ".join(words[at : at + 3]) for at in range(max(len(words) - 2, bool(words)))]
-    hashes = np.array([xxhash.xxh64(shingle, seed=42).intdigest() for shingle in shingles], np.uint64)
+    hashes = np.array([xxhash.xxh64(each, seed=42).intdigest() for each in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * (hashes >> bit & 1).sum() > len(hashes))
 
 
@@ -48,7 +48,8 @@ def test_bit_planes_find_exactly_the_close_pairs_in_range(radius):
     values, draw = np.tile(clusters(700, radius), 2), np.random.default_rng(radius)
     starts, ends = draw.integers(0, 400, 1400), draw.integers(300, 1401, 1400)
     places = np.arange(1400)
-    is_wanted = (distances(values) <= radius) & (starts[:, None] <= places) & (places < ends[:, None])
+    in_range = (starts[:, None] <= places) & (places < ends[:, None])
+    is_wanted = (distances(values) <= radius) & in_range
     found = np.hstack([np.array(pairs) for pairs in close_pairs(values, starts, ends, radius)])
     assert np.array_equal(found, np.nonzero(is_wanted))
 

@@ -62,7 +62,7 @@ def test_odd_pages_come_back_and_only_large_copies_are_revisits(spark, frame, tm
     with settings(spark, NO_BROADCAST):
         write_archives(frame(PAGES, *pages, *copies), str(tmp_path / "out"))
     urls = {"u": "u", None: "about:blank", "a b\r\nPage-ID: 7": "a%20b%0D%0APage-ID:%207"}
-    payloads = [(number, urls[url], (html or "").encode()) for number, url, html in pages + copies[3:]]
+    payloads = [(n, urls[url], (html or "").encode()) for n, url, html in pages + copies[3:]]
     expected = [("response", number, url, None, len(data), data) for number, url, data in payloads]
     expected += [("revisit", number, "u", 20, 100, None) for number, *_ in copies[:3]]
     records = read_archives(spark, str(tmp_path / "out"))
