@@ -2,8 +2,8 @@
 
 Each stage is a function of (spark, docs, sf_dir), where `sf_dir` is the dataset folder that holds
 `labels` and `benchmark`. It decides on the documents that it is given, and all but the last return
-those that stay with all their columns. A null text counts as empty, a null id is the last to be kept,
-one of repeated rows stays, and no documents give no rows.
+those that stay with all their columns. A null text counts as empty, a null id is the last to be
+kept, one of repeated rows stays, and no documents give no rows.
 """
 
 from __future__ import annotations
