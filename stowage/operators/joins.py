@@ -15,6 +15,8 @@ _SALT = "_salt"
 # Any key outside the hundred most frequent has less than 1% of the rows.
 _SALTED_KEYS = 100
 _SAMPLE_FRACTION = 0.01
+# The steps of a plan that are too costly to run a second time for a sample.
+_COSTLY_STEPS = ("JOIN", "AGGREGATE", "WINDOW", "PYTHON_UDF")
 
 
 def join_on(
@@ -54,15 +56,18 @@ def fits_broadcast(table: DataFrame) -> bool:
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """`join_on` for many rows and a much smaller table that has few rows per key.
 
-    The table is broadcast if it is small enough. Otherwise both sides are shuffled, and the most
-    frequent keys of `rows`, found from a sample, are salted so that no task gets all of one.
+    The table is broadcast if it is small enough. Otherwise both sides are shuffled, and no task
+    gets all of a hot key. Where `rows` come straight from a scan, their most frequent keys are
+    found from a sample and salted. Other rows are split by adaptive execution, as in `join_on`.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
 
     digest = F.xxhash64(*(F.col(quote(key)).try_cast(rows.schema[key].dataType) for key in keys))
+    if not _is_plain_scan(rows) or not (frequent := _most_frequent(rows, digest)):
+        return join_on(rows, table, keys, how)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(digest.isin(_most_frequent(rows, digest)), 4 * partitions).otherwise(1)
+    salts = F.when(digest.isin(frequent), 4 * partitions).otherwise(1)
     salted = rows.withColumn(_SALT, F.pmod(_scatter(rows, keys), salts))
     copies = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(salted, copies, [*keys, _SALT], how).drop(_SALT)
@@ -78,6 +83,12 @@ def stack(label: str, tables: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in tables.items())
 
 
+def _is_plain_scan(rows: DataFrame) -> bool:
+    steps = getattr(rows.sparkSession._jvm, "org.apache.spark.sql.catalyst.trees.TreePattern")
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return not any(plan.containsPattern(steps.withName(step)) for step in _COSTLY_STEPS)
+
+
 def _most_frequent(rows: DataFrame, value: Column) -> list[int]:
     sample = rows.select(value.alias("value")).sample(_SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy("value").count().where("count > 1")
@@ -87,8 +98,9 @@ def _most_frequent(rows: DataFrame, value: Column) -> list[int]:
 def _scatter(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A number that varies among a key's rows, yet is the same when a lost task is run again.
 
-    It comes from the first other BIGINT column, usually an id, and from the row's partition, which
-    parts even exact copies.
+    It comes from the first other BIGINT column, usually an id, or else from the first other text.
+    Being a function of columns alone, it lets filters be pushed down past it.
     """
-    numbers = [quote(name) for name, kind in rows.dtypes if kind == "bigint" and name not in keys]
-    return F.hash(F.spark_partition_id(), *numbers[:1])
+    others = [(kind, quote(name)) for name, kind in rows.dtypes if name not in keys]
+    usable = [name for wanted in ("bigint", "string") for kind, name in others if kind == wanted]
+    return F.hash(F.lit(0), *usable[:1])

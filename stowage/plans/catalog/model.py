@@ -22,6 +22,7 @@ from stowage.operators.encryption import SecretKey, decrypt_columns
 from stowage.operators.joins import lookup, union_all
 from stowage.sources.dataset import read_table
 
+CATALOG_TABLES = ("client_group", "company", "agency", "object_catalog", "agency_task")
 SCOPES = ("group", "company", "agency")
 SOURCE_TYPES = ("sqlserver", "mysql", "postgresql")
 
@@ -30,6 +31,13 @@ DEFAULT_SOURCE_TYPE = "sqlserver"
 DEFAULT_SCHEDULE_SECONDS = 3600
 DEFAULT_REFRESH_SECONDS = 60
 
+# What a stored task table knows of a task's runs: its watermark, last batch and last attempt.
+PROGRESS = {
+    "last_run_at": "TIMESTAMP_NTZ",
+    "loaded_through": "INT",
+    "attempted_at": "TIMESTAMP_NTZ",
+}
+
 # The columns that hold credentials, and so may be encrypted.
 WAREHOUSE_CREDENTIALS = (
     "warehouse_host",
@@ -67,8 +75,7 @@ class Catalog:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Catalog:
         """The catalog of a dataset folder."""
-        names = ("client_group", "company", "agency", "object_catalog", "agency_task")
-        return cls(*(read_table(spark, data_dir, name) for name in names))
+        return cls(*(read_table(spark, data_dir, name) for name in CATALOG_TABLES))
 
     @cached_property
     def groups(self) -> DataFrame:
@@ -107,8 +114,8 @@ class Catalog:
             f"nvl(schedule_seconds, {DEFAULT_SCHEDULE_SECONDS}) AS schedule_seconds",
             "is_active IS TRUE AS is_active",
             "run_on_company_token IS TRUE AS run_on_company_token",
-            "last_run_at",
             "updated_at",
+            *(name for name in PROGRESS if name in self.agency_task.columns),
         )
 
     @cached_property
@@ -119,21 +126,20 @@ class Catalog:
     @cached_property
     def agency_lineage(self) -> DataFrame:
         """The agencies whose company and group exist, with their columns."""
-        return self._with_company_and_group(self.agencies)
+        return lookup(self.agencies, self.company_lineage, ["company_id"])
 
     @cached_property
     def task_lineage(self) -> DataFrame:
         """The tasks whose agency, company and group exist, with their columns."""
-        return self._with_company_and_group(lookup(self.tasks, self.agencies, ["agency_id"]))
+        return lookup(self.tasks, self.agency_lineage, ["agency_id"])
 
     @cached_property
     def runnable_tasks(self) -> DataFrame:
         """The active tasks whose object, agency, company and group all exist and are enabled."""
-        return (
-            lookup(self.task_lineage, self.objects, ["object_id"])
-            .where("is_active AND object_enabled")
-            .where("agency_enabled AND company_enabled AND group_enabled")
-            .withColumn("task_name", F.concat_ws(" | ", *(f"{scope}_name" for scope in SCOPES)))
+        agencies = self.agency_lineage.where("agency_enabled AND company_enabled AND group_enabled")
+        tasks = lookup(self.tasks.where("is_active"), agencies, ["agency_id"])
+        return lookup(tasks, self.objects.where("object_enabled"), ["object_id"]).withColumn(
+            "task_name", F.concat_ws(" | ", *(f"{scope}_name" for scope in SCOPES))
         )
 
     @cached_property
@@ -206,9 +212,6 @@ class Catalog:
             raise TenantDisabledError(f"The {scope} {owner.tenant_id} may not load: {owner.state}.")
         return served.where(_is(f"{scope}_token", token))
 
-    def _with_company_and_group(self, rows: DataFrame) -> DataFrame:
-        return lookup(lookup(rows, self.companies, ["company_id"]), self.groups, ["group_id"])
-
 
 def tenant_identity(scope: str) -> tuple[str, str, str]:
     """SQL for the `scope`, `tenant_id` and `token` of one level's tenants."""

@@ -186,7 +186,11 @@ def due_tasks(
 
 
 def _listed(tasks: DataFrame, owners: list[str], fields: Sequence[str]) -> DataFrame:
-    """Tasks with their `list_position` within the first owner, by the other owners and their id."""
-    described = describe_tasks(tasks).select("task_id", *owners, *fields)
-    numbered = with_position(described, owners[:1], [*owners[1:], "task_id"], "place")
-    return numbered.selectExpr("task_id", *owners, "int(place) AS list_position", *fields)
+    """Tasks with their `list_position` within the first owner, by the other owners and their id.
+
+    Only the ids are sorted and numbered. The long texts are attached afterwards.
+    """
+    ids = tasks.select("task_id", *owners)
+    numbered = with_position(ids, owners[:1], [*owners[1:], "task_id"], "place")
+    listed = describe_tasks(tasks).select("task_id", *fields).join(numbered, "task_id")
+    return listed.selectExpr("task_id", *owners, "int(place) AS list_position", *fields)
