@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,16 +14,19 @@ def parse_object(text: Column | str, fields: str) -> Column:
     """A struct of the declared `fields` (DDL text) if the text is one JSON object, else null.
 
     `from_json` stops after the first value and ignores whatever trails it. So the text is parsed
-    as the first item of a list, and counts only if the second item is the marker that ends it.
+    as the first item of a list, and counts only if the one other item is the marker that ends it.
+    The marker is drawn at random, so no sender can forge it.
     """
+    marker = secrets.token_hex(16)
     items = F.from_json(
-        F.concat(F.lit("["), text, F.lit(', {"_is_end": true}]')),
-        f"ARRAY<STRUCT<{fields}, _is_end BOOLEAN>>",
+        F.concat(F.lit("["), text, F.lit(f', {{"_end": "{marker}"}}]')),
+        f"ARRAY<STRUCT<{fields}, _end STRING>>",
         _STRICT,
     )
 
     def first_if_ended(parsed: Column) -> Column:
-        return F.when(F.get(parsed, 1)["_is_end"], F.get(parsed, 0).dropFields("_is_end"))
+        is_ended = (F.size(parsed) == 2) & (F.get(parsed, 1)["_end"] == marker)
+        return F.when(is_ended, F.get(parsed, 0).dropFields("_end"))
 
     # Going through a one-item array parses the text once, not once for each use of the result.
     return F.transform(F.array(items), first_if_ended)[0]
