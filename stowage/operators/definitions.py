@@ -19,18 +19,25 @@ _TYPE_NAMES = {
     "varchar": ("varchar", "nvarchar", "char", "nchar", "character"),
     "date": ("date",),
     "timestamp_ntz": ("timestamp", "datetime", "datetime2"),
-    "timestamp_ltz": ("timestamptz",),
+    "timestamp_ltz": ("timestamptz", "datetimeoffset"),
     "binary": ("bytea", "blob", "varbinary"),
 }
 # The types that take a size, and what they are without one.
 _UNSIZED = {"decimal": "decimal(38,18)", "varchar": "string"}
+# The types that hold every value of an unsigned whole number.
+_UNSIGNED = {"smallint": "int", "int": "bigint", "bigint": "decimal(20,0)"}
 
+_NAME = r"""(?:"(?:[^"]|"")+"|`(?:[^`]|``)+`|\[[^\]]+\]|[\w$]+)"""
+_TEXT_OR_COMMENT = re.compile(rf"({_NAME})|'[^']*'|--[^\n]*|/\*.*?\*/", re.DOTALL)
 _CREATE_TABLE = re.compile(
-    r"""CREATE\s+TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?(?:\S+\.)?["`]?(\w+)["`]?\s*\(""", re.IGNORECASE
+    rf"CREATE\s+TABLE\s+(?:IF\s+NOT\s+EXISTS\s+)?(?:{_NAME}\.)*({_NAME})\s*\(", re.IGNORECASE
+)
+_CONSTRAINT = re.compile(
+    r"\s*(?:PRIMARY|UNIQUE|CONSTRAINT|CHECK|FOREIGN|KEY|INDEX|FULLTEXT|EXCLUDE)\b", re.IGNORECASE
 )
 _COLUMN = re.compile(
-    r"""\s*(?!(?:PRIMARY|UNIQUE|CONSTRAINT|CHECK|FOREIGN|KEY|INDEX)\b)"""
-    r"""["`]?(\w+)["`]?\s+(\w+)(?:\s+VARYING)?\s*(\([\d\s,]+\))?""",
+    rf"\s*(?!LIKE\b)(?P<name>{_NAME})\s+(?P<kind>{_NAME})(?:\s+VARYING)?\s*(?P<size>\([\d\s,]+\))?"
+    r"\s*(?:(?P<zoned>WITH\s+TIME\s+ZONE)|(?P<unsigned>UNSIGNED))?",
     re.IGNORECASE,
 )
 
@@ -39,27 +46,38 @@ def declared_schema(definition: str | None, table: str) -> StructType | None:
     """The columns that SQL text gives `table`; None if it doesn't create that table.
 
     Only names and types are read. Defaults, constraints and other statements are passed over.
+    Raises `ValueError` for an item of the table that is neither a column nor a constraint.
     """
-    sql = re.sub(r"'[^']*'|--.*", "", definition or "")
+    sql = _TEXT_OR_COMMENT.sub(lambda found: found[1] or " ", definition or "")
     for statement in _CREATE_TABLE.finditer(sql):
-        if statement[1].lower() == table.strip().lower():
-            columns = filter(None, map(_COLUMN.match, _list_items(sql[statement.end() :])))
-            return StructType.fromDDL(", ".join(_column(*found.groups("")) for found in columns))
+        if _unquoted(statement[1]).lower() == table.strip().lower():
+            items = _list_items(sql[statement.end() :])
+            columns = (_column(item) for item in items if not _CONSTRAINT.match(item))
+            return StructType.fromDDL(", ".join(columns))
     return None
 
 
-def _column(name: str, kind: str, size: str) -> str:
-    spellings = {kind.lower(), kind.lower() + size}
+def _column(item: str) -> str:
+    if not (found := _COLUMN.match(item)):
+        raise ValueError(f"{item.strip()!r} is no definition of a column.")
+    kind, size = _unquoted(found["kind"]).lower(), found["size"] or ""
+    spellings = {kind + "tz"} if found["zoned"] else {kind, kind + size}
     spark_type = next((to for to, names in _TYPE_NAMES.items() if spellings & set(names)), "string")
     if spark_type in _UNSIZED:
         spark_type = spark_type + size if size else _UNSIZED[spark_type]
-    return f"{quote(name)} {spark_type}"
+    elif found["unsigned"]:
+        spark_type = _UNSIGNED.get(spark_type, spark_type)
+    return f"{quote(_unquoted(found['name']))} {spark_type}"
+
+
+def _unquoted(name: str) -> str:
+    return name[1:-1].replace(2 * name[-1], name[-1]) if name[0] in '"`[' else name
 
 
 def _list_items(sql: str) -> list[str]:
     """The comma-separated items up to the parenthesis that closes their list."""
     items, depth = [""], 0
-    for piece in re.split(r"([(),])", sql):
+    for piece in re.split(rf"([(),]|{_NAME})", sql):
         depth += (piece == "(") - (piece == ")")
         if depth < 0:
             break

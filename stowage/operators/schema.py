@@ -92,6 +92,8 @@ def type_checks(incoming: T.StructType, stored: T.StructType) -> dict[str, Colum
         value = F.col(quote(column.name))
         if isinstance(target, (T.VarcharType, T.CharType)):
             checks[f"{column.name}_length"] = F.length(value.cast("string")) <= target.length
+        elif isinstance(column.dataType, T.FractionalType) and isinstance(target, T.IntegralType):
+            checks[f"{column.name}_type"] = value.try_cast(target).eqNullSafe(value)
         else:
             checks[f"{column.name}_type"] = value.isNull() | value.try_cast(target).isNotNull()
     return checks

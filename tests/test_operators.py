@@ -92,6 +92,16 @@ def test_a_definition_may_be_one_statement_of_several_in_any_dialect(spark):
     )
 
 
+def test_a_definition_keeps_quoted_names_zones_and_unsigned_ranges_or_is_refused(spark):
+    definition = """CREATE TABLE [dbo].[cars] ("order no, (old)" INT, /* a, b */ [key] INT UNSIGNED,
+        seen TIMESTAMP(3) WITH TIME ZONE, sold TIMESTAMP WITHOUT TIME ZONE)"""
+    assert declared_schema(definition, "cars").simpleString() == (
+        "struct<order no, (old):int,key:bigint,seen:timestamp,sold:timestamp_ntz>"
+    )
+    with pytest.raises(ValueError, match="LIKE vans"):
+        declared_schema("CREATE TABLE cars (LIKE vans)", "cars")
+
+
 def test_a_column_of_untyped_nulls_becomes_text(spark):
     assert schema.conform_types(spark.sql("SELECT NULL AS a"), "native").dtypes == [("a", "string")]
 
@@ -195,7 +205,7 @@ def test_components_of_long_chains_and_a_hub_spread_over_partitions(spark, frame
     edges = [pair for chain in chains for pair in zip(chain, chain[1:])]
     edges += [(node, hub[0]) for node in hub]
     with settings(spark, UNCOALESCED):
-        found = connected_components(frame("a long, b long", *edges)).collect()
+        found = connected_components(frame("a long, b long", *edges), edges_per_task=400).collect()
     members = grouped(found, lambda row: row.component).values()
     assert sorted(sorted(row.node for row in rows) for rows in members) == sorted(
         map(sorted, [*chains, hub])
