@@ -1,8 +1,9 @@
 """Groups of run errors that share a root cause, found from their failure text alone.
 
-One cause shows up under many wordings, which differ in a host, a table or a user name. Wordings
-that share at least half of their words are linked, and each connected set of them is a cause. So
-neither the number of causes nor any pattern has to be known beforehand.
+One cause shows up under many wordings, which differ in a host, a table or a user name. A wording
+is linked to the leaders of its hash buckets that share at least half of its words, and each
+connected set of wordings is a cause. So neither the number of causes nor any pattern has to be
+known beforehand. Two similar wordings stay apart if no chain of leaders joins them.
 """
 
 from __future__ import annotations

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowage import sample
 from stowage.operators.joins import stack
+from stowage.operators.pages import DEFAULT_PAGE_SIZE
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.monitoring import errors, pages, runs, status, traffic
 from stowage.sources.dataset import read_table
@@ -58,22 +59,34 @@ def monitor_dashboard(
     )
 
 
-def recent_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the newest run events in three pages: all, errors, and unacknowledged."""
+def recent_events(
+    spark: SparkSession,
+    data_dir: str,
+    event_type: str | None = None,
+    only_unacknowledged: bool = False,
+    limit: int | None = None,
+) -> DataFrame:
+    """Show the newest run events: the page asked for, or else all, errors and unacknowledged."""
     events = _events(spark, data_dir)
+    if event_type or only_unacknowledged or limit is not None:
+        return pages.recent_events(events, event_type, only_unacknowledged, _page_size(limit))
     return stack(
         "page",
         {
             "history": pages.recent_events(events, limit=60),
             "errors": pages.recent_events(events, "error"),
-            "unacknowledged": pages.recent_events(events, only_unacknowledged=True, limit=2000),
+            "unacknowledged": pages.recent_events(events, "warn", True, limit=2000),
         },
     )
 
 
-def recent_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the newest requests in two pages: failed ones, and all."""
+def recent_activity(
+    spark: SparkSession, data_dir: str, only_errors: bool = False, limit: int | None = None
+) -> DataFrame:
+    """Show the newest requests: the page asked for, or else one of failed ones and one of all."""
     requests = _requests(spark, data_dir)
+    if only_errors or limit is not None:
+        return pages.recent_activity(requests, only_errors, _page_size(limit))
     return stack(
         "page",
         {
@@ -151,3 +164,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "activity_log")
+
+
+def _page_size(limit: int | None) -> int:
+    return DEFAULT_PAGE_SIZE if limit is None else limit

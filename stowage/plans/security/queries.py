@@ -23,10 +23,15 @@ def rotate_credentials(
     spark: SparkSession,
     data_dir: str,
     key: SecretKey = sample.SECRET_KEY,
-    new_key: SecretKey = sample.NEXT_SECRET_KEY,
+    new_key: SecretKey = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Store the catalog with all credentials encrypted under a new key, and report on each."""
+    """Store the catalog with all credentials encrypted under a new key, and report on each.
+
+    Only the sample key has a successor by default, so real credentials never get a public key.
+    """
+    if not new_key and key == sample.SECRET_KEY:
+        new_key = sample.NEXT_SECRET_KEY
     if not new_key:
         raise ValueError("Rotating credentials needs a new secret key.")
     before = Catalog.read(spark, data_dir)
