@@ -18,16 +18,19 @@ VERSION = "_version"
 _RANK = "_rank"
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], may_tie: bool = True
+) -> DataFrame:
     """Keep the last whole row of each key in `order_by` order, in which nulls come first.
 
     Spark applies the rank filter before the shuffle as well, so however often a key repeats, each
-    input partition sends it on once. Ties are broken by the other columns, which makes the result
-    independent of partitioning. Without keys, all rows stay.
+    input partition sends it on once. If rows `may_tie`, the other columns break the tie, which
+    makes the result independent of partitioning. Without keys, all rows stay.
     """
     if not keys:
         return rows
-    order = ", ".join(f"{quote(name)} DESC" for name in _total_order(rows, order_by))
+    ranking = _total_order(rows, order_by) if may_tie else order_by
+    order = ", ".join(f"{quote(name)} DESC" for name in ranking)
     rank = f"row_number() OVER (PARTITION BY {', '.join(map(quote, keys))} ORDER BY {order})"
     return rows.selectExpr("*", f"{rank} AS {_RANK}").where(f"{_RANK} = 1").drop(_RANK)
 
@@ -63,7 +66,7 @@ def merge_versions(
     keys: Sequence[str],
     carried: Mapping[int, Collection[str]],
     fixed: Collection[str] = (),
-    order_by: Sequence[str] = (),
+    base: int | None = None,
 ) -> DataFrame:
     """Apply numbered, deduplicated batches to each other in one pass, as successive upserts would.
 
@@ -73,21 +76,20 @@ def merge_versions(
         carried: the columns that each batch has. It overwrites those, nulls included, and leaves
             the rest as they were.
         fixed: columns that keep the value they were inserted with.
-        order_by: ranks the versions of a key within a batch, if it can have several.
+        base: the first batch, if its rows are to stay as they are until another has their key.
     """
-    history = Window.partitionBy(*map(quote, keys)).orderBy(
-        *(F.desc(quote(name)) for name in [VERSION, *order_by])
-    )
+    history = Window.partitionBy(*map(quote, keys)).orderBy(F.desc(VERSION))
     whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    picked = {_RANK: F.row_number().over(history)}
+    is_untouched = (F.rank().over(history) == 1) & F.col(VERSION).eqNullSafe(base)
+    picked = {_RANK: F.when(is_untouched, 1).otherwise(F.row_number().over(history))}
     for name in set(versions.columns) - {VERSION}:
         carriers = [number for number, columns in carried.items() if name in columns]
         if carriers and (name in fixed or len(carriers) < len(carried)):
             # The struct tells a null that a batch carried from a column that it lacked.
             boxed = F.struct(F.col(quote(name)).alias("value"))
             cell = F.when(F.col(VERSION).isin(carriers), boxed)
-            pick = F.last if name in fixed else F.first
-            picked[name] = pick(cell, ignorenulls=True).over(whole)["value"]
+            merged = (F.last if name in fixed else F.first)(cell, ignorenulls=True).over(whole)
+            picked[name] = F.when(is_untouched, boxed).otherwise(merged)["value"]
     return versions.withColumns(picked).where(f"{_RANK} = 1").drop(_RANK, VERSION)
 
 

@@ -92,13 +92,13 @@ class Backfill:
 
     def _starting_points(self, ties: DataFrame) -> DataFrame:
         """Each agency's `total` rows, `quota`, stored `watermark`, and rows `taken` up to that."""
-        if self.watermarks.loads():
+        if self.watermarks.last_load():
             by_agency = self.watermarks.read().groupBy(AGENCY)
             stored = by_agency.agg(F.max("watermark").alias("watermark"))
             ties = lookup(ties, stored, [AGENCY], "left")
         else:
             ties = ties.withColumn("watermark", F.lit(None).cast("timestamp_ntz"))
-        finished = sum(load.mode == "append" for load in self.watermarks.loads())
+        finished = sum(load.mode == "append" and not load.level for load in self.watermarks.loads())
         return ties.groupBy(AGENCY, "watermark").agg(
             F.lit(finished).alias("round_no"),
             F.expr("sum(tied) AS total"),

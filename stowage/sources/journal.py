@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping
 from typing import Any
 from urllib.parse import quote
@@ -49,6 +50,14 @@ class Journal:
         if name in self or not self._files.rename(draft, self._file(name)):
             raise FileExistsError(f"{self.path} already has an entry {name!r}.")
 
+    def last_number(self, known: int = 0) -> int:
+        """The last of the entries named 1, 2, 3 and so on, searched for from a `known` one."""
+        step = 1
+        while str(known + step) in self:
+            known, step = known + step, 2 * step
+        doubtful = range(known + 1, known + step)
+        return known + bisect_left(doubtful, True, key=lambda number: str(number) not in self)
+
     def read(self, schema: StructType | str) -> DataFrame:
         """All entries as rows."""
         if not self._files.exists(self._hadoop_path(self.path)):

@@ -7,6 +7,8 @@ a folder of its own, and is published afterwards by a receipt that names the fol
 - A load that is given a label is published once, so a replayed batch changes nothing.
 - An upsert writes only the batch, however large the table. Reading applies the pending upserts,
   and once they amount to a fair share of the table, it is written out whole again.
+- Appends are merged a dozen at a time, and those again by the dozen, and each receipt names the
+  loads that are still in use. So opening a table doesn't take longer as its history grows.
 
 A table has one writer at a time. Nothing is ever deleted here: `live_folders` tells a retention
 job which folders are still in use.
@@ -14,6 +16,7 @@ job which folders are still in use.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
@@ -39,6 +42,14 @@ _WRITERS_PER_SHARD = 8
 _SMALL_CHANGE_SHARE = 0.05
 # However small they are, more loads than this take too long to list.
 _MOST_PENDING_LOADS = 1000
+# A label is searched for among so many of the last loads. Older ones have an entry in an index.
+_UNINDEXED_LOADS = 8
+
+Span = tuple[int, int]
+"""The lowest and highest value that a load has in a column that grows with time."""
+
+_ANY_SPAN = (-(2**63), 2**63 - 1)
+EMPTY_SPAN = _ANY_SPAN[::-1]
 
 
 @dataclass(frozen=True)
@@ -46,7 +57,8 @@ class StoredLoad(Receipt):
     """A receipt, with where the load lies, the columns it had and the table's schema after it.
 
     Its `metrics` were measured in the writing stage, which costs no second pass and counts a
-    retried task only once.
+    retried task only once. The table after it consists of the loads numbered in `live`. Its
+    `level` is how often its rows have been merged with those of other appends.
     """
 
     metrics: dict[str, Any]
@@ -55,6 +67,14 @@ class StoredLoad(Receipt):
     folder: str
     columns: list[str]
     schema: dict[str, Any]
+    live: list[int]
+    level: int
+    last_id: int
+
+    @property
+    def span(self) -> Span:
+        """The span that the load was given; without one it may hold any value."""
+        return self.metrics.get("lowest", _ANY_SPAN[0]), self.metrics.get("highest", _ANY_SPAN[1])
 
 
 class StoredTable:
@@ -69,7 +89,8 @@ class StoredTable:
         self.compact_after = compact_after
         self._journal = Journal(spark, f"{path}/receipts")
         self._definition: dict[str, Any] | None = None
-        self._loads: list[StoredLoad] = []
+        self._labels = Journal(spark, f"{path}/labels")
+        self._loads: dict[int, StoredLoad] = {}
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -96,89 +117,117 @@ class StoredTable:
     @property
     def schema(self) -> StructType:
         """The table's columns, with their declared types."""
-        return self._schema_after(self.loads())
+        return self._schema_after(self.last_load())
+
+    def last_load(self) -> StoredLoad | None:
+        """The load that was published last, if there is one."""
+        number = self._journal.last_number(max(self._loads, default=0))
+        return self._numbered(number) if number else None
 
     def loads(self) -> list[StoredLoad]:
-        """The published loads, oldest first."""
-        while entry := self._journal.get(str(len(self._loads) + 1)):
-            self._loads.append(StoredLoad(**entry))
-        return list(self._loads)
+        """All loads that were ever published, oldest first."""
+        last = self.last_load()
+        return [self._numbered(number) for number in range(1, last.number + 1)] if last else []
+
+    def load_before(self, label: str) -> StoredLoad | None:
+        """The load that precedes the one of that label, whether or not that is published yet."""
+        if (load := self.receipt(label)) is None:
+            return self.last_load()
+        return self._numbered(load.number - 1) if load.number > 1 else None
 
     def receipt(self, label: str) -> StoredLoad | None:
         """The published load of that label, if there is one."""
-        return next((load for load in reversed(self.loads()) if load.label == label), None)
+        last = self.last_load()
+        known = next((load for load in self._loads.values() if load.label == label), None)
+        if known or last is None:
+            return known
+        if last.number > _UNINDEXED_LOADS and (entry := self._labels.get(_entry_name(label))):
+            return self._numbered(entry["number"])
+        recent = map(self._numbered, range(last.number, 0, -1)[:_UNINDEXED_LOADS])
+        return next((load for load in recent if load.label == label), None)
 
     def live_folders(self) -> list[str]:
         """The data folders that the current table is read from."""
-        return [f"{self.path}/{load.folder}" for load in _live(self.loads())]
+        return [f"{self.path}/{load.folder}" for load in self._live(self.last_load())]
 
     def append(
         self, rows: DataFrame, label: str | None = None, metrics: Metrics | None = None
     ) -> StoredLoad:
-        """Add all rows. In a keyed table, their keys must be new."""
-        return self._load("append", rows, label, metrics)
+        """Add all rows. Raises `ValueError` if a keyed table would then hold a key twice."""
+        receipt = self._load("append", rows, label, metrics, check_keys=True)
+        self._merge_appends()
+        return receipt
 
     def replace(
         self, rows: DataFrame, label: str | None = None, metrics: Metrics | None = None
     ) -> StoredLoad:
-        """Make `rows` the table's whole content. They may be computed from the table itself."""
-        return self._load("replace", rows, label, metrics)
+        """Make `rows` the table's whole content. They may be computed from the table itself.
+
+        Raises `ValueError` if the table is keyed and they hold a key twice.
+        """
+        return self._load("replace", rows, label, metrics, check_keys=True)
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, metrics: Metrics | None = None
     ) -> StoredLoad:
         """Insert new keys, and for known ones overwrite the columns that `rows` has.
 
-        `rows` holds each key once, unless the layout has an `order_by`.
+        `rows` holds each key once.
         """
-        self._require_keys(rows)
+        self._require_columns(rows, self.layout.keys)
         receipt = self._load("upsert", rows, label, metrics)
         if self.is_due_for_compaction():
             self.compact()
         return receipt
 
-    def insert_missing(
-        self, rows: DataFrame, label: str | None = None, span: tuple[int, int] | None = None
-    ) -> StoredLoad:
-        """Add one row for each key that the table doesn't have yet.
+    def unseen(
+        self, rows: DataFrame, span: Span | None = None, on: Sequence[str] | None = None
+    ) -> DataFrame:
+        """One row for each key, or each value of the columns `on`, that the table doesn't have.
 
-        Where the first key column is a number that grows with time, give its lowest and highest
+        Where the first such column is a number that grows with time, give its lowest and highest
         value among `rows` as `span`. Loads with a span that doesn't overlap are then not opened.
         """
-        self._require_keys(rows)
-        if span is None:
-            stored, metrics = self.read(), None
-        else:
-            lowest, highest = span
-            near = [
-                load
-                for load in _live(self.loads())
-                if load.metrics.get("lowest", lowest) <= highest
-                and load.metrics.get("highest", highest) >= lowest
-            ]
-            stored = self._content(near, F.col(quote(self.layout.keys[0])).between(*span))
-            metrics = {"lowest": F.lit(lowest), "highest": F.lit(highest)}
-        unseen = unseen_rows(stored, align_to(rows, self.schema), self.layout.keys)
-        return self.append(unseen, label, metrics)
+        on, last = on or self.layout.keys, self.last_load()
+        self._require_columns(rows, on)
+        loads, in_span = self._live(last), None
+        if span is not None:
+            loads = [load for load in loads if load.span[0] <= span[1] and load.span[1] >= span[0]]
+            in_span = F.col(quote(on[0])).between(*span)
+        schema = self._schema_after(last)
+        return unseen_rows(self._scan(loads, schema, in_span), align_to(rows, schema), on)
+
+    def insert_missing(
+        self,
+        rows: DataFrame,
+        label: str | None = None,
+        span: Span | None = None,
+        on: Sequence[str] | None = None,
+    ) -> StoredLoad:
+        """Add the rows that are `unseen`, and remember their `span`."""
+        receipt = self._load("append", self.unseen(rows, span, on), label, span and spanning(span))
+        self._merge_appends()
+        return receipt
 
     def is_due_for_compaction(self) -> bool:
         """Whether at least `compact_after` loads are pending, and justify a rewrite.
 
         A trickle of small batches must not have a huge table rewritten every few minutes.
         """
-        loads = _live(self.loads())
-        base, pending = loads[:1], loads[1:]
+        loads = self._live(self.last_load())
+        base = [load for load in loads[:1] if not load.level]
+        pending = loads[len(base) :]
+        batches = sum(self.compact_after**load.level for load in pending)
         is_worthwhile = not _are_small(pending, base) or len(pending) >= _MOST_PENDING_LOADS
-        return len(pending) >= self.compact_after and is_worthwhile
+        return batches >= self.compact_after and is_worthwhile
 
     def compact(self) -> StoredLoad:
         """Write the table out whole, so that reading it is a plain scan of one folder."""
-        return self.replace(self.read())
+        return self._load("replace", self.read(), None, _joint_span(self._live(self.last_load())))
 
     def read(self, through: str | None = None) -> DataFrame:
         """The current table, or the table as it stood right after the load labelled `through`."""
-        loads = self.loads()
-        return self._content(loads if through is None else loads[: self._published(through).number])
+        return self._content(self.last_load() if through is None else self._published(through))
 
     def read_tenant(self, tenant: Any) -> DataFrame:
         """The current rows of one tenant. Only its shard is opened, and searched by sort order."""
@@ -187,27 +236,34 @@ class StoredTable:
             raise ValueError(f"{self.path} is not arranged by tenant.")
         value = F.lit(tenant).cast(storage_type(self.schema[column].dataType))
         in_shard = F.col(_SHARD) == self._shard_of(value)
-        return self._content(self.loads(), in_shard & F.col(quote(column)).eqNullSafe(value))
+        return self._content(self.last_load(), in_shard & F.col(quote(column)).eqNullSafe(value))
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that one load wrote."""
         load = self._published(label)
-        return self._scan(_live([load]), self._schema_after([load])).drop(VERSION)
+        return self._scan([load] if load.rows else [], self._schema_after(load)).drop(VERSION)
 
     def _load(
-        self, mode: str, rows: DataFrame, label: str | None, metrics: Metrics | None
+        self,
+        mode: str,
+        rows: DataFrame,
+        label: str | None,
+        metrics: Metrics | None,
+        check_keys: bool = False,
+        merges: Sequence[StoredLoad] = (),
     ) -> StoredLoad:
-        number = len(self.loads()) + 1
-        label = label or f"{mode}-{number}"
-        if published := self.receipt(label):
+        if label is not None and (published := self.receipt(label)):
             return published
         if not self.exists():
             self.create(without_working_columns(rows).schema)
-        stored = self.schema
+        last, layout = self.last_load(), self.layout
+        number, last_id = (last.number + 1, last.last_id) if last else (1, 0)
+        stored = self._schema_after(last)
         rows = self._arranged(align_to(rows, stored))
+        has_fresh_keys = layout.generated_id and ID in layout.keys and ID not in rows.columns
         measures = [metric.alias(name) for name, metric in (metrics or {}).items()]
-        if self.layout.generated_id:
-            rows = self._with_ids(rows, mode)
+        if layout.generated_id:
+            rows = self._with_ids(rows, mode == "replace" or bool(merges), last_id)
             measures.append(F.max(ID).alias("last_id"))
         observation = Observation()
         rows = rows.observe(observation, F.expr("count(1) AS rows"), *measures)
@@ -217,31 +273,62 @@ class StoredTable:
         self._write(rows, f"{self.path}/{folder}")
 
         measured = dict(observation.get)
+        size = measured.pop("rows")
         carried = StructType([column for column in rows.schema if column.name != _SHARD])
         added = missing_columns(stored, carried)
+        kept = [] if mode == "replace" else [old for old in self._live(last) if old not in merges]
         load = StoredLoad(
-            label=label,
-            rows=measured.pop("rows"),
+            label=label or f"{mode}-{number}",
+            rows=size,
             added_columns=[column.name for column in added],
+            last_id=max(last_id, measured.pop("last_id", None) or 0),
             metrics=measured,
             number=number,
             mode=mode,
             folder=folder,
             columns=carried.names,
             schema=StructType([*stored, *added]).jsonValue(),
+            live=[old.number for old in kept] + ([number] if size else []),
+            level=merges[0].level + 1 if merges else 0,
         )
-        self._journal.record(str(number), asdict(load))
-        return self._published(label)
+        if check_keys and size and layout.keys and not has_fresh_keys:
+            self._refuse_repeated_keys([*kept, load])
+        self._publish(load)
+        return self._numbered(number)
+
+    def _publish(self, load: StoredLoad) -> None:
+        """Record the receipt, after indexing the label of the load that ceases to be recent."""
+        if load.number > _UNINDEXED_LOADS:
+            aging = self._numbered(load.number - _UNINDEXED_LOADS)
+            if _entry_name(aging.label) not in self._labels:
+                self._labels.record(_entry_name(aging.label), {"number": aging.number})
+        self._journal.record(str(load.number), asdict(load))
+
+    def _refuse_repeated_keys(self, loads: Sequence[StoredLoad]) -> None:
+        rows = self._scan(loads, self._schema_after(loads[-1]))
+        sizes = rows.groupBy(*map(quote, self.layout.keys)).agg(F.count("*").alias("_rows"))
+        if not sizes.where("_rows > 1").isEmpty():
+            raise ValueError(f"{self.path} would hold a value of {self.layout.keys} twice.")
+
+    def _merge_appends(self) -> None:
+        """Merge the last `compact_after` loads while they are all appends of one level."""
+        while True:
+            last = self.last_load()
+            tail = self._live(last)[-self.compact_after :]
+            alike = [load for load in tail if (load.mode, load.level) == ("append", last.level)]
+            if len(alike) < max(self.compact_after, 2):
+                return
+            rows = self._scan(tail, self._schema_after(last)).drop(VERSION)
+            self._load("append", rows, None, _joint_span(tail), merges=tail)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows.write.parquet(folder, partitionBy=_SHARD if self.layout.tenant else None)
 
-    def _with_ids(self, rows: DataFrame, mode: str) -> DataFrame:
+    def _with_ids(self, rows: DataFrame, is_rewrite: bool, last_id: int) -> DataFrame:
         """Give every row an id, as a sequence would. A known key keeps the one it got first."""
         if ID not in rows.columns:
-            last_id = max((load.metrics["last_id"] or 0 for load in self._loads), default=0)
             return with_generated_ids(rows, ID, after=last_id)
-        if mode != "replace":
+        if not is_rewrite and ID not in self.layout.keys:
             raise ValueError(f"{self.path} generates its ids, but the load brings its own.")
         return rows
 
@@ -260,17 +347,17 @@ class StoredTable:
     def _shard_of(self, tenant: Column) -> Column:
         return F.pmod(F.xxhash64(tenant), self.layout.shards).cast("int")
 
-    def _content(self, published: Sequence[StoredLoad], where: Column | None = None) -> DataFrame:
-        layout, schema, loads = self.layout, self._schema_after(published), _live(published)
-        has_base = bool(loads) and (loads[0].mode != "upsert" or not layout.order_by)
-        base, later = (loads[:1], loads[1:]) if has_base else ([], loads)
+    def _content(self, last: StoredLoad | None, where: Column | None = None) -> DataFrame:
+        """The table after a load. Whether its changes are few or many only decides the plan."""
+        layout, schema, loads = self.layout, self._schema_after(last), self._live(last)
+        base, later = loads[:1], loads[1:]
         if all(load.mode != "upsert" for load in later):
             return self._scan(loads, schema, where).drop(VERSION)
 
         def merged(versions: DataFrame) -> DataFrame:
             carried = {load.number: load.columns for load in loads}
             fixed = [*layout.fixed, ID] if layout.generated_id else layout.fixed
-            return merge_versions(versions, layout.keys, carried, fixed, layout.order_by)
+            return merge_versions(versions, layout.keys, carried, fixed, base[0].number)
 
         if not _are_small(later, base):
             return merged(self._scan(loads, schema, where))
@@ -291,8 +378,16 @@ class StoredTable:
         rows = reader.parquet(*(f"{self.path}/{load.folder}" for load in loads))
         return (rows if where is None else rows.where(where)).drop(_ATTEMPT, _SHARD)
 
-    def _schema_after(self, loads: Sequence[StoredLoad]) -> StructType:
-        return StructType.fromJson(loads[-1].schema if loads else self._defined("schema"))
+    def _schema_after(self, load: StoredLoad | None) -> StructType:
+        return StructType.fromJson(load.schema if load else self._defined("schema"))
+
+    def _numbered(self, number: int) -> StoredLoad:
+        if number not in self._loads:
+            self._loads[number] = StoredLoad(**self._journal.get(str(number)))
+        return self._loads[number]
+
+    def _live(self, last: StoredLoad | None) -> list[StoredLoad]:
+        return [self._numbered(number) for number in last.live] if last else []
 
     def _defined(self, part: str) -> dict[str, Any]:
         if not self.exists():
@@ -304,12 +399,25 @@ class StoredTable:
             return load
         raise KeyError(f"{self.path} has no load labelled {label!r}.")
 
-    def _require_keys(self, rows: DataFrame) -> None:
-        keys = self.layout.keys
+    def _require_columns(self, rows: DataFrame, keys: Sequence[str]) -> None:
         if not keys or not _lowered(keys) <= _lowered(rows.columns):
             raise ValueError(f"The columns {rows.columns} can't be matched on the key {keys}.")
 
 
+def spanning(span: Span) -> Metrics:
+    """The metrics with which a load records its span."""
+    return {"lowest": F.lit(span[0]), "highest": F.lit(span[1])}
+
+
+def _joint_span(loads: Sequence[StoredLoad]) -> Metrics:
+    lows, highs = zip(EMPTY_SPAN, *(load.span for load in loads))
+    return spanning((min(lows), max(highs)))
+
+
+def _entry_name(label: str) -> str:
+    return hashlib.sha256(label.encode()).hexdigest()
+
+
 def _are_small(changes: Sequence[StoredLoad], base: Sequence[StoredLoad]) -> bool:
     changed, settled = (sum(load.rows for load in part) for part in (changes, base))
     return changed <= _SMALL_CHANGE_SHARE * settled
@@ -317,9 +425,3 @@ def _are_small(changes: Sequence[StoredLoad], base: Sequence[StoredLoad]) -> boo
 
 def _lowered(names: Sequence[str]) -> set[str]:
     return {name.lower() for name in names}
-
-
-def _live(loads: Sequence[StoredLoad]) -> list[StoredLoad]:
-    """The non-empty loads from the last replacement on."""
-    start = max((load.number for load in loads if load.mode == "replace"), default=1)
-    return [load for load in loads if load.number >= start and load.rows]

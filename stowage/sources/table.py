@@ -24,7 +24,6 @@ class Layout:
         keys: the columns that identify a row.
         fixed: columns that upserts never change once a row is stored.
         generated_id: whether the table gives each new row an `id` above all earlier ones.
-        order_by: ranks the rows of a key within an upsert, if one can hold a key more than once.
         tenant: a column whose values are read one at a time. Rows are spread over `shards`
             folders by it and sorted on it, because a folder per value would mean tiny files.
     """
@@ -32,7 +31,6 @@ class Layout:
     keys: list[str] = field(default_factory=list)
     fixed: list[str] = field(default_factory=list)
     generated_id: bool = False
-    order_by: list[str] = field(default_factory=list)
     tenant: str | None = None
     shards: int = 1
 

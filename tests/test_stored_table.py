@@ -56,6 +56,37 @@ def test_a_table_is_rewritten_only_once_its_changes_are_worth_it(spark, frame, k
     assert len(keyed.live_folders()) == 1 and keyed.read().count() == 1000
 
 
+def test_a_keyed_table_refuses_to_hold_a_key_twice(frame, keyed):
+    keyed.append(frame("k int", (1,)))
+    for load, keys in [(keyed.append, [2, 2]), (keyed.append, [1]), (keyed.replace, [None, None])]:
+        with pytest.raises(ValueError, match="twice"):
+            load(frame("k int", *zip(keys)))
+    assert_rows(keyed.read(), [(1, None)])
+
+
+@pytest.mark.parametrize("new_keys", [1, 50])
+def test_what_is_read_does_not_depend_on_the_size_of_the_changes(spark, keyed, new_keys):
+    repeated = spark.range(200).selectExpr("id % 100 AS k", "string(id) AS v")
+    keyed.upsert(repeated)
+    keyed.upsert(spark.range(1000, 1000 + new_keys).toDF("k"))
+    assert_rows(keyed.read().where("k < 1000"), repeated)
+
+
+def test_opening_a_table_costs_no_more_as_its_history_grows(spark, frame, keyed, monkeypatch):
+    keyed.compact_after = 3
+    for key in range(19):
+        keyed.insert_missing(frame("k int", (key,)), f"batch-{key}", (key, key))
+
+    entries, get = [], Journal.get
+    monkeypatch.setattr(Journal, "get", lambda *entry: entries.append(entry) or get(*entry))
+    reopened = StoredTable(spark, keyed.path, compact_after=3)
+    assert len(reopened.live_folders()) == 3 and len(entries) == 3
+    assert reopened.receipt("batch-0").number == 1 and reopened.receipt("other") is None
+    assert len(entries) < 14 < len(keyed.loads())
+    assert [load.span for load in keyed.loads() if load.level == 2] == [(0, 8), (9, 17)]
+    assert_rows(reopened.read().select("k"), zip(range(19)))
+
+
 def test_a_label_is_published_once_and_old_states_stay_readable(frame, keyed):
     keyed.upsert(frame("k int, v string", (1, "first")), "one")
     keyed.upsert(frame("k int, v string", (1, "second")), "two")
