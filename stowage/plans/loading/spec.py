@@ -18,6 +18,7 @@ class LoadSpec:
         table: the table's name, which picks its synonyms and is matched with `definition`.
         order_by: the extract's sort order. Of the rows of a key in one batch, the last is loaded;
             without an order, the one with the greatest values.
+        order_is_unique: whether no two rows tie in that order, which spares comparing values.
         synonyms: source spellings of column names, by table.
         columns: the columns to load, by their warehouse names; None for all.
         cleaning: what to do to text and binary cells.
@@ -35,6 +36,7 @@ class LoadSpec:
 
     table: str
     order_by: Sequence[str] = ()
+    order_is_unique: bool = False
     synonyms: Synonyms = field(default_factory=dict)
     columns: Sequence[str] | None = None
     cleaning: CleaningRules = FULL_CLEANING

@@ -236,7 +236,7 @@ class TableSync:
         if first_spellings:
             latest = summarize_per_key(rows, layout.keys, self._order, first_spellings)
         else:
-            latest = last_per_key(rows, layout.keys, self._order)
+            latest = last_per_key(rows, layout.keys, self._order, not self.spec.order_is_unique)
         if set(rows.columns) <= {*layout.keys, *layout.fixed, *self._order}:
             return self.table.insert_missing(latest, label)
         return self.table.upsert(latest, label)

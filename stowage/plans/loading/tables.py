@@ -1,6 +1,7 @@
 """How each of the dealership tables is loaded."""
 
 from dataclasses import replace
+from functools import partial
 
 from stowage.operators.cleaning import NO_CLEANING, NUL_ONLY
 from stowage.plans.dealership import (
@@ -19,9 +20,11 @@ _CONTACT = ("name", "email", "phone", "birth_date")
 _WORK = ("vin", "service_to_perform", "kms", "order_date", "order_status")
 _BILLING = ("client_bussines_name", "amount", "paid", "issued_at")
 
-CUSTOMERS = LoadSpec(
+# No two rows of an extract have the same place in its cursor.
+_in_cursor_order = partial(LoadSpec, order_by=(CURSOR,), order_is_unique=True)
+
+CUSTOMERS = _in_cursor_order(
     "customers",
-    order_by=(CURSOR,),
     columns=(
         "id",
         *CUSTOMER_KEY,
@@ -36,9 +39,8 @@ CUSTOMERS = LoadSpec(
     generate_id=True,
 )
 
-CUSTOMERS_BY_MYSQL_RULES = LoadSpec(
+CUSTOMERS_BY_MYSQL_RULES = _in_cursor_order(
     "customers",
-    order_by=(CURSOR,),
     columns=(*CUSTOMER_KEY, "id", *_CONTACT, "credit_limit", "updated_by", "modified_at"),
     cleaning=NUL_ONLY,
     keys=CUSTOMER_KEY,
@@ -46,18 +48,16 @@ CUSTOMERS_BY_MYSQL_RULES = LoadSpec(
     fold_keys=True,
 )
 
-SERVICES = LoadSpec(
+SERVICES = _in_cursor_order(
     "services",
-    order_by=(CURSOR,),
     synonyms=SYNONYMS,
     columns=(*ORDER_KEY, "ndclientdms", *_WORK, "labor_hours", "total", "modified_at"),
     keys=ORDER_KEY,
     types="money",
 )
 
-INVOICES = LoadSpec(
+INVOICES = _in_cursor_order(
     "invoices",
-    order_by=(CURSOR,),
     synonyms=SYNONYMS,
     columns=(
         *INVOICE_KEY,
@@ -79,9 +79,8 @@ KEYLESS_INVOICES = replace(
     generate_id=True,
 )
 
-DECLARED_INVOICES = LoadSpec(
+DECLARED_INVOICES = _in_cursor_order(
     "invoices",
-    order_by=(CURSOR,),
     columns=(*INVOICE_KEY, "amount", "paid", "seller"),
     cleaning=NO_CLEANING,
     keys=INVOICE_KEY,
@@ -91,31 +90,29 @@ DECLARED_INVOICES = LoadSpec(
             currency VARCHAR(3))""",
 )
 
-CUSTOMER_VEHICLE = LoadSpec(
+CUSTOMER_VEHICLE = _in_cursor_order(
     "customer_vehicle",
-    order_by=(CURSOR,),
     columns=(*VEHICLE_LINK_KEY, "first_batch"),
     keys=VEHICLE_LINK_KEY,
     fixed=("first_batch",),
 )
 
-LAST_CUSTOMER_SELLER = LoadSpec(
+LAST_CUSTOMER_SELLER = _in_cursor_order(
     "last_customer_seller",
     order_by=("issued_at", CURSOR),
     columns=(*CUSTOMER_KEY, "seller", "invoice_no", "issued_at"),
     keys=CUSTOMER_KEY,
 )
 
-ORDER_IDS = LoadSpec(
+ORDER_IDS = _in_cursor_order(
     "order_ids",
-    order_by=(CURSOR,),
     columns=(*ORDER_KEY, BATCH, "first_batch"),
     keys=ORDER_KEY,
     fixed=("first_batch",),
     generate_id=True,
 )
 
-GROUP_VEHICLES = LoadSpec(
+GROUP_VEHICLES = _in_cursor_order(
     "customer_vehicle",
     order_by=LOAD_ORDER,
     synonyms={"customer_vehicle": SYNONYMS["services"]},
