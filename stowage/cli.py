@@ -5,7 +5,7 @@ Secrets come from the environment, never from arguments, which other users of a
     STOWAGE_SECRET_KEY       the key of the catalog's encrypted credentials (URL-safe base64)
     STOWAGE_NEW_SECRET_KEY   the key to rotate them to
     STOWAGE_TOKEN            a loader's token, to limit a job to what that loader is served
-    STOWAGE_DATABASE_URL     the JDBC URL of a SQL warehouse, with
+    STOWAGE_DATABASE_URL     the JDBC URL of a SQL warehouse or catalog, with
     STOWAGE_DATABASE_USER and STOWAGE_DATABASE_PASSWORD
 """
 
@@ -18,19 +18,31 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
+from functools import partial
 from importlib import import_module
 from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame
 
+from stowage.operators.pages import DEFAULT_PAGE_SIZE
+from stowage.plans.catalog.importing import read_catalog
 from stowage.plans.catalog.model import SCOPES, Catalog
+from stowage.plans.catalog.tasks import agency_tasks, company_tasks, group_tasks
+from stowage.plans.ingest.acknowledgements import acknowledge_all_errors, acknowledge_events
+from stowage.plans.ledger import Ledger
 from stowage.plans.loading.catalog_sql import CatalogSqlRun, DatabaseSource
 from stowage.plans.loading.cycle import LoadCycle
+from stowage.plans.loading.cycle_parts import Changes
+from stowage.plans.loading.parquet_warehouse import ParquetWarehouse
 from stowage.plans.loading.spec import LoadSpec
+from stowage.plans.loading.sql_warehouse import SqlWarehouse
 from stowage.plans.loading.sync import TableSync
+from stowage.plans.monitoring.pages import recent_activity, recent_events
+from stowage.plans.monitoring.status import client_status
 from stowage.session import build_session
-from stowage.sources.dataset import read_arrivals
+from stowage.sources import dbapi
+from stowage.sources.dataset import read_arrivals, read_table
 from stowage.sources.jdbc import Database
 from stowage.sources.jdbc_table import JdbcTable
 from stowage.sources.stored_table import StoredTable
@@ -42,6 +54,7 @@ STREAMS = {
     "sync": loading.StreamSync,
     "ingest_activity": loading.StreamActivity,
     "ingest_run_events": loading.StreamRunEvents,
+    "requests": loading.StreamRequests,
     "client_status": monitoring.StreamClientStatus,
     "error_windows": monitoring.StreamErrorWindows,
     "load_cycles": monitoring.StreamLoadCycles,
@@ -88,11 +101,7 @@ def _run(arguments: argparse.Namespace) -> None:
         "token": os.environ.get("STOWAGE_TOKEN"),
         "database": _database(),
     }
-    result = job(build_session(arguments.job), **_accepted_by(job, settings))
-    if arguments.result:
-        result.write.parquet(arguments.result)
-    else:
-        result.show(truncate=40)
+    _deliver(job(build_session(arguments.job), **_accepted_by(job, settings)), arguments)
 
 
 def _load(arguments: argparse.Namespace) -> None:
@@ -105,16 +114,86 @@ def _load(arguments: argparse.Namespace) -> None:
     TableSync(spark, arguments.output_dir, spec, table).load(extract, arguments.label)
 
 
+def _publish(arguments: argparse.Namespace) -> None:
+    """Store the catalog of a dataset folder, or else of STOWAGE_DATABASE_URL, in a ledger."""
+    ledger, database = _ledger(arguments), _database()
+    if arguments.data_dir:
+        ledger.publish(Catalog.read(ledger.spark, arguments.data_dir))
+    elif database:
+        ledger.publish(read_catalog(ledger.spark, database, arguments.spanish))
+    else:
+        raise SystemExit("Give --data-dir or set STOWAGE_DATABASE_URL.")
+
+
 def _cycle(arguments: argparse.Namespace) -> None:
-    """Run one load cycle, extracting with the tasks' own SQL from the tenants' databases."""
-    spark, path = build_session("cycle"), arguments.output_dir
-    extraction = CatalogSqlRun(spark, f"{path}/extraction", os.environ.get("STOWAGE_SECRET_KEY"))
-    cycle = LoadCycle(spark, path, DatabaseSource(extraction))
-    catalog = Catalog.read(spark, arguments.data_dir)
-    outcomes = cycle.run(catalog, arguments.scope, os.environ.get("STOWAGE_TOKEN"))
+    """Run one load cycle by a ledger's catalog, with the tasks' SQL on the tenants' databases."""
+    key, kind = os.environ.get("STOWAGE_SECRET_KEY"), arguments.warehouse
+    ledger = _ledger(arguments)
+    spark, path = ledger.spark, ledger.path
+    if kind == "parquet":
+        warehouse, run_ddl = ParquetWarehouse(spark, f"{path}/objects", declared_types=True), None
+    else:
+        warehouse, run_ddl = SqlWarehouse(key, kind, connector=dbapi.connect), dbapi.connect
+    extraction = CatalogSqlRun(spark, f"{path}/extraction", key, dbapi.connect, run_ddl, kind)
+    source = DatabaseSource(extraction, Changes(arguments.change_column, arguments.source_zone))
+    outcomes = LoadCycle(spark, path, source, warehouse).run(
+        ledger.catalog(),
+        arguments.scope,
+        os.environ.get("STOWAGE_TOKEN"),
+        arguments.at,
+        arguments.due_only,
+    )
     outcomes.groupBy("event_type").count().show()
 
 
+def _apply(arguments: argparse.Namespace) -> None:
+    """Apply a dataset folder's queued requests to a ledger."""
+    ledger = _ledger(arguments)
+    ledger.apply(read_table(ledger.spark, arguments.data_dir, "api_requests"))
+
+
+def _tasks(arguments: argparse.Namespace) -> None:
+    """Serve a ledger's task lists: those of all loaders of a scope, or that of STOWAGE_TOKEN."""
+    serve = {
+        "group": partial(group_tasks, key=os.environ.get("STOWAGE_SECRET_KEY")),
+        "company": company_tasks,
+        "agency": agency_tasks,
+    }[arguments.scope]
+    _deliver(serve(_ledger(arguments).catalog(), token=os.environ.get("STOWAGE_TOKEN")), arguments)
+
+
+def _status(arguments: argparse.Namespace) -> None:
+    """Show each company's status from a ledger's logs."""
+    ledger = _ledger(arguments)
+    logs = ledger.activity_log.read(), ledger.client_events.read()
+    _deliver(client_status(ledger.catalog(), *logs, arguments.as_of), arguments)
+
+
+def _events(arguments: argparse.Namespace) -> None:
+    """Show a page of a ledger's newest run events."""
+    events = _ledger(arguments).client_events.read()
+    options = arguments.event_type, arguments.only_unacknowledged, arguments.limit
+    _deliver(recent_events(events, *options), arguments, arguments.limit)
+
+
+def _activity(arguments: argparse.Namespace) -> None:
+    """Show a page of a ledger's newest requests."""
+    requests = _ledger(arguments).activity_log.read()
+    page = recent_activity(requests, arguments.only_errors, arguments.limit)
+    _deliver(page, arguments, arguments.limit)
+
+
+def _acknowledge(arguments: argparse.Namespace) -> None:
+    """Acknowledge a ledger's events by id, or all its pending errors."""
+    log = _ledger(arguments).client_events
+    if arguments.all_errors:
+        changed = acknowledge_all_errors(log)
+    else:
+        ids = log.spark.createDataFrame(zip(arguments.ids), "id BIGINT")
+        changed = acknowledge_events(log, ids)
+    print(f"{changed} events acknowledged")
+
+
 def _stream(arguments: argparse.Namespace) -> None:
     """Run a stream over the files that land in LANDING/<table>."""
     spark, kind = build_session(arguments.job), STREAMS[arguments.job]
@@ -122,7 +201,7 @@ def _stream(arguments: argparse.Namespace) -> None:
     if "catalog" in inspect.signature(kind).parameters:
         if not arguments.data_dir:
             raise SystemExit(f"The stream {arguments.job} needs the catalog: give --data-dir.")
-        settings["catalog"] = Catalog.read(spark, arguments.data_dir)
+        settings["catalog"] = partial(Catalog.read, spark, arguments.data_dir)
     streams = [
         read_arrivals(spark, f"{arguments.landing}/{table}", table, arguments.max_files)
         for table in kind.inputs
@@ -138,6 +217,17 @@ def _compact(arguments: argparse.Namespace) -> None:
     print(*table.live_folders())
 
 
+def _ledger(arguments: argparse.Namespace) -> Ledger:
+    return Ledger(build_session(), arguments.ledger)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace, shown: int = 20) -> None:
+    if arguments.result:
+        result.write.parquet(arguments.result)
+    else:
+        result.show(shown, truncate=40)
+
+
 def _database() -> Database | None:
     url, user, password = (
         os.environ.get(f"STOWAGE_DATABASE_{part}", "") for part in ("URL", "USER", "PASSWORD")
@@ -166,11 +256,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=ready_made_jobs(), metavar="JOB")
     run.add_argument("--data-dir", required=True, help="the dataset folder")
     run.add_argument("--output-dir", help="where the job keeps its tables (default: scratch)")
-    run.add_argument("--result", help="a new folder for the result (default: print its head)")
     run.add_argument("--scope", choices=SCOPES, help="the kind of STOWAGE_TOKEN")
     run.add_argument("--ids", type=int, nargs="+", help="the events to open")
-    now = datetime.now(UTC).replace(tzinfo=None)
-    run.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="default: now, UTC")
 
     load = command(_load)
     load.add_argument("--source", required=True, help="the batch's file or folder")
@@ -179,10 +266,39 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--label", required=True, help="the batch's name; a name is loaded once")
     load.add_argument("--output-dir", required=True)
 
-    cycle = command(_cycle)
-    cycle.add_argument("--data-dir", required=True, help="the folder of the catalog")
-    cycle.add_argument("--output-dir", required=True)
+    on_ledger = (_publish, _cycle, _apply, _tasks, _status, _events, _activity, _acknowledge)
+    parsers = list(map(command, on_ledger))
+    publish, cycle, apply, tasks, status, events, activity, acknowledge = parsers
+    for each in parsers:
+        each.add_argument("ledger", help="the folder of the stored catalog and logs")
+
+    publish.add_argument("--data-dir", help="the folder of the catalog")
+    publish.add_argument("--spanish", action="store_true", help="the database has the older names")
+    apply.add_argument("--data-dir", required=True, help="the folder of the requests")
+    tasks.add_argument("--scope", choices=SCOPES, required=True)
+    chosen = acknowledge.add_mutually_exclusive_group(required=True)
+    chosen.add_argument("--ids", type=int, nargs="+")
+    chosen.add_argument("--all-errors", action="store_true")
+
+    cycle.add_argument("--warehouse", choices=("parquet", "postgresql", "mysql"), default="parquet")
     cycle.add_argument("--scope", choices=SCOPES, help="the kind of STOWAGE_TOKEN")
+    cycle.add_argument("--at", type=datetime.fromisoformat, help="its time (default: now, UTC)")
+    cycle.add_argument("--due-only", action="store_true", help="skip tasks that are not due")
+    cycle.add_argument("--change-column", default=Changes.column, help="how sources stamp changes")
+    cycle.add_argument("--source-zone", default=Changes.zone, help="the time zone of those stamps")
+
+    now = datetime.now(UTC).replace(tzinfo=None)
+    for each in (run, tasks, status, events, activity):
+        each.add_argument("--result", help="a new folder for the result (default: print its head)")
+    for each in (run, status):
+        each.add_argument("--as-of", type=datetime.fromisoformat, default=now, help="default: now")
+    for each in (run, events):
+        each.add_argument("--event-type", help="'ok' or 'error' (default: all)")
+        each.add_argument("--only-unacknowledged", action="store_true")
+    for each in (run, activity):
+        each.add_argument("--only-errors", action="store_true")
+    for each, limit in ((run, None), (events, DEFAULT_PAGE_SIZE), (activity, DEFAULT_PAGE_SIZE)):
+        each.add_argument("--limit", type=int, default=limit, help="the rows of a page")
 
     stream = command(_stream)
     stream.add_argument("job", choices=STREAMS)

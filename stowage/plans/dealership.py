@@ -22,6 +22,9 @@ BUSINESS_KEYS = {"customers": CUSTOMER_KEY, "services": ORDER_KEY, "invoices": I
 # The keys that a table falls back on when the catalog gives it none.
 NATURAL_KEYS = {"customers": CUSTOMER_KEY}
 
+# What the warehouse demands of each table's rows.
+CONSTRAINTS = {"services": {"odometer_not_negative": "kms >= 0"}}
+
 # How dealers' systems misspell columns, and the name that the warehouse has for each. The billed
 # name is itself misspelt in the warehouse, so its correct spelling is a synonym too.
 SYNONYMS = {
@@ -48,3 +51,9 @@ def read_extract(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 def read_extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     """All three extracts, by warehouse table."""
     return {table: read_extract(spark, data_dir, table) for table in BUSINESS_KEYS}
+
+
+def read_sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The three extracts and the workshop's job cards, by warehouse table."""
+    visits = read_table(spark, data_dir, "vw_taller")
+    return read_extracts(spark, data_dir) | {"workshop_visits": visits}

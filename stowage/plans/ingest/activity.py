@@ -45,16 +45,15 @@ def log_entries(requests: DataFrame, catalog: Catalog) -> DataFrame:
 class RequestLog:
     """A stored request log that holds each request once, however often it is delivered."""
 
-    def __init__(self, spark: SparkSession, path: str, catalog: Catalog):
+    def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, f"{path}/table")
-        self.catalog = catalog
 
     def create(self) -> RequestLog:
         """Create the log unless it exists."""
         self.table.create(StructType.fromDDL(ENTRY_COLUMNS), BY_REQUEST)
         return self
 
-    def ingest(self, requests: DataFrame, label: str | None = None) -> Receipt:
+    def ingest(self, requests: DataFrame, catalog: Catalog, label: str | None = None) -> Receipt:
         """Append the entries of the requests that are not logged yet."""
-        entries = log_entries(requests, self.catalog)
+        entries = log_entries(requests, catalog)
         return self.table.insert_missing(entries, label, id_span(requests))

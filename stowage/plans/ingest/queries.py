@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.ingest import acknowledgements, activity, marks, requests, run_reports
+from stowage.plans.ledger import Ledger
 from stowage.plans.monitoring.logs import IS_PENDING_ERROR
+from stowage.plans.monitoring.status import company_progress
 from stowage.sources.dataset import read_table
 from stowage.sources.scratch import scratch_folder
 from stowage.sources.stored_table import StoredTable
@@ -23,8 +25,8 @@ log = logging.getLogger(__name__)
 def ingest_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append raw requests to the stored request log, once each, and return the log."""
     path = output_dir or scratch_folder(spark, "request-log")
-    request_log = activity.RequestLog(spark, path, Catalog.read(spark, data_dir)).create()
-    request_log.ingest(read_table(spark, data_dir, "api_requests"))
+    request_log = activity.RequestLog(spark, path).create()
+    request_log.ingest(read_table(spark, data_dir, "api_requests"), Catalog.read(spark, data_dir))
     return request_log.table.read()
 
 
@@ -33,8 +35,8 @@ def ingest_run_events(
 ) -> DataFrame:
     """Append loaders' valid run reports to the stored run log, once each, and return the log."""
     path = output_dir or scratch_folder(spark, "run-log")
-    run_log = run_reports.RunLog(spark, path, Catalog.read(spark, data_dir)).create()
-    run_log.ingest(read_table(spark, data_dir, "api_requests"))
+    run_log = run_reports.RunLog(spark, path).create()
+    run_log.ingest(read_table(spark, data_dir, "api_requests"), Catalog.read(spark, data_dir))
     return run_log.table.read()
 
 
@@ -111,3 +113,17 @@ def acknowledge_all_errors(
         .join(changed, "id", "left")
         .fillna({"was_changed": False})
     )
+
+
+def apply_queued_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Apply raw requests to the stored logs and catalog, and report on each company from those."""
+    ledger = Ledger(spark, output_dir or scratch_folder(spark, "ledger"))
+    ledger.publish(Catalog.read(spark, data_dir))
+    ledger.adopt_logs(
+        read_table(spark, data_dir, "activity_log"), read_table(spark, data_dir, "client_events")
+    )
+    ledger.apply(read_table(spark, data_dir, "api_requests"))
+    logs = ledger.activity_log.read(), ledger.client_events.read()
+    return company_progress(ledger.catalog(), *logs)

@@ -12,7 +12,7 @@ from stowage.operators.joins import lookup
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.catalog.tenants import resolve_identity
 from stowage.plans.ingest.requests import BY_REQUEST, id_span, run_reports
-from stowage.sources.scratch import materialize
+from stowage.sources.scratch import cached
 from stowage.sources.stored_table import StoredTable
 from stowage.sources.table import Receipt
 
@@ -78,10 +78,9 @@ def refused(judged: DataFrame) -> DataFrame:
 class RunLog:
     """A stored run log and its quarantine. Each holds a report once, however often it arrives."""
 
-    def __init__(self, spark: SparkSession, path: str, catalog: Catalog):
+    def __init__(self, spark: SparkSession, path: str):
         self.table = StoredTable(spark, f"{path}/table")
         self.quarantine = StoredTable(spark, f"{path}/quarantine")
-        self.catalog = catalog
 
     def create(self) -> RunLog:
         """Create the log and its quarantine unless they exist."""
@@ -89,9 +88,9 @@ class RunLog:
         self.quarantine.create(StructType.fromDDL(REFUSAL_COLUMNS), BY_REQUEST)
         return self
 
-    def ingest(self, requests: DataFrame, label: str | None = None) -> Receipt:
+    def ingest(self, requests: DataFrame, catalog: Catalog, label: str | None = None) -> Receipt:
         """Append the new reports among the requests, and quarantine those that are refused."""
-        judged = materialize(judge_reports(requests, self.catalog))
-        span = id_span(judged)
-        self.quarantine.insert_missing(refused(judged), label, span)
-        return self.table.insert_missing(accepted(judged), label, span)
+        span = id_span(requests)
+        with cached(judge_reports(requests, catalog)) as judged:
+            self.quarantine.insert_missing(refused(judged), label, span)
+            return self.table.insert_missing(accepted(judged), label, span)

@@ -2,45 +2,51 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from datetime import UTC, datetime
+from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.functions.times import instant
-from stowage.functions.watermarks import FIRST_WATERMARK, bind_watermark, normalize_watermark
-from stowage.operators.columns import canonicalize_columns
-from stowage.operators.encryption import SecretKey, decrypt_columns
+from stowage.functions.text import empty_to_null
+from stowage.functions.times import instant, iso_text
+from stowage.functions.watermarks import bind_watermark, is_incremental, normalize_watermark
+from stowage.operators.columns import synonyms_of
+from stowage.operators.encryption import SecretKey
 from stowage.operators.joins import lookup
+from stowage.operators.keys import ResolvedKey
+from stowage.plans.catalog.logins import with_source_login, with_warehouse_login
 from stowage.plans.catalog.model import SOURCE_CREDENTIALS, WAREHOUSE_CREDENTIALS, Catalog
-from stowage.plans.catalog.tasks import describe_tasks
-from stowage.plans.dealership import CHANGE_TIME, SYNONYMS
-from stowage.plans.loading.task_sources import ORIGIN, connection_problem
+from stowage.plans.dealership import NATURAL_KEYS, SYNONYMS
+from stowage.plans.loading.cycle_parts import (
+    CHANGED_AT,
+    COLUMNS,
+    IS_REREAD,
+    ORIGIN,
+    POSITION,
+    RESERVED,
+    TASK,
+    Changes,
+    Cycle,
+    Extract,
+    key_of,
+)
+from stowage.plans.loading.task_sources import connection_problem
 from stowage.sources import dbapi
 from stowage.sources.scratch import materialize
 from stowage.sources.stored_table import StoredTable
 
-# SQL that turns a cell's text back into a value, by the Python type that its source returned.
-_READERS = {
-    "bool": "boolean({})",
-    "int": "bigint({})",
-    "float": "double({})",
-    "Decimal": "CAST({} AS DECIMAL(38,10))",
-    "date": "date({})",
-    "datetime": "CAST({} AS TIMESTAMP_NTZ)",
-    "bytes": "unhex({})",
-    "bytearray": "unhex({})",
-    "memoryview": "unhex({})",
-}
+# No SQL warehouse has wider tables. It bounds what tenants' extracts can make a cycle collect.
+_MOST_COLUMNS = 4096
 
 
 class CatalogSqlRun:
     """Runs every task's table DDL, constraint DDL and extract, and lands the rows under `path`.
 
-    DDL runs once per warehouse, not once per task. If a table's DDL fails, so do its tasks. If a
-    constraint's fails, that is only reported: it usually means that the constraint already exists.
-    Extracts are spread over `connections` Spark tasks, each with one open cursor at a time.
+    DDL runs once per warehouse, not once per task, and not at all without `open_warehouse`. If a
+    table's DDL fails, so do its tasks. If a constraint's fails, that is only reported: it usually
+    means that the constraint already exists. Extracts are spread over `connections` Spark tasks,
+    each with one open cursor at a time.
 
     No credential is stored, and logins are blanked out of error messages.
     """
@@ -51,7 +57,7 @@ class CatalogSqlRun:
         path: str,
         key: SecretKey,
         open_source: dbapi.Connector = dbapi.connect,
-        open_warehouse: dbapi.Connector = dbapi.connect,
+        open_warehouse: dbapi.Connector | None = dbapi.connect,
         warehouse_type: str = "postgresql",
         connections: int | None = None,
     ):
@@ -63,137 +69,210 @@ class CatalogSqlRun:
         self.landed = StoredTable(spark, f"{path}/landed")
         self.outcomes = StoredTable(spark, f"{path}/outcomes")
 
-    def run(
-        self, catalog: Catalog, scope: str | None = None, token: str | None = None
-    ) -> DataFrame:
-        """Run the tasks of all tenants, or those served to a `token` of a `scope`.
+    def run(self, catalog: Catalog, tasks: DataFrame | None = None) -> DataFrame:
+        """Run all runnable tasks, or those whose `task_id` is in `tasks`.
 
-        Returns each task's `event_type`, `rows_extracted`, `columns`, `detail` (why it failed) and
-        `constraint_error`.
+        Returns each task's `event_type`, `rows_extracted`, `columns`, their `kinds`, `detail` (why
+        it failed), `constraint_error`, and the watermark that it extracted `since`, if it asked for
+        one.
         """
-        tasks = self._after_ddl(catalog, self._plan(catalog, scope, token))
-        queries = tasks.where("problem IS NULL").selectExpr("task_id AS id", "company_id", "sql")
-        sources = lookup(queries, catalog.companies, ["company_id"])
-        spread = sources.repartition(self.connections, "id")
-        logins = decrypt_columns(spread, SOURCE_CREDENTIALS, self.key).withColumn(
-            "login", _login("source", "company_id", F.col("source_type"), F.col("source_dsn"))
+        planned = self._after_ddl(catalog, self._plan(catalog, tasks))
+        queries = planned.where("problem IS NULL").selectExpr("task_id AS id", "company_id", "sql")
+        queries = with_source_login(
+            queries, catalog, self.key, lambda rows: rows.repartition(self.connections, "id")
         )
-        fetched = dbapi.run_queries(logins, self.open_source)
+        fetched = dbapi.run_queries(queries, self.open_source)
         self.landed.replace(fetched.withColumnRenamed("id", "task_id"))
 
-        ends = self.landed.read().where("cells IS NULL")
+        ends = self.landed.read().where("columns IS NOT NULL OR error IS NOT NULL")
         self.outcomes.replace(
-            tasks.join(ends, "task_id", "left").selectExpr(
-                "task_id",
-                "group_id",
-                "object_id",
+            planned.join(ends, "task_id", "left").selectExpr(
+                *("task_id", "group_id", "object_id"),
                 "if(problem IS NULL AND error IS NULL, 'ok', 'error') AS event_type",
                 "nvl(seq, 0) AS rows_extracted",
-                "columns",
+                *("columns", "kinds"),
                 "coalesce(problem, error, '') AS detail",
-                "constraint_error",
+                *("constraint_error", "since"),
             )
         )
         return self.outcomes.read()
 
-    def extracts(self, tasks: DataFrame) -> Iterator[DataFrame]:
-        """The landed rows of the given `task_id`s with their own columns and types, ready to load.
-
-        There is one DataFrame for each distinct list of columns. Rows also have the columns of
-        `tasks` and their `cursor_position`. Rows of a query that failed midway are left out.
-        """
-        landed = self.landed.read()
-        ends = landed.where("columns IS NOT NULL").join(tasks, "task_id")
-        shapes = (
-            ends.selectExpr("columns", "posexplode(kinds) AS (place, kind)")
-            .groupBy("columns", "place")
-            .agg(F.expr("if(min(kind) = max(kind), min(kind), NULL) AS kind"))
-            .groupBy("columns")
-            .agg(F.expr("sort_array(collect_list(struct(place, kind))) AS kinds"))
-        )
-        for columns, kinds in sorted(shapes.collect()):
-            alike = ends.where(F.col("columns") == F.lit(columns)).select(*tasks.columns)
-            cells = (
-                F.expr(_READERS.get(kind, "{}").format(f"cells[{place}]")).alias(columns[place])
-                for place, kind in kinds
-            )
-            rows = lookup(landed.where("cells IS NOT NULL"), materialize(alike), ["task_id"])
-            yield rows.select(*tasks.columns, F.col("seq").alias("cursor_position"), *cells)
-
-    def _plan(self, catalog: Catalog, scope: str | None, token: str | None) -> DataFrame:
+    def _plan(self, catalog: Catalog, chosen: DataFrame | None) -> DataFrame:
         """Each task's statements, and the `problem` with its connection settings, if any."""
-        tasks = describe_tasks(catalog.decrypted(self.key).tasks_served_to(scope, token))
+        tasks = catalog.decrypted(self.key).runnable_tasks
+        if chosen is not None:
+            tasks = tasks.join(chosen.select("task_id"), "task_id", "left_semi")
         is_unreadable = F.exists(F.array(*SOURCE_CREDENTIALS, *WAREHOUSE_CREDENTIALS), F.isnull)
         problem = F.coalesce(
             F.when(is_unreadable, "A credential can't be decrypted."), connection_problem()
         )
-        sql = bind_watermark(F.col("extract_sql"), normalize_watermark(F.col("last_run_at")))
-        owners = ("task_id", "company_id", "group_id", "object_id")
-        ddl = ("create_table_sql", "create_constraint_sql")
-        return materialize(tasks.select(*owners, *ddl, sql.alias("sql"), problem.alias("problem")))
+        sql, watermark = F.col("extract_sql"), F.col("last_run_at")
+        return materialize(
+            tasks.select(
+                *("task_id", "company_id", "group_id", "object_id"),
+                empty_to_null("create_table_sql").alias("table_sql"),
+                empty_to_null("create_constraint_sql").alias("constraint_sql"),
+                bind_watermark(sql, normalize_watermark(iso_text(watermark))).alias("sql"),
+                F.when(is_incremental(sql), watermark).alias("since"),
+                problem.alias("problem"),
+            )
+        )
 
     def _after_ddl(self, catalog: Catalog, tasks: DataFrame) -> DataFrame:
         """Run each warehouse's DDL, tables first, and add what went wrong to its tasks."""
-        scripts = (
+        if self.open_warehouse is None:
+            return tasks.withColumn("constraint_error", F.lit(None).cast("string"))
+
+        def in_turn(rows: DataFrame) -> DataFrame:
+            dealt = rows.repartition(self.connections, "group_id")
+            return dealt.sortWithinPartitions("group_id", "turn", "sql")
+
+        statements = (
             tasks.where("problem IS NULL")
-            .groupBy("group_id")
-            .agg(
-                F.array_union(
-                    F.sort_array(F.collect_set("create_table_sql")),
-                    F.sort_array(F.collect_set("create_constraint_sql")),
-                ).alias("statements")
-            )
-            .where("size(statements) > 0")
+            .selectExpr("group_id", "posexplode(array(table_sql, constraint_sql)) AS (turn, sql)")
+            .dropna()
+            .distinct()
+            .withColumn("id", F.xxhash64("group_id", "sql"))
         )
-        warehouses = lookup(scripts, catalog.groups, ["group_id"])
-        spread = warehouses.repartition(self.connections, "group_id")
-        logins = decrypt_columns(spread, WAREHOUSE_CREDENTIALS, self.key).withColumns(
-            {
-                "id": F.col("group_id"),
-                "login": _login("warehouse", "group_id", F.lit(self.warehouse_type), F.lit("")),
-            }
+        jobs = with_warehouse_login(statements, catalog, self.key, self.warehouse_type, in_turn)
+        results = dbapi.run_transactions(
+            jobs, lambda cursor, job: cursor.execute(job["sql"]), self.open_warehouse
         )
-        results = materialize(dbapi.run_statements(logins, self.open_warehouse))
+        errors = materialize(results.groupBy("id").agg(F.max("error").alias("error")))
         for kind in ("table", "constraint"):
-            errors = results.toDF("group_id", f"create_{kind}_sql", f"{kind}_error")
-            tasks = lookup(tasks, errors, ["group_id", f"create_{kind}_sql"], "left")
+            named = tasks.withColumn("id", F.xxhash64("group_id", f"{kind}_sql"))
+            tasks = lookup(named, errors.toDF("id", f"{kind}_error"), ["id"], "left").drop("id")
         return tasks.withColumn("problem", F.coalesce("problem", "table_error"))
 
 
 class DatabaseSource:
     """A `TaskSource` that gets a load cycle its rows by running the tasks' own SQL.
 
+    Tasks of one object may return different columns and types. Their rows are one extract of all
+    those columns, each in a type that holds every task's values unchanged.
+
     A task's new watermark is the latest change time among its rows. If they have no such column, it
-    is the UTC time at which the extracts began, so that changes made meanwhile are read again.
+    is the source's time at which the cycle began, so that changes made meanwhile are read again.
     """
 
-    order_by = ("cursor_position",)
+    progress = "last_run_at"
 
-    def __init__(self, run: CatalogSqlRun):
+    def __init__(self, run: CatalogSqlRun, changes: Changes = Changes()):
         self.run = run
-        self._began_at = FIRST_WATERMARK
-
-    def start(self, catalog: Catalog, scope: str | None, token: str | None) -> DataFrame:
-        """Run all served tasks' SQL and land their rows. A task whose SQL failed has a problem."""
-        self._began_at = datetime.now(UTC).replace(tzinfo=None)
-        outcomes = self.run.run(catalog, scope, token)
-        problems = outcomes.selectExpr("task_id", "nullif(detail, '') AS problem")
-        return catalog.runnable_tasks.join(problems, "task_id")
-
-    def extracts(self, kind: Row, tasks: DataFrame) -> Iterator[DataFrame]:
-        """The landed rows of one object's tasks, under their warehouse column names."""
-        for landed in self.run.extracts(tasks.select(*ORIGIN)):
-            rows = canonicalize_columns(landed, kind.destination, SYNONYMS)
-            times = [name.lower() for name, dtype in rows.dtypes if dtype == "timestamp_ntz"]
-            last_change = F.col(CHANGE_TIME) if CHANGE_TIME in times else instant(self._began_at)
-            yield rows.withColumn("last_change", last_change)
-
-
-def _login(prefix: str, owner: str, kind: Column, dsn: Column) -> Column:
-    settings = ("host", "port", "database", "username", "password")
-    return F.struct(
-        kind.alias("kind"),
-        dsn.alias("dsn"),
-        *(F.col(f"{prefix}_{name}").alias(name) for name in settings),
-        F.col(owner).alias("tenant_id"),
+        self.changes = changes
+
+    def start(self, cycle: Cycle, tasks: DataFrame) -> DataFrame:
+        """Run the tasks' SQL and land their rows. A task whose SQL failed has a problem."""
+        names = F.transform("columns", F.lower)
+        reserved = F.get(F.filter(names, lambda name: name.startswith(RESERVED)), 0)
+        refusal = F.concat(F.lit("A column's name is reserved for the loader: "), reserved)
+        is_stamped = F.array_contains(names, self.changes.column.lower())
+        began_at = instant(self.changes.local(cycle.at))
+        outcomes = self.run.run(cycle.catalog, tasks).select(
+            "task_id",
+            F.coalesce(empty_to_null("detail"), refusal).alias("problem"),
+            F.when(~is_stamped, began_at).alias("reached"),
+        )
+        return tasks.join(outcomes, "task_id")
+
+    def extract(
+        self, cycle: Cycle, kind: Row, tasks: DataFrame, stored_key: Sequence[str] | None
+    ) -> Extract | None:
+        """The landed rows of one object's tasks. Those that lack their table's key are problems."""
+        results = self.run.outcomes.read().where("rows_extracted > 0").select(
+            F.col("task_id").alias(TASK), _warehouse_names(kind).alias(COLUMNS), "kinds", "since"
+        )
+        shapes = materialize(results.join(tasks.select(*ORIGIN), TASK))
+        if (agreed := _agreed_key(kind, shapes, stored_key)) is None:
+            return None
+        key, has_key = agreed
+        problem = F.lit(f"The extract doesn't give the key {key.columns}.").alias("problem")
+        problems, shapes = shapes.where(~has_key).select(TASK, problem), shapes.where(has_key)
+
+        columns = _columns_of(shapes)
+        places = F.array(*(_places_of(column.name) for column in columns)).alias("places")
+        landed = self.run.landed.read().where("cells IS NOT NULL")
+        rows = lookup(
+            landed.selectExpr(f"task_id AS {TASK}", f"seq AS {POSITION}", "cells"),
+            shapes.select(*ORIGIN, COLUMNS, "since", places),
+            [TASK],
+        )
+        cells = {
+            column.name: F.coalesce(
+                *(F.get("cells", F.get(F.get("places", place), n)) for n in range(column.repeats))
+            )
+            for place, column in enumerate(columns)
+        }
+        kinds = (dbapi.roomy_kind(dbapi.common_kind(column.kinds)) for column in columns)
+        stamp = cells.get(self.changes.column.lower(), F.lit(None))
+        changed_at = dbapi.cell_value(stamp, "timestamp_ntz")
+        rows = rows.select(
+            *(dbapi.cell_value(cells[name], kind).alias(name) for name, kind in zip(cells, kinds)),
+            *(*ORIGIN, POSITION, COLUMNS),
+            changed_at.alias(CHANGED_AT),
+            (changed_at <= rows["since"]).eqNullSafe(True).alias(IS_REREAD),
+        )
+        partial = [column.name for column in columns if not column.is_everywhere]
+        return Extract(rows, key, partial, problems)
+
+
+def _warehouse_names(kind: Row) -> Column:
+    """A task's `columns`, lower-cased and with synonyms replaced."""
+    synonyms = synonyms_of(kind.destination, SYNONYMS)
+
+    def canonical(name: Column) -> Column:
+        known = (F.when(F.lower(name) == spelling, to) for spelling, to in synonyms.items())
+        return F.coalesce(*known, F.lower(name))
+
+    return F.transform("columns", canonical)
+
+
+def _places_of(name: str) -> Column:
+    """Where a task has the column of that name, from right to left."""
+    places = F.transform(COLUMNS, lambda own, place: F.when(own == name, place))
+    return F.reverse(F.array_compact(places))
+
+
+def _agreed_key(
+    kind: Row, shapes: DataFrame, stored_key: Sequence[str] | None
+) -> tuple[ResolvedKey, Column] | None:
+    """The stored key, or else the one that most tasks give, and whether a task gives it."""
+    named = [*(kind.upsert_keys or "").lower().split(","), *NATURAL_KEYS.get(kind.destination, ())]
+    usable = F.array_intersect(F.lit([name.strip() for name in named]), COLUMNS)
+    # One row comes back for each subset of the object's key names that some task has.
+    subsets = sorted(shapes.groupBy(usable).count().collect())
+    if not subsets:
+        return None
+    votes = Counter()
+    for subset, tasks in subsets:
+        votes[tuple(key_of(kind, subset).columns)] += tasks
+    wanted = max(votes, key=votes.get) if stored_key is None else tuple(map(str.lower, stored_key))
+    giving = [subset for subset, _ in subsets if set(key_of(kind, subset).columns) == set(wanted)]
+    if not giving:
+        raise ValueError(f"No extract gives the key {list(wanted)}.")
+    return key_of(kind, giving[0]), F.array_join(usable, ",").isin(*map(",".join, giving))
+
+
+def _columns_of(shapes: DataFrame) -> list[Row]:
+    """Each column that some task returns: its `name`, `kinds`, and most `repeats` within a task."""
+    columns = (
+        shapes.selectExpr(TASK, "kinds", f"posexplode({COLUMNS}) AS (place, name)")
+        .groupBy(TASK, "name")
+        .agg(
+            F.expr("collect_set(kinds[place]) AS kinds"),
+            F.expr("count(*) AS repeats"),
+            F.expr("min(place) AS place"),
+        )
+        .groupBy("name")
+        .agg(
+            F.expr("flatten(collect_set(kinds)) AS kinds"),
+            F.expr("max(repeats) AS repeats"),
+            F.expr("min(place) AS place"),
+            (F.count("*") == shapes.count()).alias("is_everywhere"),
+        )
+        .orderBy("place", "name")
+        .take(_MOST_COLUMNS + 1)
     )
+    if len(columns) > _MOST_COLUMNS:
+        raise ValueError(f"The extracts have more than {_MOST_COLUMNS} columns between them.")
+    return columns

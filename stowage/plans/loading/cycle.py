@@ -1,208 +1,284 @@
 """One cycle of the loader: run every task of the catalog, and report on each.
 
 Tasks are rows, not steps of a loop. All tasks of one object are extracted, cleaned and stored by
-the same Spark job, so the number of jobs follows the kinds of table and not the number of tenants.
+the same Spark jobs, so the number of jobs follows the kinds of table and not the number of tenants.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import replace
+from datetime import UTC, datetime
+from typing import Any
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.masking import redact
-from stowage.operators.cleaning import FULL_CLEANING, NUL_ONLY, clean_cells
-from stowage.operators.columns import canonicalize_columns, synonyms_of
-from stowage.operators.joins import union_all
-from stowage.operators.keys import ID, ResolvedKey
-from stowage.operators.merge import summarize_per_key
-from stowage.operators.schema import conform_types
+from stowage.functions.times import SECOND, instant, interval
+from stowage.operators.cleaning import FULL_CLEANING, clean_cells
+from stowage.operators.columns import quote
+from stowage.operators.constraints import Checks, first_failed
+from stowage.operators.joins import lookup, union_all
+from stowage.operators.keys import ID
+from stowage.operators.schema import align_to, type_checks
 from stowage.plans.catalog.model import Catalog, digest
-from stowage.plans.dealership import SYNONYMS
-from stowage.plans.loading.task_sources import ORIGIN, TaskSource, key_of
-from stowage.plans.security.redaction import TASK_SECRETS, describe_shared_failure
-from stowage.sources.scratch import materialize
+from stowage.plans.ledger import Ledger
+from stowage.plans.loading.cycle_parts import (
+    CHANGED_AT,
+    IS_REREAD,
+    OBJECT,
+    ORIGIN,
+    PLANNED,
+    POSITION,
+    RESERVED,
+    TASK,
+    Cycle,
+    Extract,
+    TaskSource,
+    Warehouse,
+)
+from stowage.plans.loading.isolation import store_isolating
+from stowage.plans.loading.parquet_warehouse import ParquetWarehouse
+from stowage.plans.security.redaction import TASK_SECRETS
+from stowage.sources.journal import Journal
 from stowage.sources.stored_table import StoredTable
-from stowage.sources.table import Layout
 
 log = logging.getLogger(__name__)
 
-_OBJECT = ("object_id", "destination", "upsert_keys")
-# What a load needs to know of a task. It gets written to scratch, so no credential is among it.
-_TASK = (*ORIGIN, *_OBJECT, "agency_id", "extract_sql", "last_run_at", "problem")
+_COUNTS = ("rows_extracted", "rows_loaded", "rows_refused")
 
 
 class LoadCycle:
-    """The warehouse under `path`: its tables, its tasks' watermarks and its run log.
+    """Loads a warehouse by the catalog, and keeps progress and events in the ledger at `path`.
 
-    A cycle stores each object's data, then the tasks' outcomes, then their watermarks, and last
+    A cycle lands its source's rows, stores each object's data, then the tasks' progress, and last
     their events. Until that is done, the next run takes up the same cycle and skips what is stored.
+    A task that fails leaves no rows, keeps its progress and fails no other task.
 
     Args:
         spark: the session.
-        path: the warehouse's folder.
+        path: the folder of the ledger, the quarantine and, by default, the warehouse.
         source: where rows come from: a `TableSource`, or a `DatabaseSource` for the tasks' own SQL.
-        parallel_loads: how many objects load at the same time.
+        warehouse: where they go: a `ParquetWarehouse`, or a `SqlWarehouse` for each group's own.
+        checks: the warehouse's constraints by destination. A task that would break one fails.
     """
 
-    def __init__(self, spark: SparkSession, path: str, source: TaskSource, parallel_loads: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        source: TaskSource,
+        warehouse: Warehouse | None = None,
+        checks: Mapping[str, Checks] | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.source = source
-        self.parallel_loads = parallel_loads
-        self.outcomes = StoredTable(spark, f"{path}/outcomes")
-        self.watermarks = StoredTable(spark, f"{path}/watermarks")
-        self.events = StoredTable(spark, f"{path}/client_events")
+        self.warehouse = warehouse or ParquetWarehouse(spark, f"{path}/objects")
+        self.checks = checks or {}
+        self.ledger = Ledger(spark, path)
+        self._opened = Journal(spark, f"{path}/cycles/opened")
+        self._finished = Journal(spark, f"{path}/cycles/finished")
 
-    def table(self, object_id: int) -> StoredTable:
-        """An object's table. Its `read_tenant(group_id)` is that group's table, read alone."""
-        return StoredTable(self.spark, f"{self.path}/objects/{object_id}")
+    def quarantine(self, object_id: int) -> StoredTable:
+        """An object's rows that didn't fit its table: `task_id`, `reason` and the `row` as JSON."""
+        return StoredTable(self.spark, f"{self.path}/quarantine/{object_id}")
 
     def run(
-        self, catalog: Catalog, scope: str | None = None, token: str | None = None
+        self,
+        catalog: Catalog,
+        scope: str | None = None,
+        token: str | None = None,
+        at: datetime | None = None,
+        due_only: bool = False,
     ) -> DataFrame:
         """Run the tasks of all tenants, or those served to a `token` of a `scope`.
 
+        `at` is the cycle's UTC time, by default now; a cycle of a given time is run only once. With
+        `due_only`, a task waits until its interval has passed since its last attempt.
+
         Returns each task's `event_type`, `rows_extracted`, `rows_loaded`, `watermark` and `detail`.
         """
-        label = self._open_cycle(f"{scope or 'all'}-{digest(token or '')[:12]}")
-        if not self.outcomes.receipt(label):
-            tasks = materialize(self._start(catalog, scope, token))
-            stored, failures = [], {}
-            for object_id, load in self._load_objects(tasks, label).items():
-                if error := load.exception():
-                    failures[object_id] = describe_shared_failure(error, catalog.runnable_tasks)
-                    log.warning("Object %d failed to load: %s", object_id, failures[object_id])
-                else:
-                    stored += load.result()
-            self.outcomes.append(_outcomes(tasks, stored, failures), label)
-
-        outcomes = self.outcomes.read_load(label)
-        advanced = outcomes.where("event_type = 'ok'").select("task_id", "watermark")
-        self.watermarks.create(advanced.schema, Layout(["task_id"])).upsert(advanced, label)
-        events = _run_events(outcomes, catalog.runnable_tasks, scope)
-        self.events.create(events.schema, Layout(generated_id=True)).append(events, label)
+        loader = f"{scope or 'all'}-{digest(token or '')[:12]}"
+        number = self._opened.last_number()
+        stopped = self._opened.get(str(number))
+        if stopped and stopped["label"] not in self._finished:
+            outcomes = self._finish(catalog, stopped)
+            if at is None and stopped["label"].startswith(loader):
+                return outcomes
+
+        moment = at or datetime.now(UTC).replace(tzinfo=None)
+        label = f"{loader}-{moment:%Y%m%dT%H%M%S%f}"
+        if finished := self._finished.get(label):
+            return self._finish(catalog, finished)
+        entry = {"label": label, "at": moment.isoformat(), "cuts_off": at is not None}
+        entry |= {"scope": scope, "folder": f"{label}-{uuid.uuid4().hex[:8]}"}
+
+        cycle = self._cycle(self.ledger.with_progress(catalog), entry)
+        tasks = cycle.catalog.tasks_served_to(scope, token)
+        if due_only:
+            waited = instant(moment) - F.col("attempted_at")
+            is_early = waited < interval(SECOND) * F.col("schedule_seconds")
+            tasks = tasks.where(~is_early.eqNullSafe(True))
+        tasks = tasks.withColumns({name: F.col(name.removeprefix(RESERVED)) for name in ORIGIN})
+        started = self.source.start(cycle, tasks)
+        cycle.store("tasks", started.select(*PLANNED, self.source.progress, "problem", "reached"))
+        self._opened.record(str(number + 1), entry)
+        return self._finish(catalog, entry)
+
+    def last_outcomes(self, catalog: Catalog) -> DataFrame | None:
+        """The outcomes of the last cycle, if there is one. A stopped one is finished first."""
+        last = self._opened.get(str(self._opened.last_number()))
+        return last and self._finish(catalog, last)
+
+    def _cycle(self, catalog: Catalog, entry: Mapping[str, Any]) -> Cycle:
+        folder, at = f"{self.path}/work/{entry['folder']}", datetime.fromisoformat(entry["at"])
+        return Cycle(catalog, entry["label"], folder, at, entry["cuts_off"])
+
+    def _finish(self, catalog: Catalog, entry: Mapping[str, Any]) -> DataFrame:
+        cycle = self._cycle(catalog, entry)
+        if (outcomes := cycle.stored("outcomes")) is None:
+            outcomes = cycle.store("outcomes", self._load_objects(cycle))
+        elif cycle.label in self._finished:
+            return outcomes
+        progress = outcomes.select("task_id", "watermark", instant(cycle.at))
+        progress = progress.toDF("id", self.source.progress, "attempted_at")
+        self.ledger.agency_task.upsert(progress, cycle.label)
+        self.ledger.log_runs(_run_events(outcomes, cycle, entry["scope"]), cycle.label)
+        self._finished.record(cycle.label, entry)
         return outcomes
 
-    def _open_cycle(self, loader: str) -> str:
-        """The label of the loader's first cycle that has not got as far as its events."""
-        finished = sum(load.label.startswith(loader) for load in self.events.loads())
-        return f"{loader}-cycle-{finished + 1}"
-
-    def _start(self, catalog: Catalog, scope: str | None, token: str | None) -> DataFrame:
-        """The cycle's tasks. A watermark that an earlier cycle stored overrides the catalog's."""
-        if not self.watermarks.exists():
-            tasks = self.source.start(catalog, scope, token).select(*_TASK)
-            return tasks.withColumn("loaded_through", F.lit(None).cast("timestamp_ntz"))
-        stored = self.watermarks.read().toDF("task_id", "loaded_through")
-        advanced = catalog.agency_task.join(stored.withColumnRenamed("task_id", "id"), "id", "left")
-        advanced = advanced.withColumn("last_run_at", F.coalesce("loaded_through", "last_run_at"))
-        tasks = self.source.start(replace(catalog, agency_task=advanced), scope, token)
-        return tasks.select(*_TASK).join(stored, "task_id", "left")
-
-    def _load_objects(self, tasks: DataFrame, label: str) -> dict[int, Future[list[DataFrame]]]:
+    def _load_objects(self, cycle: Cycle) -> DataFrame:
         """Load every object that has a task, each regardless of how the others fare."""
+        tasks = cycle.stored("tasks")
         runnable = tasks.where("problem IS NULL")
 
-        def load(kind: Row) -> list[DataFrame]:
+        def load(kind: Row) -> list[DataFrame | None]:
             own = runnable.where(F.col("object_id") == kind.object_id)
-            return [self._store(kind, rows, label) for rows in self.source.extracts(kind, own)]
+            try:
+                return self._load_object(cycle, kind, own)
+            except Exception as error:
+                problem = cycle.describe(error)
+                log.warning("Object %d failed to load: %s", kind.object_id, problem)
+                return [own.select(TASK, F.lit(problem).alias("problem"))]
 
         # One row comes back for each kind of table, however many tenants there are.
-        objects = runnable.select(*_OBJECT).distinct().collect()
-        in_session = inheritable_thread_target(self.spark)
-        with ThreadPoolExecutor(self.parallel_loads) as pool:
-            return {kind.object_id: pool.submit(in_session(load), kind) for kind in objects}
+        loads = cycle.in_parallel(load, runnable.select(*OBJECT).distinct().collect())
+        tallies = [tally for tallies in loads for tally in tallies if tally is not None]
+        return _outcomes(tasks, tallies, self.source.progress)
 
-    def _store(self, kind: Row, extract: DataFrame, cycle: str) -> DataFrame:
-        """Store an extract's rows, each with the number and last change of those it stands for.
+    def _load_object(self, cycle: Cycle, kind: Row, tasks: DataFrame) -> list[DataFrame | None]:
+        """Load one object. Returns tallies of each task's counts, last change and problem."""
+        extract = self.source.extract(cycle, kind, tasks, self.warehouse.stored_key(kind))
+        if extract is None:
+            return []
+        if unmatched := extract.key.unmatched:
+            log.warning("Object %d: no column matches the keys %s", kind.object_id, unmatched)
+        extract, refused = self._fitted(cycle, kind, _cleaned(extract))
 
-        Outcomes are added up from those stored columns. So a watermark describes exactly what was
-        loaded, even if the cycle is resumed after the source has moved on.
-        """
-        key = key_of(kind, [name for name in extract.columns if name not in ORIGIN])
-        if key.unmatched:
-            log.warning("Object %d: no column matches the keys %s", kind.object_id, key.unmatched)
-        rows = _cleaned(extract, kind.destination, key)
-        layout = Layout(
-            keys=["group_id", *key.columns] if key.columns else [],
-            generated_id=ID not in map(str.lower, rows.columns),
-            order_by=["company_id", "task_id"],
-            tenant="group_id",
-            shards=self.spark.sparkContext.defaultParallelism,
-        )
-        table, label = self.table(kind.object_id), f"{cycle}-{digest(str(extract.columns))[:12]}"
-        if key.columns:
-            totals = {"source_rows": F.count("*"), "last_change": F.max("last_change")}
-            # Sorting is quickest when the first column varies most, and keys end in that one.
-            per_task = [*reversed(key.columns), "task_id"]
-            rows = summarize_per_key(rows, per_task, self.source.order_by, totals)
-            table.create(rows.schema, layout).upsert(rows, label)
-        else:
-            rows = rows.selectExpr("*", "1L AS source_rows")
-            table.create(rows.schema, layout).append(rows, label)
-        return table.read_load(label).select("task_id", "source_rows", "last_change")
-
-
-def _cleaned(source: DataFrame, destination: str, key: ResolvedKey) -> DataFrame:
-    """The source in warehouse form. Key columns stay as the source sent them, but for NUL."""
-    in_key = {name.lower() for name in key.columns}
-    synonyms = {
-        spelling: name
-        for spelling, name in synonyms_of(destination, SYNONYMS).items()
-        if in_key.isdisjoint([spelling, name])
+        tally = _tally(extract)
+        if checks := self.checks.get(kind.destination):
+            tally = _checked_tally(cycle, f"object-{kind.object_id}", tasks, extract, checks)
+            passed = tally.where("problem IS NULL").select(TASK)
+            extract = replace(extract, rows=lookup(extract.rows, passed, [TASK]))
+        return [extract.problems, refused, tally, self.warehouse.load(cycle, kind, tasks, extract)]
+
+    def _fitted(
+        self, cycle: Cycle, kind: Row, extract: Extract
+    ) -> tuple[Extract, DataFrame | None]:
+        """The rows in their table's types, and a tally of those that went to quarantine instead."""
+        schema, required = self.warehouse.target(kind, extract)
+        rows, tally = extract.rows, None
+        if checks := required | type_checks(extract.schema, schema):
+            reason = first_failed(checks)
+            rows, misfits = rows.where(reason.isNull()), rows.where(reason.isNotNull())
+            cells = F.to_json(F.struct(*map(quote, extract.schema.names)))
+            set_aside = misfits.select(TASK, reason, cells).toDF("task_id", "reason", "row")
+            self.quarantine(kind.object_id).append(set_aside, cycle.label)
+            tally = misfits.selectExpr(TASK, CHANGED_AT, "1L rows_extracted", "1L rows_refused")
+        return replace(extract, rows=align_to(rows, schema)), tally
+
+
+def _cleaned(extract: Extract) -> Extract:
+    """The rows as a table takes them. Without a key to absorb them, rows read before go."""
+    rows = extract.rows if extract.key.columns else extract.rows.where(~F.col(IS_REREAD))
+    rows = rows.drop(IS_REREAD, *([ID] if extract.key.drops_source_id else []))
+    return replace(extract, rows=clean_cells(rows, FULL_CLEANING, extract.schema.names))
+
+
+def _tally(extract: Extract, checks: Checks | None = None) -> DataFrame:
+    """A row for each row that a task loads: how many it stands for, and which check it breaks."""
+    broken = F.concat(F.lit("The warehouse refuses a row: "), first_failed(checks or {}))
+    if not extract.key.columns:
+        ones = (F.lit(1).cast("long").alias(name) for name in ("rows_extracted", "rows_loaded"))
+        return extract.rows.select(TASK, CHANGED_AT, *ones, broken.alias("problem"))
+    totals = {
+        CHANGED_AT: F.max(CHANGED_AT),
+        "rows_extracted": F.count("*"),
+        "rows_loaded": F.lit(1).cast("long"),
+        "problem": F.max_by(broken, POSITION) if checks else broken,
     }
-    rows = source.drop(ID) if key.drops_source_id else source
-    rows = canonicalize_columns(rows, destination, {destination: synonyms})
-    rows = clean_cells(rows, FULL_CLEANING, set(rows.columns) - set(key.columns))
-    return conform_types(clean_cells(rows, NUL_ONLY, key.columns), "money", keep=key.columns)
+    keys = (F.col(quote(key)).alias(f"_key_{n}") for n, key in enumerate(extract.key.columns))
+    per_key = extract.rows.groupBy(TASK, *keys)
+    return per_key.agg(*(total.alias(name) for name, total in totals.items())).select(TASK, *totals)
 
 
-def _outcomes(
-    tasks: DataFrame, stored: Sequence[DataFrame], failures: Mapping[int, str]
+def _checked_tally(
+    cycle: Cycle, step: str, tasks: DataFrame, extract: Extract, checks: Checks
 ) -> DataFrame:
-    idle = tasks.selectExpr(
-        "task_id", "bigint(NULL) AS source_rows", "CAST(NULL AS TIMESTAMP_NTZ) AS last_change"
+    """Each task's totals and problem, stored before any row is so that a restart agrees."""
+
+    def totals_of(chosen: Column) -> DataFrame:
+        return _per_task([_tally(replace(extract, rows=extract.rows.where(chosen)), checks)])
+
+    if (stored := cycle.stored(step)) is not None:
+        return stored
+    attempt = f"{step}-{uuid.uuid4().hex}"
+    failed = tasks.select(TASK, store_isolating(cycle, attempt, tasks, totals_of).alias("problem"))
+    totals = cycle.stored(attempt)
+    return cycle.store(step, failed if totals is None else _per_task([failed, totals]))
+
+
+def _per_task(tallies: Sequence[DataFrame]) -> DataFrame:
+    rows = union_all(tallies)
+    others = (name for name in rows.columns if name != TASK)
+    return rows.groupBy(TASK).agg(
+        *((F.sum if name in _COUNTS else F.max)(name).alias(name) for name in others)
     )
-    totals = (
-        union_all([idle, *stored])
-        .groupBy("task_id")
-        .agg(
-            F.zeroifnull(F.sum("source_rows")).alias("rows_extracted"),
-            F.count("source_rows").alias("rows_loaded"),
-            F.max("last_change").alias("last_change"),
-        )
+
+
+def _outcomes(tasks: DataFrame, tallies: Sequence[DataFrame], progress: str) -> DataFrame:
+    idle = tasks.select(
+        *(TASK, "destination", progress, "problem", "reached"),
+        F.lit(None).cast(tasks.schema[progress].dataType).alias(CHANGED_AT),
+        *(F.lit(0).cast("long").alias(name) for name in _COUNTS),
     )
-    failed = [F.when(F.col("object_id") == object_id, why) for object_id, why in failures.items()]
-    problem = F.coalesce("problem", *failed)
-    summary = F.format_string("%d rows loaded into %s", "rows_loaded", "destination")
-    return tasks.join(totals, "task_id").select(
-        "task_id",
-        F.when(problem.isNull(), "ok").otherwise("error").alias("event_type"),
+    is_ok = F.isnull("problem")
+    summary = F.concat_ws(
+        ", ",
+        F.format_string("%d rows loaded into %s", "rows_loaded", "destination"),
+        F.when(F.col("rows_refused") > 0, F.format_string("%d quarantined", "rows_refused")),
+    )
+    return _per_task([idle, *tallies]).select(
+        F.col(TASK).alias("task_id"),
+        F.when(is_ok, "ok").otherwise("error").alias("event_type"),
         "rows_extracted",
-        "rows_loaded",
-        F.coalesce("last_change", "last_run_at").alias("watermark"),
-        F.coalesce(problem, summary).alias("detail"),
+        F.when(is_ok, F.col("rows_loaded")).otherwise(0).alias("rows_loaded"),
+        F.coalesce(F.when(is_ok, F.coalesce("reached", CHANGED_AT)), progress).alias("watermark"),
+        F.coalesce("problem", summary).alias("detail"),
     )
 
 
-def _run_events(outcomes: DataFrame, tasks: DataFrame, scope: str | None) -> DataFrame:
+def _run_events(outcomes: DataFrame, cycle: Cycle, scope: str | None) -> DataFrame:
     """Outcomes as rows of the run log, so that every monitoring report can read them."""
-    events = outcomes.join(tasks, "task_id").withColumn("detail", redact("detail", TASK_SECRETS))
-    return events.selectExpr(
-        "convert_timezone('UTC', localtimestamp()) AS created_at",
-        f"nvl({scope or 'company'}_token, '') AS token",
-        "group_name",
-        "company_name",
-        "config_id",
-        "task_name",
-        "event_type",
-        "detail",
+    return outcomes.join(cycle.catalog.runnable_tasks, "task_id").select(
+        instant(cycle.at).alias("created_at"),
+        F.expr(f"nvl({scope or 'company'}_token, '') AS token"),
+        *("group_name", "company_name", "config_id", "task_name", "event_type"),
+        redact("detail", TASK_SECRETS).alias("detail"),
         "rows_loaded",
-        "if(event_type = 'ok', 1, 0) AS is_acknowledged",
+        F.expr("if(event_type = 'ok', 1, 0) AS is_acknowledged"),
     )

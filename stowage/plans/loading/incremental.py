@@ -2,43 +2,74 @@
 
 from __future__ import annotations
 
-from itertools import takewhile
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stowage.functions.times import instant
 from stowage.functions.watermarks import FIRST_WATERMARK, extract_start, is_incremental
-from stowage.operators.joins import lookup
+from stowage.operators.columns import quote
+from stowage.operators.joins import lookup, union_all
 from stowage.plans.dealership import AGENCY, BATCH, CHANGE_TIME
+from stowage.plans.loading.cycle_parts import AGENCY_ID, TASK
 from stowage.plans.loading.spec import LoadSpec
 from stowage.plans.loading.sync import LoadReport, TableSync, batch_label, batch_numbers
+from stowage.sources.scratch import materialize
 from stowage.sources.stored_table import StoredTable
 
+SINCE = "_since"
+_START = "_start"
+# Up to so many agencies are named to a scan one by one.
+_NAMED_AGENCIES = 256
 
-def extract_for_tasks(
-    source: DataFrame, tasks: DataFrame, *carried: str, reread_boundary: bool = True
-) -> DataFrame:
-    """For all tasks in one scan, their agency's source rows since their `last_run_at`.
 
-    Rows get `task_id`, `is_full` and the `carried` columns of their task. A task whose SQL has no
-    placeholder gets all of its agency's rows.
+def reading_since() -> Column:
+    """`SINCE`: a task's watermark; null if its SQL has no placeholder and so reads all rows."""
+    watermark = F.coalesce("last_run_at", instant(FIRST_WATERMARK))
+    return F.when(is_incremental(F.col("extract_sql")), watermark).alias(SINCE)
 
-    Rows stamped exactly at the watermark may have been committed after the last run read them, so
-    they are read again. Turn `reread_boundary` off for tables without a key, which would keep both.
+
+def of_agencies(source: DataFrame, tasks: DataFrame, others: DataFrame | None = None) -> DataFrame:
+    """The source with a filter that lets a scan skip agencies (`AGENCY_ID`) that no task asks for.
+
+    Agencies that only have tasks among `others` are named too, so that their rows are not touched.
     """
-    bounds = tasks.select(
-        F.col("agency_id").alias(AGENCY),
-        "task_id",
-        (~is_incremental(F.col("extract_sql"))).alias("is_full"),
-        extract_start(F.col("last_run_at")).alias("_start"),
-        *carried,
-    )
-    comparison = ">=" if reread_boundary else ">"
-    return (
-        lookup(source, bounds, [AGENCY])
-        .where(f"is_full OR {CHANGE_TIME} {comparison} _start")
-        .drop("_start")
+
+    def named(rows: DataFrame) -> list[int]:
+        return [agency for (agency,) in rows.distinct().take(_NAMED_AGENCIES + 1)]
+
+    least, greatest, count = tasks.agg(F.min(AGENCY_ID), F.max(AGENCY_ID), F.count("*")).first()
+    wanted, agency = tasks.select(AGENCY_ID), F.col(AGENCY)
+    if count <= _NAMED_AGENCIES:
+        return source.where(agency.isin([own for (own,) in wanted.collect()]))
+    shunned = [] if others is None else named(others.select(AGENCY_ID).subtract(wanted))
+    return source.where(agency.between(least, greatest) & ~agency.isin(shunned))
+
+
+def changes_for_tasks(source: DataFrame, tasks: DataFrame, change_time: str) -> DataFrame:
+    """For all tasks in one scan, the rows of their `AGENCY_ID` from `SINCE` on, with their columns.
+
+    Rows stamped within the watermark's own millisecond may have been committed after the last run
+    read them, so they are read again. The scan is told the earliest time that any task asks for.
+    """
+    changed_at = F.col(quote(change_time))
+    start = F.when(F.isnotnull(SINCE), extract_start(F.col(SINCE)))
+    bounds = tasks.select("*", F.col(AGENCY_ID).alias(AGENCY), start.alias(_START))
+    reach = bounds.agg(F.min(_START).cast("string"), F.bool_or(F.isnull(_START)))
+    earliest, is_full = reach.first()
+    if earliest and not is_full:
+        source = source.where(changed_at >= instant(datetime.fromisoformat(earliest)))
+    is_wanted = F.isnull(_START) | (changed_at >= F.col(_START))
+    return lookup(source, bounds, [AGENCY]).where(is_wanted).drop(_START)
+
+
+def extract_for_tasks(source: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The rows that each of the catalog's tasks would extract, with its `task_id` and `is_full`."""
+    bounds = tasks.select("agency_id", "task_id", reading_since()).toDF(AGENCY_ID, TASK, SINCE)
+    rows = changes_for_tasks(of_agencies(source, bounds), bounds, CHANGE_TIME)
+    return rows.select(
+        *map(quote, source.columns), F.col(TASK).alias("task_id"), F.isnull(SINCE).alias("is_full")
     )
 
 
@@ -74,16 +105,14 @@ class IncrementalSync:
     def run(self, source: DataFrame, label: str) -> LoadReport:
         """Load the source's rows that are stamped at or after their stored watermark."""
         by, changed_at = self.source_column, F.col(self.change_time)
-        stamped = source.where(changed_at >= instant(FIRST_WATERMARK))
-        changed, stamps = stamped, stamped.select(by, changed_at.alias("watermark"))
+        changed, stamps = source.where(changed_at >= instant(FIRST_WATERMARK)), []
         # A run that is taken up again starts from the same watermarks as it did the first time.
-        if earlier := list(takewhile(lambda load: load.label != label, self.watermarks.loads())):
-            stored = self.watermarks.read(through=earlier[-1].label)
+        if earlier := self.watermarks.load_before(label):
+            stamps.append(self.watermarks.read(through=earlier.label))
             is_behind = changed_at < F.col("watermark")
-            changed = lookup(stamped, stored, [by], "left").where(~is_behind.eqNullSafe(True))
-            stamps = stamps.union(stored)
-        # Rows behind a watermark can't raise it, so the stamps need not be filtered as well.
-        advanced = stamps.groupBy(by).agg(F.max("watermark").alias("watermark"))
-        return self.sync.load(
-            changed.drop("watermark"), label, lambda: self.watermarks.replace(advanced, label)
-        )
+            changed = lookup(changed, stamps[0], [by], "left").where(~is_behind.eqNullSafe(True))
+        # The source is read once, so the data, its counts and the watermarks are of the same rows.
+        changed = materialize(changed.drop("watermark"))
+        stamps.append(changed.select(by, changed_at.alias("watermark")))
+        advanced = union_all(stamps).groupBy(by).agg(F.max("watermark").alias("watermark"))
+        return self.sync.load(changed, label, lambda: self.watermarks.replace(advanced, label))

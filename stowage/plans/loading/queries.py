@@ -7,34 +7,51 @@ the same `output_dir`, a load goes on from what is stored there.
 from __future__ import annotations
 
 from dataclasses import replace
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stowage import sample
 from stowage.functions.text import strip_nul
+from stowage.functions.times import instant
 from stowage.operators.joins import lookup, union_all
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.dealership import (
+    AGENCY,
     BATCH,
     CHANGE_TIME,
+    CONSTRAINTS,
     CURSOR,
     INVOICE_KEY,
     ORDER_KEY,
     read_extract,
     read_extracts,
+    read_sources,
 )
+from stowage.plans.ledger import Ledger
 from stowage.plans.loading import consolidation, tables
 from stowage.plans.loading.backfill import Backfill
 from stowage.plans.loading.cycle import LoadCycle
+from stowage.plans.loading.cycle_parts import GROUP, Changes
 from stowage.plans.loading.incremental import IncrementalSync, extract_for_tasks
 from stowage.plans.loading.spec import LoadSpec
+from stowage.plans.loading.sql_warehouse import EmbeddedWarehouse, SqlWarehouse
 from stowage.plans.loading.sync import TableSync, batch_label, batch_numbers
-from stowage.plans.loading.task_sources import TableSource
+from stowage.plans.loading.task_sources import BatchSource, TableSource
 from stowage.sources.jdbc import Database
 from stowage.sources.jdbc_table import JdbcTable
 from stowage.sources.scratch import scratch_folder
 from stowage.sources.stored_table import StoredTable
 
+_BATCH_RUNS = """
+    batch_no INT, task_id BIGINT, event_type STRING, rows_loaded BIGINT, loaded_through INT,
+    table_rows BIGINT"""
+_WAREHOUSE_COLUMNS = """
+    seq BIGINT, idagency BIGINT, ndclientdms STRING, order_no BIGINT, invoice_no STRING,
+    amount DECIMAL(20,6), total DECIMAL(20,6), modified_at TIMESTAMP_NTZ"""
+
 
 def sync_table(extracts: DataFrame, spec: LoadSpec, output_dir: str | None = None) -> DataFrame:
     """Load all batches of any extract by the given settings, and return the table."""
@@ -163,6 +180,80 @@ def run_load_cycle(
     return cycle.run(Catalog.read(spark, data_dir), scope, token).drop("detail")
 
 
+def run_due_cycles(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = sample.AS_OF,
+    cycles: int = 4,
+    every: timedelta = timedelta(hours=8),
+    changes: Changes = Changes(),
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Fill empty warehouses by cycles up to `as_of` that run only due tasks, and list the runs."""
+    path = output_dir or scratch_folder(spark, "warehouse")
+    catalog = Catalog.read(spark, data_dir)
+    never_run = catalog.agency_task.drop("last_run_at")
+    Ledger(spark, path).publish(replace(catalog, agency_task=never_run))
+    source = TableSource(read_sources(spark, data_dir), changes, check_connections=False)
+
+    def run(at: datetime) -> DataFrame:
+        cycle = LoadCycle(spark, path, source)
+        outcomes = cycle.run(cycle.ledger.catalog(), at=at, due_only=True)
+        return outcomes.select(instant(at).alias("cycle_at"), "*").drop("event_type", "detail")
+
+    return union_all(run(as_of - every * before) for before in reversed(range(cycles)))
+
+
+def isolate_failed_loads(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Load workshop orders batch by batch, failing only the tasks whose rows break a constraint."""
+    path = output_dir or scratch_folder(spark, "warehouse")
+    catalog, orders = Catalog.read(spark, data_dir), read_extract(spark, data_dir, "services")
+    owners = catalog.task_lineage.selectExpr("task_id", "group_id", "object_id", "agency_id")
+    objects = catalog.objects.where("destination = 'services'").select("object_id").collect()
+    no_counts = owners.drop("task_id").withColumn("count", F.lit(0).cast("long")).limit(0)
+
+    def run(number: int) -> DataFrame:
+        source = BatchSource({"services": orders}, number, keys={"services": ORDER_KEY})
+        cycle = LoadCycle(spark, path, source, checks=CONSTRAINTS)
+        outcomes = cycle.run(catalog).join(owners, "task_id")
+        counts = (
+            table.read().groupBy(GROUP, F.lit(kind.object_id).cast("long"), AGENCY).count()
+            for kind in objects
+            if (table := cycle.warehouse.table(kind.object_id)).exists()
+        )
+        stored = reduce(DataFrame.union, counts, no_counts)
+        return outcomes.join(stored, owners.columns[1:], "left").selectExpr(
+            f"int({number}) AS {BATCH}",
+            *("task_id", "event_type", "rows_loaded"),
+            "watermark AS loaded_through",
+            "nvl(count, 0) AS table_rows",
+        )
+
+    runs = [run(number) for number in batch_numbers(orders)]
+    return union_all(runs) if runs else spark.createDataFrame([], _BATCH_RUNS)
+
+
+def load_group_warehouses(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: SqlWarehouse | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load all extracts into each group's SQL database, by default embedded, and read them back."""
+    path = output_dir or scratch_folder(spark, "warehouse")
+    warehouse = warehouse or EmbeddedWarehouse(f"{path}/databases")
+    catalog = Catalog.read(spark, data_dir)
+    source = TableSource(read_extracts(spark, data_dir), check_connections=False, in_full=True)
+    cycle = LoadCycle(spark, path, source, warehouse)
+    # Running in full again would append the keyless tables' rows a second time.
+    if (outcomes := cycle.last_outcomes(catalog)) is None:
+        outcomes = cycle.run(catalog)
+    loaded = outcomes.where("event_type = 'ok'").join(catalog.task_lineage, "task_id")
+    return warehouse.read(catalog, loaded, _WAREHOUSE_COLUMNS)
+
+
 def load_into_database(
     spark: SparkSession,
     data_dir: str,

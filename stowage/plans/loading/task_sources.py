@@ -1,78 +1,156 @@
-"""Where a load cycle gets its tasks' rows from."""
+"""Load cycles from tables that hold the extracted rows of all agencies."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from typing import Protocol
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stowage.functions.text import is_filled
-from stowage.operators.keys import ResolvedKey, resolve_key
-from stowage.plans.catalog.model import SOURCE_TYPES, Catalog
-from stowage.plans.dealership import CHANGE_TIME, LOAD_ORDER, NATURAL_KEYS
-from stowage.plans.loading.incremental import extract_for_tasks
-
-ORIGIN = ("task_id", "group_id", "company_id")
-
-
-class TaskSource(Protocol):
-    """Extracts the rows of many tasks at once."""
-
-    order_by: Sequence[str]
-    """The columns that give the order of one task's rows."""
-
-    def start(self, catalog: Catalog, scope: str | None, token: str | None) -> DataFrame:
-        """The served tasks that this source covers, each with its `problem`, or null."""
-
-    def extracts(self, kind: Row, tasks: DataFrame) -> Iterable[DataFrame]:
-        """The rows of one object's tasks: a DataFrame for each set of columns that they return.
-
-        Rows also have the `ORIGIN` columns, and in `last_change` the watermark that they justify.
-        On a key clash the later DataFrame wins, and within one the later task.
-        """
+from stowage.functions.text import is_filled, strip
+from stowage.functions.times import instant
+from stowage.operators.columns import canonicalize_columns, quote
+from stowage.operators.joins import lookup
+from stowage.operators.keys import resolve_key
+from stowage.plans.catalog.model import DEFAULT_SOURCE_TYPE, SOURCE_TYPES
+from stowage.plans.dealership import AGENCY, BATCH, LOAD_ORDER, SYNONYMS
+from stowage.plans.loading.cycle_parts import (
+    AGENCY_ID,
+    CHANGED_AT,
+    IS_REREAD,
+    ORIGIN,
+    PLANNED,
+    POSITION,
+    RESERVED,
+    Changes,
+    Cycle,
+    Extract,
+    key_of,
+)
+from stowage.plans.loading.incremental import SINCE, changes_for_tasks, of_agencies, reading_since
+from stowage.plans.loading.isolation import store_isolating
+from stowage.sources.scratch import materialize
+
+_OBJECT = "_object_id"
+_BEFORE_ALL_BATCHES = -(2**31)
 
 
 class TableSource:
-    """A `TaskSource` over tables that hold the rows of all agencies, by lower-case destination."""
-
-    order_by = LOAD_ORDER
-
-    def __init__(self, tables: Mapping[str, DataFrame]):
+    """A `TaskSource` that gives each task its agency's rows that changed since its watermark.
+
+    Each table is scanned once per cycle, and only within the agencies and times that tasks ask for.
+
+    Args:
+        tables: the rows of all agencies, by lower-case destination.
+        changes: how the rows are stamped.
+        keys: key columns by destination, in place of the catalog's.
+        check_connections: whether a task with unusable connection settings fails.
+        in_full: whether every task gets all of its agency's rows, whatever its watermark.
+    """
+
+    progress = "last_run_at"
+
+    def __init__(
+        self,
+        tables: Mapping[str, DataFrame],
+        changes: Changes = Changes(),
+        keys: Mapping[str, Sequence[str]] | None = None,
+        check_connections: bool = True,
+        in_full: bool = False,
+    ):
+        names = (name for table in tables.values() for name in table.columns)
+        if reserved := [name for name in names if name.startswith(RESERVED)]:
+            raise ValueError(f"The column names {reserved} are reserved for the loader.")
         self.tables = tables
-
-    def start(self, catalog: Catalog, scope: str | None, token: str | None) -> DataFrame:
-        """The served tasks whose destination has a table here."""
-        served = catalog.tasks_served_to(scope, token).withColumn("problem", connection_problem())
-        return served.where(F.col("destination").isin(*self.tables))
-
-    def extracts(self, kind: Row, tasks: DataFrame) -> Iterable[DataFrame]:
-        """Each task's share of its destination's table."""
-        table = self.tables[kind.destination]
-        is_keyed = bool(key_of(kind, table.columns).columns)
-        carried = ("group_id", "company_id", "loaded_through")
-        rows = extract_for_tasks(table, tasks, *carried, reread_boundary=is_keyed)
-        if not is_keyed:
-            # Extracts start at a whole millisecond, which may lie before the last row appended.
-            rows = rows.where(f"is_full OR ({CHANGE_TIME} > loaded_through) IS NOT FALSE")
-        rows = rows.drop("is_full", "loaded_through")
-        return [rows.withColumn("last_change", F.col(CHANGE_TIME))]
+        self.changes = changes
+        self.keys = keys or {}
+        self.check_connections = check_connections
+        self.in_full = in_full
+
+    def start(self, cycle: Cycle, tasks: DataFrame) -> DataFrame:
+        """Land the rows of the tasks whose destination has a table here."""
+        unusable = connection_problem() if self.check_connections else F.lit(None).cast("string")
+        covered = tasks.where(F.col("destination").isin(*self.tables))
+        since = F.when(F.lit(not self.in_full), reading_since()).alias(SINCE)
+        planned = covered.select(*PLANNED, self.progress, since, unusable.alias("problem"))
+        tasks = materialize(planned)
+
+        def land(destination: str) -> Column:
+            is_own = F.col("destination") == destination
+            own = tasks.where(is_own & F.isnull("problem")).withColumnRenamed("object_id", _OBJECT)
+            table = canonicalize_columns(self.tables[destination], destination, SYNONYMS)
+            table = table.withColumn(POSITION, F.struct(*LOAD_ORDER))
+            problem = store_isolating(
+                cycle,
+                f"landed-{destination}",
+                own,
+                lambda chosen: self._rows(cycle, table, own.where(chosen), own.where(~chosen)),
+                _OBJECT,
+            )
+            return F.when(is_own, problem)
+
+        problem = F.coalesce("problem", *cycle.in_parallel(land, self.tables))
+        return tasks.withColumns({"problem": problem, "reached": self._reached()})
+
+    def extract(
+        self, cycle: Cycle, kind: Row, tasks: DataFrame, stored_key: Sequence[str] | None
+    ) -> Extract:
+        """The object's share of its destination's landed rows."""
+        landed = cycle.stored(f"landed-{kind.destination}")
+        rows = landed.where(F.col(_OBJECT) == kind.object_id).drop(_OBJECT)
+        if kind.destination in self.keys:
+            return Extract(rows, resolve_key(rows.columns, self.keys[kind.destination]))
+        return Extract(rows, key_of(kind, rows.columns))
+
+    def _rows(
+        self, cycle: Cycle, table: DataFrame, tasks: DataFrame, others: DataFrame
+    ) -> DataFrame:
+        changed_at = F.col(quote(self.changes.column))
+        if cycle.cuts_off:
+            is_later = changed_at > instant(self.changes.local(cycle.at))
+            table = table.where(changed_at.isNull() | ~is_later)
+        bounds = tasks.select(*ORIGIN, _OBJECT, SINCE)
+        rows = changes_for_tasks(of_agencies(table, tasks, others), bounds, self.changes.column)
+        is_reread = (changed_at <= F.col(SINCE)).eqNullSafe(True)
+        return rows.withColumns({CHANGED_AT: changed_at, IS_REREAD: is_reread}).drop(SINCE)
+
+    def _reached(self) -> Column:
+        return F.lit(None).cast("timestamp_ntz")
+
+
+class BatchSource(TableSource):
+    """A `TaskSource` that gives each task the batches up to `batch` that it hasn't loaded yet."""
+
+    progress = "loaded_through"
+
+    def __init__(
+        self, tables: Mapping[str, DataFrame], batch: int, keys: Mapping[str, Sequence[str]]
+    ):
+        super().__init__(tables, keys=keys, check_connections=False)
+        self.batch = batch
+
+    def _rows(
+        self, cycle: Cycle, table: DataFrame, tasks: DataFrame, others: DataFrame
+    ) -> DataFrame:
+        batch, since = F.col(BATCH), F.coalesce("loaded_through", F.lit(_BEFORE_ALL_BATCHES))
+        (oldest,) = tasks.agg(F.min(since)).first()
+        arrived = of_agencies(table, tasks, others).where((batch > oldest) & (batch <= self.batch))
+        bounds = tasks.select(*ORIGIN, _OBJECT, F.col(AGENCY_ID).alias(AGENCY), since.alias(SINCE))
+        rows = lookup(arrived, bounds, [AGENCY]).where(batch > F.col(SINCE)).drop(SINCE)
+        return rows.withColumns({CHANGED_AT: batch, IS_REREAD: F.lit(False)})
+
+    def _reached(self) -> Column:
+        return F.lit(self.batch)
 
 
 def connection_problem() -> Column:
     """Why a task's connection settings can't work, or null if they can."""
+    has_dsn = (F.col("source_type") == DEFAULT_SOURCE_TYPE) & is_filled(strip("source_dsn"))
     return (
         F.when(~is_filled("warehouse_host"), "The group has no warehouse host.")
-        .when(~is_filled("source_host") & ~is_filled("source_dsn"), "The company has no source.")
         .when(
             ~F.col("source_type").isin(*SOURCE_TYPES),
             F.format_string("The source type '%s' is not supported.", "source_type"),
         )
+        .when(~is_filled("source_host") & ~has_dsn, "The company has no source.")
     )
-
-
-def key_of(kind: Row, columns: Sequence[str]) -> ResolvedKey:
-    """The key that an object's `upsert_keys` and `destination` give to an extract."""
-    natural_key = NATURAL_KEYS.get(kind.destination, ())
-    return resolve_key(columns, (kind.upsert_keys or "").split(","), natural_key, strict=False)

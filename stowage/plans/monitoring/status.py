@@ -71,6 +71,23 @@ def client_status(
     )
 
 
+def company_progress(catalog: Catalog, requests: DataFrame, events: DataFrame) -> DataFrame:
+    """Each company's totals under its own non-empty token, and the range of its watermarks."""
+    status = client_status(
+        catalog, requests.where("token != ''"), events.where("token != ''"), datetime.max
+    )
+    watermarks = catalog.task_lineage.groupBy("company_id").agg(
+        F.count_if(F.isnull("last_run_at")).alias("tasks_never_run"),
+        F.min("last_run_at").alias("oldest_watermark"),
+        F.max("last_run_at").alias("newest_watermark"),
+    )
+    totals = status.select(
+        *("company_id", "requests_total", "http_errors_total", "last_seen"),
+        *("executions_total", "exec_errors_pending", "last_execution"),
+    )
+    return totals.join(watermarks, "company_id", "left").fillna(0)
+
+
 def health_labels(status: DataFrame) -> DataFrame:
     """Add to a status report its `health`, and `last_activity`: the last run, else last request."""
     health = (

@@ -61,6 +61,11 @@ SCHEMAS = {
         ndclientdms STRING, seller STRING, client_bussines_name STRING, client_busines_name STRING,
         client_business_name STRING, client_businness_name STRING, amount DECIMAL(20,6),
         paid BOOLEAN, issued_at TIMESTAMP_NTZ, due_date DATE, modified_at TIMESTAMP_NTZ""",
+    # Lines of workshop job cards. `task_id` and `group_id` are the dealer's, not the catalog's.
+    "vw_taller": """
+        seq BIGINT, batch_no INT, idagency BIGINT, order_no BIGINT, task_id BIGINT, group_id BIGINT,
+        sku STRING, quantity DECIMAL(20,6), visit_date STRING, remarks BINARY,
+        modified_at TIMESTAMP_NTZ""",
 }
 
 

@@ -1,29 +1,26 @@
 """Running SQL exactly as written on very many databases, from the executors.
 
 Spark's JDBC reader serves one database per job and wraps its SQL in a subquery, which rules out
-procedure calls. Here each row of a DataFrame is a login and some SQL, so thousands of databases are
-worked on in one job, through the Python client of each: pyodbc, pymysql or psycopg2.
+procedure calls. Here each row of a DataFrame is a login and some work, so thousands of databases
+are worked on in one job, through the Python client of each: pyodbc, pymysql or psycopg2.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterator
-from contextlib import closing
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import closing, suppress
 from importlib import import_module
-from itertools import islice
+from itertools import groupby
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from stowage.functions.masking import describe_failure
-
-# Executors get this code with each job, so they don't need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[describe_failure.__module__])
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from stowage.functions.text import decode_utf8
 
 Login = dict[str, Any]
 """`kind`, `dsn`, `host`, `port`, `database`, `username`, `password` and the owner's `tenant_id`."""
@@ -31,19 +28,35 @@ Login = dict[str, Any]
 Connector = Callable[[Login], Any]
 """Opens a DB-API connection."""
 
-_FETCH_ROWS = 5000
+Job = dict[str, Any]
+Batches = Iterator[pa.RecordBatch]
+
+ROWS_PER_TRIP = 5000
 _TEXTS = pa.list_(pa.string())
-_STATEMENT_RESULTS = pa.schema({"id": pa.int64(), "sql": pa.string(), "error": pa.string()})
+_OUTCOMES = pa.schema({"id": pa.int64(), "error": pa.string()})
 _QUERY_RESULTS = pa.schema(
     {
         "id": pa.int64(),
         "seq": pa.int64(),
-        "cells": _TEXTS,
+        "cells": pa.list_(pa.binary()),
         "columns": _TEXTS,
         "kinds": _TEXTS,
         "error": pa.string(),
     }
 )
+# Spark's names of the types that fetched values can have, besides decimals.
+_KINDS = {
+    pa.null(): None,
+    pa.bool_(): "boolean",
+    pa.int64(): "bigint",
+    pa.float64(): "double",
+    pa.string(): "string",
+    pa.binary(): "binary",
+    pa.date32(): "date",
+    pa.timestamp("us"): "timestamp_ntz",
+}
+_MAX_DIGITS = 38
+_QUERY = re.compile(r"(?:\s|--[^\n]*|/\*.*?\*/)*+\(*(?:SELECT|WITH|VALUES|TABLE)\b", re.I | re.S)
 
 
 def connect(login: Login) -> Any:
@@ -58,53 +71,85 @@ def connect(login: Login) -> Any:
     given = [name for name in ("host", "port", "database", "password") if login[name]]
     client = import_module("pymysql" if kind == "mysql" else "psycopg2")
     return client.connect(user=login["username"], **{name: login[name] for name in given})
-    return client.connect(user=login["username"], **settings)
 
 
-def run_statements(scripts: DataFrame, connector: Connector = connect) -> DataFrame:
-    """Run each row's `statements` in order on its `login`'s database, committing them one by one.
+def streaming_cursor(connection: Any, sql: str) -> Any:
+    """A cursor that leaves the rows on the server until they are fetched.
 
-    Returns the row's `id` with each `sql` and its `error`, or null. A lost executor's statements
-    are run again, so they have to bear repeating.
+    The default ones of pymysql and psycopg2 take in the whole result. PostgreSQL only streams
+    queries, so a procedure call gets its default cursor.
     """
+    client = type(connection).__module__.partition(".")[0]
+    if client == "pymysql":
+        return connection.cursor(import_module("pymysql.cursors").SSCursor)
+    if client == "psycopg2" and _QUERY.match(sql):
+        return connection.cursor("stowage_extract")
+    return connection.cursor()
 
-    def errors_of(login: Login, statements: list[str]) -> dict[str, str | None]:
-        try:
-            with closing(connector(login)) as connection:
-                return {sql: _attempt(connection, sql, login) for sql in statements}
-        except Exception as error:
-            return dict.fromkeys(statements, _describe(error, login))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            results = [
-                {"id": script["id"], "sql": sql, "error": error}
-                for script in batch.to_pylist()
-                for sql, error in errors_of(script["login"], script["statements"]).items()
-            ]
-            yield pa.RecordBatch.from_pylist(results, _STATEMENT_RESULTS)
+def run_transactions(
+    jobs: DataFrame, work: Callable[[Any, Job], Any], connector: Connector = connect
+) -> DataFrame:
+    """Call `work` with a cursor on each row's `login` and the row, as one transaction per row.
+
+    Rows are taken in their partition's order. Returns each `id` with its `error`, or null. A lost
+    executor's rows are run again, so the work has to bear repeating.
+    """
+
+    def run(batches: Batches) -> Batches:
+        for login, own in groupby(_jobs(batches), lambda job: job["login"]):
+            outcomes = list(_transact(login, own, work, connector))
+            yield pa.RecordBatch.from_pylist(outcomes, _OUTCOMES)
 
-    jobs = scripts.select("id", "login", "statements")
-    return jobs.mapInArrow(run, from_arrow_schema(_STATEMENT_RESULTS))
+    return jobs.mapInArrow(run, from_arrow_schema(_OUTCOMES))
 
 
 def run_queries(queries: DataFrame, connector: Connector = connect) -> DataFrame:
     """Run each row's `sql` on its `login`'s database, and stream back what it returns.
 
-    Every fetched row has the query's `id`, its place `seq` from 1 and its `cells` as text. Each
-    query ends with a row without cells. That has the number of rows in `seq`, the `columns` and the
-    Python types of their values in `kinds`, or else the `error` that voids the query's rows.
+    Every fetched row has the query's `id`, its place `seq` from 1 and its `cells`, which
+    `cell_value` reads. Each query ends with a row without cells. That has the number of rows in
+    `seq`, the `columns` and their Spark types in `kinds`, or else the `error` that voids the
+    query's rows.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        jobs = (job for batch in batches for job in batch.to_pylist())
-        results = (row for job in jobs for row in _fetch(job, connector))
-        while chunk := list(islice(results, _FETCH_ROWS)):
-            yield pa.RecordBatch.from_pylist(chunk, _QUERY_RESULTS)
+    def run(batches: Batches) -> Batches:
+        for query in _jobs(batches):
+            try:
+                end = yield from _fetch(query, connector)
+            except Exception as error:
+                end = {"seq": 0, "error": _describe(error, query["login"])}
+            yield pa.RecordBatch.from_pylist([{"id": query["id"]} | end], _QUERY_RESULTS)
 
     return queries.select("id", "login", "sql").mapInArrow(run, from_arrow_schema(_QUERY_RESULTS))
 
 
+def cell_value(cell: Column, kind: str | None) -> Column:
+    """A fetched cell as a value of its own kind or of any `common_kind` with others."""
+    return cell if kind == "binary" else decode_utf8(cell).try_cast(kind or "string")
+
+
+def common_kind(kinds: Iterable[str | None]) -> str | None:
+    """The type that holds the values of all these types; text if no other does."""
+    kinds = set(kinds) - {None}
+    if len(kinds) <= 1:
+        return next(iter(kinds), None)
+    if kinds in ({"date", "timestamp_ntz"}, {"bigint", "double"}):
+        return max(kinds)
+    sizes = [re.fullmatch(r"decimal\((\d+),(\d+)\)", kind) for kind in kinds - {"bigint"}]
+    if not all(sizes):
+        return "string"
+    whole_digits = max(19 * ("bigint" in kinds), *(int(size[1]) - int(size[2]) for size in sizes))
+    scale = max(int(size[2]) for size in sizes)
+    digits = whole_digits + scale
+    return f"decimal({digits},{scale})" if digits <= _MAX_DIGITS else "string"
+
+
+def roomy_kind(kind: str | None) -> str | None:
+    """A type for a column that later values must fit too: a decimal gets all digits there are."""
+    return kind and re.sub(r"(?<=decimal\()\d+", str(_MAX_DIGITS), kind)
+
+
 def _odbc_settings(login: Login, dsn: str) -> str:
     """A connection string. Values are braced, so that no password can end one and start another."""
     settings = {"UID": login["username"], "PWD": login["password"]}
@@ -116,41 +161,73 @@ def _odbc_settings(login: Login, dsn: str) -> str:
     return ";".join([f"DSN={dsn}", *parts] if dsn else parts)
 
 
-def _attempt(connection: Any, sql: str, login: Login) -> str | None:
-    try:
-        connection.cursor().execute(sql)
-        connection.commit()
-    except Exception as error:
-        connection.rollback()
-        return _describe(error, login)
-    return None
-
-
-def _fetch(query: dict[str, Any], connector: Connector) -> Iterator[dict[str, Any]]:
-    try:
-        with closing(connector(query["login"])) as connection:
-            cursor = connection.cursor()
-            cursor.execute(query["sql"])
-            columns = [column[0] for column in cursor.description or ()]
-            kinds, seq = [None] * len(columns), 0
-            while columns and (rows := cursor.fetchmany(_FETCH_ROWS)):
-                kinds = [kind or _kind_of(cells) for kind, cells in zip(kinds, zip(*rows))]
-                for seq, row in enumerate(rows, seq + 1):
-                    yield {"id": query["id"], "seq": seq, "cells": list(map(_as_text, row))}
-        yield {"id": query["id"], "seq": seq, "columns": columns, "kinds": kinds}
-    except Exception as error:
-        yield {"id": query["id"], "seq": 0, "error": _describe(error, query["login"])}
+def _jobs(batches: Batches) -> Iterator[Job]:
+    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
 
 
-def _kind_of(cells: tuple) -> str | None:
-    return next((type(cell).__name__ for cell in cells if cell is not None), None)
-
-
-def _as_text(cell: Any) -> str | None:
-    if isinstance(cell, (bytes, bytearray, memoryview)):
-        return cell.hex()
-    return None if cell is None else str(cell)
+def _transact(
+    login: Login, jobs: Iterable[Job], work: Callable[[Any, Job], Any], connector: Connector
+) -> Iterator[Job]:
+    """The jobs' outcomes. Closing a connection after a failure rolls that job's work back."""
+    connection = None
+    for job in jobs:
+        try:
+            connection = connection or connector(login)
+            with closing(connection.cursor()) as cursor:
+                work(cursor, job)
+            connection.commit()
+            yield {"id": job["id"]}
+        except Exception as error:
+            with suppress(Exception):
+                connection.close()
+            connection = None
+            yield {"id": job["id"], "error": _describe(error, login)}
+    if connection is not None:
+        connection.close()
+
+
+def _fetch(query: Job, connector: Connector) -> Batches:
+    """The query's rows, a fetch at a time. The generator's own result is the query's last row."""
+    with closing(connector(query["login"])) as connection:
+        cursor = streaming_cursor(connection, query["sql"])
+        cursor.execute(query["sql"])
+        # A cursor that has a name only describes its columns after the first fetch.
+        has_rows = cursor.description or getattr(cursor, "name", None)
+        kinds, fetched = {}, 0
+        while has_rows and (rows := cursor.fetchmany(ROWS_PER_TRIP)):
+            own_kinds, columns = zip(*map(_encoded, zip(*rows)))
+            for place, kind in enumerate(own_kinds):
+                kinds[place] = common_kind([kind, kinds.get(place)])
+            yield _as_rows(query["id"], fetched, columns)
+            fetched += len(rows)
+        names = [column[0] for column in cursor.description or ()]
+    return {"seq": fetched, "columns": names, "kinds": list(map(kinds.get, range(len(names))))}
+
+
+def _encoded(values: Sequence[Any]) -> tuple[str | None, pa.Array]:
+    """The type of one fetched column, and its cells: bytes as they are, others as exact text."""
+    with suppress(pa.ArrowException, OverflowError, KeyError):
+        column = pa.array(values)
+        if pa.types.is_timestamp(column.type):
+            column = column.cast(pa.timestamp("us"))
+        if pa.types.is_decimal128(column.type):
+            kind = f"decimal({column.type.precision},{column.type.scale})"
+        else:
+            kind = _KINDS[column.type]
+        return kind, (column if kind == "binary" else column.cast(pa.string()).cast(pa.binary()))
+    as_they_are = (bytes, bytearray, memoryview, type(None))
+    mixed = [value if isinstance(value, as_they_are) else str(value) for value in values]
+    return "string", pa.array(mixed, pa.binary())
+
+
+def _as_rows(query_id: int, earlier: int, columns: Sequence[pa.Array]) -> pa.RecordBatch:
+    size, width = len(columns[0]), len(columns)
+    by_row = pa.concat_arrays(columns).take(np.arange(size * width).reshape(width, size).T.ravel())
+    cells = pa.ListArray.from_arrays(np.arange(size + 1) * width, by_row)
+    filled = [np.full(size, query_id), earlier + 1 + np.arange(size), cells]
+    empty = [pa.nulls(size, kind) for kind in _QUERY_RESULTS.types[len(filled) :]]
+    return pa.record_batch(filled + empty, schema=_QUERY_RESULTS)
 
 
 def _describe(error: Exception, login: Login) -> str:
-    return describe_failure(error, [login["password"], login["username"]])
+    return describe_failure(error, [login.get("password"), login.get("username")])

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stowage.operators.columns import quote
 from stowage.operators.constraints import MAX_KEY_LENGTH
 
 
@@ -13,6 +16,8 @@ class Dialect:
     """Standard SQL, as Apache Derby speaks it."""
 
     quote_mark = '"'
+    placeholder = "?"
+    limits_keys = True
     generated_id = "BIGINT GENERATED BY DEFAULT AS IDENTITY"
     # Lengths count UTF-16 units here, and a character may take two.
     key_text = f"VARCHAR({2 * MAX_KEY_LENGTH})"
@@ -36,16 +41,26 @@ class Dialect:
 
     def column(self, column: T.StructField, is_key: bool = False) -> str:
         """The definition of a column."""
+        return f"{self.quote(column.name)} {self.sql_type(column, is_key)}"
+
+    def sql_type(self, column: T.StructField, is_key: bool = False) -> str:
+        """The type in the definition of a column."""
         if isinstance(column.dataType, (T.ArrayType, T.MapType, T.StructType)):
             raise TypeError(f"{column.name} is nested; load it with a SQL type profile.")
-        kind = column.dataType.simpleString()
-        sql_type = self.key_text if is_key and kind == "string" else self.type_names.get(kind, kind)
-        return f"{self.quote(column.name)} {sql_type.upper()}{' NOT NULL' if is_key else ''}"
+        kind, opening, size = column.dataType.simpleString().partition("(")
+        name = self.key_text if is_key and kind == "string" else self.type_names.get(kind, kind)
+        return f"{name.upper()}{opening}{size}{' NOT NULL' if is_key else ''}"
+
+    def parameter(self, column: T.StructField) -> Column:
+        """A column's values in the form in which the database's Python client takes them."""
+        return F.col(quote(column.name))
 
-    def insert(self, target: str, staging: str, columns: Sequence[str]) -> str:
-        """A statement that copies all staged rows."""
+    def insert(
+        self, target: str, staging: str, columns: Sequence[str], where: str | None = None
+    ) -> str:
+        """A statement that copies all staged rows, or those `where` a condition holds."""
         names = self.listed(columns)
-        source = f"SELECT {names} FROM {self.quote(staging)} s"
+        source = f"SELECT {names} FROM {self.quote(staging)} s{f' WHERE {where}' if where else ''}"
         return f"INSERT INTO {self.quote(target)} ({names}) {source}"
 
     def merge(
@@ -66,15 +81,16 @@ class Dialect:
         )
 
 
-class PostgreSQL(Dialect):
-    """PostgreSQL."""
+class ConflictDialect(Dialect):
+    """A database whose INSERT can say what becomes of a row with a known key."""
 
-    key_text = "TEXT"
-    type_names = Dialect.type_names | {
-        "string": "TEXT",
-        "binary": "BYTEA",
-        "timestamp": "TIMESTAMPTZ",
-    }
+    placeholder = "%s"
+
+    def on_conflict(self, target: str, keys: Sequence[str], updated: Sequence[str]) -> str:
+        """The clause that sets the `updated` columns of a known row, or leaves it alone."""
+        changes = self.listed(updated, "{0} = EXCLUDED.{0}")
+        action = f"DO UPDATE SET {changes}" if updated else "DO NOTHING"
+        return f"ON CONFLICT ({self.listed(keys)}) {action}"
 
     def merge(
         self,
@@ -83,13 +99,31 @@ class PostgreSQL(Dialect):
         columns: Sequence[str],
         keys: Sequence[str],
         updated: Sequence[str],
+        where: str | None = None,
     ) -> str:
-        changes = self.listed(updated, "{0} = EXCLUDED.{0}")
-        action = f"DO UPDATE SET {changes}" if updated else "DO NOTHING"
-        return f"{self.insert(target, staging, columns)} ON CONFLICT ({self.listed(keys)}) {action}"
+        clause = self.on_conflict(target, keys, updated)
+        return f"{self.insert(target, staging, columns, where)} {clause}"
 
+    def insert_new(self, target: str, width: int, keys: Sequence[str]) -> str:
+        """A statement that inserts a row of `width` parameters, unless its key is known."""
+        values = ", ".join([self.placeholder] * width)
+        clause = self.on_conflict(target, keys, ())
+        return f"INSERT INTO {self.quote(target)} VALUES ({values}) {clause}"
 
-class MySQL(Dialect):
+
+class PostgreSQL(ConflictDialect):
+    """PostgreSQL."""
+
+    key_text = "TEXT"
+    limits_keys = False
+    type_names = Dialect.type_names | {
+        "string": "TEXT",
+        "binary": "BYTEA",
+        "timestamp": "TIMESTAMPTZ",
+    }
+
+
+class MySQL(ConflictDialect):
     """MySQL."""
 
     quote_mark = "`"
@@ -97,18 +131,26 @@ class MySQL(Dialect):
     key_text = f"VARCHAR({MAX_KEY_LENGTH})"
     type_names = {"string": "LONGTEXT", "binary": "LONGBLOB", "timestamp_ntz": "DATETIME(6)"}
 
-    def merge(
-        self,
-        target: str,
-        staging: str,
-        columns: Sequence[str],
-        keys: Sequence[str],
-        updated: Sequence[str],
-    ) -> str:
+    def on_conflict(self, target: str, keys: Sequence[str], updated: Sequence[str]) -> str:
         # Setting a key to itself skips a known row without hiding other errors, as IGNORE would.
         stored_key = f"{self.quote(target)}.{self.quote(keys[0])}"
         changes = self.listed(updated, "{0} = s.{0}") or f"{stored_key} = {stored_key}"
-        return f"{self.insert(target, staging, columns)} ON DUPLICATE KEY UPDATE {changes}"
+        return f"ON DUPLICATE KEY UPDATE {changes}"
+
+
+class SQLite(ConflictDialect):
+    """SQLite. It would round decimals to floating point, so they are held as text, as times are."""
+
+    placeholder = "?"
+    generated_id = "INTEGER PRIMARY KEY"
+    key_text = "TEXT"
+    limits_keys = False
+    type_names = Dialect.type_names | {"string": "TEXT", "decimal": "DECIMAL_TEXT"}
+
+    def parameter(self, column: T.StructField) -> Column:
+        as_text = (T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType)
+        value = super().parameter(column)
+        return value.cast("string") if isinstance(column.dataType, as_text) else value
 
 
-DIALECTS = {"derby": Dialect(), "postgresql": PostgreSQL(), "mysql": MySQL()}
+DIALECTS = {"derby": Dialect(), "postgresql": PostgreSQL(), "mysql": MySQL(), "sqlite": SQLite()}

@@ -23,6 +23,7 @@ from stowage.sources.jdbc import Database, DatabaseError, Transaction, read_rela
 from stowage.sources.scratch import materialize
 from stowage.sources.table import Layout, Receipt, without_working_columns
 
+_KINDS = ("derby", "postgresql", "mysql")
 _RECEIPTS = "stowage_receipts"
 _STAGING_ATTEMPTS = 3
 
@@ -34,8 +35,8 @@ class JdbcTable:
     """
 
     def __init__(self, spark: SparkSession, database: Database, name: str, connections: int = 8):
-        if database.kind not in DIALECTS:
-            raise ValueError(f"A warehouse must be one of {list(DIALECTS)}, not {database.kind!r}.")
+        if database.kind not in _KINDS:
+            raise ValueError(f"A warehouse must be one of {_KINDS}, not {database.kind!r}.")
         self.spark = spark
         self.database = database
         self.name = name

@@ -18,12 +18,16 @@ from types import SimpleNamespace
 from typing import Any
 
 from stowage.plans.catalog.model import SOURCE_CREDENTIALS, WAREHOUSE_CREDENTIALS
-from stowage.plans.catalog.snapshots import CONNECTION_FIELDS, TRACKED_TASK_FIELDS
+from stowage.plans.catalog.snapshots import TRACKED_TASK_FIELDS
+from tests.support.datasets import CONNECTION_SETTINGS
 from tests.support.fernet import decrypt
 
 Data = Row = SimpleNamespace
 Result = Iterator[tuple]
 
+_EXTRACTS = ("customers", "services", "invoices")
+_SPELLINGS = {"service": "service_to_perform", "km": "kms", "client_bus": "client_bussines_name"}
+
 
 def pick(row: Row, names: str) -> tuple:
     return tuple(getattr(row, name) for name in names.split())
@@ -171,26 +175,103 @@ def append_keyless_invoices(data: Data) -> Result:
         )
 
 
-def run_load_cycle(data: Data) -> Result:
-    sources = {
-        table: grouped(getattr(data, f"dms_{table}"), lambda row: row.idagency)
-        for table in ("customers", "services", "invoices")
+def _warehouse_row(row: Row) -> dict:
+    """An extracted row with its spellings merged and its text cleaned."""
+    merged = {}
+    for name, value in vars(row).items():
+        for beginning, spelling in _SPELLINGS.items():
+            name = spelling if name.startswith(beginning) else name
+        merged[name] = merged.get(name) if value is None else value
+    for name, value in merged.items():
+        if isinstance(value, bytes):
+            value = _decoded(value)
+        elif isinstance(value, str) and "date" in name:
+            value = _valid_date(value)
+        merged[name] = _no_nul(value)
+    return merged
+
+
+def _cycle_tasks(data: Data, *destinations: str) -> Iterator[tuple[tuple, list[str], list[dict]]]:
+    """Each runnable task's chain in load order, with its key and its agency's ordered rows."""
+    tables = {name: getattr(data, f"dms_{name}", data.vw_taller) for name in destinations}
+    rows = {
+        name: grouped(map(_warehouse_row, _latest(table, id).values()), lambda row: row["idagency"])
+        for name, table in tables.items()
     }
-    for group, company, agency, task, kind in runnable_tasks(data):
-        if kind.destination_table.strip().lower() not in sources:
-            continue
-        table, _, key, _ = _resolved_key(data, kind)
-        works = group.warehouse_host and (company.source_host or company.source_dsn)
-        source_type = (company.source_type or "").lower()
-        works = works and source_type in ("", "sqlserver", "mysql", "postgresql")
-        rows = sources[table][agency.id] if works else []
-        if "{last_run}" in task.extract_sql:
-            since = task.last_run_at or datetime(1900, 1, 1)
-            since += timedelta(microseconds=(not key) - since.microsecond % 1000)
-            rows = [row for row in rows if row.modified_at and row.modified_at >= since]
-        loaded = {tuple(_no_nul(getattr(row, name)) for name in key or ["seq"]) for row in rows}
-        latest = max(filter(None, (row.modified_at for row in rows)), default=task.last_run_at)
-        yield task.id, "ok" if works else "error", len(rows), len(loaded), latest
+    for chain in sorted(runnable_tasks(data), key=lambda chain: (chain[1].id, chain[3].id)):
+        _, _, agency, _, kind = chain
+        if (name := kind.destination_table.strip().lower()) in tables:
+            named = dict.fromkeys(map(str.lower, _names(kind.upsert_keys)))
+            key = [column for column in named if column in _warehouse_row(tables[name][0])]
+            if name == "customers" and (not key or {"idagency", "ndclientdms"} <= set(key)):
+                key = [column for column in key if column != "id"] or ["idagency", "ndclientdms"]
+            yield chain, key, rows[name][agency.id]
+
+
+def _run(task: Row, key: list[str], rows: list[dict], watermark: datetime | None) -> tuple:
+    """The rows that a task extracts and loads from a watermark, and its next watermark."""
+    if "{last_run}" in task.extract_sql:
+        since = watermark or datetime(1900, 1, 1)
+        since += timedelta(microseconds=-(since.microsecond % 1000) if key else 1)
+        rows = [row for row in rows if row["modified_at"] and row["modified_at"] >= since]
+    loaded = {tuple(row[name] for name in key or ["seq"]) for row in rows}
+    stamps = filter(None, (row["modified_at"] for row in rows))
+    return len(rows), len(loaded), max(stamps, default=watermark)
+
+
+def run_load_cycle(data: Data) -> Result:
+    for (group, company, _, task, _), key, rows in _cycle_tasks(data, *_EXTRACTS):
+        source_type = (company.source_type or "sqlserver").lower()
+        has_dsn = source_type == "sqlserver" and (company.source_dsn or "").strip()
+        works = group.warehouse_host and (company.source_host or has_dsn)
+        works = works and source_type in ("sqlserver", "mysql", "postgresql")
+        counts = _run(task, key, rows if works else [], task.last_run_at)
+        yield task.id, "ok" if works else "error", *counts
+
+
+def run_due_cycles(data: Data) -> Result:
+    for (*_, task, _), key, rows in _cycle_tasks(data, *_EXTRACTS, "workshop_visits"):
+        seconds = task.schedule_seconds
+        interval = timedelta(seconds=3600 if seconds is None else seconds)
+        last_run = watermark = None
+        for now in (datetime(2025, 3, 9) + timedelta(hours=hours) for hours in (0, 8, 16, 24)):
+            if last_run is None or now - last_run >= interval:
+                there = [row for row in rows if (row["modified_at"] or now) <= now]
+                *counts, watermark = _run(task, key, there, watermark)
+                last_run = now
+                yield now, task.id, *counts, watermark
+
+
+def isolate_failed_loads(data: Data) -> Result:
+    tasks, tables, through = list(_cycle_tasks(data, "services")), defaultdict(set), {}
+    for batch in sorted({row.batch_no for row in data.dms_services}):
+        for (_, _, agency, task, kind), _, rows in tasks:
+            waiting = (row for row in rows if through.get(task.id, -1) < row["batch_no"] <= batch)
+            kept, table = {row["order_no"]: row for row in waiting}, tables[agency.id, kind.id]
+            if any((row["kms"] or 0) < 0 for row in kept.values()):
+                yield batch, task.id, "error", 0, through.get(task.id), len(table)
+            else:
+                through[task.id] = batch
+                table.update(kept)
+                yield batch, task.id, "ok", len(kept), batch, len(table)
+
+
+def load_group_warehouses(data: Data) -> Result:
+    stored = {}
+    for (group, _, _, task, kind), key, rows in _cycle_tasks(data, *_EXTRACTS):
+        definition = kind.create_table_sql or ""
+        lengths = re.findall(r"(\w+) VARCHAR\((\d+)\)", definition)
+        scales = {"amount": 4, "total": 4} | dict(re.findall(r"(\w+) DECIMAL\(18,(\d)", definition))
+        for row in map(dict, rows):
+            fits = all(len(row.get(name) or "") <= int(length) for name, length in lengths)
+            for name in (name for name in scales if row.get(name) is not None):
+                row[name] = row[name].quantize(Decimal(f"1e-{scales[name]}"), ROUND_HALF_UP)
+                fits &= len(row[name].as_tuple().digits) <= 18
+            identity = tuple(map(row.get, key)) or (task.id, row["seq"])
+            if fits and None not in identity:
+                stored[group.id, kind.id, identity] = row
+    shown = "seq idagency ndclientdms order_no invoice_no amount total modified_at".split()
+    return ((*place[:2], *map(row.get, shown)) for place, row in stored.items())
 
 
 def link_customer_identities(data: Data) -> Result:
@@ -272,8 +353,8 @@ def normalize_connections(data: Data) -> Result:
     for snapshot in data.config_snapshots:
         record = _json_object(snapshot.settings) or {}
         kind, *rest = (
-            next(filter(None, map(record.get, aliases)), default)
-            for aliases, default in CONNECTION_FIELDS.values()
+            next(filter(None, map(record.get, aliases.split())), default)
+            for aliases, default in CONNECTION_SETTINGS.items()
         )
         yield snapshot.snapshot_id, kind.lower(), *rest
 
@@ -437,6 +518,43 @@ def ingest_run_events(data: Data) -> Result:
             )
 
 
+def apply_queued_requests(data: Data) -> Result:
+    chains = {task.id: tenants for *tenants, task in _tasks(data)}
+    acknowledged, marks = set(), defaultdict(list)
+    for request in (request for request in data.api_requests if request.method == "PUT"):
+        if found := re.fullmatch("/monitor/events/([0-9]+)/ack", request.endpoint):
+            acknowledged.add(int(found[1]))
+        if found := re.fullmatch("/configs/([0-9]+)/last_run", request.endpoint):
+            if tenants := chains.get(int(found[1])):
+                own = tenants[2].agency_token, tenants[1].company_token, tenants[0].group_token
+                sent = pick(request, "x_agency_token x_token x_group_token")
+                if next((token == expected for token, expected in zip(sent, own) if token), False):
+                    marks[int(found[1])].append(request.started_at)
+
+    calls = [pick(row, "token created_at status_code") for row in data.activity_log]
+    calls += [(row[2], row[1], row[7]) for row in ingest_activity(data)]
+    runs = [
+        (*pick(row, "token created_at event_type"), row.is_acknowledged or row.id in acknowledged)
+        for row in data.client_events
+    ]
+    runs += [(row[2], row[1], row[7], row[10]) for row in ingest_run_events(data)]
+    calls, runs = (grouped(log, lambda row: row[0] or 0) for log in (calls, runs))
+    tasks = grouped(_tasks(data), lambda chain: chain[1].id)
+    for scope, chain in _chains(data):
+        if scope == "company" and all(chain):
+            asked, ran = calls[chain[1].company_token], runs[chain[1].company_token]
+            own = (task for *_, task in tasks[chain[1].id])
+            stamps = [max(marks[task.id], default=task.last_run_at) for task in own]
+            yield (
+                *(chain[1].id, len(asked), sum(row[2] >= 400 for row in asked)),
+                max((row[1] for row in asked), default=None),
+                *(len(ran), sum(row[2] == "error" and not row[3] for row in ran)),
+                max((row[1] for row in ran), default=None),
+                stamps.count(None),
+                *(extreme(filter(None, stamps), default=None) for extreme in (min, max)),
+            )
+
+
 def rejected_run_reports(data: Data) -> Result:
     for request, token, _, _, reason in _reports(data):
         if reason:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import tomllib
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -10,6 +11,7 @@ from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
@@ -23,6 +25,12 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame | Itera
     assert have == want, f"missing: {list(want - have)[:3]}\nunexpected: {list(have - want)[:3]}"
 
 
+def assert_columns(rows: DataFrame, name: str, listing: Path) -> None:
+    """Fail unless a job's result has the names and types, in order, that a TOML file lists."""
+    expected = StructType.fromDDL(tomllib.loads(listing.read_text(encoding="utf-8"))[name])
+    assert rows.dtypes == [(column.name, column.dataType.simpleString()) for column in expected]
+
+
 def sql_file(job: Callable[..., DataFrame]) -> Path:
     """Where the SQL of a job lies, if it has any."""
     return Path(inspect.getfile(job)).parent / "sql" / f"{job.__name__}.sql"

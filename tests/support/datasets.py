@@ -22,13 +22,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from stowage.plans.catalog.snapshots import CONNECTION_FIELDS
 from stowage.sample import AS_OF
 from stowage.sources.dataset import SCHEMAS
 from tests.support.fernet import encrypt
 
 Rows = list[dict[str, Any]]
 
+# The JSON fields of each connection setting, by precedence, and its default. They are stated here
+# once more, so that a slip in the library's table fails a test.
+CONNECTION_SETTINGS = {
+    "origen_tipo source_type": "sqlserver",
+    "origen_ip source_host": "",
+    "origen_port source_port": 1433,
+    "origen_db source_db source_database": "",
+    "origen_user source_user source_username": "",
+    "origen_pass source_pass source_password": "",
+    "dsn_odbc source_dsn": "",
+    "dwh_host warehouse_host": "",
+    "dwh_port warehouse_port": 5432,
+    "dwh_db warehouse_db warehouse_database": "",
+    "dwh_user warehouse_user warehouse_username": "",
+    "dwh_pass warehouse_pass warehouse_password": "",
+}
+
 
 @cache
 def load(folder: str) -> SimpleNamespace:
@@ -87,6 +103,7 @@ _WATERMARKS += ["2025-02-30T01:10:21", "2025-03-02T24:00:00", "2025-03-02T10:15:
 _WATERMARKS += [" 2025-03-02T23:59:59.9999999-06:00\xa0", "2025-03-09 02:30:00.2+05:30"]
 _WATERMARKS += ["0000-01-01", "2025-03-09T02:30Z", "2025-03-02Z"]
 _WATERMARKS += ["2025-03-02T10:15:07.1234567891234", "0987-01-01"]
+_FORGED_ENDINGS = [', {"_is_end": true}] junk', ', {"_end": ""}] junk', "] junk", ", {}"]
 
 
 def awkward(seed: int = 0) -> dict[str, Rows]:
@@ -136,6 +153,8 @@ def _catalog(table: Callable[..., Rows]) -> dict[str, Rows]:
         ("stock", " , "),
         ("services", "vin"),
         ("invoices", "seller"),
+        ("workshop_visits", " , "),
+        ("workshop_visits", "group_id, task_id"),
     ]
     return {
         "client_group": table(
@@ -188,8 +207,8 @@ def _catalog(table: Callable[..., Rows]) -> dict[str, Rows]:
 def _snapshots(table: Callable[..., Rows]) -> dict[str, Rows]:
     fields = {
         alias: [None, "", 0, 6543] if isinstance(default, int) else [None, "", 0, "0", " MySQL"]
-        for aliases, default in CONNECTION_FIELDS.values()
-        for alias in aliases
+        for aliases, default in CONNECTION_SETTINGS.items()
+        for alias in aliases.split()
     }
     records = [json.dumps(record) for record in table(12, **fields)]
     lists = [
@@ -207,6 +226,7 @@ def _snapshots(table: Callable[..., Rows]) -> dict[str, Rows]:
         for size in list(range(9)) * 4
     ]
     broken = [None, "", "null", "{}", f"[{records[0]}]", records[1][:-9], records[2] + " x"]
+    broken += [records[3] + ending for ending in _FORGED_ENDINGS]
     return {
         "config_snapshots": table(
             70,
@@ -239,6 +259,7 @@ def _logs(table: Callable[..., Rows], draw: random.Random) -> dict[str, Rows]:
         for report in reports
     ]
     bodies += [None, "", "{}", "null", "7", "{'detail': 'x'}", '[{"detail": "x"}]', "{} {}", '{"a']
+    bodies += ['{"event_type": "ok", "config_id": 1}' + ending for ending in _FORGED_ENDINGS]
     numbers = ["1"] * 6 + ["2", "3", "5", "007", "55", "400", "9999", "9" * 19, "x", "1\n", "٣"]
     calls = [("POST", "/client-event")] * 40
     calls += [("GET", "/client-event"), ("GET", "/configs/1/last_run")]
@@ -340,4 +361,13 @@ def _extracts(table: Callable[..., Rows], draw: random.Random) -> dict[str, Rows
             due_date=[None, date(2025, 3, 9), date(2025, 3, 10)],
             **_all(f"{billed} seller", _WORDS),
         ),
+        "vw_taller": table(
+            200,
+            **common | {"modified_at": [None, *_times(86400.0015, 40000.0005, 0.0005, -1)]},
+            **_all("order_no task_id group_id", [None, 1, 2]),
+            sku=_CODES,
+            quantity=_AMOUNTS,
+            visit_date=_DATES,
+            remarks=[None, b"a\0\xff"],
+        ),
     }

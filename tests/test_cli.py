@@ -2,11 +2,13 @@
 
 import base64
 import json
+import sqlite3
 
 import pytest
 
 from stowage import sample
 from stowage.cli import main
+from stowage.sources import dbapi
 from stowage.streaming.tasks import StreamTaskState
 from tests.support import datasets
 from tests.support.compare import assert_rows
@@ -47,3 +49,49 @@ def test_stream_drains_what_has_landed(spark, tmp_path):
     main(["stream", "task_state", "--landing", str(tmp_path), "--output-dir", output_dir])
     state = StreamTaskState(spark, output_dir).read()
     assert_rows(state.select("config_id", "failures_since_success"), [("7", 1)])
+
+
+def test_run_takes_page_options(spark, awkward_dir, tmp_path):
+    options = ["--event-type", "ok", "--limit", "3", "--result", str(tmp_path / "page")]
+    main(["run", "recent_events", "--data-dir", awkward_dir, *options])
+    assert_rows(spark.read.parquet(str(tmp_path / "page")).select("event_type"), [("ok",)] * 3)
+
+
+def test_a_ledger_leads_from_cycles_and_reports_to_task_lists_and_the_monitor(
+    spark, tmp_path, monkeypatch
+):
+    # The token and the hosts are made up.
+    tenant = {"id": 1, "name": "n", "is_enabled": True, "group_id": 1, "company_id": 1}
+    sql = "SELECT 1 AS k, '2025-03-09 10:00:00' AS modified_at -- {last_run}"
+    task = {"agency_id": 1, "object_catalog_id": 1, "is_active": True, "run_on_company_token": True}
+    report = {"request_id": 5, "x_token": "t", "method": "POST", "endpoint": "/client-event"}
+    report |= {"started_at": sample.AS_OF, "finished_at": sample.AS_OF, "request_body": "{}"}
+    data_dir = datasets.write(
+        tmp_path / "data",
+        client_group=[tenant | {"warehouse_host": "w"}],
+        company=[tenant | {"company_token": "t", "source_host": "s"}],
+        agency=[tenant],
+        object_catalog=[tenant | {"destination_table": "things"}],
+        agency_task=[task | {"id": 1, "extract_sql": sql}],
+        api_requests=[report],
+    )
+    monkeypatch.setattr(dbapi, "connect", lambda login: sqlite3.connect(":memory:"))
+    ledger = str(tmp_path / "ledger")
+
+    def ask(command, *options):
+        result = str(tmp_path / "-".join([command, *options]))
+        main([command, ledger, *options, "--result", result])
+        return spark.read.parquet(result)
+
+    main(["publish", ledger, "--data-dir", data_dir])
+    main(["cycle", ledger])
+    main(["publish", ledger, "--data-dir", data_dir])
+    served = ask("tasks", "--scope", "company")
+    assert_rows(served.select("last_run_at"), [("2025-03-09T10:00:00",)])
+
+    main(["apply", ledger, "--data-dir", data_dir])
+    (pending,) = ask("events", "--event-type", "error", "--only-unacknowledged").collect()
+    main(["acknowledge", ledger, "--ids", str(pending.id)])
+    totals = ask("status").select("requests_total", "executions_total", "exec_errors_pending")
+    assert_rows(totals, [(1, 2, 0)])
+    assert_rows(ask("activity", "--only-errors").select("status_code"), [(500,)])

@@ -2,11 +2,13 @@
 
 import sqlite3
 import sys
-from datetime import datetime
+from datetime import UTC, date, datetime, time
+from decimal import Decimal
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from stowage import sample
 from stowage.plans.catalog.importing import read_catalog
@@ -17,6 +19,7 @@ from stowage.plans.loading.spec import LoadSpec
 from stowage.plans.loading.sync import TableSync
 from stowage.sources import dbapi
 from stowage.sources.dialects import DIALECTS
+from stowage.sources.embedded import EmbeddedDatabases
 from stowage.sources.jdbc import Database, DatabaseError, extract_query
 from stowage.sources.jdbc_table import JdbcTable
 from stowage.sources.table import Layout
@@ -147,6 +150,63 @@ def test_a_sql_server_login_is_escaped_and_may_go_by_dsn(monkeypatch):
         dbapi.connect(login | {"kind": "mysql"})
 
 
+@pytest.mark.parametrize(
+    "client, sql, asked_for",
+    [
+        ("pymysql.connections", "CALL export(1)", ("unbuffered",)),
+        ("psycopg2.extensions", "-- since\n/* then */ SELECT 1", ("stowage_extract",)),
+        ("psycopg2.extensions", "CALL export(1) -- SELECT", ()),
+        ("pyodbc", "SELECT 1", ()),
+    ],
+)
+def test_each_client_is_asked_for_a_cursor_that_streams(monkeypatch, client, sql, asked_for):
+    monkeypatch.setitem(sys.modules, "pymysql.cursors", SimpleNamespace(SSCursor="unbuffered"))
+    stub = type("Connection", (), {"__module__": client, "cursor": lambda _, *kind: kind})
+    assert dbapi.streaming_cursor(stub(), sql) == asked_for
+
+
+def test_a_call_reaches_the_client_unchanged_and_its_values_come_back_exactly(spark):
+    call = "EXEC export_cars @agency = 7, @since = '2025-03-10 00:00:00.000'"
+    values = (True, -(2**63), 0.1 + 0.2, Decimal("1.000000000000000000001"), "a\0é", b"\xff\0")
+    values += (date(2025, 3, 9), datetime(2025, 3, 9, 2, 30, 0, 1500), None)
+    others = {datetime(2025, 1, 1, tzinfo=UTC): datetime(2025, 1, 1), time(8): "08:00:00"}
+
+    def connect(login):
+        fetches = []
+        cursor = SimpleNamespace(description=[("c",)] * 12, fetchmany=lambda _: fetches.pop())
+        cursor.execute = lambda sql: fetches.extend([[], [(sql, *values, *others), (None,) * 12]])
+        return SimpleNamespace(cursor=lambda: cursor, close=list)
+
+    query = spark.range(1).select("id", F.struct("id").alias("login"), F.lit(call).alias("sql"))
+    fetched = dbapi.run_queries(query, connect)
+    (kinds,) = fetched.where("cells IS NULL").select("kinds").first()
+    cells = (dbapi.cell_value(F.get("cells", place), kind) for place, kind in enumerate(kinds))
+    rows = fetched.where("cells IS NOT NULL").select(*cells)
+    assert_rows(rows, [(call, *values, *others.values()), (None,) * 12])
+
+
+@pytest.mark.parametrize(
+    "kinds, common",
+    [
+        (["decimal(5,1)", "decimal(4,3)", None], "decimal(7,3)"),
+        (["decimal(3,2)", "bigint"], "decimal(21,2)"),
+        (["decimal(30,0)", "decimal(30,30)"], "string"),
+        (["bigint", "double"], "double"),
+        (["date", "timestamp_ntz"], "timestamp_ntz"),
+        (["binary", "string"], "string"),
+    ],
+)
+def test_differing_types_meet_in_one_that_holds_them_all(kinds, common):
+    assert dbapi.common_kind(kinds) == common
+
+
+def test_embedded_databases_refuse_a_remote_folder_and_a_missing_file(tmp_path):
+    with pytest.raises(ValueError, match="mounted folder"):
+        EmbeddedDatabases.at("hdfs://cluster/databases")
+    with pytest.raises(sqlite3.OperationalError):
+        EmbeddedDatabases.at(tmp_path.as_uri()).connect_to_read({"tenant_id": 1})
+
+
 @pytest.fixture
 def tenants(spark, tmp_path):
     """A catalog of sound and broken tasks, and a run that opens its databases as SQLite files."""
@@ -208,5 +268,5 @@ def test_a_cycle_merges_differently_shaped_extracts_and_moves_on(spark, tenants,
     )
     assert_rows(first, [(1, 2), (5, 3)])
     assert_rows(second, [(1, 0), (5, 3)])
-    stored = cycle.table(1).read_tenant(1).select("vin", "kms", "photo", "seen")
+    stored = cycle.warehouse.table(1).read_tenant(1).select("vin", "kms", "photo", "seen")
     assert_rows(stored, [("a", None, None, "2020"), ("b", 2, "A", "2022")])

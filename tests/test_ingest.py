@@ -2,8 +2,11 @@
 
 import pytest
 
+from stowage.plans.catalog.model import Catalog
 from stowage.plans.ingest import acknowledgements, queries
+from stowage.plans.ledger import Ledger
 from stowage.plans.monitoring import pages
+from stowage.sample import AS_OF
 from stowage.sources.dataset import read_table
 from stowage.sources.stored_table import StoredTable
 from tests.support import datasets
@@ -65,3 +68,30 @@ def test_only_errors_can_be_opened_and_other_ids_are_reported(spark, awkward_dir
     events, ids = read_table(spark, awkward_dir, "client_events"), [error, success, -1]
     assert pages.ids_not_found(events, ids) == [success, -1]
     assert_rows(pages.event_detail(events, ids).select("id", "line_text"), [(error, "one")])
+
+
+def test_queued_requests_take_effect_once_even_after_a_stop(spark, tmp_path):
+    # The token is made up. The acknowledgement names the id that the report is about to get.
+    sent = {"x_token": "t", "started_at": AS_OF, "finished_at": AS_OF, "request_body": "{}"}
+    calls = ["POST /client-event", "PUT /monitor/events/1/ack", "PUT /configs/9/last_run"]
+    folder = datasets.write(
+        tmp_path / "data",
+        client_group=[{"id": 1, "name": "g"}],
+        company=[{"id": 1, "group_id": 1, "name": "c", "company_token": "t"}],
+        api_requests=[
+            sent | dict(zip(("request_id", "method", "endpoint"), (number, *call.split())))
+            for number, call in enumerate(calls)
+        ],
+    )
+    requests, stopping = read_table(spark, folder, "api_requests"), Ledger(spark, str(tmp_path))
+    stopping.publish(Catalog.read(spark, folder))
+    stopping.activity_log.append = lambda *_, **__: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        stopping.apply(requests)
+
+    ledger = Ledger(spark, str(tmp_path))
+    for _ in range(2):
+        ledger.apply(requests)
+    assert_rows(ledger.client_events.read().select("request_id", "is_acknowledged"), [(0, 0)])
+    assert_rows(ledger.refused_marks.read().select("task_id", "reason"), [(9, "not_found")])
+    assert ledger.activity_log.read().select("id").distinct().count() == 3

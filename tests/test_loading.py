@@ -9,16 +9,10 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from stowage.plans.catalog.model import Catalog
-from stowage.plans.dealership import read_extracts
 from stowage.plans.loading.backfill import Backfill
-from stowage.plans.loading.cycle import LoadCycle
 from stowage.plans.loading.incremental import IncrementalSync
 from stowage.plans.loading.spec import LoadSpec
 from stowage.plans.loading.sync import LoadReport, TableSync
-from stowage.plans.loading.task_sources import TableSource
-from stowage.sources.dataset import read_table
-from tests.support import datasets
 from tests.support.compare import assert_rows
 
 KEYED = LoadSpec("things", order_by=["seq"], keys=["K"])
@@ -145,77 +139,3 @@ def test_backfill_steps_equal_a_walk_through_each_agencys_sorted_times(spark, fr
     backfill = Backfill(spark, str(tmp_path), KEYED, shares)
     backfill.run(frame(STAMPED, *rows))
     assert_rows(backfill.watermarks.read(), expected)
-
-
-@pytest.fixture(scope="module")
-def tenants_dir(spark, tmp_path_factory):
-    """Two groups of one agency each, with a keyless invoice task and a keyed workshop task."""
-    enabled = {"name": "n", "is_enabled": True}
-    task = {"extract_sql": "{last_run}", "is_active": True}
-    rows = [
-        {"seq": seq, "batch_no": 1, "idagency": agency, "order_no": 7, "modified_at": day(seq)}
-        for seq, agency in enumerate([1, 1, 2], 1)
-    ]
-    return datasets.write(
-        tmp_path_factory.mktemp("tenants"),
-        client_group=[
-            {"id": n, "group_token": f"group-{n}", "warehouse_host": "w", **enabled} for n in (1, 2)
-        ],
-        company=[
-            {"id": n, "group_id": n, "source_host": "s", "source_password": f"pass-{n}", **enabled}
-            for n in (1, 2)
-        ],
-        agency=[{"id": n, "company_id": n, **enabled} for n in (1, 2)],
-        object_catalog=[
-            {"id": 1, "destination_table": "invoices", **enabled},
-            {"id": 2, "destination_table": "services", "upsert_keys": "order_no", **enabled},
-        ],
-        agency_task=[
-            {"id": 10 * agency + kind, "agency_id": agency, "object_catalog_id": kind, **task}
-            for agency in (1, 2)
-            for kind in (1, 2)
-        ],
-        dms_invoices=rows,
-        dms_services=rows,
-    )
-
-
-@pytest.mark.parametrize("step", ["outcomes", "events"])
-def test_a_stopped_cycle_is_taken_up_again_and_loads_no_row_twice(
-    spark, tenants_dir, tmp_path, step
-):
-    catalog, sources = Catalog.read(spark, tenants_dir), read_extracts(spark, tenants_dir)
-    stopping = LoadCycle(spark, str(tmp_path), TableSource(sources))
-    getattr(stopping, step).append = stop
-    with pytest.raises(InterruptedError):
-        stopping.run(catalog)
-
-    cycle = LoadCycle(spark, str(tmp_path), TableSource(sources))
-    counts = ("task_id", "rows_extracted", "rows_loaded")
-    resumed, following = (cycle.run(catalog).select(*counts) for _ in range(2))
-    assert_rows(resumed, [(11, 2, 2), (12, 2, 1), (21, 1, 1), (22, 1, 1)])
-    assert_rows(following, [(11, 0, 0), (12, 1, 1), (21, 0, 0), (22, 1, 1)])
-    assert_rows(cycle.table(1).read().select("seq"), [(1,), (2,), (3,)])
-    assert_rows(cycle.table(2).read_tenant(1).select("seq"), [(2,)])
-    events = cycle.events.read()
-    assert events.count() == 8
-    assert events.dtypes == read_table(spark, tenants_dir, "client_events").dtypes
-
-
-def test_a_failing_object_stops_no_other_and_leaks_no_secret(spark, tenants_dir, tmp_path):
-    sources = read_extracts(spark, tenants_dir)
-    failure = F.raise_error("denied: pass-1").cast("string")
-    sources["invoices"] = sources["invoices"].withColumn("seller", failure)
-    cycle = LoadCycle(spark, str(tmp_path), TableSource(sources))
-    outcomes = cycle.run(Catalog.read(spark, tenants_dir))
-    failed = outcomes.where("event_type = 'error' AND contains(detail, 'denied: ***REDACTED***')")
-    assert_rows(failed.drop("event_type", "detail"), [(11, 0, 0, None), (21, 0, 0, None)])
-    assert_rows(cycle.watermarks.read(), [(12, day(2)), (22, day(3))])
-    assert cycle.events.read().where("contains(detail, 'pass-1')").isEmpty()
-
-
-def test_a_cycle_for_one_token_loads_only_its_tenant(spark, tenants_dir, tmp_path):
-    cycle = LoadCycle(spark, str(tmp_path), TableSource(read_extracts(spark, tenants_dir)))
-    outcomes = cycle.run(Catalog.read(spark, tenants_dir), "group", "group-2")
-    assert_rows(outcomes.select("task_id"), [(21,), (22,)])
-    assert_rows(cycle.table(1).read().select("group_id"), [(2,)])

@@ -5,9 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from stowage.operators import joins
 from stowage.operators.joins import join_on, lookup
 from stowage.operators.merge import last_per_key
 from stowage.operators.ordered import OrderedGroups
+from stowage.plans.catalog import tasks
+from stowage.plans.catalog.model import Catalog
+from stowage.plans.dealership import read_extract
+from stowage.plans.loading.incremental import extract_for_tasks
 from stowage.plans.monitoring import queries as monitoring
 from stowage.plans.quality import queries as quality
 from stowage.plans.security import queries as security
@@ -76,3 +81,32 @@ def test_a_page_fetches_whole_rows_only_from_its_lowest_id_on(spark, sample_dir)
 def test_cleaning_and_redaction_neither_shuffle_nor_leave_the_jvm(spark, sample_dir, job):
     plan = executed_plan(job(spark, sample_dir))
     assert "Python" not in plan and "ShuffleQueryStage" not in plan
+
+
+def test_a_large_catalog_is_filtered_in_all_five_scans_and_no_join_is_sampled(
+    spark, sample_dir, monkeypatch
+):
+    sampled = []
+    monkeypatch.setattr(joins, "_most_frequent", lambda rows, _: sampled.append(rows) or [0])
+    with settings(spark, NO_BROADCAST | NOT_ADAPTIVE):
+        plan = executed_plan(Catalog.read(spark, sample_dir).runnable_tasks)
+        assert sampled and not any("Join" in executed_plan(rows) for rows in sampled)
+    assert "_salt" in plan
+    assert len(re.findall(r"PushedFilters: \[[^]]*(?:is_enabled|is_active),true", plan)) == 5
+
+
+def test_task_lists_are_numbered_without_their_texts(spark, sample_dir):
+    files = tasks.company_tasks(Catalog.read(spark, sample_dir)).inputFiles()
+    scratch = [file for file in files if spark.conf.get("spark.checkpoint.dir") in file]
+    assert spark.read.parquet(*scratch).columns == ["task_id", "company_id", "_stretch"]
+
+
+def test_a_scan_is_told_the_agencies_and_the_earliest_time_that_tasks_ask_for(spark, sample_dir):
+    two_tasks = spark.range(7, 9).selectExpr(
+        "id AS task_id",
+        "id AS agency_id",
+        "'{last_run}' AS extract_sql",
+        "make_timestamp_ntz(2025, 3, int(id), 0, 0, 0) AS last_run_at",
+    )
+    plan = executed_plan(extract_for_tasks(read_extract(spark, sample_dir, "services"), two_tasks))
+    assert "In(idagency, [7,8])" in plan and "GreaterThanOrEqual(modified_at,2025-03-07T" in plan
