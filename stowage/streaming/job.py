@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from stowage.plans.catalog.model import Catalog
 from stowage.sources.stored_table import StoredTable
 
+CurrentCatalog = Callable[[], Catalog]
+"""Reads the catalog as it is now. A job calls it for each increment, and so follows its changes."""
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables together under `path`.

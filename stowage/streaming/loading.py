@@ -6,13 +6,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stowage.plans.catalog.model import Catalog
 from stowage.plans.ingest.activity import RequestLog
 from stowage.plans.ingest.run_reports import RunLog
+from stowage.plans.ledger import Ledger
 from stowage.plans.loading.spec import LoadSpec
 from stowage.plans.loading.sync import TableSync
 from stowage.plans.loading.tables import STREAMED_SERVICES
-from stowage.streaming.job import StreamJob
+from stowage.streaming.job import CurrentCatalog, StreamJob
 
 
 class StreamSync(StreamJob):
@@ -50,15 +50,16 @@ class _StreamIngest(StreamJob):
     inputs = ("api_requests",)
     log_type: type[RequestLog] | type[RunLog]
 
-    def __init__(self, spark: SparkSession, path: str, catalog: Catalog):
+    def __init__(self, spark: SparkSession, path: str, catalog: CurrentCatalog):
         super().__init__(spark, path)
-        self.log = self.log_type(spark, path, catalog)
+        self.catalog = catalog
+        self.log = self.log_type(spark, path)
 
     def create_tables(self, empty_increment: DataFrame) -> None:
         self.log.create()
 
     def apply(self, increment: DataFrame, label: str) -> None:
-        self.log.ingest(increment, label)
+        self.log.ingest(increment, self.catalog(), label)
 
     def read(self) -> DataFrame:
         return self.log.table.read()
@@ -74,3 +75,28 @@ class StreamRunEvents(_StreamIngest):
     """Appends run reports to the run log continuously, each once, and quarantines refused ones."""
 
     log_type = RunLog
+
+
+class StreamRequests(StreamJob):
+    """Applies arriving requests to the ledger at `path`, under the catalog as it is then stored.
+
+    So a token that is issued or revoked counts from the next increment on, without a restart.
+    """
+
+    inputs = ("api_requests",)
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.ledger = Ledger(spark, path)
+
+    def create_tables(self, empty_increment: DataFrame) -> None:
+        """The ledger creates its tables as they are used."""
+
+    def apply(self, increment: DataFrame, label: str) -> None:
+        self.ledger.apply(increment)
+
+    def read(self) -> DataFrame:
+        """The request log, with whether each request is also `in_run_log`."""
+        reports = self.ledger.client_events.read().selectExpr("request_id", "true AS in_run_log")
+        logged = self.ledger.activity_log.read().join(reports, "request_id", "left")
+        return logged.fillna({"in_run_log": False})

@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from stowage.functions.text import or_empty
 from stowage.functions.times import MINUTE, interval, period_number
-from stowage.operators.merge import unseen_rows
-from stowage.plans.catalog.model import Catalog
+from stowage.operators.merge import last_per_key
 from stowage.plans.ingest.requests import acknowledgements
 from stowage.plans.monitoring.logs import IS_ERROR, IS_HTTP_ERROR, IS_PENDING_ERROR, IS_RUN
 from stowage.plans.monitoring.status import run_outcomes
-from stowage.sources.scratch import materialize
+from stowage.sources.scratch import cached
 from stowage.sources.stored_table import StoredTable
 from stowage.sources.table import Layout
-from stowage.streaming.job import StreamJob, SubtotalJob
+from stowage.streaming.job import CurrentCatalog, StreamJob, SubtotalJob
 
 
 class StreamClientStatus(StreamJob):
@@ -30,12 +29,10 @@ class StreamClientStatus(StreamJob):
     inputs = ("activity_log", "client_events")
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, path: str, catalog: Catalog):
+    def __init__(self, spark: SparkSession, path: str, catalog: CurrentCatalog):
         super().__init__(spark, path)
         self.table = StoredTable(spark, f"{path}/table")
-        self._companies = catalog.company_lineage.selectExpr(
-            "company_token AS token", "company_id", "company_name"
-        )
+        self.catalog = catalog
 
     def prepare(self, requests: DataFrame, events: DataFrame) -> DataFrame:
         both = requests.selectExpr("token", "status_code", "created_at AS seen_at").unionByName(
@@ -56,16 +53,22 @@ class StreamClientStatus(StreamJob):
         self.table.create(self._status(empty_increment, "left").schema, Layout(["company_id"]))
 
     def apply(self, increment: DataFrame, label: str) -> None:
-        # The aggregate's state advances only if the increment is computed, even on a replay.
-        totals = materialize(increment)
-        self.table.upsert(self._status(totals, "inner" if self.table.loads() else "left"), label)
+        with cached(increment) as totals:
+            # The aggregate's state advances only if the increment is computed, even on a replay.
+            totals.write.format("noop").mode("append").save()
+            how = "inner" if self.table.last_load() else "left"
+            self.table.upsert(self._status(totals, how), label)
 
     def read(self) -> DataFrame:
         stored = self.table.read().drop("company_name")
-        return self._companies.drop("token").join(stored, "company_id", "left").fillna(0)
+        return self._companies().drop("token").join(stored, "company_id", "left").fillna(0)
 
     def _status(self, totals: DataFrame, how: str) -> DataFrame:
-        return self._companies.join(totals, "token", how).drop("token").fillna(0)
+        return self._companies().join(totals, "token", how).drop("token").fillna(0)
+
+    def _companies(self) -> DataFrame:
+        companies = self.catalog().company_lineage
+        return companies.selectExpr("company_token AS token", "company_id", "company_name")
 
 
 class StreamErrorWindows(SubtotalJob):
@@ -138,7 +141,8 @@ class StreamLoadCycles(SubtotalJob):
 class StreamPendingAlerts(StreamJob):
     """Keeps the table of open alerts: pending errors that no operator has acknowledged.
 
-    Acknowledged ids are stored too, because one may arrive any time before its error.
+    An error and its acknowledgement each upsert their own columns of one row, so either may arrive
+    first, and an increment neither reads nor rewrites what is stored.
     """
 
     inputs = ("client_events", "api_requests")
@@ -146,7 +150,6 @@ class StreamPendingAlerts(StreamJob):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
         self.table = StoredTable(spark, f"{path}/table")
-        self.acknowledged = StoredTable(spark, f"{path}/acknowledged")
 
     def prepare(self, events: DataFrame, requests: DataFrame) -> DataFrame:
         shown = ("id", "created_at", "group_name", "company_name", "config_id", "task_name")
@@ -155,13 +158,14 @@ class StreamPendingAlerts(StreamJob):
         return alerts.unionByName(closings, allowMissingColumns=True)
 
     def create_tables(self, empty_increment: DataFrame) -> None:
-        self.table.create(empty_increment.drop("opens").schema)
-        self.acknowledged.create(empty_increment.select("id").schema)
+        columns = empty_increment.withColumnRenamed("opens", "is_closed").schema
+        self.table.create(columns, Layout(["id"]))
 
     def apply(self, increment: DataFrame, label: str) -> None:
-        self.acknowledged.append(increment.where("NOT opens").select("id").distinct(), label)
-        alerts = increment.where("opens").drop("opens").union(self.table.read())
-        self.table.replace(unseen_rows(self.acknowledged.read(), alerts, ["id"]), label)
+        closed = increment.where("NOT opens").selectExpr("id", "true AS is_closed")
+        self.table.upsert(closed.distinct(), f"{label}-closed")
+        opened = increment.where("opens").drop("opens")
+        self.table.upsert(last_per_key(opened, ["id"], ()), f"{label}-opened")
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().where("is_closed IS NULL").drop("is_closed")

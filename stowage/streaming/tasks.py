@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowage.operators.joins import join_on, lookup
+from stowage.operators.joins import join_on, lookup, union_all
 from stowage.operators.merge import last_per_key
 from stowage.plans.catalog.model import DEFAULT_SCHEDULE_SECONDS
 from stowage.plans.catalog.snapshots import distinct_entries, list_entries
 from stowage.plans.monitoring.logs import IS_ERROR, IS_RUN, IS_SUCCESS, NAMES_A_TASK
-from stowage.sources.scratch import materialize
+from stowage.sources.scratch import cached
 from stowage.sources.stored_table import StoredTable
 from stowage.sources.table import Layout
 from stowage.streaming.job import StreamJob
@@ -21,8 +21,8 @@ _TASK = ["config_id"]
 class StreamTaskState(StreamJob):
     """Keeps each task's last attempt, last success and failures since, by event time.
 
-    A late success can land in the middle of a streak, so counting failures is not enough: those
-    after a task's last success are kept, one row each, until a later success clears them.
+    An increment only touches its own tasks. A late success can land in the middle of a streak, so
+    open failures are also appended to a table, which is read for the tasks that this happens to.
     """
 
     inputs = ("client_events",)
@@ -48,26 +48,28 @@ class StreamTaskState(StreamJob):
 
     def apply(self, increment: DataFrame, label: str) -> None:
         before = join_on(self.table.read(), increment.select(*_TASK).distinct(), _TASK, "left_semi")
-        touched = materialize(
-            increment.union(before.select(*increment.columns))
-            .groupBy(*_TASK)
-            .agg(
-                F.sum("attempts").alias("attempts"),
-                F.max("latest").alias("latest"),
-                F.max("success").alias("success"),
+        both = union_all([increment, before.selectExpr("*", "struct(*) AS stored")])
+        totals = [F.sum("attempts").alias("attempts")]
+        totals += [F.max(name).alias(name) for name in ("latest", "success", "stored")]
+        with cached(both.groupBy(*_TASK).agg(*totals)) as touched:
+            errors = increment.where(f"latest.{IS_ERROR}").select(*_TASK, "latest")
+            self.open_failures.append(_after_success(errors, touched), label)
+
+            # The stored streak goes on, or a later success has ended it, or it is counted afresh.
+            goes_on = F.expr("success <=> stored.success")
+            is_cut = ~goes_on & F.expr("(success < stored.latest) IS TRUE")
+            failures = _after_success(errors, touched.where(~is_cut))
+            if not touched.where(is_cut).isEmpty():
+                recounted = _after_success(self.open_failures.read(), touched.where(is_cut))
+                failures = failures.union(recounted)
+            carried = F.zeroifnull(F.when(goes_on, F.col("stored.failures_since_success")))
+            state = touched.join(failures.groupBy(*_TASK).count(), _TASK, "left").select(
+                *increment.columns,
+                (carried + F.zeroifnull("count")).alias("failures_since_success"),
             )
-        )
-        errors = increment.where(f"latest.{IS_ERROR}").select(*_TASK, "latest")
-        last_successes = touched.select(*_TASK, "success")
-        failures = lookup(errors.union(self.open_failures.read()), last_successes, _TASK, "left")
-        still_open = failures.where("success IS NULL OR latest > success").drop("success")
-        self.open_failures.replace(still_open.hint("rebalance"), label)
-
-        streaks = self.open_failures.read().groupBy(*_TASK).count()
-        state = touched.join(streaks, _TASK, "left").selectExpr(
-            *increment.columns, "nvl(count, 0) AS failures_since_success"
-        )
-        self.table.upsert(state, label)
+            self.table.upsert(state, label)
+        if self.open_failures.is_due_for_compaction():
+            self.open_failures.replace(_after_success(self.open_failures.read(), self.table.read()))
 
     def read(self) -> DataFrame:
         return self.table.read().selectExpr(
@@ -81,6 +83,12 @@ class StreamTaskState(StreamJob):
         )
 
 
+def _after_success(failures: DataFrame, tasks: DataFrame) -> DataFrame:
+    """The failures of the given tasks that are later than their last `success`."""
+    known = lookup(failures, tasks.select(*_TASK, "success"), _TASK)
+    return known.where("success IS NULL OR latest > success").drop("success")
+
+
 class StreamTaskCatalog(StreamJob):
     """Keeps each loader's current task list: the one it fetched last, whenever that arrives.
 

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from stowage.plans.catalog.model import Catalog
-from stowage.sources.dataset import read_arrivals
+from stowage.sources.dataset import read_arrivals, read_table
+from stowage.sources.stored_table import StoredTable
 from stowage.streaming import loading, monitoring, tasks
 from tests.support import datasets
 from tests.support.compare import assert_rows
@@ -36,7 +37,7 @@ def catalog(spark, tmp_path_factory):
         client_group=[{"id": 1, "name": "g"}],
         company=[company | {"group_id": 1, "name": "c"} for company in companies],
     )
-    return Catalog.read(spark, folder)
+    return lambda: Catalog.read(spark, folder)
 
 
 @pytest.fixture
@@ -137,3 +138,26 @@ def test_a_task_list_is_replaced_whole_and_never_by_an_older_one(deliver):
     deliver(kind, config_snapshots=[snapshot("a", 1, "1", "2"), snapshot("b", 4)], crash=True)
     job = deliver(kind, config_snapshots=[snapshot("a", 2, "2", "3"), snapshot("b", 3, "9")])
     assert_rows(job.read().select("token", "config_id"), [("a", "2"), ("a", "3")])
+
+
+def test_a_token_issued_while_a_job_runs_is_known_in_the_next_increment(spark, tmp_path):
+    job = loading.StreamActivity(spark, str(tmp_path / "job"), lambda: Catalog.read(spark, folder))
+    job.log.create()
+    for number, token in enumerate(["old", "t"]):
+        folder = datasets.write(
+            tmp_path / token,
+            client_group=[{"id": 1, "name": "g"}],
+            company=[{"id": 1, "group_id": 1, "name": "c", "company_token": token}],
+            api_requests=[request(number)],
+        )
+        job.apply(read_table(spark, folder, "api_requests"), token)
+    assert_rows(job.read().select("request_id", "company_name"), [(0, ""), (1, "c")])
+
+
+@pytest.mark.parametrize("kind", [monitoring.StreamPendingAlerts, tasks.StreamTaskState])
+def test_a_small_increment_writes_few_rows_however_much_is_stored(deliver, kind):
+    deliver(kind, client_events=[event(n, n) | {"config_id": str(n % 50)} for n in range(2000)])
+    job = deliver(kind, client_events=[event(2000, 2000)])
+    tables = (table for table in vars(job).values() if isinstance(table, StoredTable))
+    loads = [load for table in tables for load in table.loads() if "increment-1" in load.label]
+    assert 1 <= sum(load.rows for load in loads) <= 2
