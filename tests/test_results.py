@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from itertools import product
+from pathlib import Path
 
 import pytest
 
@@ -12,7 +13,7 @@ from stowage import sample
 from stowage.cli import ready_made_jobs
 from tests.support import brute_force, datasets, fernet
 from tests.support.brute_force import grouped, pick
-from tests.support.compare import assert_rows, sql_file
+from tests.support.compare import assert_columns, assert_rows, sql_file
 
 JOBS = ready_made_jobs()
 STATED_IN_SQL = [name for name, job in JOBS.items() if sql_file(job).exists()]
@@ -30,10 +31,12 @@ STATED_BY_LAWS = [
 
 @pytest.fixture(scope="module")
 def result_of(spark, sample_dir, awkward_dir):
-    """A job's rows on a dataset. Small jobs leave most cores idle, so a few run ahead at a time."""
+    """A job's rows, its columns checked. Small jobs leave cores idle, so a few run ahead."""
 
     def run(name, folder):
-        return JOBS[name](spark, folder).collect()
+        rows = JOBS[name](spark, folder)
+        assert_columns(rows, name, Path(__file__).with_name("result_columns.toml"))
+        return rows.collect()
 
     pool = ThreadPoolExecutor(3)
     cases = product(STATED_IN_SQL + STATED_IN_PYTHON, (sample_dir, awkward_dir))
@@ -74,6 +77,9 @@ def test_job_matches_brute_force(result_of, data_dir, name):
         "assign_surrogate_ids",
         "backfill_until_caught_up",
         "run_load_cycle",
+        "isolate_failed_loads",
+        "load_group_warehouses",
+        "apply_queued_requests",
         "load_into_database",
         "ingest_run_events",
         "monitor_dashboard",
