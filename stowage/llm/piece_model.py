@@ -14,7 +14,7 @@ WORD_MARK = "▁"
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _TEXT, _SCORE, _KIND = 1, 2, 3
 _ALGORITHM, _MARKS_WORD_ENDS, _UNKNOWN_TEXT = 3, 24, 44
-_MARKS_FIRST_WORD, _MARKS_SPACES = 3, 5
+_CHARACTER_MAP, _MARKS_FIRST_WORD, _SQUEEZES_SPACES, _MARKS_SPACES = 2, 3, 4, 5
 _UNIGRAM, _BPE = 1, 2
 _FIXED_WIDTHS = {1: 8, 5: 4}
 
@@ -44,6 +44,7 @@ class PieceModel:
 
     pieces: list[Piece]
     is_bpe: bool
+    rewrites_text: bool
     marks_first_word: bool
     unknown_text: bytes
 
@@ -68,13 +69,21 @@ class PieceModel:
             raise ValueError("Only models that mark the beginnings of words are supported.")
         if any(piece.kind in (Kind.USER_DEFINED, Kind.UNUSED) for piece in pieces):
             raise ValueError("Models with user-defined or unused pieces are not supported.")
+        rewrites = normalizer.get(_CHARACTER_MAP) or normalizer.get(_SQUEEZES_SPACES, 1)
         return cls(
             pieces,
             is_bpe=algorithm == _BPE,
+            rewrites_text=bool(rewrites),
             marks_first_word=bool(normalizer.get(_MARKS_FIRST_WORD, 1)),
             unknown_text=trainer.get(_UNKNOWN_TEXT, " ⁇ ".encode()),
         )
 
+    @property
+    def unknown_id(self) -> int:
+        """The id of what the vocabulary lacks."""
+        (place,) = self.ids_of(Kind.UNKNOWN).values()
+        return place
+
     def ids_of(self, kind: Kind) -> dict[str, int]:
         """The id of each piece of one kind, by its text."""
         return {piece.text: place for place, piece in enumerate(self.pieces) if piece.kind == kind}

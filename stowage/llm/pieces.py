@@ -1,24 +1,19 @@
-"""SentencePiece encoding and decoding, by a Viterbi search that words with a common prefix share.
+"""SentencePiece encoding and decoding of a column of texts.
 
-A task cuts its normalized texts into marked words, at places that no piece spans. Its distinct
-words, sorted, are a depth-first walk of their trie. The forward scores of the current branch are
-kept on a stack, so each node of the trie is scored once, however many words pass through it.
-
-A unigram model takes the path of the highest score. A BPE model's scores are ranks of merges, and
-its own segmentation is the one path on which every two neighbouring pieces, merged afresh, come out
-as those two again. The search allows only such steps, so it gives the model's own ids for both.
+A task cuts its normalized texts into marked words, at places that no piece spans. Only the distinct
+words go through `piece_search`, and their ids are then gathered for every occurrence.
 """
 
 from __future__ import annotations
 
-import math
+from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,79 +21,11 @@ from pyspark.sql import functions as F
 from stowage.llm.batches import decoded, slices, utf8
 from stowage.llm.documents import or_empty
 from stowage.llm.piece_model import WORD_MARK, Kind, PieceModel
+from stowage.llm.piece_search import Segmenter
 
-_SLICE_BYTES = 1 << 21
-# How many segmented words and judged pairs of pieces a task remembers.
-_REMEMBERED = 1 << 18
-# How far below the rarest piece a character scores that the vocabulary lacks.
-_UNKNOWN_PENALTY = 10.0
-
-
-class Segmenter:
-    """Finds the pieces of words."""
-
-    def __init__(self, model: PieceModel):
-        self.is_bpe = model.is_bpe
-        self.ids = model.ids_of(Kind.NORMAL)
-        self.scores = {text: model.pieces[place].score for text, place in self.ids.items()}
-        self.prefixes = {text[:end] for text in self.ids for end in range(1, len(text))}
-        self.unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
-        (self.unknown_id,) = model.ids_of(Kind.UNKNOWN).values()
-        self.byte_ids = [place for _, place in sorted(model.ids_of(Kind.BYTE).items())]
-
-    def walk(
-        self, words: Iterable[str], may_follow: Callable[[str, str], bool]
-    ) -> Iterator[tuple[str, list[int]]]:
-        """Each of the distinct `words` with its ids, in the order of their trie."""
-        scores, prefixes, is_bpe = self.scores, self.prefixes, self.is_bpe
-        # Per node of the branch: the forward score, the last piece, and where open pieces began.
-        branch, previous = [(0.0, "", ())], ""
-        for word in sorted(words):
-            depth = 0
-            for ours, theirs in zip(word, previous):
-                if ours != theirs:
-                    break
-                depth += 1
-            del branch[depth + 1 :]
-
-            for end in range(depth + 1, len(word) + 1):
-                best, last, still_open = -math.inf, "", []
-                for start in (*branch[-1][2], end - 1):
-                    piece = word[start:end]
-                    if piece in prefixes:
-                        still_open.append(start)
-                    if (piece in scores or start == end - 1) and not (is_bpe and last):
-                        forward, before, _ = branch[start]
-                        forward += scores.get(piece, self.unknown_score)
-                        if forward > best and may_follow(before, piece):
-                            best, last = forward, piece
-                branch.append((best, last, still_open))
-            yield word, self._trace_back(branch)
-            previous = word
-
-    def may_follow(self, left: str, right: str) -> bool:
-        """Whether a path may step from one piece, or from '' at its start, to another."""
-        if not self.is_bpe:
-            return True
-        symbols = list(left + right)
-        while len(symbols) > 1:
-            gains = [self.scores.get(a + b, -math.inf) for a, b in pairwise(symbols)]
-            if max(gains) == -math.inf:
-                break
-            at = gains.index(max(gains))
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == ([left, right] if left else [right])
-
-    def _trace_back(self, branch: list[tuple]) -> list[int]:
-        ids, end = [], len(branch) - 1
-        while end:
-            piece = branch[end][1]
-            end -= len(piece)
-            if piece in self.ids or not self.byte_ids:
-                ids.append(self.ids.get(piece, self.unknown_id))
-            else:
-                ids.extend(self.byte_ids[byte] for byte in reversed(piece.encode()))
-        return ids[::-1]
+# The words of so much text share one trie, and so many tries what a segmenter has learned.
+_TRIE_BYTES = 1 << 24
+_TRIES_PER_SEGMENTER = 8
 
 
 class PieceTokenizer:
@@ -113,24 +40,23 @@ class PieceTokenizer:
 
         Of unigram paths with equal scores, the one whose last piece is longest wins.
         """
-        data, segmenter = self._data, Segmenter(self._model)
-        cuttable = _cuttable_byte_pairs(segmenter.ids)
+        data, model = self._data, self._model
+        cuttable, unknown_id = _cuttable_byte_pairs(model.ids_of(Kind.NORMAL)), model.unknown_id
 
         @F.arrow_udf("ARRAY<INT>")
         def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            normalize = sentencepiece.SentencePieceProcessor(model_proto=data).normalize
-            may_follow = lru_cache(_REMEMBERED)(segmenter.may_follow)
-            known: dict[str, list[int]] = {}
-            for batch in batches:
-                for part in slices(batch, _SLICE_BYTES):
-                    marked = [normalize(text) for text in decoded(batch[part])]
-                    words, first_words = _cut_into_words(marked, cuttable)
-                    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-                    if len(known) > _REMEMBERED:
-                        known.clear()
-                    known.update(segmenter.walk(set(distinct).difference(known), may_follow))
-                    ids = pa.array([known[word] for word in distinct], pa.list_(pa.int32()))
-                    yield _join_words(ids.take(words.indices), first_words, segmenter.unknown_id)
+            normalize = _normalizer(model, data)
+            tries = (batch[part] for batch in batches for part in slices(batch, _TRIE_BYTES))
+            for number, texts in enumerate(tries):
+                if number % _TRIES_PER_SEGMENTER == 0:
+                    segmenter = Segmenter(model)
+                marked = (map(normalize, decoded(texts[part])) for part in slices(texts))
+                words, first_words = zip(*(_cut_into_words(part, cuttable) for part in marked))
+                words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+                ids, places = _ids_of(words.dictionary, segmenter), words.indices
+                for firsts in first_words:
+                    yield _join_words(ids.take(places[: firsts[-1]]), firsts, unknown_id)
+                    places = places[firsts[-1] :]
 
         return encode_pieces(utf8(text))
 
@@ -142,8 +68,7 @@ class PieceTokenizer:
         """
         model = self._model
         surfaces = pa.array(map(model.surface, model.pieces), pa.large_binary())
-        (unknown_id,) = model.ids_of(Kind.UNKNOWN).values()
-        first_mark = b" " if model.marks_first_word else b""
+        first_mark, unknown_id = b" " if model.marks_first_word else b"", model.unknown_id
 
         @F.arrow_udf("STRING")
         def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -175,6 +100,12 @@ def tokenize(documents: DataFrame, tokenizer: PieceTokenizer) -> DataFrame:
     )
 
 
+def _normalizer(model: PieceModel, data: bytes) -> Callable[[str], str]:
+    if model.rewrites_text or not model.marks_first_word:
+        return sentencepiece.SentencePieceProcessor(model_proto=data).normalize
+    return lambda text: text and f" {text}"
+
+
 def _cuttable_byte_pairs(pieces: Iterable[str]) -> np.ndarray:
     """For each two bytes, whether a character begins with the second and no piece holds both."""
     cuttable = np.ones((256, 256), bool)
@@ -184,19 +115,26 @@ def _cuttable_byte_pairs(pieces: Iterable[str]) -> np.ndarray:
     return cuttable.ravel()
 
 
-def _cut_into_words(
-    texts: list[str], cuttable: np.ndarray
-) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _cut_into_words(texts: Iterable[str], cuttable: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """All words of the texts, and the place among them at which each text begins."""
     encoded = [text.replace(WORD_MARK, " ").encode() for text in texts]
     bounds = np.cumsum([0, *map(len, encoded)])
     data = np.frombuffer(b"".join(encoded), np.uint8)
     is_cut = np.ones(len(data) + 1, bool)
-    is_cut[1:-1] = cuttable[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    is_cut[1:-1] = cuttable.take(data[:-1].astype(np.uint16) << 8 | data[1:])
     is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-    return words.dictionary_encode(), np.searchsorted(cuts, bounds)
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
+    words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+    return words, np.searchsorted(cuts, bounds)
+
+
+def _ids_of(words: pa.Array, segmenter: Segmenter) -> pa.ListArray:
+    """The ids of each of some distinct words."""
+    order, ids, ends = pc.sort_indices(words), array("i"), array("i", [0])
+    for own in segmenter.walk(words.take(order).to_numpy(zero_copy_only=False)):
+        ids.fromlist(own)
+        ends.append(len(ids))
+    return pa.ListArray.from_arrays(np.array(ends), np.array(ids)).take(pc.sort_indices(order))
 
 
 def _join_words(words: pa.ListArray, first_words: np.ndarray, unknown_id: int) -> pa.ListArray:

@@ -10,7 +10,8 @@ from sentencepiece import SentencePieceProcessor
 
 from stowage.llm import queries
 from stowage.llm.piece_model import Kind, PieceModel
-from stowage.llm.pieces import PieceTokenizer, Segmenter, tokenize
+from stowage.llm.piece_search import Segmenter
+from stowage.llm.pieces import PieceTokenizer, tokenize
 from tests.llm.corpora import DOCUMENTS, ODD_TEXTS, rows_of
 from tests.support.compare import assert_rows, executed_plan
 
@@ -51,6 +52,14 @@ def test_odd_texts_get_the_models_own_ids_and_come_back(frame, library):
     assert_rows(tokenize(rows, queries.piece_tokenizer()).drop("n_tokens"), expected)
 
 
+def test_any_run_of_the_vocabularys_pieces_gets_the_models_own_ids(frame, library):
+    draw, pieces = random.Random(3), library.id_to_piece(list(range(259, library.vocab_size())))
+    texts = ["".join(draw.choices(pieces[: draw.choice([300, 32_000])], k=200)) for _ in range(200)]
+    rows = frame("text string", *zip(texts)).coalesce(1)
+    encoded = rows.select("text", queries.piece_tokenizer().encode("text"))
+    assert_rows(encoded, [(text, library.encode(text)) for text in texts])
+
+
 def test_a_unigram_model_gives_its_own_ids_with_unknown_runs_merged(frame, tmp_path):
     (tmp_path / "model").write_bytes(model_file(SCORES))
     library = SentencePieceProcessor(str(tmp_path / "model"))
@@ -66,18 +75,22 @@ def test_the_walk_finds_the_best_split_and_scores_a_shared_prefix_once():
         ends = (end for end in range(1, len(word) + 1) if word[:end] in SCORES)
         return max((SCORES[word[:end]] + best(word[end:]) for end in ends), default=0)
 
-    def steps(words):
-        taken = []
-        list(segmenter.walk(words, lambda *step: taken.append(step) or True))
-        return len(taken)
+    class Scored(str):
+        """A word that notes the characters which the walk goes on to score."""
+
+        def __getitem__(self, rest):
+            scored.append(str(self)[rest])
+            return scored[-1]
 
     model = PieceModel.parse(model_file(SCORES))
     segmenter = Segmenter(model)
     words = [f"{number:b}"[1:].translate({48: "a", 49: "b"}) for number in range(2, 512)]
-    for word, ids in segmenter.walk(words, segmenter.may_follow):
+    for word, ids in zip(sorted(words), segmenter.walk(sorted(words)), strict=True):
         assert "".join(model.pieces[place].text for place in ids) == word
         assert sum(model.pieces[place].score for place in ids) == best(word)
-    assert steps(["abababa"[:end] for end in range(1, 8)]) == steps(["abababa"])
+    scored = []
+    list(segmenter.walk(map(Scored, ["ab", "aba", "abba", "b"])))
+    assert scored == ["ab", "a", "ba", "b"]
 
 
 def test_ids_that_are_no_piece_decode_as_unknown(frame, library):
