@@ -16,9 +16,9 @@ from stowage.llm.batches import stretches
 
 LANES = 64
 _ALL = ~np.uint64(0)
-# Blocks are checked after each of these rounds. Candidates share runs of neighbouring bits, so each
-# round takes its planes from all over the word.
-_ROUNDS = np.arange(64).reshape(8, 8).T.tolist()
+# Blocks are checked after each of these sweeps. Candidates share runs of neighbouring bits, so each
+# sweep takes its planes from all over the word.
+_SWEEPS = np.arange(64).reshape(8, 8).T.tolist()
 _BLOCKS_AT_ONCE = 1 << 13
 
 
@@ -57,7 +57,7 @@ def lanes_within(
     head_start = (1 << width) - 1 - radius
     digits = [np.full(len(probes), _ALL * (head_start >> place & 1)) for place in range(width)]
     places = np.arange(len(probes))
-    for bits in _ROUNDS:
+    for bits in _SWEEPS:
         mismatches = [planes[bit][blocks] ^ (probes >> bit & 1) * _ALL for bit in bits]
         for first, second in zip(mismatches[::2], mismatches[1::2]):
             either = first ^ second

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from itertools import combinations, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -90,9 +91,13 @@ def normalized(text: Column | str = "text") -> Column:
 def duplicates_of_batch(batch: Snapshot, earlier: Sequence[Snapshot]) -> DataFrame:
     """The groups that a new batch forms or joins, as in `exact_duplicate_groups`.
 
-    Only the rows of groups of several are given, those in the earlier snapshots included.
+    Only the rows of groups of several are given, those in the earlier snapshots included. The
+    documents of a snapshot that shares no digest with the batch are not opened.
     """
-    return _verified_groups(_shared_digests(batch, earlier), [*earlier, batch])
+    shared = [(snapshot, materialize(_in_both(batch, snapshot))) for snapshot in earlier]
+    shared = [(snapshot, digests) for snapshot, digests in shared if not digests.isEmpty()]
+    snapshots, digests = zip(*shared, (batch, _repeated(batch)))
+    return _verified_groups(union_all(digests), snapshots)
 
 
 def exact_duplicate_groups(batches: Sequence[DataFrame], folder: str | None = None) -> DataFrame:
@@ -104,7 +109,8 @@ def exact_duplicate_groups(batches: Sequence[DataFrame], folder: str | None = No
     """
     folder = folder or scratch_folder(batches[0].sparkSession, "snapshots")
     snapshots = [Snapshot.seal(batch, f"{folder}/{place}") for place, batch in enumerate(batches)]
-    shared = (_shared_digests(batch, snapshots[:place]) for place, batch in enumerate(snapshots))
+    shared = [_in_both(batch, earlier) for earlier, batch in combinations(snapshots, 2)]
+    shared += map(_repeated, snapshots)
     groups = materialize(_verified_groups(union_all(shared), snapshots).distinct())
     digests = union_all(snapshot.digests for snapshot in snapshots)
     return attach(digests, groups, KEY, "left").select(
@@ -127,7 +133,7 @@ def arrival_batches(documents: DataFrame, count: int) -> list[DataFrame]:
     ids = F.col("doc_id")
     least, greatest = documents.agg(F.zeroifnull(F.min(ids)), F.zeroifnull(F.max(ids))).first()
     ends = [least + (greatest - least) * place // count for place in range(1, count + 1)]
-    later = [(ids > start) & (ids <= end) for start, end in zip(ends, ends[1:])]
+    later = [(ids > start) & (ids <= end) for start, end in pairwise(ends)]
     return [documents.where(batch) for batch in [ids.isNull() | (ids <= ends[0]), *later]]
 
 
@@ -156,14 +162,15 @@ def _positives(batches: Batches) -> Batches:
             yield pa.record_batch({"key": keys.values.filter(is_positive)})
 
 
-def _shared_digests(batch: Snapshot, earlier: Sequence[Snapshot]) -> DataFrame:
-    """Each `digest` that a batch holds twice, or that an earlier snapshot holds too."""
-    within = batch.digests.groupBy("digest").count().where("count > 1")
-    across = (
-        join_on(snapshot.digests.withColumn("key", _filter_key()), snapshot.screen(batch), ["key"])
-        for snapshot in earlier
-    )
-    return union_all(rows.select("digest") for rows in (within, *across))
+def _repeated(batch: Snapshot) -> DataFrame:
+    """Each `digest` that a batch holds more than once."""
+    return batch.digests.groupBy("digest").count().where("count > 1").select("digest")
+
+
+def _in_both(batch: Snapshot, earlier: Snapshot) -> DataFrame:
+    """Each `digest` of an earlier snapshot that one of a batch's positives matches."""
+    exact = earlier.digests.select("digest", _filter_key().alias("key"))
+    return join_on(exact, earlier.screen(batch), ["key"]).select("digest")
 
 
 def _verified_groups(shared: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:

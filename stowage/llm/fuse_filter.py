@@ -40,8 +40,8 @@ class FuseFilter:
             segments = max(math.ceil(capacity / segment_length), _ARITY) + seed // 8
             cells = np.zeros(segments * segment_length, np.uint8)
             places, fingerprints = _locate(keys, seed, segment_length, len(cells))
-            if (rounds := _peel(places, len(cells))) is not None:
-                for peeled, own_cells in reversed(rounds):
+            if (layers := _peel(places, len(cells))) is not None:
+                for peeled, own_cells in reversed(layers):
                     others = np.bitwise_xor.reduce(cells[places[:, peeled]])
                     cells[own_cells] = fingerprints[peeled] ^ others
                 return cls(seed, segment_length, cells.tobytes())
@@ -64,17 +64,17 @@ def _locate(
 
 
 def _peel(places: np.ndarray, size: int) -> list[tuple[np.ndarray, np.ndarray]] | None:
-    """Rounds of keys, each with a cell that no key of that or a later round has; None if stuck."""
+    """Layers of keys, each with a cell that no key of that or a later layer has; None if stuck."""
     keys = np.arange(places.shape[1])
     holders = np.bincount(places.ravel(), minlength=size)
     key_sums = np.zeros(size, np.intp)
     np.add.at(key_sums, places.ravel(), np.tile(keys, _ARITY))
 
-    rounds, touched = [], np.arange(size)
+    layers, touched = [], np.arange(size)
     while len(lone_cells := touched[holders[touched] == 1]):
         peeled, first = np.unique(key_sums[lone_cells], return_index=True)
-        rounds.append((peeled, lone_cells[first]))
+        layers.append((peeled, lone_cells[first]))
         touched = places[:, peeled].ravel()
         np.subtract.at(holders, touched, 1)
         np.subtract.at(key_sums, touched, np.tile(peeled, _ARITY))
-    return None if holders.any() else rounds
+    return None if holders.any() else layers

@@ -1,4 +1,8 @@
-"""The corpus jobs, on the tables of a dataset folder and with their production settings."""
+"""The corpus jobs, on the tables of a dataset folder and with their production settings.
+
+The tables are `documents` (`doc_id`, `text`, `lang`), their `labels` (`doc_id`, `quality`), the
+test items in `benchmark` (`item_id`, `text`), and crawled `pages` (`page_id`, `url`, `html`).
+"""
 
 from __future__ import annotations
 
@@ -20,12 +24,6 @@ from stowage.llm.urls import ALLOW, BLOCK, Rule, judge_urls
 from stowage.llm.warc import read_archives, write_archives
 from stowage.sources.scratch import scratch_folder
 
-SCHEMAS = {
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "labels": "doc_id BIGINT, quality INT, toxic INT",
-    "benchmark": "item_id BIGINT, text STRING",
-    "pages": "page_id BIGINT, url STRING, html STRING",
-}
 PIECE_MODEL = "piece_bpe_32k.model"
 SHARDS = 8
 URL_RULES = (
@@ -38,7 +36,7 @@ URL_RULES = (
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, which has at least the columns of `SCHEMAS`."""
+    """Read `<data_dir>/<name>.parquet`, a file or a folder of files, with all its columns."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
@@ -151,3 +149,17 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     score = quality_model(documents, data_dir).score()
     scored = documents.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+JOBS = (
+    tokenize_documents,
+    scan_secrets,
+    flag_contamination,
+    filter_urls,
+    archive_pages,
+    identify_languages,
+    shard_documents,
+    group_near_duplicates,
+    group_exact_duplicates,
+    score_quality,
+)

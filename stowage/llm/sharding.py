@@ -82,10 +82,14 @@ def assign_shards(
 
 
 def write_shards(documents: DataFrame, folder: str, shards: int) -> None:
-    """Write the documents, each as a struct `document`, into a Parquet folder per shard."""
-    placement = assign_shards(documents, shards).select(*KEY, "shard").distinct()
-    rows = join_on(keyed(documents, document=F.struct("*")), placement, KEY)
-    rows.select("shard", "document").write.parquet(folder, partitionBy="shard")
+    """Write a Parquet folder per shard, whose files hold each `slot` and `document` in order.
+
+    Repeated rows are all written, under the first of their slots.
+    """
+    slots = assign_shards(documents, shards).groupBy(*KEY, "shard").agg(F.min("slot").alias("slot"))
+    rows = lookup(keyed(documents, document=F.struct("*")), materialize(slots), KEY)
+    in_order = rows.select("shard", "slot", "document").orderBy("shard", "slot")
+    in_order.write.parquet(folder, partitionBy="shard")
 
 
 def _schedule(groups: DataFrame, shards: int) -> DataFrame:

@@ -47,7 +47,10 @@ def test_a_new_batch_is_screened_by_the_filters_of_a_reopened_snapshot(spark, tm
     snapshot = Snapshot.open(old, str(tmp_path / "old"))
     batch = Snapshot.seal(new, str(tmp_path / "new"))
     assert snapshot.buckets == 5 and 1 <= snapshot.screen(batch).count() < 80
-    groups = duplicates_of_batch(batch, [snapshot]).select("doc_id", "keep_id")
+    Snapshot.seal(old.where("doc_id < 10"), str(tmp_path / "unrelated"))
+    unreadable = old.withColumn("text", F.raise_error("opened").cast("string"))
+    unrelated = Snapshot.open(unreadable, str(tmp_path / "unrelated"))
+    groups = duplicates_of_batch(batch, [unrelated, snapshot]).select("doc_id", "keep_id")
     assert_rows(groups, [(4999, 4999), (5000, 4999), (14_998, 14_998), (14_999, 14_998)])
 
 

@@ -6,23 +6,14 @@ import pytest
 
 import corpus_pipeline
 from stowage.llm import queries
+from stowage.llm.__main__ import main
 from stowage.llm.documents import attach
+from stowage.llm.queries import JOBS
 from stowage.sources.scratch import materialize
 from tests.llm.corpora import NO_BROADCAST, ODD_TEXTS, prose, rows_of, write_corpus
 from tests.support.compare import assert_rows, settings
 
-JOBS = {
-    queries.tokenize_documents: "documents",
-    queries.scan_secrets: "documents",
-    queries.flag_contamination: "documents",
-    queries.filter_urls: "pages",
-    queries.archive_pages: "pages",
-    queries.identify_languages: "documents",
-    queries.shard_documents: "documents",
-    queries.group_near_duplicates: "documents",
-    queries.group_exact_duplicates: "documents",
-    queries.score_quality: "documents",
-}
+ON_PAGES = (queries.filter_urls, queries.archive_pages)
 ITEM, LONG = prose("item", 30), prose("long", 100_000)
 # What each stage is to drop. Ids that are null or used twice must take no other text with them.
 PLANTED = {
@@ -61,11 +52,17 @@ def results(spark, odd_dir, tmp_path_factory):
 @pytest.mark.parametrize("job", JOBS)
 def test_a_job_gives_one_row_for_each_odd_row_and_none_for_none(results, odd_dir, job):
     odd, empty = results[job].result()
-    ids = [next(iter(row.values())) for row in rows_of(odd_dir, JOBS[job])]
+    table, column = ("pages", "page_id") if job in ON_PAGES else ("documents", "doc_id")
+    ids = [row[column] for row in rows_of(odd_dir, table)]
     assert_rows([row[:1] for row in odd], zip(ids))
     assert empty == []
 
 
+def test_the_command_line_writes_a_jobs_result(spark, odd_dir, tmp_path):
+    main(["scan_secrets", "--data-dir", odd_dir, "--result", str(tmp_path / "spans")])
+    assert spark.read.parquet(str(tmp_path / "spans")).count() == len(rows_of(odd_dir, "documents"))
+
+
 def test_the_pipeline_takes_odd_and_empty_tables(results):
     odd, empty = results[corpus_pipeline.run].result()
     assert all(row.round_trips for row in odd) and empty == []
@@ -95,5 +92,6 @@ def test_only_rows_that_may_be_marked_are_shuffled(spark):
     with settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
         joined = attach(rows, marks, ["k"], "left")
         assert_rows(joined, [(None if n == 7 else n, n, n < 100 or None) for n in range(50_000)])
-        shuffled = joined.selectExpr("*", "spark_partition_id() AS part").rdd.glom().map(len)
-        assert 100 <= sum(shuffled.collect()[:8]) < 110
+        parts = [row.part for row in joined.selectExpr("*", "spark_partition_id() part").collect()]
+    # The join's eight partitions come before those of the rows that pass it by.
+    assert 100 <= sum(part < 8 for part in parts) < 110

@@ -43,7 +43,7 @@ def test_documents_get_the_shards_of_the_plain_heap_and_gapless_slots(spark, sam
         rows = queries.shard_documents(spark, folder).collect()
     shard_of = {data[row.doc_id]: row.shard for row in rows}
     described = [(len(own) + 1, zlib.crc32(own), "bytes", shard_of[own], None) for own in data]
-    assert_rows(rows, [(number, *row) for number, row in enumerate(described)])
+    assert_rows([(row.doc_id, row[1:5] + row[6:]) for row in rows], enumerate(described))
     placed = [(loads[own], shard) for own, shard in shard_of.items()]
     assert_rows(placed, zip(largest_first, plain_schedule(largest_first, 8)))
     for shard in range(8):
@@ -61,5 +61,5 @@ def test_any_column_can_be_the_group_and_the_size(frame):
 def test_written_shards_hold_every_row_once(spark, frame, tmp_path):
     documents = frame(f"{DOCUMENTS}, shard string", (1, "aaaa", "x"), (2, "b", "y"), (2, "b", "y"))
     write_shards(documents, str(tmp_path / "shards"), 2)
-    written = spark.read.parquet(str(tmp_path / "shards")).select("shard", "document.*")
-    assert_rows(written, [(0, 1, "aaaa", "x"), (1, 2, "b", "y"), (1, 2, "b", "y")])
+    written = spark.read.parquet(str(tmp_path / "shards")).select("shard", "slot", "document.*")
+    assert_rows(written, [(0, 0, 1, "aaaa", "x"), (1, 0, 2, "b", "y"), (1, 0, 2, "b", "y")])
