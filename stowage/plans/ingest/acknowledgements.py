@@ -20,8 +20,14 @@ _WAS_CHANGED = f"{WORKING}was_changed"
 def acknowledge_events(log: StoredTable, ids: DataFrame, events: DataFrame | None = None) -> int:
     """Acknowledge the events of the given `id`s, of any type, and return how many changed."""
     named = ids.selectExpr("id", f"true AS {_IS_NAMED}").distinct()
-    marked = (log.read() if events is None else events).join(named, "id", "left")
-    return _publish(log, marked, _IS_NAMED, is_stored=events is None)
+    if events is not None:
+        return _publish(log, events.join(named, "id", "left"), _IS_NAMED, is_stored=False)
+    # Ids follow arrival, so their range lets the scan skip most of a long log.
+    lowest, highest = ids.agg(F.min("id"), F.max("id")).first()
+    if lowest is None:
+        return 0
+    nearby = log.read().where(F.col("id").between(lowest, highest))
+    return _publish(log, nearby.join(named, "id"), _IS_NAMED, is_stored=True)
 
 
 def acknowledge_all_errors(log: StoredTable, events: DataFrame | None = None) -> int:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import cached_property
 from typing import Protocol, TypeVar
 from zoneinfo import ZoneInfo
 
@@ -49,7 +50,7 @@ class Changes:
 
 @dataclass(frozen=True)
 class Cycle:
-    """One cycle at the UTC time `at`. If it `cuts_off`, later changes are left to the next one."""
+    """One cycle at the UTC time `at`. If it `cuts_off`, a table's later changes are left out."""
 
     catalog: Catalog
     label: str
@@ -87,7 +88,7 @@ class Cycle:
             started = [pool.submit(in_session(work), item) for item in items]
         return [future.result() for future in started]
 
-    @property
+    @cached_property
     def _steps(self) -> Journal:
         return Journal(self.spark, f"{self.folder}/steps")
 

@@ -46,7 +46,8 @@ _RECEIPTS = "stowage_task_receipts"
 class SqlWarehouse:
     """A `Warehouse` in the databases that the catalog's groups name.
 
-    A missing table is created with the types of its definition. Other decimals get (18,4).
+    A missing table is created with the types of its definition. Other decimals get (18,4). Objects
+    that share a table load into it side by side, in no fixed order.
 
     Args:
         key: the key of the catalog's encrypted credentials.

@@ -140,7 +140,7 @@ class BatchSource(TableSource):
         return rows.withColumns({CHANGED_AT: batch, IS_REREAD: F.lit(False)})
 
     def _reached(self) -> Column:
-        return F.lit(self.batch)
+        return F.greatest("loaded_through", F.lit(self.batch))
 
 
 def connection_problem() -> Column:

@@ -92,9 +92,13 @@ class JdbcTable:
         return self._load("insert_missing", rows.dropDuplicates(self.layout.keys), label)
 
     def read(self) -> DataFrame:
-        """The current rows, read in parallel if a key column is a whole number."""
-        numbers = (each.name for each in self.schema if isinstance(each.dataType, IntegralType))
-        split_by = next((name for name in numbers if name in (ID, *self.layout.keys)), None)
+        """The current rows, read in parallel ranges if a column is a whole number.
+
+        A key begins with its tenant, of which one may hold most rows, so that is the last choice.
+        """
+        numbers = [each.name for each in self.schema if isinstance(each.dataType, IntegralType)]
+        tenant, own = self.layout.keys[:-1][:1], (ID, *self.layout.keys)
+        split_by = min(numbers, key=lambda name: (name in tenant, name not in own), default=None)
         return read_relation(self.spark, self.database, self._table, split_by, self.connections)
 
     def _load(self, mode: str, rows: DataFrame, label: str) -> Receipt:

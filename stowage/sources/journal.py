@@ -6,6 +6,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Mapping
+from functools import cached_property
 from typing import Any
 from urllib.parse import quote
 
@@ -22,9 +23,6 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._files = self._hadoop_path(path).getFileSystem(settings)
 
     def __contains__(self, name: str) -> bool:
         return self._files.exists(self._file(name))
@@ -64,5 +62,14 @@ class Journal:
             return self.spark.createDataFrame([], schema).limit(0)
         return self.spark.read.schema(schema).json(self.path, mode="FAILFAST")
 
+    @cached_property
+    def _hadoop_path(self) -> Any:
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+
+    @cached_property
+    def _files(self) -> Any:
+        settings = self.spark._jsparkSession.sessionState().newHadoopConf()
+        return self._hadoop_path(self.path).getFileSystem(settings)
+
     def _file(self, name: str) -> Any:
         return self._hadoop_path(f"{self.path}/entry-{quote(name, safe='')}.json")
