@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +16,7 @@ from stowage.plans.loading.sync import LoadReport, TableSync, batch_label, batch
 from stowage.sources.scratch import materialize
 from stowage.sources.stored_table import StoredTable
 
-SINCE = "_since"
-_START = "_start"
+SINCE, START = "_since", "_start"
 # Up to so many agencies are named to a scan one by one.
 _NAMED_AGENCIES = 256
 
@@ -30,44 +27,40 @@ def reading_since() -> Column:
     return F.when(is_incremental(F.col("extract_sql")), watermark).alias(SINCE)
 
 
-def of_agencies(source: DataFrame, tasks: DataFrame, others: DataFrame | None = None) -> DataFrame:
-    """The source with a filter that lets a scan skip agencies (`AGENCY_ID`) that no task asks for.
-
-    Agencies that only have tasks among `others` are named too, so that their rows are not touched.
-    """
+def reading_from() -> Column:
+    """`START`: the millisecond of `SINCE`, some of whose rows the last run may have missed."""
+    return F.when(F.isnotnull(SINCE), extract_start(F.col(SINCE))).alias(START)
 
-    def named(rows: DataFrame) -> list[int]:
-        return [agency for (agency,) in rows.distinct().take(_NAMED_AGENCIES + 1)]
 
-    least, greatest, count = tasks.agg(F.min(AGENCY_ID), F.max(AGENCY_ID), F.count("*")).first()
-    wanted, agency = tasks.select(AGENCY_ID), F.col(AGENCY)
-    if count <= _NAMED_AGENCIES:
-        return source.where(agency.isin([own for (own,) in wanted.collect()]))
-    shunned = [] if others is None else named(others.select(AGENCY_ID).subtract(wanted))
-    return source.where(agency.between(least, greatest) & ~agency.isin(shunned))
+def rows_for_tasks(
+    source: DataFrame, tasks: DataFrame, stamp: Column, others: DataFrame | None = None
+) -> DataFrame:
+    """Each task with the rows of its `AGENCY_ID` whose `stamp` reaches its `START`, if it has one.
 
-
-def changes_for_tasks(source: DataFrame, tasks: DataFrame, change_time: str) -> DataFrame:
-    """For all tasks in one scan, the rows of their `AGENCY_ID` from `SINCE` on, with their columns.
-
-    Rows stamped within the watermark's own millisecond may have been committed after the last run
-    read them, so they are read again. The scan is told the earliest time that any task asks for.
+    The one scan is told the agencies and the earliest stamp that any task asks for. It also leaves
+    out agencies that only have tasks among a few `others`, so that their rows are not touched.
     """
-    changed_at = F.col(quote(change_time))
-    start = F.when(F.isnotnull(SINCE), extract_start(F.col(SINCE)))
-    bounds = tasks.select("*", F.col(AGENCY_ID).alias(AGENCY), start.alias(_START))
-    reach = bounds.agg(F.min(_START).cast("string"), F.bool_or(F.isnull(_START)))
-    earliest, is_full = reach.first()
-    if earliest and not is_full:
-        source = source.where(changed_at >= instant(datetime.fromisoformat(earliest)))
-    is_wanted = F.isnull(_START) | (changed_at >= F.col(_START))
-    return lookup(source, bounds, [AGENCY]).where(is_wanted).drop(_START)
+    agency, wanted = F.col(AGENCY), tasks.select(AGENCY_ID)
+    agencies = F.min(AGENCY_ID), F.max(AGENCY_ID), F.count("*")
+    starts = F.count(START), F.min(START).cast("string")
+    least, greatest, count, bounded, earliest = tasks.agg(*agencies, *starts).first()
+    if bounded == count:
+        source = source.where(stamp >= F.lit(earliest).cast(tasks.schema[START].dataType))
+    if count <= _NAMED_AGENCIES:
+        source = source.where(agency.isin([own for (own,) in wanted.collect()]))
+    else:
+        source = source.where(agency.between(least, greatest))
+        if others is not None:
+            shunned = others.select(AGENCY_ID).subtract(wanted).take(_NAMED_AGENCIES)
+            source = source.where(~agency.isin([other for (other,) in shunned]))
+    joined = lookup(source, tasks.withColumn(AGENCY, F.col(AGENCY_ID)), [AGENCY])
+    return joined.where(F.isnull(START) | (stamp >= F.col(START))).drop(START)
 
 
 def extract_for_tasks(source: DataFrame, tasks: DataFrame) -> DataFrame:
     """The rows that each of the catalog's tasks would extract, with its `task_id` and `is_full`."""
     bounds = tasks.select("agency_id", "task_id", reading_since()).toDF(AGENCY_ID, TASK, SINCE)
-    rows = changes_for_tasks(of_agencies(source, bounds), bounds, CHANGE_TIME)
+    rows = rows_for_tasks(source, bounds.select("*", reading_from()), F.col(CHANGE_TIME))
     return rows.select(
         *map(quote, source.columns), F.col(TASK).alias("task_id"), F.isnull(SINCE).alias("is_full")
     )

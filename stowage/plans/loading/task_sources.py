@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from stowage.functions.text import is_filled, strip
 from stowage.functions.times import instant
 from stowage.operators.columns import canonicalize_columns, quote
-from stowage.operators.joins import lookup
 from stowage.operators.keys import resolve_key
 from stowage.plans.catalog.model import DEFAULT_SOURCE_TYPE, SOURCE_TYPES
-from stowage.plans.dealership import AGENCY, BATCH, LOAD_ORDER, SYNONYMS
+from stowage.plans.dealership import BATCH, LOAD_ORDER, SYNONYMS
 from stowage.plans.loading.cycle_parts import (
-    AGENCY_ID,
     CHANGED_AT,
     IS_REREAD,
     ORIGIN,
@@ -27,12 +25,17 @@ from stowage.plans.loading.cycle_parts import (
     Extract,
     key_of,
 )
-from stowage.plans.loading.incremental import SINCE, changes_for_tasks, of_agencies, reading_since
+from stowage.plans.loading.incremental import (
+    SINCE,
+    START,
+    reading_from,
+    reading_since,
+    rows_for_tasks,
+)
 from stowage.plans.loading.isolation import store_isolating
 from stowage.sources.scratch import materialize
 
 _OBJECT = "_object_id"
-_BEFORE_ALL_BATCHES = -(2**31)
 
 
 class TableSource:
@@ -105,12 +108,13 @@ class TableSource:
     def _rows(
         self, cycle: Cycle, table: DataFrame, tasks: DataFrame, others: DataFrame
     ) -> DataFrame:
+        """The rows of some of a destination's tasks, leaving those of the `others` unread."""
         changed_at = F.col(quote(self.changes.column))
         if cycle.cuts_off:
             is_later = changed_at > instant(self.changes.local(cycle.at))
             table = table.where(changed_at.isNull() | ~is_later)
-        bounds = tasks.select(*ORIGIN, _OBJECT, SINCE)
-        rows = changes_for_tasks(of_agencies(table, tasks, others), bounds, self.changes.column)
+        bounds = tasks.select(*ORIGIN, _OBJECT, SINCE, reading_from())
+        rows = rows_for_tasks(table, bounds, changed_at, others)
         is_reread = (changed_at <= F.col(SINCE)).eqNullSafe(True)
         return rows.withColumns({CHANGED_AT: changed_at, IS_REREAD: is_reread}).drop(SINCE)
 
@@ -132,11 +136,9 @@ class BatchSource(TableSource):
     def _rows(
         self, cycle: Cycle, table: DataFrame, tasks: DataFrame, others: DataFrame
     ) -> DataFrame:
-        batch, since = F.col(BATCH), F.coalesce("loaded_through", F.lit(_BEFORE_ALL_BATCHES))
-        (oldest,) = tasks.agg(F.min(since)).first()
-        arrived = of_agencies(table, tasks, others).where((batch > oldest) & (batch <= self.batch))
-        bounds = tasks.select(*ORIGIN, _OBJECT, F.col(AGENCY_ID).alias(AGENCY), since.alias(SINCE))
-        rows = lookup(arrived, bounds, [AGENCY]).where(batch > F.col(SINCE)).drop(SINCE)
+        batch, start = F.col(BATCH), F.col("loaded_through") + 1
+        bounds = tasks.select(*ORIGIN, _OBJECT, start.alias(START))
+        rows = rows_for_tasks(table.where(batch <= self.batch), bounds, batch, others)
         return rows.withColumns({CHANGED_AT: batch, IS_REREAD: F.lit(False)})
 
     def _reached(self) -> Column:
