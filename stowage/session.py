@@ -16,6 +16,8 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Loads repeat the same plans batch after batch, so compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution describes a plan again after every stage, which the short form makes cheap.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column costs more than planning a small batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
