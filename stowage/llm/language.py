@@ -1,7 +1,7 @@
 """Language identification by multinomial logistic regression on TF-IDF character n-grams.
 
 The weights are learned by follow-the-regularised-leader with an elastic-net penalty (McMahan et
-al., "Ad click prediction", 2013), which leaves most of them exactly zero. One temperature, fitted
+al., "Ad click prediction", 2013), which leaves many of them exactly zero. One temperature, fitted
 on examples that the weights never saw, then turns the scores into probabilities (Guo et al., 2017).
 """
 
