@@ -46,6 +46,7 @@ class PieceModel:
     is_bpe: bool
     rewrites_text: bool
     marks_first_word: bool
+    unknown_id: int
     unknown_text: bytes
 
     @classmethod
@@ -75,15 +76,10 @@ class PieceModel:
             is_bpe=algorithm == _BPE,
             rewrites_text=bool(rewrites),
             marks_first_word=bool(normalizer.get(_MARKS_FIRST_WORD, 1)),
+            unknown_id=[piece.kind for piece in pieces].index(Kind.UNKNOWN),
             unknown_text=trainer.get(_UNKNOWN_TEXT, " ⁇ ".encode()),
         )
 
-    @property
-    def unknown_id(self) -> int:
-        """The id of what the vocabulary lacks."""
-        (place,) = self.ids_of(Kind.UNKNOWN).values()
-        return place
-
     def ids_of(self, kind: Kind) -> dict[str, int]:
         """The id of each piece of one kind, by its text."""
         return {piece.text: place for place, piece in enumerate(self.pieces) if piece.kind == kind}

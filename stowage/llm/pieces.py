@@ -19,12 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.llm.batches import decoded, slices, utf8
-from stowage.llm.documents import or_empty
 from stowage.llm.piece_model import WORD_MARK, Kind, PieceModel
 from stowage.llm.piece_search import Segmenter
 
 # The words of so much text share one trie, and so many tries what a segmenter has learned.
-_TRIE_BYTES = 1 << 24
+_TRIE_BYTES = 12 << 20
 _TRIES_PER_SEGMENTER = 8
 
 
@@ -33,30 +32,19 @@ class PieceTokenizer:
 
     def __init__(self, path: str | Path):
         self._data = Path(path).read_bytes()
-        self._model = PieceModel.parse(self._data)
+        self._model = model = PieceModel.parse(self._data)
+        self._cuttable = _cuttable_byte_pairs(model.ids_of(Kind.NORMAL))
+        self._surfaces = pa.array(map(model.surface, model.pieces), pa.large_binary())
 
     def encode(self, text: Column | str) -> Column:
         """A text's ids, without start and end markers. A null or empty text has none.
 
         Of unigram paths with equal scores, the one whose last piece is longest wins.
         """
-        data, model = self._data, self._model
-        cuttable, unknown_id = _cuttable_byte_pairs(model.ids_of(Kind.NORMAL)), model.unknown_id
 
         @F.arrow_udf("ARRAY<INT>")
         def encode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            normalize = _normalizer(model, data)
-            tries = (batch[part] for batch in batches for part in slices(batch, _TRIE_BYTES))
-            for number, texts in enumerate(tries):
-                if number % _TRIES_PER_SEGMENTER == 0:
-                    segmenter = Segmenter(model)
-                marked = (map(normalize, decoded(texts[part])) for part in slices(texts))
-                words, first_words = zip(*(_cut_into_words(part, cuttable) for part in marked))
-                words = pa.chunked_array(words).dictionary_encode().combine_chunks()
-                ids, places = _ids_of(words.dictionary, segmenter), words.indices
-                for firsts in first_words:
-                    yield _join_words(ids.take(places[: firsts[-1]]), firsts, unknown_id)
-                    places = places[firsts[-1] :]
+            return (ids for _, ids in self._encoded(batches))
 
         return encode_pieces(utf8(text))
 
@@ -66,44 +54,64 @@ class PieceTokenizer:
         It equals the encoded text but for what the model's normalizer changed and for U+2581, the
         word mark, which comes back as a space.
         """
-        model = self._model
-        surfaces = pa.array(map(model.surface, model.pieces), pa.large_binary())
-        first_mark, unknown_id = b" " if model.marks_first_word else b"", model.unknown_id
 
         @F.arrow_udf("STRING")
         def decode_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for batch in batches:
-                for part in slices(batch):
-                    flat = batch[part].flatten().fill_null(unknown_id).to_numpy()
-                    is_piece = (flat >= 0) & (flat < len(surfaces))
-                    _, ends, data = surfaces.take(np.where(is_piece, flat, unknown_id)).buffers()
-                    counts = batch[part].value_lengths().fill_null(0).to_numpy()
-                    bounds = np.frombuffer(ends, np.int64)[np.cumsum([0, *counts])].tolist()
-                    texts = (data[start:end].to_pybytes() for start, end in pairwise(bounds))
-                    texts = (text.removeprefix(first_mark) for text in texts)
-                    yield pa.array([text.decode(errors="replace") for text in texts], pa.string())
+            return (self._decoded(batch[part]) for batch in batches for part in slices(batch))
 
         return decode_pieces(ids)
 
+    def encode_and_verify(self, text: Column | str) -> Column:
+        """A struct of a text's `token_ids`, and whether decoding them `round_trips` to the text."""
+
+        @F.arrow_udf("STRUCT<token_ids ARRAY<INT>, round_trips BOOLEAN>")
+        def verified_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts, ids in self._encoded(batches):
+                is_same = pc.equal(self._decoded(ids).cast(texts.type), texts)
+                yield pa.StructArray.from_arrays([ids, is_same], ["token_ids", "round_trips"])
+
+        return verified_pieces(utf8(text))
+
+    def _encoded(self, batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, pa.ListArray]]:
+        """Slices of the texts, each with its ids."""
+        model, normalize = self._model, self._normalizer()
+        tries = (batch[part] for batch in batches for part in slices(batch, _TRIE_BYTES))
+        for number, texts in enumerate(tries):
+            if number % _TRIES_PER_SEGMENTER == 0:
+                segmenter = Segmenter(model)
+            parts = [texts[part] for part in slices(texts)]
+            marked = (map(normalize, decoded(part)) for part in parts)
+            words, first_words = zip(*(_cut_into_words(part, self._cuttable) for part in marked))
+            words = pa.chunked_array(words).dictionary_encode().combine_chunks()
+            ids, places = _ids_of(words.dictionary, segmenter), words.indices
+            for part, firsts in zip(parts, first_words):
+                yield part, _join_words(ids.take(places[: firsts[-1]]), firsts, model.unknown_id)
+                places = places[firsts[-1] :]
+
+    def _decoded(self, ids: pa.ListArray) -> pa.Array:
+        unknown_id, first_mark = self._model.unknown_id, b" " * self._model.marks_first_word
+        flat = ids.flatten().fill_null(unknown_id).to_numpy()
+        is_piece = (flat >= 0) & (flat < len(self._surfaces))
+        _, ends, data = self._surfaces.take(np.where(is_piece, flat, unknown_id)).buffers()
+        counts = ids.value_lengths().fill_null(0).to_numpy()
+        bounds = np.frombuffer(ends, np.int64)[np.cumsum([0, *counts])].tolist()
+        texts = (bytes(data[start:end]).removeprefix(first_mark) for start, end in pairwise(bounds))
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+    def _normalizer(self) -> Callable[[str], str]:
+        if self._model.rewrites_text or not self._model.marks_first_word:
+            return sentencepiece.SentencePieceProcessor(model_proto=self._data).normalize
+        return lambda text: text and f" {text}"
+
 
 def tokenize(documents: DataFrame, tokenizer: PieceTokenizer) -> DataFrame:
     """Encode each row and decode it again: `doc_id`, `token_ids`, `n_tokens` and `round_trips`.
 
     Nothing is shuffled, so null and repeated ids and rows come out as they went in.
     """
-    encoded = documents.select("doc_id", "text", tokenizer.encode("text").alias("token_ids"))
-    return encoded.select(
-        "doc_id",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (tokenizer.decode("token_ids") == or_empty()).alias("round_trips"),
-    )
-
-
-def _normalizer(model: PieceModel, data: bytes) -> Callable[[str], str]:
-    if model.rewrites_text or not model.marks_first_word:
-        return sentencepiece.SentencePieceProcessor(model_proto=data).normalize
-    return lambda text: text and f" {text}"
+    encoded = documents.select("doc_id", tokenizer.encode_and_verify("text").alias("pieces"))
+    n_tokens = F.size("pieces.token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "pieces.token_ids", n_tokens, "pieces.round_trips")
 
 
 def _cuttable_byte_pairs(pieces: Iterable[str]) -> np.ndarray:
