@@ -48,6 +48,12 @@ def stretches(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     return (slice(start, end) for start, end in pairwise([*starts, len(sizes)]))
 
 
+def release_memory() -> None:
+    """Hand back to the system what this worker's earlier tasks have freed."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def over_texts(
     compute: Callable[[list[str]], pa.Array], returns: str, text: Column | str
 ) -> Column:
@@ -55,6 +61,7 @@ def over_texts(
 
     @F.arrow_udf(returns)
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        release_memory()
         for texts in batches:
             for part in slices(texts):
                 yield compute(decoded(texts[part]))
@@ -92,6 +99,7 @@ def count_over_texts(
         return blocks.ravel()
 
     def count(batches: Batches) -> Batches:
+        release_memory()
         counts = np.zeros(size, np.int64)
         for batch in batches:
             for part in slices(batch["text"]):

@@ -126,7 +126,7 @@ def train_language_model(
     examples = sample.collect(usable, labelled, entries)
     languages = sorted(set(examples.labels))
     classes = np.array([languages.index(label) for label in examples.labels], int)
-    ngrams = [_unpacked(row) for row in examples.split(examples.entries.to_numpy())]
+    ngrams = [_unpacked(row) for row in examples.features]
     calibrates = _every_nth_of_class(classes, _CALIBRATION_STRIDE)
 
     training = [ngrams[i] for i in np.flatnonzero(~calibrates)]

@@ -72,10 +72,9 @@ def train_quality_model(
     ratios = log_count_ratios(*counts.reshape(2, -1), smoothing)
 
     examples = sample.collect(documents, labels, over_texts(_feature_lists, "ARRAY<INT>", "text"))
-    features = examples.entries.to_numpy()
-    values = _unit_length(examples.owners, ratios[features])
+    values = [_unit_length(np.zeros_like(row), ratios[row]) for row in examples.features]
     signs = [2 * label - 1 for label in examples.labels]
-    weights, bias = fit_hinge(examples.split(features), examples.split(values), signs, cost)
+    weights, bias = fit_hinge(examples.features, values, signs, cost)
     return QualityModel(ratios, weights.astype(np.float32), bias)
 
 

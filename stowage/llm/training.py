@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,22 +13,11 @@ from stowage.operators.joins import lookup
 from stowage.sources.scratch import materialize
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Labelled lists of features, in a fixed order. Each begins at its offset in `entries`."""
+class Examples(NamedTuple):
+    """Labels and their arrays of features, in a fixed order."""
 
     labels: list
-    offsets: np.ndarray
-    entries: pa.Array
-
-    @property
-    def owners(self) -> np.ndarray:
-        """The example that each entry belongs to."""
-        return np.repeat(np.arange(len(self.labels)), np.diff(self.offsets))
-
-    def split(self, values: np.ndarray) -> list[np.ndarray]:
-        """One value per entry, as an array per example."""
-        return np.split(values, self.offsets[1:])[:-1]
+    features: list[np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -70,6 +59,5 @@ class Sample:
             .select("label", "features")
             .toArrow()
         )
-        lists = table["features"].combine_chunks()
-        offsets = np.cumsum([0, *lists.value_lengths().to_pylist()])
-        return Examples(table["label"].to_pylist(), offsets, lists.flatten())
+        rows = [row.values.to_numpy() for row in table["features"]]
+        return Examples(table["label"].to_pylist(), rows)

@@ -126,8 +126,9 @@ def test_ratios_cover_all_labels_and_junk_is_known_in_an_unseen_language(spark,
 
 def test_the_sample_keeps_its_bounds_and_a_rare_class_whatever_the_partitioning(spark):
     rows = spark.range(3000).selectExpr("id AS doc_id", "string(id) AS text", "id < 5 AS label")
-    features = F.array_repeat("text", 2)
+    features = F.array_repeat(F.col("text").cast("int"), 2)
     one, many = (Sample(50).collect(part, part, features) for part in (rows, rows.repartition(5)))
-    assert one.entries == many.entries
+    assert np.array_equal(one.features, many.features)
     assert one.labels.count(True) == 5 and 30 < len(one.labels) <= 50
-    assert Sample(50, max_entries=21).collect(rows, rows, features).entries == one.entries[:20]
+    few = Sample(50, max_entries=21).collect(rows, rows, features)
+    assert np.array_equal(few.features, one.features[:10])
