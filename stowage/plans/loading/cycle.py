@@ -38,6 +38,7 @@ from stowage.plans.loading.cycle_parts import (
     Cycle,
     Extract,
     TaskSource,
+    UnsettledLoad,
     Warehouse,
 )
 from stowage.plans.loading.isolation import store_isolating
@@ -160,6 +161,8 @@ class LoadCycle:
             own = runnable.where(F.col("object_id") == kind.object_id)
             try:
                 return self._load_object(cycle, kind, own)
+            except UnsettledLoad:
+                raise
             except Exception as error:
                 problem = cycle.describe(error)
                 log.warning("Object %d failed to load: %s", kind.object_id, problem)

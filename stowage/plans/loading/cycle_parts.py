@@ -36,6 +36,10 @@ PLANNED = (*ORIGIN, *OBJECT)
 POSITION, CHANGED_AT, IS_REREAD, COLUMNS = "_position", "_changed_at", "_is_reread", "_columns"
 
 
+class UnsettledLoad(RuntimeError):
+    """A load broke off after it may have stored rows. Its cycle stays open for the next run."""
+
+
 @dataclass(frozen=True)
 class Changes:
     """The `column` in which a source stamps its changes, and the time `zone` of its clock."""
@@ -145,7 +149,8 @@ class Warehouse(Protocol):
     def load(self, cycle: Cycle, kind: Row, tasks: DataFrame, extract: Extract) -> DataFrame | None:
         """Store rows once per cycle, tasks in order of company and id, each wholly or not at all.
 
-        Returns the `TASK` and `problem` of those that failed alone.
+        Returns the `TASK` and `problem` of those that failed alone. Any error but `UnsettledLoad`
+        means that nothing was stored.
         """
 
 

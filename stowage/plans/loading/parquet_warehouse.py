@@ -22,6 +22,7 @@ from stowage.plans.loading.cycle_parts import (
     TASK,
     Cycle,
     Extract,
+    UnsettledLoad,
 )
 from stowage.sources.stored_table import StoredTable
 from stowage.sources.table import Layout
@@ -67,12 +68,17 @@ class ParquetWarehouse:
         """Publish all tasks' rows as one load, their clashes settled before it is written."""
         table, keys = self.table(kind.object_id), [*extract.key.columns[::-1], GROUP]
         if not extract.key.columns:
-            table.append(_stored_columns(extract, extract.rows), cycle.label)
+            store, rows = table.append, extract.rows
         elif extract.partial:
-            table.upsert(_stored_columns(extract, _overlaid(table, extract, keys)), cycle.label)
+            store, rows = table.upsert, _overlaid(table, extract, keys)
         else:
-            latest = last_per_key(extract.rows, keys, _LOAD_ORDER, may_tie=False)
-            table.upsert(_stored_columns(extract, latest), cycle.label)
+            store, rows = table.upsert, last_per_key(extract.rows, keys, _LOAD_ORDER, may_tie=False)
+        try:
+            store(_stored_columns(extract, rows), cycle.label)
+        except Exception as error:
+            if table.receipt(cycle.label):
+                raise UnsettledLoad(cycle.describe(error)) from None
+            raise
 
 
 def _stored_columns(extract: Extract, rows: DataFrame) -> DataFrame:

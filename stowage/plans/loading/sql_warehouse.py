@@ -34,6 +34,7 @@ from stowage.plans.loading.cycle_parts import (
     TASK,
     Cycle,
     Extract,
+    UnsettledLoad,
 )
 from stowage.sources import dbapi
 from stowage.sources.dialects import DIALECTS, ConflictDialect
@@ -110,7 +111,10 @@ class SqlWarehouse:
         ready = sizes.join(problems, TASK, "left_anti").selectExpr(
             f"{GROUP} AS group_id", f"{TASK} AS id", f"struct({COMPANY}, {TASK}) AS turn", COLUMNS
         )
-        unapplied = run(union_all([ready, groups]), load.apply).toDF(TASK, "problem")
+        try:
+            unapplied = run(union_all([ready, groups]), load.apply).toDF(TASK, "problem")
+        except Exception as error:
+            raise UnsettledLoad(cycle.describe(error)) from None
         return problems.union(unapplied.where(F.isnotnull(TASK)))
 
     def read(self, catalog: Catalog, tables: DataFrame, columns: str) -> DataFrame:

@@ -12,11 +12,12 @@ from stowage.plans.catalog.model import Catalog
 from stowage.plans.dealership import read_extracts
 from stowage.plans.loading.catalog_sql import CatalogSqlRun, DatabaseSource
 from stowage.plans.loading.cycle import LoadCycle
-from stowage.plans.loading.cycle_parts import GROUP, Changes, Cycle
+from stowage.plans.loading.cycle_parts import GROUP, Changes, Cycle, UnsettledLoad
 from stowage.plans.loading.parquet_warehouse import ParquetWarehouse
 from stowage.plans.loading.sql_warehouse import EmbeddedWarehouse
 from stowage.plans.loading.task_sources import TableSource
 from stowage.sources.dataset import read_table
+from stowage.sources.stored_table import StoredTable
 from tests.support import datasets
 from tests.support.compare import assert_rows
 
@@ -101,6 +102,16 @@ def test_a_stopped_cycle_is_taken_up_again_and_loads_no_row_twice(
     assert events.dtypes == read_table(spark, empty_dir, "client_events").dtypes
 
 
+def test_a_failure_after_rows_were_stored_leaves_the_cycle_open(spark, tenants, tmp_path):
+    catalog, sources = tenants
+    cycle = LoadCycle(spark, str(tmp_path), TableSource({"invoices": sources["invoices"]}))
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(UnsettledLoad):
+        patch.setattr(StoredTable, "_merge_appends", lambda _: 1 / 0)
+        cycle.run(catalog)
+    assert_rows(cycle.run(catalog).select(*COUNTS), [(11, 2, 2), (21, 1, 1)])
+    assert cycle.warehouse.table(1).read().count() == 3
+
+
 def test_one_agencys_broken_rows_fail_only_its_task_and_leak_no_secret(spark, tenants, tmp_path):
     catalog, sources = tenants
     failure = F.expr("if(idagency = 1, raise_error('denied: pass-1'), seller)")
