@@ -16,6 +16,7 @@ import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,12 @@ from stowage.llm.batches import (
     stretches,
     utf8,
 )
-from stowage.llm.documents import KEY, keyed, or_empty, without
+from stowage.llm.documents import KEY, keyed, without
 from stowage.llm.ngrams import Characters, Words, ngram_hashes
 from stowage.operators.joins import join_on, lookup
 from stowage.sources.scratch import materialize
 
+_ITEM = ("item_id", "item_hash")
 _WORD_BITS = 20
 # The blocks from CJK radicals to unified ideographs, whose scripts put no spaces between words.
 _FIRST_SIGN, _SIGNS = 0x2E80, 0x7180
@@ -61,6 +63,9 @@ class LeakRules:
     An alignment scores 2 per matched word and -1 per changed, added or missing one. It is a leak if
     it has `min_similarity` of a verbatim copy's score, or as much as `min_run` words in a row. It
     must match `min_matches` words, or all of a shorter item.
+
+    An item of over `section_words` words is searched for as sections of that length, which overlap
+    by half and cover all of it. So the work grows with its length, and not with the square of that.
     """
 
     seed_words: int = 3
@@ -70,6 +75,11 @@ class LeakRules:
     min_similarity: float = 0.5
     min_run: int = 13
     min_matches: int = 8
+    section_words: int = 256
+
+    def __post_init__(self) -> None:
+        if not 2 * self.seed_words <= self.section_words <= MAX_ITEM_WORDS:
+            raise ValueError(f"A section must hold two seeds, and at most {MAX_ITEM_WORDS} words.")
 
 
 def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRules()) -> DataFrame:
@@ -77,11 +87,13 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
 
     Gives `KEY`, `item_id`, `score`, `similarity`, `matched_words` and the code points `start` to
     `end` of the document. Null texts match nothing. Repeated rows count once, and items with equal
-    texts are each reported. Raises `ValueError` for an item of over `MAX_ITEM_WORDS` words.
+    texts are each reported. For a very long item, the figures are those of its best section.
     """
-    items = items.select("item_id", or_empty().alias("text"))
-    items = items.withColumn("wording", F.xxhash64("text"))
-    wordings = materialize(items.select("wording", "text").distinct())
+    sections = over_texts(partial(_sections, rules.section_words), "ARRAY<STRING>", "text")
+    items = items.select("item_id", F.xxhash64("text").alias("item_hash"), sections.alias("texts"))
+    items = items.select(*_ITEM, F.explode_outer("texts").alias("text"))
+    items = materialize(items.withColumn("wording", F.xxhash64("text")))
+    wordings = items.select("wording", "text").distinct()
     seeds = materialize(_seeds(wordings, _log_frequencies(documents), rules))
 
     cut = partial(_passages, _sketch(seeds), rules.seed_words)
@@ -121,8 +133,9 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
         )
         .where("best IS NOT NULL")
     )
-    named = lookup(leaks, items.select("wording", "item_id").distinct(), ["wording"])
-    return named.select(*KEY, "item_id", "best.*")
+    named = lookup(leaks, items.select("wording", *_ITEM).distinct(), ["wording"])
+    per_item = named.groupBy(*KEY, *_ITEM).agg(F.max("best").alias("best"))
+    return per_item.select(*KEY, "item_id", "best.*")
 
 
 def contamination_report(
@@ -173,6 +186,19 @@ def _letter(character: str) -> int:
     return ord(character.casefold()[0]) if unicodedata.category(character)[0] in "LMN" else 0
 
 
+def _sections(length: int, texts: list[str]) -> pa.Array:
+    """Each text as sections of `length` words, the last of which ends with it; or else whole."""
+    words, cut = words_of(texts), []
+    first_words = np.searchsorted(words.owners, np.arange(len(texts) + 1))
+    for text, (first, end) in zip(texts, pairwise(first_words)):
+        if end - first <= length:
+            cut.append([text])
+        else:
+            places = [*range(first, end - length, length // 2), end - length]
+            cut.append([text[words.starts[at] : words.ends[at + length - 1]] for at in places])
+    return pa.array(cut, pa.list_(pa.string()))
+
+
 def _counters(words: Words) -> np.ndarray:
     return (words.values >> (64 - _WORD_BITS)).astype(np.intp)
 
@@ -223,10 +249,7 @@ def _sketch(seeds: DataFrame) -> np.ndarray:
 
     As in a Bloom filter, an n-gram with an empty slot is no seed. A full sketch only costs time.
     """
-    count, longest = seeds.agg(F.count("*"), F.zeroifnull(F.max("n_words"))).first()
-    if longest > MAX_ITEM_WORDS:
-        raise ValueError(f"An item has {longest} words; split it into {MAX_ITEM_WORDS} or fewer.")
-    size = min(1 << (count * _SLOTS_PER_SEED).bit_length(), _MAX_SKETCH_SLOTS)
+    size = min(1 << (seeds.count() * _SLOTS_PER_SEED).bit_length(), _MAX_SKETCH_SLOTS)
     slots = [F.shiftrightunsigned("seed", shift).bitwiseAND(size - 1) for shift in _PROBE_SHIFTS]
     filled = (
         seeds.select(F.explode(F.array(*slots).cast("array<int>")).alias("slot"), "n_words")

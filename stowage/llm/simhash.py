@@ -2,14 +2,15 @@
 
 Fingerprints within a radius of r bits agree wholly in all but r of any bands that they are cut
 into. So each choice of all but r bands is a table, and two close fingerprints share a bucket in
-some table. Within buckets they are compared by `bit_planes`. Only distinct fingerprints take part,
-a large bucket is split into tiles that cover all its pairs, and a task gives a spanning forest of
-the links that it finds instead of the pairs. None of that loses a link.
+some table. The same holds for the bits that a bucket leaves open, so a crowded bucket is cut again
+by bands of those, as often as it takes. Within buckets, fingerprints are compared by `bit_planes`,
+in tiles of bounded size. Only distinct fingerprints take part, and a task gives a spanning forest
+of the links that it finds instead of the pairs. None of that loses a link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import combinations, pairwise, repeat
@@ -24,7 +25,7 @@ from stowage.llm.batches import Batches, over_texts
 from stowage.llm.bit_planes import close_pairs
 from stowage.llm.documents import KEY, keyed, one_per_group, precedence
 from stowage.operators.components import connected_components, join_up
-from stowage.operators.joins import join_on, lookup
+from stowage.operators.joins import join_on, lookup, union_all
 from stowage.sources.scratch import materialize
 
 _SEED = 42
@@ -39,12 +40,14 @@ class SimHash:
     """Texts are linked if the fingerprints of their shingles differ in at most `max_distance` bits.
 
     A bucket of more than `tile_rows` fingerprints is split into parts of about so many, each two of
-    which meet in a tile. That bounds a task's work and doesn't change the result.
+    which meet in a tile. One that would have over `max_parts` parts is first cut by more bits. That
+    bounds the work of a task and of a bucket, and doesn't change the result.
     """
 
     shingle_words: int = 3
     max_distance: int = 3
     tile_rows: int = 4096
+    max_parts: int = 16
 
     def fingerprint(self, text: Column | str = "text") -> Column:
         """A BIGINT in which a bit is set if it is in the XXH64 of over half of the text's shingles.
@@ -57,16 +60,10 @@ class SimHash:
 
     def links(self, fingerprints: DataFrame) -> DataFrame:
         """Edges (`a`, `b`) that connect distinct values of `fingerprint` as all close pairs do."""
-        masks = table_masks(self.max_distance, fingerprints.count())
-        buckets = fingerprints.select(
-            "fingerprint", F.explode(F.lit(masks).cast("array<bigint>")).alias("mask")
-        ).withColumn("key", F.expr("fingerprint & mask"))
-        parts = F.ceil(F.count("*") / self.tile_rows).alias("parts")
-        large = materialize(buckets.groupBy("mask", "key").agg(parts).where("parts > 1"))
         tiles = (
-            lookup(buckets, large, ["mask", "key"], "left")
-            .withColumn("part", F.expr("pmod(xxhash64(fingerprint), nvl(parts, 1))"))
-            .withColumn("other", F.expr("explode(sequence(0, nvl(parts, 1) - 1))"))
+            self.buckets(fingerprints)
+            .withColumn("part", F.expr("pmod(xxhash64(fingerprint), parts)"))
+            .withColumn("other", F.expr("explode(sequence(0, parts - 1))"))
             .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
             .select(*_TILE, "part", "fingerprint")
         )
@@ -76,6 +73,27 @@ class SimHash:
             .mapInArrow(partial(_spanning_links, self.max_distance), "a BIGINT, b BIGINT")
         )
 
+    def buckets(self, fingerprints: DataFrame) -> DataFrame:
+        """Each `fingerprint` with the `mask`, `key` and number of `parts` of each of its buckets."""
+        masks = _longs(table_masks(self.max_distance, fingerprints.count()))
+        parts = F.ceil(F.count("*") / self.tile_rows).alias("parts")
+        has_bands_left = 64 - F.bit_count("mask") > self.max_distance
+        is_crowded = (F.col("parts") > self.max_parts) & has_bands_left
+        settled = []
+        while True:
+            rows = fingerprints.select("fingerprint", F.explode(masks).alias("mask"))
+            rows = rows.withColumn("key", F.expr("fingerprint & mask"))
+            large = materialize(rows.groupBy("mask", "key").agg(parts).where("parts > 1"))
+            rows = lookup(rows, large, ["mask", "key"], "left").fillna(1, "parts")
+            settled.append(rows.where(~is_crowded))
+            # The number of masks follows from the radius, not from the corpus.
+            (crowded,) = large.where(is_crowded).agg(F.collect_set("mask")).first()
+            if not crowded:
+                return union_all(settled)
+            finer = F.array(*(_longs(finer_masks(mask, self.max_distance)) for mask in crowded))
+            masks = F.map_from_arrays(_longs(crowded), finer)[F.col("mask")]
+            fingerprints = materialize(rows.where(is_crowded).select("fingerprint", "mask"))
+
 
 def near_duplicate_groups(documents: DataFrame, method: SimHash = SimHash()) -> DataFrame:
     """Per row: `KEY`, `fingerprint`, `component_id`, `group_size` and whether it is the one `kept`.
@@ -124,7 +142,21 @@ def table_masks(radius: int, fingerprints: int) -> list[int]:
         bands += 1
     edges = [1 << 64 * band // bands for band in range(bands + 1)]
     keys = combinations([high - low for low, high in pairwise(edges)], bands - radius)
-    return np.array([sum(key) for key in keys], np.uint64).view(np.int64).tolist()
+    return _signed(map(sum, keys))
+
+
+def finer_masks(mask: int, radius: int) -> list[int]:
+    """`mask` with each of `radius` + 1 bands of the other bits, which are dealt to them in turn."""
+    others = [1 << bit for bit in range(64) if not mask >> bit & 1]
+    return _signed(mask | sum(others[band :: radius + 1]) for band in range(radius + 1))
+
+
+def _signed(masks: Iterable[int]) -> list[int]:
+    return [(mask + 2**63) % 2**64 - 2**63 for mask in masks]
+
+
+def _longs(values: list[int]) -> Column:
+    return F.lit(values).cast("array<bigint>")
 
 
 def _fingerprints(shingle_words: int, texts: list[str]) -> pa.Array:

@@ -83,6 +83,15 @@ def test_an_item_is_found_although_most_of_the_corpus_holds_it(frame):
     assert_rows(leaks.groupBy("item_id", "similarity").count(), expected)
 
 
+def test_any_stretch_of_a_very_long_item_is_found_and_reported_once(frame):
+    book = prose("book", 140_000).split()
+    stretches = [(0, 20), (250, 290), (70_000, 73_000), (139_985, 140_000)]
+    texts = [" ".join(book[start:end]) for start, end in stretches] + [prose("clean", 3_000)]
+    leaks = find_leaks(frame(DOCUMENTS, *enumerate(texts)), frame(ITEMS, (7, " ".join(book))))
+    expected = [(0, 7, 20), (1, 7, 40), (2, 7, 256), (3, 7, 15)]
+    assert_rows(leaks.select("doc_id", "item_id", "matched_words"), expected)
+
+
 def test_the_corpus_is_flagged_where_it_holds_an_item(spark, sample_dir):
     items = [" ".join(words(row["text"])) for row in rows_of(sample_dir, "benchmark")]
     documents = rows_of(sample_dir, "documents")

@@ -62,11 +62,13 @@ def test_close_fingerprints_share_a_table_at_every_size(fingerprints, tables):
     assert all(any(not difference & mask for mask in masks) for difference in differences)
 
 
-@pytest.mark.parametrize("tile_rows", [4096, 5])
-def test_links_connect_what_all_close_pairs_connect_however_buckets_are_tiled(frame, tile_rows):
+@pytest.mark.parametrize(
+    "method", [SimHash(), SimHash(tile_rows=5, max_parts=300), SimHash(tile_rows=30, max_parts=2)]
+)
+def test_links_connect_what_all_close_pairs_connect_however_buckets_are_split(frame, method):
     values = clusters(1500, 1)
     signed = values.view(np.int64).tolist()
-    links = SimHash(tile_rows=tile_rows).links(frame("fingerprint long", *zip(signed))).collect()
+    links = method.links(frame("fingerprint long", *zip(signed))).collect()
     places = {value: place for place, value in enumerate(signed)}
     is_linked = np.zeros((1500, 1500), bool)
     for a, b in links:
@@ -74,6 +76,13 @@ def test_links_connect_what_all_close_pairs_connect_however_buckets_are_tiled(fr
     assert smallest_reachable(is_linked) == smallest_reachable(distances(values) <= 3)
 
 
+def test_a_band_that_all_fingerprints_share_does_not_make_them_all_meet(spark):
+    crowd = spark.range(100_000).selectExpr("shiftleft(xxhash64(id), 16) AS fingerprint")
+    sizes = SimHash().buckets(crowd).groupBy("mask", "key").count()
+    memberships, largest = sizes.selectExpr("sum(count)", "max(count)").first()
+    assert memberships == 7 * 100_000 and largest < 100
+
+
 def test_a_bucket_whose_members_are_all_close_gives_no_more_links_than_a_forest(frame):
     values = [(1 << bit,) for bit in range(63)]
     assert SimHash().links(frame("fingerprint long", *values)).count() < 4 * len(values)
