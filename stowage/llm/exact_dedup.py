@@ -4,8 +4,8 @@ Texts are equal if they are identical once ASCII white space is deleted. Each ba
 an immutable snapshot of its digests, with a binary fuse filter per bucket of them. A new batch's
 own duplicates are found by grouping its digests. For those in older snapshots, its digests are
 screened by the filters, and only the positives join the snapshot's exact digests. Last, the
-documents that share a digest are fetched and compared byte by byte, so no other text is ever
-shuffled.
+documents that share a digest are fetched and compared byte by byte. A task sends on each of their
+distinct texts once, however many copies it has, and no other text is ever shuffled.
 """
 
 from __future__ import annotations
@@ -174,17 +174,26 @@ def _in_both(batch: Snapshot, earlier: Snapshot) -> DataFrame:
 
 
 def _verified_groups(shared: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
-    """Group the documents that have one of the `shared` digests by their bytes."""
+    """Group the documents that have one of the `shared` digests by their bytes.
+
+    Once a digest is shown to stand for a single text, its rows are grouped without that text.
+    """
     digests = union_all(snapshot.digests for snapshot in snapshots)
-    suspects = materialize(join_on(digests, shared.distinct(), ["digest"]).distinct())
+    suspects = materialize(join_on(digests, shared.distinct(), ["digest"]))
     texts = union_all(keyed(snapshot.documents, text=F.col("text")) for snapshot in snapshots)
-    fetched = materialize(attach(texts, suspects, KEY).withColumn("text", normalized()))
-
+    fetched = attach(texts, suspects.distinct(), KEY).withColumn("text", normalized())
+    variants = fetched.select("digest", "text").distinct().groupBy("digest").count()
+    colliding = materialize(variants.where("count > 1").select("digest"))
+
+    members = suspects.withColumn("text", F.lit(""))
+    if not colliding.isEmpty():
+        confirmed = join_on(members, colliding, ["digest"], "left_anti")
+        members = confirmed.unionByName(attach(fetched, colliding, ["digest"]))
     order = precedence((-F.col("length")).alias("shortness"))
-    groups = fetched.groupBy("digest", "text").agg(
+    groups = members.groupBy("digest", "text").agg(
         F.min(order).alias("first"), F.count("*").alias("group_size")
     )
-    return join_on(fetched, groups.where("group_size > 1"), ["digest", "text"]).select(
+    return join_on(members, groups.where("group_size > 1"), ["digest", "text"]).select(
         *KEY,
         F.col("first.doc_id").alias("keep_id"),
         "group_size",
