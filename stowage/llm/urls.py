@@ -134,7 +134,7 @@ class TemplateTree:
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[Rule],
+    rules: Sequence[Rule] | DataFrame,
     is_bad: Column | None = None,
     tree: TemplateTree = TemplateTree(),
 ) -> DataFrame:
@@ -144,6 +144,9 @@ def judge_urls(
     URLs are decided by the tree. It learns from the rules' verdicts and, where no rule fits, from
     `is_bad`, a condition on the pages that is null where there is no label.
 
+    A block list of any size can be given as a table with the fields of `Rule`. There a block wins
+    over an equally long allowance, and a row with a null is no rule.
+
     A URL that is null or has no '://' has an empty host and path. Repeated rows are counted again.
     """
     url = or_empty("url")
@@ -153,11 +156,12 @@ def judge_urls(
         F.regexp_extract(url, _HOST_AND_PATH, 2),
         F.lit(is_bad).cast("boolean"),
     ).toDF("page_id", "host", "path", "is_bad")
-    ruled = materialize(
-        parsed.select("*", _longest_rule(rules).alias("fitting"))
-        .select(*parsed.columns, "fitting.*", tree.shape("path").alias("shape"))
-        .withColumn("is_bad", F.coalesce(F.col("verdict") == BLOCK, "is_bad"))
-    )
+    if isinstance(rules, DataFrame):
+        fitted = _join_longest_rule(materialize(parsed), rules)
+    else:
+        fitted = parsed.withColumn("fitting", _longest_rule(rules))
+    ruled = fitted.select(*parsed.columns, "fitting.*", tree.shape("path").alias("shape"))
+    ruled = materialize(ruled.withColumn("is_bad", F.coalesce(F.col("verdict") == BLOCK, "is_bad")))
     learned = F.when(F.col("purity") >= tree.min_purity, BLOCK).otherwise(ALLOW)
     return lookup(ruled, tree.grow(ruled), ["host", "shape"]).select(
         *("page_id", "host", "path", "rule"),
@@ -179,6 +183,32 @@ def _longest_rule(rules: Sequence[Rule]) -> Column:
     return F.coalesce(*fitting, F.lit(None).cast(_FITTING_RULE))
 
 
+def _join_longest_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """The URLs with the struct of `_longest_rule`, as `fitting`, from a table of rules.
+
+    A URL looks up its host and each domain above it, and there the beginnings of its path that are
+    as long as some rule's. So it never meets all the rules of a host.
+    """
+    rules = rules.select(*Rule._fields).toDF("verdict", "domain", "prefix").dropna()
+    rules = materialize(rules.groupBy("domain", "prefix").agg(F.max("verdict").alias("verdict")))
+    lengths = rules.groupBy("domain").agg(F.collect_set(F.length("prefix")).alias("lengths"))
+    domains = (
+        urls.select("host", "path")
+        .distinct()
+        .withColumn("labels", F.explode(F.sequence(F.lit(1), F.size(F.split("host", r"\.")))))
+        .withColumn("domain", F.expr("substring_index(host, '.', -labels)"))
+    )
+    prefixes = (
+        lookup(domains, lengths, ["domain"])
+        .select("host", "path", "domain", F.explode("lengths").alias("length"))
+        .withColumn("prefix", F.left("path", "length"))
+    )
+    rule = F.concat("domain", "prefix").alias("rule")
+    longest = F.max_by(F.struct(rule, "verdict"), F.struct(F.length(rule), "verdict", rule))
+    fitting = lookup(prefixes, rules, ["domain", "prefix"]).groupBy("host", "path")
+    return join_on(urls, fitting.agg(longest.alias("fitting")), ["host", "path"], "left")
+
+
 def _z_against_siblings() -> Column:
     """The two-proportion test of a branch's bad share; null if it or its siblings can't differ."""
     others = F.col("all_labelled") - F.col("labelled")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stowage.llm import queries
 from stowage.llm.urls import TemplateTree, judge_urls
 from tests.llm.corpora import NO_BROADCAST, rows_of, write_corpus
-from tests.support.compare import executed_plan, settings
+from tests.support.compare import assert_rows, executed_plan, settings
 
 ODD_URLS = [None, "", "example.com/en/", "://", "http://A.COM", "http://a.com?x=/en/", "x://com/"]
 ODD_URLS += ["HTTP://WWW.Example.com/en/#/", "http://notexample.com/en/", "http://İ.net/ES/"]
@@ -37,6 +37,18 @@ def test_the_longest_rule_decides_and_no_python_runs(spark, sample_dir, tmp_path
         assert row[1:5] == (*parts, verdict or ("block" if row.purity >= 0.8 else "allow"))
 
 
+def test_a_large_table_of_rules_decides_as_a_list_does(spark, frame, sample_dir):
+    urls = [row["url"] for row in rows_of(sample_dir, "pages")] + ODD_URLS * 2
+    odd = [("allow", "net", "/es/"), ("block", None, "/"), (None, "org", "/")]
+    rules = frame("verdict string, host string, path string", *queries.URL_RULES * 2, *odd)
+    unmatched = spark.range(50_000).selectExpr("'block'", "'com'", "concat('/~', id)")
+    pages = frame("page_id long, url string", *enumerate(urls))
+    with settings(spark, NO_BROADCAST):
+        rows = judge_urls(pages, rules.union(unmatched), tree=TemplateTree(max_depth=1)).collect()
+    decided = [(*row[:4], row.rule and row.verdict) for row in rows]
+    assert_rows(decided, [(number, *ruled(url)) for number, url in enumerate(urls)])
+
+
 @pytest.fixture(scope="module")
 def judged(spark):
     """The template and verdict of each URL of a made-up shop, learned from some labels."""
