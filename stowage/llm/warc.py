@@ -14,6 +14,7 @@ import hashlib
 import math
 import struct
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import cycle, islice
@@ -59,6 +60,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _LEAST_SAMPLES = 32
 _READ_STEP_BYTES = 1 << 14
 _READ_BATCH_BYTES = 1 << 22
+_RENAMES_AT_ONCE = 16
 
 
 @dataclass(frozen=True)
@@ -280,8 +282,12 @@ def _name_archives(spark: SparkSession, folder: str) -> None:
     """Give the files that Spark has just committed their suffix, which makes readers see them."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
     files = hadoop_path(folder).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    for status in files.listStatus(hadoop_path(folder)):
+
+    def name(status: Any) -> None:
         stem, _, extension = status.getPath().getName().rpartition(".")
         if extension == "txt" and status.getLen():
             if not files.rename(status.getPath(), hadoop_path(folder, stem + SUFFIX)):
                 raise OSError(f"{status.getPath()} could not be renamed.")
+
+    with ThreadPoolExecutor(_RENAMES_AT_ONCE) as pool:
+        list(pool.map(name, files.listStatus(hadoop_path(folder))))
