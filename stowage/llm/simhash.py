@@ -74,7 +74,7 @@ class SimHash:
         )
 
     def buckets(self, fingerprints: DataFrame) -> DataFrame:
-        """Each `fingerprint` with the `mask`, `key` and number of `parts` of each of its buckets."""
+        """Each `fingerprint` with the `mask`, `key` and number of `parts` of its buckets."""
         masks = _longs(table_masks(self.max_distance, fingerprints.count()))
         parts = F.ceil(F.count("*") / self.tile_rows).alias("parts")
         has_bands_left = 64 - F.bit_count("mask") > self.max_distance
