@@ -97,6 +97,8 @@ class IncrementalSync:
 
     def run(self, source: DataFrame, label: str) -> LoadReport:
         """Load the source's rows that are stamped at or after their stored watermark."""
+        if report := self.sync.finished(label):
+            return report
         by, changed_at = self.source_column, F.col(self.change_time)
         changed, stamps = source.where(changed_at >= instant(FIRST_WATERMARK)), []
         # A run that is taken up again starts from the same watermarks as it did the first time.

@@ -105,6 +105,8 @@ class TableSync:
             return LoadReport(label)
         with self._logging_failure(label):
             rows, layout = self._prepare(extract)
+            if report := self.finished(label):
+                return report
             return self._load(rows, layout, label, rows.selectExpr(*_COUNTS).first(), after_publish)
 
     def load_batches(
@@ -130,6 +132,10 @@ class TableSync:
                 reports.append(self._load(batch, layout, label, counts, callback))
         return reports
 
+    def finished(self, label: str) -> LoadReport | None:
+        """The report of a batch that has no step left, so that its rows need not be read again."""
+        return LoadReport(**self.progress.get(label)) if label in self.events else None
+
     def create_table(self, extract: DataFrame) -> None:
         """Create the table for extracts of this schema, if it is missing, and load nothing."""
         self._prepare(extract)

@@ -139,3 +139,15 @@ def test_backfill_steps_equal_a_walk_through_each_agencys_sorted_times(spark, fr
     backfill = Backfill(spark, str(tmp_path), KEYED, shares)
     backfill.run(frame(STAMPED, *rows))
     assert_rows(backfill.watermarks.read(), expected)
+
+
+def test_a_finished_batch_is_not_read_again(spark, frame, tmp_path):
+    spec = LoadSpec("cars", keys=["vin"], order_by=["modified_at"])
+    rows = frame("idagency long, vin string", (1, "a"), (1, "b"))
+    rows = rows.withColumn("modified_at", F.expr("TIMESTAMP_NTZ '2025-03-01 00:00:00'"))
+    report = IncrementalSync(spark, str(tmp_path), spec).run(rows, "first")
+
+    restarted = IncrementalSync(spark, str(tmp_path), spec)
+    unreadable = rows.where(F.raise_error("vin").isNull())
+    assert report.rows_loaded == 2
+    assert restarted.run(unreadable, "first") == restarted.sync.load(unreadable, "first") == report
