@@ -51,7 +51,8 @@ class TemplateTree:
     A branch is alike if the share of bad labels in it is within `max_z` standard errors of that in
     its siblings. Alike branches merge if two or more of them have labels. Alike branches of at most
     `max_rare_urls` URLs merge, with labels or without, if there are `min_variants` such rare ones.
-    Segments beyond `max_depth` are one wildcard, `**`.
+    All segments beyond `max_depth` together are one last level, whose branches merge like others.
+    So whole paths are judged, and one endless path doesn't add a pass for each of its segments.
 
     A template's purity is its share of bad labels after adding `prior_weight` imagined ones, of
     which `prior` are bad. It is rejected from `min_purity` on, so one without labels is allowed.
@@ -97,7 +98,9 @@ class TemplateTree:
 
         segments = F.array_remove(F.split(path, "/"), "")
         top = F.transform(F.slice(segments, 1, self.max_depth), generalized)
-        return F.when(F.size(segments) > self.max_depth, F.array_append(top, "**")).otherwise(top)
+        rest = F.transform(F.slice(segments, self.max_depth + 1, F.size(segments)), generalized)
+        whole = F.array_append(top, F.array_join(rest, "/"))
+        return F.when(F.size(segments) > self.max_depth, whole).otherwise(top)
 
     def _descend(self, paths: DataFrame) -> DataFrame:
         """Extend each path's template by its next `segment`, or by a wildcard if that is merged."""

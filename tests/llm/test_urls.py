@@ -56,13 +56,17 @@ def judged(spark):
     labels = {f"/user/{name}/ads": True for name in names[:20]}
     labels |= {f"/user/{name}/posts": False for name in names[:20]}
     labels |= {"/user/new/ads": None, "/user/new/posts": None}
+    deep = {"/a/b/c/99/ads": None, "/a/b/c/99/posts": None}
     for number in range(30):
         labels |= {f"/{section}/{number}": True for section in ("win", "prize")}
         labels |= {f"/news/{number}.html": number == 0, f"/unknown/{number}": None}
+        deep |= {f"/a/b/c/{number}/ads": True, f"/a/b/c/{number}/posts": False}
     labels |= {"/win/99": None, "/a/2025-03-10/0123456789abcdef/d/e": None}
     rows = [(0, f"http://shop{path}", is_bad) for path, is_bad in labels.items()]
     rows += [(0, "http://other/win/1", None), (0, "http://tiny/win/1", True)]
     rows += [(0, f"http://farm/{part}/{n}", True) for part in "abc" for n in range(3)]
+    rows += [(0, f"http://deep{path}", is_bad) for path, is_bad in deep.items()]
+    rows += [(0, "http://trap" + "/x" * depth, depth > 4 or None) for depth in range(4, 20)]
     pages = spark.createDataFrame(rows, "page_id long, url string, label boolean")
     with settings(spark, NO_BROADCAST):
         results = judge_urls(pages, [], F.col("label"), TemplateTree(max_depth=3)).collect()
@@ -77,7 +81,10 @@ def judged(spark):
         ("shop/win/99", "/win/{n}", "block"),
         ("shop/news/0.html", "/news/{n}.html", "allow"),
         ("shop/unknown/1", "/unknown/{n}", "allow"),
-        ("shop/a/2025-03-10/0123456789abcdef/d/e", "/a/{date}/{id}/**", "allow"),
+        ("shop/a/2025-03-10/0123456789abcdef/d/e", "/a/{date}/{id}/d/e", "allow"),
+        ("deep/a/b/c/99/ads", "/a/b/c/{n}/ads", "block"),
+        ("deep/a/b/c/99/posts", "/a/b/c/{n}/posts", "allow"),
+        ("trap/x/x/x/x", "/x/x/x/*", "block"),
         ("other/win/1", "/win/{n}", "allow"),
         ("tiny/win/1", "/win/{n}", "allow"),
         ("farm/a/1", "/*/{n}", "block"),
