@@ -17,8 +17,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowage.llm.documents import KEY, keyed, or_empty
-from stowage.operators.joins import join_on, lookup
+from stowage.llm.documents import KEY, attach, keyed, or_empty
+from stowage.operators.joins import join_on, lookup, union_all
 from stowage.operators.ordered import with_position
 from stowage.sources.scratch import materialize
 
@@ -84,11 +84,17 @@ def assign_shards(
 def write_shards(documents: DataFrame, folder: str, shards: int) -> None:
     """Write a Parquet folder per shard, whose files hold each `slot` and `document` in order.
 
-    Repeated rows are all written, under the first of their slots.
+    Repeated rows are all written, under a slot each, so a shard's slots have no gaps.
     """
-    slots = assign_shards(documents, shards).groupBy(*KEY, "shard").agg(F.min("slot").alias("slot"))
-    rows = lookup(keyed(documents, document=F.struct("*")), materialize(slots), KEY)
-    in_order = rows.select("shard", "slot", "document").orderBy("shard", "slot")
+    runs = assign_shards(documents, shards).groupBy(*KEY, "shard")
+    runs = materialize(runs.agg(F.min("slot").alias("slot"), F.count("*").alias("copies")))
+    # Copies are ordered by where they were read, which spreads very many of them over tasks.
+    rows = keyed(documents, origin=F.spark_partition_id(), document=F.struct("*"))
+    single = attach(rows, runs.where("copies = 1"), KEY)
+    repeated = materialize(attach(rows, runs.where("copies > 1"), KEY))
+    repeated = with_position(repeated, KEY, ["origin"], "place")
+    placed = union_all([single, repeated.withColumn("slot", F.expr("slot + place - 1"))])
+    in_order = placed.select("shard", "slot", "document").orderBy("shard", "slot")
     in_order.write.parquet(folder, partitionBy="shard")
 
 

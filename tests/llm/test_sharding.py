@@ -62,4 +62,14 @@ def test_written_shards_hold_every_row_once(spark, frame, tmp_path):
     documents = frame(f"{DOCUMENTS}, shard string", (1, "aaaa", "x"), (2, "b", "y"), (2, "b", "y"))
     write_shards(documents, str(tmp_path / "shards"), 2)
     written = spark.read.parquet(str(tmp_path / "shards")).select("shard", "slot", "document.*")
-    assert_rows(written, [(0, 0, 1, "aaaa", "x"), (1, 0, 2, "b", "y"), (1, 0, 2, "b", "y")])
+    assert_rows(written, [(0, 0, 1, "aaaa", "x"), (1, 0, 2, "b", "y"), (1, 1, 2, "b", "y")])
+
+
+def test_written_slots_are_the_assigned_ones_however_often_a_row_repeats(spark, frame, tmp_path):
+    hot = spark.range(0, 25_000, 1, 4).selectExpr("7L AS doc_id", "'hot' AS text")
+    documents = frame(DOCUMENTS, *enumerate(ODD_TEXTS), (None, None), (None, "")).union(hot)
+    with settings(spark, NO_BROADCAST):
+        write_shards(documents, str(tmp_path / "shards"), 3)
+    written = spark.read.parquet(str(tmp_path / "shards"))
+    assigned = assign_shards(documents, 3).select("shard", "slot", "doc_id").collect()
+    assert_rows(written.select("shard", "slot", "document.doc_id"), assigned)
