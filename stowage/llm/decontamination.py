@@ -49,6 +49,7 @@ _MAX_SKETCH_SLOTS = 1 << 24
 _SLOTS_PER_SEED = 256
 _PROBE_SHIFTS = (40, 20, 0)
 _REACH_STEPS = 4
+_WORDINGS_PER_SALT = 16
 _ALIGNED_BYTES = 1 << 20
 
 
@@ -57,8 +58,8 @@ class LeakRules:
     """What makes a seed, and what makes a leak.
 
     A seed is an n-gram of `seed_words` words that arises by chance at most `max_chance` per word of
-    corpus and is in at most `max_sharing` different items. An item's `min_seeds` rarest n-grams are
-    seeds in any case, so only an item of fewer than `seed_words` words can't be found.
+    corpus, however many items hold it. An item's `min_seeds` rarest n-grams are seeds in any case,
+    so only an item of fewer than `seed_words` words can't be found.
 
     An alignment scores 2 per matched word and -1 per changed, added or missing one. It is a leak if
     it has `min_similarity` of a verbatim copy's score, or as much as `min_run` words in a row. It
@@ -70,7 +71,6 @@ class LeakRules:
 
     seed_words: int = 3
     max_chance: float = 1e-7
-    max_sharing: int = 16
     min_seeds: int = 12
     min_similarity: float = 0.5
     min_run: int = 13
@@ -104,8 +104,7 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
         .where("tile IS NOT NULL")
         .select(*KEY, "tile", "found.*")
     )
-    hits = passages.select(*KEY, "tile", F.explode("seeds").alias("seed"))
-    pairs = lookup(hits, seeds, ["seed"]).select(*KEY, "tile", "wording", "n_words").distinct()
+    pairs = _candidates(passages, seeds)
     pairs = lookup(join_on(passages.drop("seeds"), pairs, [*KEY, "tile"]), wordings, ["wording"])
 
     aligned = pairs.select(*KEY, "wording", "n_words", "offset", _alignment().alias("best")).select(
@@ -230,15 +229,10 @@ def _seeds(wordings: DataFrame, log_frequencies: np.ndarray, rules: LeakRules) -
         .dropna()
         .distinct()
     )
-    holders = F.greatest(F.count("*"), F.lit(rules.max_sharing))
-    sharing = ngrams.groupBy("seed").agg(holders.alias("sharing"))
-    rarest_first = Window.partitionBy("wording").orderBy("sharing", "log_chance", "seed")
-    is_rare = (F.col("sharing") == rules.max_sharing) & (
-        F.col("log_chance") <= math.log(rules.max_chance)
-    )
+    rarest_first = Window.partitionBy("wording").orderBy("log_chance", "seed")
+    is_rare = F.col("log_chance") <= math.log(rules.max_chance)
     return (
-        join_on(ngrams, sharing, ["seed"])
-        .withColumn("rank", F.row_number().over(rarest_first))
+        ngrams.withColumn("rank", F.row_number().over(rarest_first))
         .where(is_rare | (F.col("rank") <= rules.min_seeds))
         .select("seed", "wording", "n_words")
     )
@@ -287,6 +281,24 @@ def _passages(sketch: np.ndarray, n: int, texts: list[str]) -> pa.Array:
     return lists_by_owner(owners, pa.record_batch(fields).to_struct_array(), len(texts))
 
 
+def _candidates(passages: DataFrame, seeds: DataFrame) -> DataFrame:
+    """Each passage's `KEY` and `tile`, with every `wording` that shares a seed and its `n_words`.
+
+    Seeds with the same holders count as one, so a stretch that many items share meets each of them
+    once and not once per seed. Many holders are split by a salt, which spreads them over tasks.
+    """
+    salts = F.ceil(F.count("*") / _WORDINGS_PER_SALT).alias("salts")
+    shared = materialize(seeds.groupBy("seed").agg(F.bit_xor("wording").alias("holders"), salts))
+    holders = join_on(seeds, shared, ["seed"]).withColumn("salt", F.pmod("wording", "salts"))
+    holders = holders.select("holders", "salt", "wording", "n_words").distinct()
+
+    hits = passages.select(*KEY, "tile", F.explode("seeds").alias("seed"))
+    hits = lookup(hits, shared, ["seed"]).select(*KEY, "tile", "holders", "salts").distinct()
+    hits = hits.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("salts") - 1)))
+    pairs = lookup(hits, holders, ["holders", "salt"])
+    return pairs.select(*KEY, "tile", "wording", "n_words").distinct()
+
+
 def _alignment() -> Column:
     """How `text` aligns to `passage`, with the code points of the passage that it covers."""
 

@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from stowage.llm import queries
 from stowage.llm.alignment import align
@@ -74,6 +75,24 @@ def test_edited_and_partial_copies_are_found_as_by_aligning_all_pairs(spark, fra
         assert plain_score(words(items[leak.item_id]), words(span)) == leak.score
 
 
+@pytest.mark.parametrize("count", [17, 1_000])
+def test_a_passage_that_many_items_share_is_found_as_by_aligning_all_pairs(spark, frame, count):
+    passage = prose("passage", 45)
+    items = [f"{passage} {prose(f'question {number}', 12)}" for number in range(count)]
+    texts = [f"{prose(1, 9)} {passage}", edited(passage, 0.2, random.Random(1)), items[3], prose(2)]
+    expected = [
+        (doc_id, item_id, score)
+        for doc_id, text in enumerate(texts)
+        for item_id, item in enumerate(items)
+        if (score := plain_score(words(item), words(text))) >= 26
+    ]
+    with settings(spark, NO_BROADCAST):
+        leaks = find_leaks(frame(DOCUMENTS, *enumerate(texts)), frame(ITEMS, *enumerate(items)))
+        found = leaks.select("doc_id", "item_id", "score").collect()
+    assert len(found) == len(expected) == 3 * count
+    assert_rows(found, expected)
+
+
 def test_an_item_is_found_although_most_of_the_corpus_holds_it(frame):
     item, short = prose("item", 30), "one two three"
     texts = [f"{item} {number}" for number in range(20_000)] + [prose(1, 200_000) + f" {short}"]
