@@ -1,8 +1,8 @@
 """Finding test items in training documents, also where they were edited or partly reworded.
 
 1. All words of the corpus are counted. An item's seeds are its rare n-grams: those that the words'
-   frequencies make unlikely to arise by chance. Unlike a count of the n-gram itself, that doesn't
-   hide an item for having leaked into very many documents.
+   frequencies make unlikely to arise by chance. Where a word is part of an item's n-gram, it adds
+   nothing to its frequency, so an item isn't hidden for having leaked into very many documents.
 2. A sketch of the seeds, of bounded size, picks the passages that may hold one. Only those go on.
 3. Passages join items on their seeds, and each pair is aligned word by word with Smith-Waterman.
 
@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -21,7 +21,8 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from numpy.lib.stride_tricks import sliding_window_view
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowage.llm.alignment import GAP, MATCH, MAX_ITEM_WORDS, align
@@ -59,7 +60,8 @@ class LeakRules:
 
     A seed is an n-gram of `seed_words` words that arises by chance at most `max_chance` per word of
     corpus, however many items hold it. An item's `min_seeds` rarest n-grams are seeds in any case,
-    so only an item of fewer than `seed_words` words can't be found.
+    as is the rarest one of every run of its words that is long enough to be a leak. So a verbatim
+    leak of `seed_words` words or more is always found, and an edited one if it keeps a seed whole.
 
     An alignment scores 2 per matched word and -1 per changed, added or missing one. It is a leak if
     it has `min_similarity` of a verbatim copy's score, or as much as `min_run` words in a row. It
@@ -93,10 +95,11 @@ def find_leaks(documents: DataFrame, items: DataFrame, rules: LeakRules = LeakRu
     items = items.select("item_id", F.xxhash64("text").alias("item_hash"), sections.alias("texts"))
     items = items.select(*_ITEM, F.explode_outer("texts").alias("text"))
     items = materialize(items.withColumn("wording", F.xxhash64("text")))
-    wordings = items.select("wording", "text").distinct()
-    seeds = materialize(_seeds(wordings, _log_frequencies(documents), rules))
+    wordings, n = items.select("wording", "text").distinct(), rules.seed_words
+    log_frequencies = _log_frequencies(documents, _sketch(materialize(_ngrams(wordings, n))), n)
+    seeds = materialize(_ngrams(wordings, n, partial(_is_seed, log_frequencies, rules)))
 
-    cut = partial(_passages, _sketch(seeds), rules.seed_words)
+    cut = partial(_passages, _sketch(seeds), n)
     returns = "ARRAY<STRUCT<offset INT, passage STRING, seeds ARRAY<BIGINT>>>"
     passages = materialize(
         keyed(documents, passages=over_texts(cut, returns, "text"))
@@ -202,42 +205,68 @@ def _counters(words: Words) -> np.ndarray:
     return (words.values >> (64 - _WORD_BITS)).astype(np.intp)
 
 
-def _log_frequencies(documents: DataFrame) -> np.ndarray:
-    """The log of each hashed word's share of the corpus, with one added to every count."""
-    texts = documents.select("text")
-    counts = 1 + count_over_texts(texts, lambda part, _: _counters(words_of(part)), 1 << _WORD_BITS)
-    return np.log(counts / counts.sum()).astype(np.float16)
+def _log_frequencies(documents: DataFrame, sketch: np.ndarray, n: int) -> np.ndarray:
+    """The log of each hashed word's share of the corpus, with one added to every count.
 
+    A word within one of the `sketch`'s n-grams only adds to the size of the corpus.
+    """
+    spare = 1 << _WORD_BITS
+
+    def counters_of(texts: list[str], _: pa.RecordBatch) -> np.ndarray:
+        words = words_of(texts)
+        counters, (at, *_) = _counters(words), _probe(sketch, n, words)
+        counters[at[:, None] + np.arange(n)] = spare
+        return counters
+
+    counts = count_over_texts(documents.select("text"), counters_of, 2 * spare)
+    return np.log((1 + counts[:spare]) / (spare + counts.sum())).astype(np.float16)
+
+
+def _ngrams(wordings: DataFrame, n: int, choose: Callable | None = None) -> DataFrame:
+    """Each n-gram as a `seed`, with a `wording` that holds it and that wording's `n_words`.
 
-def _seeds(wordings: DataFrame, log_frequencies: np.ndarray, rules: LeakRules) -> DataFrame:
-    """Each `seed` with a `wording` that holds it and that wording's `n_words`."""
-    n = rules.seed_words
+    `choose` tells which ones to keep, from one wording's n-grams and the counters of its words.
+    """
 
     def ngrams_of(texts: list[str]) -> pa.Array:
         words = words_of(texts)
         *_, (hashes, is_whole) = ngram_hashes(words, n)
+        hashes, is_kept, counters = hashes.view(np.int64), is_whole.copy(), _counters(words)
+        for first, end in pairwise(np.searchsorted(words.owners, np.arange(len(texts) + 1))):
+            if choose and end - first >= n:
+                own = slice(first, end - n + 1)
+                is_kept[own] = choose(hashes[own], counters[first:end])
         at = np.flatnonzero(is_whole)
-        logs = log_frequencies[_counters(words)].astype(float)
-        fields = [hashes[at].view(np.int64), sum(logs[at + word] for word in range(n))]
-        ngrams = pa.StructArray.from_arrays(fields, ["seed", "log_chance"])
+        ngrams = pa.StructArray.from_arrays([hashes[at], is_kept[at]], ["seed", "is_kept"])
         return lists_by_owner(words.owners[at], ngrams, len(texts))
 
-    listed = over_texts(ngrams_of, "ARRAY<STRUCT<seed BIGINT, log_chance DOUBLE>>", "text")
-    ngrams = (
+    listed = over_texts(ngrams_of, "ARRAY<STRUCT<seed BIGINT, is_kept BOOLEAN>>", "text")
+    return (
         wordings.select("wording", listed.alias("ngrams"))
         .select("wording", (F.size("ngrams") + n - 1).alias("n_words"), F.inline_outer("ngrams"))
-        .dropna()
-        .distinct()
-    )
-    rarest_first = Window.partitionBy("wording").orderBy("log_chance", "seed")
-    is_rare = F.col("log_chance") <= math.log(rules.max_chance)
-    return (
-        ngrams.withColumn("rank", F.row_number().over(rarest_first))
-        .where(is_rare | (F.col("rank") <= rules.min_seeds))
+        .where("is_kept")
         .select("seed", "wording", "n_words")
+        .distinct()
     )
 
 
+def _is_seed(
+    log_frequencies: np.ndarray, rules: LeakRules, ngrams: np.ndarray, counters: np.ndarray
+) -> np.ndarray:
+    """Which of one wording's n-grams are seeds, given the counters of its words."""
+    n, length = rules.seed_words, len(counters)
+    log_chances = sliding_window_view(log_frequencies[counters].astype(float), n).sum(axis=1)
+    distinct, places = np.unique(ngrams, return_index=True)
+    rarest = distinct[np.argsort(log_chances[places], kind="stable")[: rules.min_seeds]]
+    is_seed = (log_chances <= math.log(rules.max_chance)) | np.isin(ngrams, rarest)
+
+    shortest_leak = min(rules.min_run, int(rules.min_similarity * length))
+    shortest_leak = min(length, max(shortest_leak, rules.min_matches, n))
+    runs = sliding_window_view(log_chances, shortest_leak - n + 1)
+    is_seed[np.arange(len(runs)) + runs.argmin(axis=1)] = True
+    return is_seed
+
+
 def _sketch(seeds: DataFrame) -> np.ndarray:
     """Slots that hold, on a log scale, the length of the longest item with a seed in them.
 
@@ -256,15 +285,21 @@ def _sketch(seeds: DataFrame) -> np.ndarray:
     return sketch
 
 
-def _passages(sketch: np.ndarray, n: int, texts: list[str]) -> pa.Array:
-    """Each text's likely seeds by tile, with as much text around as an alignment could cover."""
-    words = words_of(texts)
+def _probe(sketch: np.ndarray, n: int, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The places and hashes of the n-grams that a sketch may hold, and its least value for each."""
     *_, (hashes, is_whole) = ngram_hashes(words, n)
     at, steps = np.flatnonzero(is_whole), np.uint8(255)
     for shift in _PROBE_SHIFTS:
         slots = (hashes[at] >> shift).astype(np.intp) & (len(sketch) - 1)
         steps = np.minimum(steps, sketch[slots])
         at, steps = at[steps > 0], steps[steps > 0]
+    return at, hashes[at], steps
+
+
+def _passages(sketch: np.ndarray, n: int, texts: list[str]) -> pa.Array:
+    """Each text's likely seeds by tile, with as much text around as an alignment could cover."""
+    words = words_of(texts)
+    at, hashes, steps = _probe(sketch, n, words)
 
     first_words = np.searchsorted(words.owners, np.arange(len(texts) + 1))
     origins, limits = first_words[words.owners[at]], first_words[words.owners[at] + 1]
@@ -276,7 +311,7 @@ def _passages(sketch: np.ndarray, n: int, texts: list[str]) -> pa.Array:
     fields = {
         "offset": pa.array(starts, pa.int32()),
         "passage": pa.array([texts[i][a:b] for i, a, b in zip(owners, starts, ends)], pa.string()),
-        "seeds": pa.ListArray.from_arrays([*tiles, len(at)], hashes[at].view(np.int64)),
+        "seeds": pa.ListArray.from_arrays([*tiles, len(at)], hashes.view(np.int64)),
     }
     return lists_by_owner(owners, pa.record_batch(fields).to_struct_array(), len(texts))
 

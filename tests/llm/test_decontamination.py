@@ -7,7 +7,7 @@ import pytest
 
 from stowage.llm import queries
 from stowage.llm.alignment import align
-from stowage.llm.decontamination import find_leaks, words_of
+from stowage.llm.decontamination import LeakRules, find_leaks, words_of
 from tests.llm.corpora import DOCUMENTS, NO_BROADCAST, ODD_TEXTS, prose, rows_of
 from tests.support.compare import assert_rows, settings
 
@@ -102,6 +102,30 @@ def test_an_item_is_found_although_most_of_the_corpus_holds_it(frame):
     assert_rows(leaks.groupBy("item_id", "similarity").count(), expected)
 
 
+def test_part_of_an_item_is_found_although_most_of_the_corpus_holds_it(frame):
+    items = [prose("item", 30), prose("another item", 30)]
+    verbatim, changed = (item.split()[:16] for item in items)
+    changed[8] = "other"
+    texts = [f"{' '.join(part)} {n}" for part in (verbatim, changed) for n in range(20_000)]
+    leaks = find_leaks(frame(DOCUMENTS, *enumerate(texts)), frame(ITEMS, *enumerate(items)))
+    assert_rows(leaks.groupBy("item_id", "score").count(), [(0, 32, 20_000), (1, 29, 20_000)])
+
+
+def test_every_run_long_enough_to_leak_is_found_although_no_ngram_is_rare(frame):
+    shortest_runs = {5: 5, 15: 8, 21: 11, 120: 13}
+    items = {length: prose(length, length) for length in shortest_runs}
+    runs = [
+        (length, " ".join(items[length].split()[start : start + run]), run)
+        for length, run in shortest_runs.items()
+        for start in range(length - run + 1)
+    ]
+    documents = frame(DOCUMENTS, *enumerate(text for _, text, _ in runs))
+    leaks = find_leaks(documents, frame(ITEMS, *items.items()), LeakRules(max_chance=1e-30))
+    found = leaks.select("doc_id", "item_id", "matched_words").collect()
+    assert len(found) == len(runs)
+    assert_rows(found, [(doc_id, item_id, run) for doc_id, (item_id, _, run) in enumerate(runs)])
+
+
 def test_any_stretch_of_a_very_long_item_is_found_and_reported_once(frame):
     book = prose("book", 140_000).split()
     stretches = [(0, 20), (250, 290), (70_000, 73_000), (139_985, 140_000)]
