@@ -38,7 +38,7 @@ def rows_for_tasks(
     """Each task with the rows of its `AGENCY_ID` whose `stamp` reaches its `START`, if it has one.
 
     The one scan is told the agencies and the earliest stamp that any task asks for. It also leaves
-    out agencies that only have tasks among a few `others`, so that their rows are not touched.
+    out agencies that only have tasks among the `others`, so that their rows are not touched.
     """
     agency, wanted = F.col(AGENCY), tasks.select(AGENCY_ID)
     agencies = F.min(AGENCY_ID), F.max(AGENCY_ID), F.count("*")
@@ -51,7 +51,8 @@ def rows_for_tasks(
     else:
         source = source.where(agency.between(least, greatest))
         if others is not None:
-            shunned = others.select(AGENCY_ID).subtract(wanted).take(_NAMED_AGENCIES)
+            in_range = others.where(F.col(AGENCY_ID).between(least, greatest))
+            shunned = in_range.select(AGENCY_ID).subtract(wanted).collect()
             source = source.where(~agency.isin([other for (other,) in shunned]))
     joined = lookup(source, tasks.withColumn(AGENCY, F.col(AGENCY_ID)), [AGENCY])
     return joined.where(F.isnull(START) | (stamp >= F.col(START))).drop(START)

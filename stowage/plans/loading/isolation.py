@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from stowage.plans.loading.cycle_parts import AGENCY_ID, TASK, Cycle
 
-# A broken task among n takes about 2 log n trials. Beyond this many, all suspects count as broken.
-_MOST_TRIALS = 256
-
 
 def store_isolating(
     cycle: Cycle,
@@ -25,28 +22,36 @@ def store_isolating(
 
     `rows_of` gives the rows of the tasks that meet a condition on `AGENCY_ID` and `TASK`. If that
     fails for all together, they are halved again and again until the broken ones stand alone.
+    A broken task among n takes about 2 log n trials, and all of them together fewer than 2 n.
     """
     problems = []
 
     def problem() -> Column:
         return F.coalesce(*problems, F.lit(None).cast("string"))
 
+    def failure(chosen: Column) -> Exception | None:
+        try:
+            rows_of(chosen).write.format("noop").mode("append").save()
+        except Exception as error:
+            return error
+        return None
+
     try:
         cycle.store(step, rows_of(F.lit(True)), partition_by)
         return problem()
     except Exception as error:
-        suspects, trials = deque([(F.lit(True), error)]), 0
+        suspects = deque([(F.lit(True), error)])
 
+    # A job that fails even without any task would fail for every half.
+    if failure(F.lit(False)) is not None:
+        return F.lit(cycle.describe(suspects[0][1]))
     while suspects:
         chosen, error = suspects.popleft()
-        halves = _halves(tasks.where(chosen)) if trials < _MOST_TRIALS else []
+        halves = _halves(tasks.where(chosen))
         if not halves:
             problems.append(F.when(chosen, cycle.describe(error)))
         for half in halves:
-            trials += 1
-            try:
-                rows_of(half).write.format("noop").mode("append").save()
-            except Exception as narrowed:
+            if (narrowed := failure(half)) is not None:
                 suspects.append((half, narrowed))
     try:
         cycle.store(step, rows_of(problem().isNull()), partition_by)
