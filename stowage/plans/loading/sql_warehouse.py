@@ -8,6 +8,7 @@ takes no other group's tasks with it.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
@@ -41,7 +42,12 @@ from stowage.sources.dialects import DIALECTS, ConflictDialect
 from stowage.sources.embedded import EmbeddedDatabases
 from stowage.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _RECEIPTS = "stowage_task_receipts"
+_ROWS_PER_RANGE = 4 * dbapi.ROWS_PER_TRIP
+# A value that no database needs escaped between quotes. Only those bound a range.
+_PLAIN_VALUE = r"\A[\w .:/-]+\z"
 
 
 class SqlWarehouse:
@@ -120,17 +126,10 @@ class SqlWarehouse:
     def read(self, catalog: Catalog, tables: DataFrame, columns: str) -> DataFrame:
         """All rows of the `tables` (`group_id`, `object_id`), with those and the `columns` (DDL).
 
-        A column that a table lacks is null. A table that can't be read fails the job.
+        A column that a table lacks is null. A table that can't be read fails the job. Tables are
+        read in ranges of ids, each on its own connection, so read them while no cycle is loading.
         """
-        table_names = [
-            F.when(F.col("object_id") == kind.object_id, self.dialect.quote(name))
-            for kind in catalog.objects.select("object_id", "destination").collect()
-            for name in [self.table_name.format(**kind.asDict())]
-        ]
-        queries = tables.select("group_id", "object_id").distinct()
-        sql = F.concat(F.lit("SELECT * FROM "), F.coalesce(*table_names, F.lit("")))
-        numbered = queries.withColumn("id", F.monotonically_increasing_id())
-        queries = materialize(numbered.withColumn("sql", sql))
+        queries = self._range_queries(catalog, tables)
         logins = self._with_logins(queries, catalog, ["id"])
         fetched = materialize(dbapi.run_queries(logins, self.connector))
         if failure := fetched.where("error IS NOT NULL").first():
@@ -148,6 +147,38 @@ class SqlWarehouse:
         )
         return lookup(rows, ends, ["id"]).select("group_id", "object_id", *cells)
 
+    def _range_queries(self, catalog: Catalog, tables: DataFrame) -> DataFrame:
+        """The `id` and `sql` of queries that together return each row of the `tables` once."""
+        names = {
+            kind.object_id: self.table_name.format(**kind.asDict())
+            for kind in catalog.objects.select("object_id", "destination").collect()
+        }
+
+        def per_table(sql_of: Callable[[str], str]) -> Column:
+            texts = (F.when(F.col("object_id") == key, sql_of(name)) for key, name in names.items())
+            return F.coalesce(*texts, F.lit(""))
+
+        tables = tables.select("group_id", "object_id").distinct()
+        tables = _numbered(tables, per_table(lambda name: self.dialect.cuts(name, _ROWS_PER_RANGE)))
+        logins = self._with_logins(tables, catalog, ["id"])
+        fetched = materialize(dbapi.run_queries(logins, self.connector))
+        if failure := fetched.where("error IS NOT NULL").first():
+            log.warning("A table could not be split by id, and is read whole: %s", failure.error)
+
+        cuts = (
+            fetched.withColumn("cut", dbapi.cell_value(F.get("cells", 0), "string"))
+            .where(F.col("cut").rlike(_PLAIN_VALUE))
+            .groupBy("id")
+            .agg(F.sort_array(F.collect_list(F.struct("seq", "cut")))["cut"].alias("cuts"))
+        )
+        bounds = (
+            "inline_outer(arrays_zip(array_prepend(cuts, NULL), array_append(cuts, NULL))) "
+            "AS (low, high)"
+        )
+        ranges = tables.join(cuts, "id", "left").selectExpr("group_id", "object_id", bounds)
+        select = per_table(lambda name: f"SELECT * FROM {self.dialect.quote(name)}")
+        return _numbered(ranges, F.concat_ws(" WHERE ", select, _within(self.dialect.row_id)))
+
     def _portions(self, extract: Extract, sizes: DataFrame) -> DataFrame:
         """Each task's last row per key, as lists of about one round trip's `rows`."""
         per_task = [*extract.key.columns, TASK] if extract.key.columns else []
@@ -178,6 +209,19 @@ class EmbeddedWarehouse(SqlWarehouse):
         return _arranged_by(spread)(jobs).selectExpr("*", "struct(group_id AS tenant_id) AS login")
 
 
+def _numbered(tables: DataFrame, sql: Column) -> DataFrame:
+    number = F.monotonically_increasing_id().alias("id")
+    return materialize(tables.select("group_id", "object_id", number, sql.alias("sql")))
+
+
+def _within(row_id: str) -> Column:
+    """SQL for the ids above `low` and up to `high`, if either is set. The first range has nulls."""
+    above = F.concat(F.lit(f"{row_id} > '"), "low", F.lit("'"))
+    up_to = F.concat(F.lit(f"{row_id} <= '"), "high", F.lit("'"))
+    first = F.concat(up_to, F.lit(f" OR {row_id} IS NULL"))
+    return F.coalesce(F.concat(above, F.lit(" AND "), up_to), first, above)
+
+
 def _arranged_by(spread: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """Deals jobs out by their group and the `spread` columns, each group's in order of `turn`."""
 

@@ -85,6 +85,14 @@ class ConflictDialect(Dialect):
     """A database whose INSERT can say what becomes of a row with a known key."""
 
     placeholder = "%s"
+    # Without quotes, so that a table which lacks it gives an error in every database.
+    row_id = "id"
+
+    def cuts(self, table: str, rows: int) -> str:
+        """A query of the `row_id` of the last of every so many `rows` of a table, in order."""
+        place = f"ROW_NUMBER() OVER (ORDER BY {self.row_id})"
+        numbered = f"SELECT {self.row_id} AS cut, {place} AS place FROM {self.quote(table)}"
+        return f"SELECT cut FROM ({numbered}) numbered WHERE place % {rows} = 0 ORDER BY place"
 
     def on_conflict(self, target: str, keys: Sequence[str], updated: Sequence[str]) -> str:
         """The clause that sets the `updated` columns of a known row, or leaves it alone."""
@@ -143,6 +151,7 @@ class SQLite(ConflictDialect):
 
     placeholder = "?"
     generated_id = "INTEGER PRIMARY KEY"
+    row_id = "_rowid_"
     key_text = "TEXT"
     limits_keys = False
     type_names = Dialect.type_names | {"string": "TEXT", "decimal": "DECIMAL_TEXT"}

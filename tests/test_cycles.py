@@ -16,6 +16,7 @@ from stowage.plans.loading.cycle_parts import GROUP, Changes, Cycle, UnsettledLo
 from stowage.plans.loading.parquet_warehouse import ParquetWarehouse
 from stowage.plans.loading.sql_warehouse import EmbeddedWarehouse
 from stowage.plans.loading.task_sources import TableSource
+from stowage.sources import dbapi
 from stowage.sources.dataset import read_table
 from stowage.sources.stored_table import StoredTable
 from tests.support import datasets
@@ -188,6 +189,34 @@ def test_each_group_is_loaded_into_its_own_database_once_and_whatever_others_do(
     assert len(held(1, invoices)) == len(held(1, "SELECT * FROM services_2")) == 1
 
 
+@pytest.mark.parametrize("by_id_column", [False, True])
+def test_a_large_group_is_read_back_whole_by_several_tasks(
+    spark, tenants, frame, monkeypatch, tmp_path, by_id_column
+):
+    warehouse, runs, run_queries = EmbeddedWarehouse(str(tmp_path)), [], dbapi.run_queries
+    large = [(None if seq % 100 == 0 else (seq // 3) ** 3, seq) for seq in range(130_000)]
+    held = {1: ("id", large), 2: ("other", [(1, 7)]), 3: ("id", [])}
+    for group, (column, rows) in held.items():
+        with warehouse.databases.connect({"tenant_id": group}) as database:
+            database.execute(f"CREATE TABLE invoices_1 ({column} BIGINT, seq BIGINT)")
+            database.executemany("INSERT INTO invoices_1 VALUES (?, ?)", rows)
+
+    def watched(*given):
+        runs.append(run_queries(*given))
+        return runs[-1]
+
+    monkeypatch.setattr(dbapi, "run_queries", watched)
+    if by_id_column:
+        monkeypatch.setattr(warehouse.dialect, "row_id", "id")
+    tables = frame("group_id long, object_id long", *((group, 1) for group in held))
+    expected = [(group, 1, seq) for group, (_, rows) in held.items() for _, seq in rows]
+    assert_rows(warehouse.read(tenants[0], tables, "seq BIGINT"), expected)
+    per_query = runs[-1].where("cells IS NOT NULL").groupBy("id", F.spark_partition_id()).count()
+    _, tasks, sizes = zip(*per_query.where("count > 1").collect())
+    assert max(sizes) < len(large) / 5
+    assert len(set(tasks)) >= min(2, spark.sparkContext.defaultParallelism)
+
+
 @pytest.fixture(scope="module")
 def own_sql(spark, tmp_path_factory):
     """A cycle that has twice run tasks' own SQL, and the outcomes of its first run by task."""
