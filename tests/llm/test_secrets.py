@@ -30,7 +30,7 @@ STRUCTURED = [
 def known_spans(text):
     kinds = [(ASSIGNMENT, 2, 12), ("AKIA[A-Z0-9]+", 0, 18), ("[0-9a-f]+", 0, 16)]
     spans = sorted(
-        (match.start(group), place, match.end(group))
+        (match.start(), place, match.end())
         for place, (regex, group, least) in enumerate(kinds)
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -58,6 +58,14 @@ def test_known_kinds_match_plain_regexes(spark, sample_dir, tmp_path):
         assert [span for span in row.spans.split(",") if span and "random" not in span] == spans
 
 
+def test_an_assignment_spans_its_name_but_only_its_value_must_be_long(spark, tmp_path):
+    texts = ["é token = 'deadbeefdeadbeef'", "password = elevenchars", "SECRET:twelve_chars"]
+    spans = ["assign:2:27,hex:11:27", "", "assign:0:19"]
+    found = queries.scan_secrets(spark, write_corpus(tmp_path, documents=list(enumerate(texts))))
+    expected = [(n, own, hashlib.sha256(own.encode()).hexdigest()) for n, own in enumerate(spans)]
+    assert_rows(found.select("doc_id", "spans", "base_sha256"), expected)
+
+
 def test_random_tokens_are_found_and_structured_ones_left_alone(frame):
     keys = random_tokens("base64", 40, 60) + random_tokens("base62", 24, 60)
     keys += random_tokens("base32", 32, 60)
