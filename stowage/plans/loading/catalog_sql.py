@@ -38,6 +38,8 @@ from stowage.sources.stored_table import StoredTable
 
 # No SQL warehouse has wider tables. It bounds what tenants' extracts can make a cycle collect.
 _MOST_COLUMNS = 4096
+# Several, so that other cores take over the rest while one reads a very large extract.
+_TASKS_PER_CORE = 4
 
 
 class CatalogSqlRun:
@@ -65,7 +67,7 @@ class CatalogSqlRun:
         self.open_source = open_source
         self.open_warehouse = open_warehouse
         self.warehouse_type = warehouse_type
-        self.connections = connections or spark.sparkContext.defaultParallelism
+        self.connections = connections or _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
         self.landed = StoredTable(spark, f"{path}/landed")
         self.outcomes = StoredTable(spark, f"{path}/outcomes")
 
@@ -77,16 +79,21 @@ class CatalogSqlRun:
         one.
         """
         planned = self._after_ddl(catalog, self._plan(catalog, tasks))
-        queries = planned.where("problem IS NULL").selectExpr("task_id AS id", "company_id", "sql")
-        queries = with_source_login(
-            queries, catalog, self.key, lambda rows: rows.repartition(self.connections, "id")
+        queries = planned.where("problem IS NULL").selectExpr(
+            "task_id AS id", "company_id", "object_id", "sql"
         )
-        fetched = dbapi.run_queries(queries, self.open_source)
+
+        # Rows land object by object, so that a scan for one object skips the pages of the others.
+        def by_object(rows: DataFrame) -> DataFrame:
+            return rows.repartition(self.connections, "id").sortWithinPartitions("object_id", "id")
+
+        queries = with_source_login(queries, catalog, self.key, by_object)
+        fetched = dbapi.run_queries(queries, self.open_source, ["object_id"])
         self.landed.replace(fetched.withColumnRenamed("id", "task_id"))
 
         ends = self.landed.read().where("columns IS NOT NULL OR error IS NOT NULL")
         self.outcomes.replace(
-            planned.join(ends, "task_id", "left").selectExpr(
+            planned.join(ends.drop("object_id"), "task_id", "left").selectExpr(
                 *("task_id", "group_id", "object_id"),
                 "if(problem IS NULL AND error IS NULL, 'ok', 'error') AS event_type",
                 "nvl(seq, 0) AS rows_extracted",
@@ -179,7 +186,8 @@ class DatabaseSource:
         self, cycle: Cycle, kind: Row, tasks: DataFrame, stored_key: Sequence[str] | None
     ) -> Extract | None:
         """The landed rows of one object's tasks. Those that lack their table's key are problems."""
-        results = self.run.outcomes.read().where("rows_extracted > 0").select(
+        is_own = F.col("object_id") == kind.object_id
+        results = self.run.outcomes.read().where(is_own).where("rows_extracted > 0").select(
             F.col("task_id").alias(TASK), _warehouse_names(kind).alias(COLUMNS), "kinds", "since"
         )
         shapes = materialize(results.join(tasks.select(*ORIGIN), TASK))
@@ -190,18 +198,19 @@ class DatabaseSource:
         problems, shapes = shapes.where(~has_key).select(TASK, problem), shapes.where(has_key)
 
         columns = _columns_of(shapes)
-        places = F.array(*(_places_of(column.name) for column in columns)).alias("places")
-        landed = self.run.landed.read().where("cells IS NOT NULL")
+        slots = [(column.name, n) for column in columns for n in range(column.repeats)]
+        places = F.array(*(F.get(_places_of(name), n) for name, n in slots)).alias("places")
+        layouts = shapes.select(COLUMNS).distinct().select(COLUMNS, places)
+        landed = self.run.landed.read().where(is_own).where("cells IS NOT NULL")
         rows = lookup(
             landed.selectExpr(f"task_id AS {TASK}", f"seq AS {POSITION}", "cells"),
-            shapes.select(*ORIGIN, COLUMNS, "since", places),
+            materialize(lookup(shapes.select(*ORIGIN, COLUMNS, "since"), layouts, [COLUMNS])),
             [TASK],
         )
+        held = {slot: F.get("cells", F.get("places", place)) for place, slot in enumerate(slots)}
         cells = {
-            column.name: F.coalesce(
-                *(F.get("cells", F.get(F.get("places", place), n)) for n in range(column.repeats))
-            )
-            for place, column in enumerate(columns)
+            column.name: F.coalesce(*(held[column.name, n] for n in range(column.repeats)))
+            for column in columns
         }
         kinds = (dbapi.roomy_kind(dbapi.common_kind(column.kinds)) for column in columns)
         stamp = cells.get(self.changes.column.lower(), F.lit(None))
@@ -255,8 +264,9 @@ def _agreed_key(
 
 def _columns_of(shapes: DataFrame) -> list[Row]:
     """Each column that some task returns: its `name`, `kinds`, and most `repeats` within a task."""
+    examples = shapes.groupBy(COLUMNS, "kinds").agg(F.min(TASK).alias(TASK))
     columns = (
-        shapes.selectExpr(TASK, "kinds", f"posexplode({COLUMNS}) AS (place, name)")
+        examples.selectExpr(TASK, "kinds", f"posexplode({COLUMNS}) AS (place, name)")
         .groupBy(TASK, "name")
         .agg(
             F.expr("collect_set(kinds[place]) AS kinds"),
@@ -268,7 +278,7 @@ def _columns_of(shapes: DataFrame) -> list[Row]:
             F.expr("flatten(collect_set(kinds)) AS kinds"),
             F.expr("max(repeats) AS repeats"),
             F.expr("min(place) AS place"),
-            (F.count("*") == shapes.count()).alias("is_everywhere"),
+            (F.count("*") == examples.count()).alias("is_everywhere"),
         )
         .orderBy("place", "name")
         .take(_MOST_COLUMNS + 1)

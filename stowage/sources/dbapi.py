@@ -8,19 +8,22 @@ are worked on in one job, through the Python client of each: pyodbc, pymysql or
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import closing, suppress
+from dataclasses import dataclass, field
 from importlib import import_module
-from itertools import groupby
-from typing import Any
+from itertools import chain, groupby, islice
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from stowage.functions.masking import describe_failure
 from stowage.functions.text import decode_utf8
+from stowage.sources.cells import MAX_DIGITS, encode, encode_together, python_values
 
 Login = dict[str, Any]
 """`kind`, `dsn`, `host`, `port`, `database`, `username`, `password` and the owner's `tenant_id`."""
@@ -36,7 +39,6 @@ _TEXTS = pa.list_(pa.string())
 _OUTCOMES = pa.schema({"id": pa.int64(), "error": pa.string()})
 _QUERY_RESULTS = pa.schema(
     {
-        "id": pa.int64(),
         "seq": pa.int64(),
         "cells": pa.list_(pa.binary()),
         "columns": _TEXTS,
@@ -44,18 +46,6 @@ _QUERY_RESULTS = pa.schema(
         "error": pa.string(),
     }
 )
-# Spark's names of the types that fetched values can have, besides decimals.
-_KINDS = {
-    pa.null(): None,
-    pa.bool_(): "boolean",
-    pa.int64(): "bigint",
-    pa.float64(): "double",
-    pa.string(): "string",
-    pa.binary(): "binary",
-    pa.date32(): "date",
-    pa.timestamp("us"): "timestamp_ntz",
-}
-_MAX_DIGITS = 38
 _QUERY = re.compile(r"(?:\s|--[^\n]*|/\*.*?\*/)*+\(*(?:SELECT|WITH|VALUES|TABLE)\b", re.I | re.S)
 
 
@@ -88,40 +78,58 @@ def streaming_cursor(connection: Any, sql: str) -> Any:
 
 
 def run_transactions(
-    jobs: DataFrame, work: Callable[[Any, Job], Any], connector: Connector = connect
+    jobs: DataFrame,
+    work: Callable[[Any, Job], Any],
+    connector: Connector = connect,
+    per_commit: int = 1,
 ) -> DataFrame:
     """Call `work` with a cursor on each row's `login` and the row, as one transaction per row.
 
     Rows are taken in their partition's order. Returns each `id` with its `error`, or null. A lost
-    executor's rows are run again, so the work has to bear repeating.
+    executor's rows are run again, so the work has to bear repeating. An array of structs reaches
+    the work as a list of tuples, ready for `executemany`.
+
+    Up to `per_commit` consecutive rows of one login share a transaction. If that fails, each of
+    them is run alone, so that only those fail which must.
     """
 
     def run(batches: Batches) -> Batches:
-        for login, own in groupby(_jobs(batches), lambda job: job["login"]):
-            outcomes = list(_transact(login, own, work, connector))
-            yield pa.RecordBatch.from_pylist(outcomes, _OUTCOMES)
+        by_login = groupby(_jobs(batches), lambda job: job["login"])
+        outcomes = chain.from_iterable(
+            _transact(login, own, work, connector, per_commit) for login, own in by_login
+        )
+        while some := list(islice(outcomes, ROWS_PER_TRIP)):
+            yield pa.RecordBatch.from_pylist(some, _OUTCOMES)
 
     return jobs.mapInArrow(run, from_arrow_schema(_OUTCOMES))
 
 
-def run_queries(queries: DataFrame, connector: Connector = connect) -> DataFrame:
+def run_queries(
+    queries: DataFrame, connector: Connector = connect, labels: Sequence[str] = ()
+) -> DataFrame:
     """Run each row's `sql` on its `login`'s database, and stream back what it returns.
 
-    Every fetched row has the query's `id`, its place `seq` from 1 and its `cells`, which
-    `cell_value` reads. Each query ends with a row without cells. That has the number of rows in
-    `seq`, the `columns` and their Spark types in `kinds`, or else the `error` that voids the
-    query's rows.
+    Every fetched row has the query's `id` and its columns named in `labels`, its place `seq` from 1
+    and its `cells`, which `cell_value` reads. Each query ends with a row without cells. That has
+    the number of rows in `seq`, the `columns` and their Spark types in `kinds`, or else the `error`
+    that voids the query's rows.
+
+    Small results are converted and sent on together, so that a query costs little beyond its rows.
     """
+    own = to_arrow_schema(queries.select(queries["id"].cast("long"), *labels).schema.toNullable())
+    schema = pa.schema([*own, *_QUERY_RESULTS])
 
     def run(batches: Batches) -> Batches:
-        for query in _jobs(batches):
-            try:
-                end = yield from _fetch(query, connector)
-            except Exception as error:
-                end = {"seq": 0, "error": _describe(error, query["login"])}
-            yield pa.RecordBatch.from_pylist([{"id": query["id"]} | end], _QUERY_RESULTS)
+        fetches = chain.from_iterable(_fetches(query, connector) for query in _jobs(batches))
+        for pool in _pools(fetches):
+            alike = defaultdict(list)
+            for fetch in pool:
+                alike[fetch.result.columns if fetch.rows else None].append(fetch)
+            ends = alike.pop(None, ())
+            yield from (_as_rows(some, schema) for some in alike.values())
+            yield pa.RecordBatch.from_pylist([end.result.last_row() for end in ends], schema)
 
-    return queries.select("id", "login", "sql").mapInArrow(run, from_arrow_schema(_QUERY_RESULTS))
+    return queries.select(*own.names, "login", "sql").mapInArrow(run, from_arrow_schema(schema))
 
 
 def cell_value(cell: Column, kind: str | None) -> Column:
@@ -142,12 +150,12 @@ def common_kind(kinds: Iterable[str | None]) -> str | None:
     whole_digits = max(19 * ("bigint" in kinds), *(int(size[1]) - int(size[2]) for size in sizes))
     scale = max(int(size[2]) for size in sizes)
     digits = whole_digits + scale
-    return f"decimal({digits},{scale})" if digits <= _MAX_DIGITS else "string"
+    return f"decimal({digits},{scale})" if digits <= MAX_DIGITS else "string"
 
 
 def roomy_kind(kind: str | None) -> str | None:
     """A type for a column that later values must fit too: a decimal gets all digits there are."""
-    return kind and re.sub(r"(?<=decimal\()\d+", str(_MAX_DIGITS), kind)
+    return kind and re.sub(r"(?<=decimal\()\d+", str(MAX_DIGITS), kind)
 
 
 def _odbc_settings(login: Login, dsn: str) -> str:
@@ -162,71 +170,142 @@ def _odbc_settings(login: Login, dsn: str) -> str:
 
 
 def _jobs(batches: Batches) -> Iterator[Job]:
-    return (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+    for batch in batches:
+        names = batch.schema.names
+        yield from (dict(zip(names, row)) for row in zip(*map(python_values, batch.columns)))
 
 
 def _transact(
-    login: Login, jobs: Iterable[Job], work: Callable[[Any, Job], Any], connector: Connector
+    login: Login,
+    jobs: Iterator[Job],
+    work: Callable[[Any, Job], Any],
+    connector: Connector,
+    per_commit: int,
 ) -> Iterator[Job]:
-    """The jobs' outcomes. Closing a connection after a failure rolls that job's work back."""
+    """The jobs' outcomes. Closing a connection after a failure rolls the open work back."""
     connection = None
-    for job in jobs:
+
+    def failure(some: Sequence[Job]) -> str | None:
+        nonlocal connection
         try:
             connection = connection or connector(login)
-            with closing(connection.cursor()) as cursor:
-                work(cursor, job)
+            for job in some:
+                with closing(connection.cursor()) as cursor:
+                    work(cursor, job)
             connection.commit()
-            yield {"id": job["id"]}
         except Exception as error:
             with suppress(Exception):
                 connection.close()
             connection = None
-            yield {"id": job["id"], "error": _describe(error, login)}
+            return _describe(error, login)
+        return None
+
+    while some := list(islice(jobs, per_commit)):
+        is_done = len(some) > 1 and failure(some) is None
+        yield from ({"id": job["id"], "error": None if is_done else failure([job])} for job in some)
     if connection is not None:
         connection.close()
 
 
-def _fetch(query: Job, connector: Connector) -> Batches:
-    """The query's rows, a fetch at a time. The generator's own result is the query's last row."""
-    with closing(connector(query["login"])) as connection:
-        cursor = streaming_cursor(connection, query["sql"])
-        cursor.execute(query["sql"])
-        # A cursor that has a name only describes its columns after the first fetch.
-        has_rows = cursor.description or getattr(cursor, "name", None)
-        kinds, fetched = {}, 0
-        while has_rows and (rows := cursor.fetchmany(ROWS_PER_TRIP)):
-            own_kinds, columns = zip(*map(_encoded, zip(*rows)))
-            for place, kind in enumerate(own_kinds):
-                kinds[place] = common_kind([kind, kinds.get(place)])
-            yield _as_rows(query["id"], fetched, columns)
-            fetched += len(rows)
-        names = [column[0] for column in cursor.description or ()]
-    return {"seq": fetched, "columns": names, "kinds": list(map(kinds.get, range(len(names))))}
-
-
-def _encoded(values: Sequence[Any]) -> tuple[str | None, pa.Array]:
-    """The type of one fetched column, and its cells: bytes as they are, others as exact text."""
-    with suppress(pa.ArrowException, OverflowError, KeyError):
-        column = pa.array(values)
-        if pa.types.is_timestamp(column.type):
-            column = column.cast(pa.timestamp("us"))
-        if pa.types.is_decimal128(column.type):
-            kind = f"decimal({column.type.precision},{column.type.scale})"
-        else:
-            kind = _KINDS[column.type]
-        return kind, (column if kind == "binary" else column.cast(pa.string()).cast(pa.binary()))
-    as_they_are = (bytes, bytearray, memoryview, type(None))
-    mixed = [value if isinstance(value, as_they_are) else str(value) for value in values]
-    return "string", pa.array(mixed, pa.binary())
-
-
-def _as_rows(query_id: int, earlier: int, columns: Sequence[pa.Array]) -> pa.RecordBatch:
-    size, width = len(columns[0]), len(columns)
+@dataclass
+class _Result:
+    """What is known so far of a query's result. `kinds` has the column types of its fetches."""
+
+    query: Job
+    size: int = 0
+    columns: tuple[str, ...] = ()
+    kinds: set[tuple[str | None, ...]] = field(default_factory=set)
+    error: str | None = None
+
+    def fail(self, error: Exception) -> None:
+        self.error = self.error or _describe(error, self.query["login"])
+
+    def last_row(self) -> Job:
+        if self.error:
+            return self.query | {"seq": 0, "error": self.error}
+        first, *others = self.kinds or [[None] * len(self.columns)]
+        kinds = list(map(common_kind, zip(first, *others))) if others else first
+        return self.query | {"seq": self.size, "columns": self.columns, "kinds": kinds}
+
+
+class _Fetch(NamedTuple):
+    """The `rows` that follow so many `earlier` ones in a `result`. No rows mark its end."""
+
+    result: _Result
+    earlier: int
+    rows: Sequence[Sequence[Any]]
+
+
+def _fetches(query: Job, connector: Connector) -> Iterator[_Fetch]:
+    """The query's rows, a fetch at a time, and then its end."""
+    result = _Result(query)
+    try:
+        with closing(connector(query["login"])) as connection:
+            cursor = streaming_cursor(connection, query["sql"])
+            cursor.execute(query["sql"])
+            # A cursor that has a name only describes its columns after the first fetch.
+            has_rows = cursor.description or getattr(cursor, "name", None)
+            rows = has_rows and cursor.fetchmany(ROWS_PER_TRIP)
+            result.columns = tuple(column[0] for column in cursor.description or ())
+            while rows and not result.error:
+                yield _Fetch(result, result.size, rows)
+                result.size += len(rows)
+                rows = cursor.fetchmany(ROWS_PER_TRIP)
+    except Exception as error:
+        result.fail(error)
+    yield _Fetch(result, result.size, ())
+
+
+def _pools(fetches: Iterable[_Fetch]) -> Iterator[list[_Fetch]]:
+    """Consecutive fetches that together have about the rows of one round trip."""
+    pool, size = [], 0
+    for fetch in fetches:
+        pool.append(fetch)
+        size += len(fetch.rows) or 1
+        if size >= ROWS_PER_TRIP:
+            yield pool
+            pool, size = [], 0
+    yield pool
+
+
+def _as_rows(fetches: Sequence[_Fetch], schema: pa.Schema) -> pa.RecordBatch:
+    """The rows of fetches that have the same columns. Their results learn of their types."""
+    sizes = np.array([len(fetch.rows) for fetch in fetches])
+    starts, owners = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(sizes)), sizes)
+    fetched = zip(*chain.from_iterable(fetch.rows for fetch in fetches))
+    kinds, columns = zip(
+        *(
+            encode_together(values, starts) or _encode_apart(fetches, place)
+            for place, values in enumerate(fetched)
+        )
+    )
+    for fetch, own_kinds in zip(fetches, zip(*kinds)):
+        fetch.result.kinds.add(own_kinds)
+
+    size, width = len(owners), len(columns)
     by_row = pa.concat_arrays(columns).take(np.arange(size * width).reshape(width, size).T.ravel())
-    cells = pa.ListArray.from_arrays(np.arange(size + 1) * width, by_row)
-    filled = [np.full(size, query_id), earlier + 1 + np.arange(size), cells]
-    empty = [pa.nulls(size, kind) for kind in _QUERY_RESULTS.types[len(filled) :]]
-    return pa.record_batch(filled + empty, schema=_QUERY_RESULTS)
+    shifts = np.array([fetch.earlier for fetch in fetches]) - starts
+    queries = pa.RecordBatch.from_pylist([fetch.result.query for fetch in fetches], schema)
+    filled = {
+        "seq": shifts[owners] + 1 + np.arange(size),
+        "cells": pa.ListArray.from_arrays(np.arange(size + 1) * width, by_row),
+    }
+    repeated = dict(zip(schema.names, queries.take(owners).columns))
+    return pa.RecordBatch.from_pydict(repeated | filled, schema)
+
+
+def _encode_apart(fetches: Sequence[_Fetch], place: int) -> tuple[Sequence[str | None], pa.Array]:
+    """One column, fetch by fetch. A value that can't be encoded fails only its own query."""
+
+    def encoded(fetch: _Fetch) -> tuple[str | None, pa.Array]:
+        try:
+            return encode([row[place] for row in fetch.rows])
+        except Exception as error:
+            fetch.result.fail(error)
+            return None, pa.nulls(len(fetch.rows), pa.binary())
+
+    kinds, cells = zip(*map(encoded, fetches))
+    return kinds, pa.concat_arrays(cells)
 
 
 def _describe(error: Exception, login: Login) -> str:

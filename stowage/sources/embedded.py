@@ -19,6 +19,8 @@ _READERS = {
     "DECIMAL_TEXT": Decimal,
 }
 _LOCK_WAIT_SECONDS = 600
+# With the default of 2 MB, a large load reads and writes an index page for nearly every row.
+_WRITER_CACHE_KIB = 64 * 1024
 
 
 @dataclass(frozen=True)
@@ -56,5 +58,7 @@ class EmbeddedDatabases:
             isolation_level="IMMEDIATE",
             uri=True,
         )
-        connection.execute("PRAGMA synchronous = OFF")
+        if mode != "ro":
+            connection.execute("PRAGMA synchronous = OFF")
+            connection.execute(f"PRAGMA cache_size = -{_WRITER_CACHE_KIB}")
         return connection

@@ -6,11 +6,13 @@ from datetime import UTC, date, datetime, time
 from decimal import Decimal
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stowage import sample
+from stowage.operators.portions import PORTION, with_portions
 from stowage.plans.catalog.importing import read_catalog
 from stowage.plans.catalog.model import Catalog
 from stowage.plans.loading.catalog_sql import CatalogSqlRun, DatabaseSource
@@ -18,6 +20,7 @@ from stowage.plans.loading.cycle import LoadCycle
 from stowage.plans.loading.spec import LoadSpec
 from stowage.plans.loading.sync import TableSync
 from stowage.sources import dbapi
+from stowage.sources.cells import encode
 from stowage.sources.dialects import DIALECTS
 from stowage.sources.embedded import EmbeddedDatabases
 from stowage.sources.jdbc import Database, DatabaseError, extract_query
@@ -185,6 +188,72 @@ def test_a_call_reaches_the_client_unchanged_and_its_values_come_back_exactly(sp
     assert_rows(rows, [(call, *values, *others.values()), (None,) * 12])
 
 
+@pytest.fixture
+def sent_for(spark, monkeypatch):
+    """Gives the Arrow batches that one task sends on for queries with the given results."""
+    queries = spark.range(1).selectExpr("id", "struct(id) AS login", "'SELECT' AS sql")
+    monkeypatch.setattr(type(queries), "mapInArrow", lambda _, work, schema: work)
+
+    def run(results):
+        def connect(login):
+            fetches = [[], results[login["id"]]]
+            cursor = SimpleNamespace(description=[("c",)], execute=str)
+            cursor.fetchmany = lambda _: fetches.pop()
+            return SimpleNamespace(cursor=lambda: cursor, close=list)
+
+        jobs = [{"id": n, "login": {"id": n}, "sql": "SELECT"} for n in range(len(results))]
+        return list(dbapi.run_queries(queries, connect)([pa.RecordBatch.from_pylist(jobs)]))
+
+    return run
+
+
+def test_many_small_results_travel_in_few_batches_of_bounded_size(sent_for):
+    batches = sent_for([[(n,), (-n,)] for n in range(6000)])
+    assert len(batches) < 20 and max(map(len, batches)) <= dbapi.ROWS_PER_TRIP
+    sent = pa.Table.from_batches(batches).to_pylist()
+    rows = [(row["id"], row["seq"], int(row["cells"][0])) for row in sent if row["cells"]]
+    assert sorted(rows) == [row for n in range(6000) for row in [(n, 1, n), (n, 2, -n)]]
+    assert [row["id"] for row in sent if row["columns"]] == list(range(6000))
+
+
+@pytest.mark.parametrize(
+    "columns",
+    [
+        [[1, None], [None], [2**63 - 1]],
+        [[1], [2**63], [1.5], ["a"], [b"\xff"], [True], [1, "a"]],
+        [[Decimal("123.45"), None], [Decimal("-0.00")], [None], [Decimal("0.01")]],
+        [[Decimal("0E-8")], [Decimal("1E-8")], [Decimal("9" * 30 + ".00000000")]],
+        [[Decimal("1.5")], [Decimal("1.500")], [Decimal("1E+3")]],
+        [[Decimal("1")], [Decimal("9" * 39)]],
+        [[date(2025, 3, 9)], [datetime(2025, 3, 9, 2, 30)]],
+        [[datetime.fromisoformat("2025-03-09T02:30-06:00")], [datetime(2025, 3, 9, 2, 30)]],
+    ],
+)
+def test_a_result_keeps_its_own_types_and_cells_beside_others(sent_for, columns):
+    sent = pa.Table.from_batches(sent_for([list(zip(values)) for values in columns])).to_pylist()
+    for number, values in enumerate(columns):
+        *rows, end = (row for row in sent if row["id"] == number)
+        kind, cells = encode(values)
+        assert end["kinds"] == [kind] and [row["cells"][0] for row in rows] == cells.to_pylist()
+
+
+def test_a_value_that_cannot_be_encoded_fails_only_its_own_query(sent_for):
+    # The lone surrogate is corrupted text that is made up for this test.
+    sent = pa.Table.from_batches(sent_for([[("a",)], [("\ud800",)], [("b",)]])).to_pylist()
+    assert [row["id"] for row in sent if row["error"]] == [1]
+    assert [row["cells"] for row in sent if row["cells"] and row["id"] != 1] == [[b"a"], [b"b"]]
+
+
+def test_a_large_owners_portions_are_stretches_and_a_small_owner_has_one(spark):
+    rows = spark.range(1000).selectExpr("if(id % 10 = 0, id % 30, 1) AS owner", "id * id AS n")
+    cut = with_portions(rows.repartition(5), rows.groupBy("owner").count(), "owner", ["n"], 100)
+    assert_rows(cut.drop(PORTION), rows.collect())
+    portions = cut.groupBy("owner", PORTION).agg(F.sort_array(F.collect_list("n"))).collect()
+    assert sorted(owner for owner, _, _ in portions if owner != 1) == [0, 10, 20]
+    large = sorted(held for owner, _, held in portions if owner == 1)
+    assert max(map(len, large)) <= 100 and sum(large, []) == [n * n for n in range(1000) if n % 10]
+
+
 @pytest.mark.parametrize(
     "kinds, common",
     [
