@@ -11,12 +11,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stowage.functions.text import empty_to_null
 from stowage.operators.columns import quote
 from stowage.operators.constraints import key_is_filled, primary_key_checks
 from stowage.operators.definitions import declared_schema
@@ -24,6 +26,7 @@ from stowage.operators.encryption import SecretKey
 from stowage.operators.joins import lookup, union_all
 from stowage.operators.keys import ID
 from stowage.operators.merge import last_per_key
+from stowage.operators.portions import PORTION, with_portions
 from stowage.operators.schema import conform_types, missing_columns
 from stowage.plans.catalog.logins import with_warehouse_login
 from stowage.plans.catalog.model import Catalog, digest
@@ -45,6 +48,7 @@ from stowage.sources.scratch import materialize
 log = logging.getLogger(__name__)
 
 _RECEIPTS = "stowage_task_receipts"
+_JOBS_PER_COMMIT = 8
 _ROWS_PER_RANGE = 4 * dbapi.ROWS_PER_TRIP
 # A value that no database needs escaped between quotes. Only those bound a range.
 _PLAIN_VALUE = r"\A[\w .:/-]+\z"
@@ -98,7 +102,7 @@ class SqlWarehouse:
 
         def run(jobs: DataFrame, work: Callable, *spread: str) -> DataFrame:
             jobs = self._with_logins(jobs, cycle.catalog, spread)
-            outcomes = dbapi.run_transactions(jobs, work, self.connector)
+            outcomes = dbapi.run_transactions(jobs, work, self.connector, _JOBS_PER_COMMIT)
             return materialize(outcomes.where("error IS NOT NULL"))
 
         groups = tasks.selectExpr(f"{GROUP} AS group_id").distinct()
@@ -106,7 +110,7 @@ class SqlWarehouse:
         returned = F.col(COLUMNS) if extract.partial else F.lit([name.lower() for name in names])
         by_task = extract.rows.groupBy(GROUP, COMPANY, TASK, returned.alias(COLUMNS))
         sizes = materialize(by_task.count())
-        unstaged = run(self._portions(extract, sizes), load.stage, "id", "portion")
+        unstaged = run(self._portions(extract, sizes), load.stage, "portion")
 
         problems = (
             tasks.join(unprepared.toDF(GROUP, "of_group"), GROUP, "left")
@@ -129,26 +133,31 @@ class SqlWarehouse:
         A column that a table lacks is null. A table that can't be read fails the job. Tables are
         read in ranges of ids, each on its own connection, so read them while no cycle is loading.
         """
-        queries = self._range_queries(catalog, tables)
+        wanted = StructType.fromDDL(columns)
+        queries = self._range_queries(catalog, tables, wanted.names)
         logins = self._with_logins(queries, catalog, ["id"])
         fetched = materialize(dbapi.run_queries(logins, self.connector))
         if failure := fetched.where("error IS NOT NULL").first():
             raise OSError(f"A warehouse could not be read: {failure.error}")
 
-        names = F.transform("columns", F.lower).alias("names")
-        ends = fetched.where("cells IS NULL").select("id", names).join(queries, "id")
+        names = F.transform("columns", F.lower)
+        places = F.array(*(F.array_position(names, name.lower()) - 1 for name in wanted.names))
+        ends = fetched.where("columns IS NOT NULL").join(queries, "id")
+        ends = ends.select("id", "group_id", "object_id", places.cast("array<int>").alias("places"))
         rows = fetched.where("cells IS NOT NULL").select("id", "cells")
         cells = (
             dbapi.cell_value(
-                F.get("cells", (F.array_position("names", column.name.lower()) - 1).cast("int")),
-                column.dataType.simpleString(),
+                F.get("cells", F.get("places", place)), column.dataType.simpleString()
             ).alias(column.name)
-            for column in StructType.fromDDL(columns)
+            for place, column in enumerate(wanted)
         )
-        return lookup(rows, ends, ["id"]).select("group_id", "object_id", *cells)
+        return lookup(rows, materialize(ends), ["id"]).select("group_id", "object_id", *cells)
 
-    def _range_queries(self, catalog: Catalog, tables: DataFrame) -> DataFrame:
-        """The `id` and `sql` of queries that together return each row of the `tables` once."""
+    def _range_queries(self, catalog: Catalog, tables: DataFrame, wanted: list[str]) -> DataFrame:
+        """The `id` and `sql` of queries that together return each row of the `tables` once.
+
+        They select those of the `wanted` columns that a table has, or all if that is not known.
+        """
         names = {
             kind.object_id: self.table_name.format(**kind.asDict())
             for kind in catalog.objects.select("object_id", "destination").collect()
@@ -175,20 +184,31 @@ class SqlWarehouse:
             "inline_outer(arrays_zip(array_prepend(cuts, NULL), array_append(cuts, NULL))) "
             "AS (low, high)"
         )
-        ranges = tables.join(cuts, "id", "left").selectExpr("group_id", "object_id", bounds)
-        select = per_table(lambda name: f"SELECT * FROM {self.dialect.quote(name)}")
+        own = F.slice("columns", 2, F.size("columns"))
+        held = F.filter(own, lambda name: F.lower(name).isin(*map(str.lower, wanted)))
+        mark = self.dialect.quote_mark
+        escaped = F.transform(held, lambda name: F.replace(name, F.lit(mark), F.lit(2 * mark)))
+        listed = empty_to_null(F.array_join(escaped, f"{mark}, {mark}")).alias("listed")
+        ranges = (
+            tables.join(cuts, "id", "left")
+            .join(fetched.where("columns IS NOT NULL").select("id", listed), "id", "left")
+            .selectExpr("group_id", "object_id", "listed", bounds)
+        )
+        selected = F.coalesce(F.concat(F.lit(mark), "listed", F.lit(mark)), F.lit("*"))
+        select = F.format_string("SELECT %s FROM %s", selected, per_table(self.dialect.quote))
         return _numbered(ranges, F.concat_ws(" WHERE ", select, _within(self.dialect.row_id)))
 
     def _portions(self, extract: Extract, sizes: DataFrame) -> DataFrame:
         """Each task's last row per key, as lists of about one round trip's `rows`."""
-        per_task = [*extract.key.columns, TASK] if extract.key.columns else []
-        rows = last_per_key(extract.rows, per_task, [POSITION], may_tie=False)
-        counts = sizes.select(TASK, F.ceil(F.col("count") / dbapi.ROWS_PER_TRIP).alias("_portions"))
+        keys = extract.key.columns
+        last = partial(last_per_key, keys=[TASK, *keys], order_by=[POSITION], may_tie=False)
+        position = F.col(POSITION).cast("string")
         cells = (self.dialect.parameter(column) for column in extract.schema)
-        portion = F.pmod(F.xxhash64(POSITION), "_portions")
+        rows = with_portions(
+            extract.rows, sizes, TASK, [position], dbapi.ROWS_PER_TRIP, last if keys else None
+        )
         return (
-            lookup(rows, counts, [TASK])
-            .select(GROUP, TASK, portion, F.struct(TASK, F.col(POSITION).cast("string"), *cells))
+            rows.select(GROUP, TASK, PORTION, F.struct(TASK, position, *cells))
             .toDF("group_id", "id", "portion", "row")
             .groupBy("group_id", "id", "portion")
             .agg(F.collect_list("row").alias("rows"))
@@ -229,7 +249,8 @@ def _arranged_by(spread: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
         connections = jobs.sparkSession.sparkContext.defaultParallelism
         turn = [F.asc_nulls_last("turn")] if "turn" in jobs.columns else []
         dealt = jobs.repartition(connections, "group_id", *spread)
-        return dealt.sortWithinPartitions("group_id", *turn)
+        # In order of groups, all writers would queue at a large group's database at the same time.
+        return dealt.sortWithinPartitions(F.xxhash64("group_id", *spread), "group_id", *turn)
 
     return arrange
 
@@ -276,7 +297,7 @@ class _TableLoad:
     def stage(self, cursor: Any, job: dbapi.Job) -> None:
         """Put a portion of rows into the staging table, unless they are there already."""
         sql = self.dialect.insert_new(self.staging, 2 + len(self.names), [TASK, POSITION])
-        cursor.executemany(sql, [tuple(row.values()) for row in job["rows"]])
+        cursor.executemany(sql, job["rows"])
 
     def apply(self, cursor: Any, job: dbapi.Job) -> None:
         """Move a task's staged rows into the table. A job without a task drops the staging."""

@@ -89,10 +89,17 @@ class ConflictDialect(Dialect):
     row_id = "id"
 
     def cuts(self, table: str, rows: int) -> str:
-        """A query of the `row_id` of the last of every so many `rows` of a table, in order."""
+        """A query of the `row_id` of the last of every so many `rows` of a table, in order.
+
+        The table's own columns follow, empty, so that the result also tells their names.
+        """
         place = f"ROW_NUMBER() OVER (ORDER BY {self.row_id})"
         numbered = f"SELECT {self.row_id} AS cut, {place} AS place FROM {self.quote(table)}"
-        return f"SELECT cut FROM ({numbered}) numbered WHERE place % {rows} = 0 ORDER BY place"
+        return (
+            f"SELECT numbered.cut, own.* FROM ({numbered}) numbered "
+            f"LEFT JOIN (SELECT * FROM {self.quote(table)} LIMIT 0) own ON 1 = 1 "
+            f"WHERE numbered.place % {rows} = 0 ORDER BY numbered.place"
+        )
 
     def on_conflict(self, target: str, keys: Sequence[str], updated: Sequence[str]) -> str:
         """The clause that sets the `updated` columns of a known row, or leaves it alone."""

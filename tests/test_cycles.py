@@ -14,6 +14,7 @@ from stowage.plans.loading.catalog_sql import CatalogSqlRun, DatabaseSource
 from stowage.plans.loading.cycle import LoadCycle
 from stowage.plans.loading.cycle_parts import GROUP, Changes, Cycle, UnsettledLoad
 from stowage.plans.loading.parquet_warehouse import ParquetWarehouse
+from stowage.plans.loading.queries import load_group_warehouses
 from stowage.plans.loading.sql_warehouse import EmbeddedWarehouse
 from stowage.plans.loading.task_sources import TableSource
 from stowage.sources import dbapi
@@ -217,6 +218,29 @@ def test_a_large_group_is_read_back_whole_by_several_tasks(
     assert len(set(tasks)) >= min(2, spark.sparkContext.defaultParallelism)
 
 
+def test_only_the_wanted_columns_are_read_back(tenants, frame, tmp_path):
+    warehouse = EmbeddedWarehouse(str(tmp_path))
+    with warehouse.databases.connect({"tenant_id": 1}) as database:
+        database.execute("CREATE TABLE invoices_1 (cut INT, place INT, Seq BIGINT, due DATE)")
+        # The date is corrupted for this test: fetching it would fail the read.
+        database.execute("INSERT INTO invoices_1 VALUES (5, 6, 7, 'never')")
+    tables = frame("group_id long, object_id long", (1, 1))
+    rows = warehouse.read(tenants[0], tables, "seq BIGINT, cut INT, absent STRING")
+    assert_rows(rows, [(1, 1, 7, 5, None)])
+
+
+def test_a_task_of_several_portions_keeps_the_last_row_of_each_key(spark, monkeypatch, tmp_path):
+    rows = [
+        {"seq": seq, "batch_no": 1, "idagency": 1 + (seq > 95), "order_no": seq % 45}
+        for seq in range(100)
+    ]
+    tasks = {agency: (agency, 1, "SELECT") for agency in (1, 2)}
+    folder = write_tenants(tmp_path / "data", [("services", "order_no")], tasks, dms_services=rows)
+    monkeypatch.setattr(dbapi, "ROWS_PER_TRIP", 10)
+    stored = load_group_warehouses(spark, folder).select("group_id", "seq")
+    assert_rows(stored, [(1 + (seq > 95), seq) for seq in range(51, 100)])
+
+
 @pytest.fixture(scope="module")
 def own_sql(spark, tmp_path_factory):
     """A cycle that has twice run tasks' own SQL, and the outcomes of its first run by task."""
