@@ -44,6 +44,10 @@ def python_values(column: pa.Array) -> Iterable[Any]:
     kind = column.type
     if pa.types.is_list(kind) and pa.types.is_struct(kind.value_type):
         return _lists_of_tuples(column)
+    if pa.types.is_struct(kind) and kind.num_fields and not column.null_count:
+        names, fields = [field.name for field in kind], column.flatten()
+        if not any(pa.types.is_nested(field.type) for field in fields):
+            return (dict(zip(names, row)) for row in zip(*map(python_values, fields)))
     if kind in (pa.string(), pa.binary(), pa.bool_()):
         return column.to_numpy(zero_copy_only=False).tolist()
     if pa.types.is_integer(kind) or pa.types.is_floating(kind):

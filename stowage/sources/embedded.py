@@ -6,8 +6,9 @@ import sqlite3
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
+from functools import cache
 from pathlib import Path
-from urllib.parse import urlparse
+from urllib.parse import quote, urlparse
 
 from stowage.sources.dbapi import Login
 
@@ -39,6 +40,10 @@ class EmbeddedDatabases:
         folder.mkdir(parents=True, exist_ok=True)
         return cls(folder)
 
+    def file(self, login: Login) -> str:
+        """The path of the tenant's database."""
+        return f"{self.folder}/{login['tenant_id']}.db"
+
     def connect(self, login: Login) -> sqlite3.Connection:
         """Open the tenant's database for writing, and create it if it is missing."""
         return self._open(login, "rwc")
@@ -47,12 +52,14 @@ class EmbeddedDatabases:
         """Open the tenant's database for reading. A missing one is an error."""
         return self._open(login, "ro")
 
-    def _open(self, login: Login, mode: str) -> sqlite3.Connection:
-        for name, read in _READERS.items():
-            sqlite3.register_converter(name, lambda data, read=read: read(data.decode()))
-        file = self.folder / f"{login['tenant_id']}.db"
+    def connect_to_frozen(self, login: Login) -> sqlite3.Connection:
+        """`connect_to_read` without locks, for a database that nobody writes to any more."""
+        return self._open(login, "ro", is_frozen=True)
+
+    def _open(self, login: Login, mode: str, is_frozen: bool = False) -> sqlite3.Connection:
+        _register_readers()
         connection = sqlite3.connect(
-            f"{file.as_uri()}?mode={mode}",
+            f"file://{quote(self.file(login))}?mode={mode}&immutable={is_frozen:d}",
             timeout=_LOCK_WAIT_SECONDS,
             detect_types=sqlite3.PARSE_DECLTYPES,
             isolation_level="IMMEDIATE",
@@ -62,3 +69,9 @@ class EmbeddedDatabases:
             connection.execute("PRAGMA synchronous = OFF")
             connection.execute(f"PRAGMA cache_size = -{_WRITER_CACHE_KIB}")
         return connection
+
+
+@cache
+def _register_readers() -> None:
+    for name, read in _READERS.items():
+        sqlite3.register_converter(name, lambda data, read=read: read(data.decode()))

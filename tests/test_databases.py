@@ -20,7 +20,7 @@ from stowage.plans.loading.cycle import LoadCycle
 from stowage.plans.loading.spec import LoadSpec
 from stowage.plans.loading.sync import TableSync
 from stowage.sources import dbapi
-from stowage.sources.cells import encode
+from stowage.sources.cells import encode, python_values
 from stowage.sources.dialects import DIALECTS
 from stowage.sources.embedded import EmbeddedDatabases
 from stowage.sources.jdbc import Database, DatabaseError, extract_query
@@ -276,6 +276,24 @@ def test_embedded_databases_refuse_a_remote_folder_and_a_missing_file(tmp_path):
         EmbeddedDatabases.at(tmp_path.as_uri()).connect_to_read({"tenant_id": 1})
 
 
+def test_a_frozen_database_is_read_without_waiting_for_locks(tmp_path):
+    databases, login = EmbeddedDatabases.at(str(tmp_path / "50% é")), {"tenant_id": 1}
+    holder = databases.connect(login)
+    holder.executescript("CREATE TABLE cars AS SELECT 7; BEGIN EXCLUSIVE")
+    assert databases.connect_to_frozen(login).execute("SELECT * FROM cars").fetchall() == [(7,)]
+    holder.close()
+    with pytest.raises(sqlite3.OperationalError):
+        databases.connect_to_frozen({"tenant_id": 2})
+
+
+@pytest.mark.parametrize(
+    "structs",
+    [[{"a": "x", "b": None}, {"a": None, "b": 2**63 - 1}], [{"a": 1}, None], [{"a": [{"b": 1}]}]],
+)
+def test_structs_reach_a_client_as_dicts(structs):
+    assert list(python_values(pa.array(structs))) == structs
+
+
 @pytest.fixture
 def tenants(spark, tmp_path):
     """A catalog of sound and broken tasks, and a run that opens its databases as SQLite files."""
