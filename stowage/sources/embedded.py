@@ -6,7 +6,6 @@ import sqlite3
 from dataclasses import dataclass
 from datetime import date, datetime
 from decimal import Decimal
-from functools import cache
 from pathlib import Path
 from urllib.parse import quote, urlparse
 
@@ -71,7 +70,7 @@ class EmbeddedDatabases:
         return connection
 
 
-@cache
 def _register_readers() -> None:
+    # Not cached: tasks can't carry a cached function to executors that lack this package.
     for name, read in _READERS.items():
         sqlite3.register_converter(name, lambda data, read=read: read(data.decode()))

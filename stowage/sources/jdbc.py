@@ -116,6 +116,32 @@ class Database:
             finally:
                 connection.close()
 
+    def read(
+        self, spark: SparkSession, relation: str, split_by: str | None = None, connections: int = 8
+    ) -> DataFrame:
+        """A relation's rows, fetched by one task for each range of `split_by`."""
+        options = self.options | {"dbtable": relation}
+        if split_by is not None:
+            column = f"`{split_by}`" if self.kind == "mysql" else f'"{split_by}"'
+            with self.transaction(spark) as transaction:
+                lowest = transaction.scalar(f"SELECT MIN({column}) FROM {relation}")
+                highest = transaction.scalar(f"SELECT MAX({column}) FROM {relation}")
+            if lowest is not None:
+                options |= {"partitionColumn": split_by, "numPartitions": str(connections)}
+                options |= {"lowerBound": lowest, "upperBound": highest}
+        with self.redacting_errors():
+            return spark.read.load(format="jdbc", **options)
+
+    def write(self, rows: DataFrame, table: str, connections: int | None = None) -> None:
+        """Have the executors add rows to a table, over at most so many `connections`.
+
+        `table` is spelled as in SQL, and created if it is missing. A partition is one transaction.
+        """
+        limit = {"numPartitions": str(connections)} if connections else {}
+        writer = rows.write.options(**self.options, **limit)
+        with self.redacting_errors():
+            writer.save(format="jdbc", mode="append", dbtable=table)
+
 
 class Transaction:
     """Statements on one open connection. It is for control statements: rows go through Spark."""
@@ -184,17 +210,7 @@ def read_relation(
     connections: int = 8,
 ) -> DataFrame:
     """A table or an aliased subquery, read in ranges of `split_by` if that is given."""
-    options = database.options | {"dbtable": relation}
-    if split_by is not None:
-        column = f"`{split_by}`" if database.kind == "mysql" else f'"{split_by}"'
-        with database.transaction(spark) as transaction:
-            lowest = transaction.scalar(f"SELECT MIN({column}) FROM {relation}")
-            highest = transaction.scalar(f"SELECT MAX({column}) FROM {relation}")
-        if lowest is not None:
-            options |= {"partitionColumn": split_by, "numPartitions": str(connections)}
-            options |= {"lowerBound": lowest, "upperBound": highest}
-    with database.redacting_errors():
-        return spark.read.load(format="jdbc", **options)
+    return database.read(spark, relation, split_by, connections)
 
 
 def _connect(spark: SparkSession, options: dict[str, str]) -> Any:
