@@ -43,6 +43,7 @@ from stowage.plans.loading.task_sources import BatchSource, TableSource
 from stowage.sources.jdbc import Database
 from stowage.sources.jdbc_table import JdbcTable
 from stowage.sources.scratch import scratch_folder
+from stowage.sources.sqlite_file import scratch_database
 from stowage.sources.stored_table import StoredTable
 
 _BATCH_RUNS = """
@@ -272,7 +273,7 @@ def load_into_database(
     )
     if database is None:
         # Progress must not outlive the database that it describes.
-        database, output_dir = Database.embedded(spark), None
+        database, output_dir = scratch_database(spark), None
     table = JdbcTable(spark, database, spec.table)
     sync = TableSync(spark, output_dir or scratch_folder(spark, spec.table), spec, table)
     sync.load_batches(invoices)

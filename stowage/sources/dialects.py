@@ -19,6 +19,7 @@ class Dialect:
     placeholder = "?"
     limits_keys = True
     generated_id = "BIGINT GENERATED BY DEFAULT AS IDENTITY"
+    key_beside_id = "PRIMARY KEY"
     # Lengths count UTF-16 units here, and a character may take two.
     key_text = f"VARCHAR({2 * MAX_KEY_LENGTH})"
     type_names = {
@@ -158,6 +159,7 @@ class SQLite(ConflictDialect):
 
     placeholder = "?"
     generated_id = "INTEGER PRIMARY KEY"
+    key_beside_id = "UNIQUE"
     row_id = "_rowid_"
     key_text = "TEXT"
     limits_keys = False
@@ -168,5 +170,11 @@ class SQLite(ConflictDialect):
         value = super().parameter(column)
         return value.cast("string") if isinstance(column.dataType, as_text) else value
 
+    def insert(
+        self, target: str, staging: str, columns: Sequence[str], where: str | None = None
+    ) -> str:
+        # Without a condition, an ON CONFLICT that follows would be read as part of a join.
+        return super().insert(target, staging, columns, where or "true")
+
 
 DIALECTS = {"derby": Dialect(), "postgresql": PostgreSQL(), "mysql": MySQL(), "sqlite": SQLite()}

@@ -21,6 +21,7 @@ from stowage.operators.schema import align_to, missing_columns
 from stowage.sources.dialects import DIALECTS
 from stowage.sources.jdbc import Database, DatabaseError, Transaction, read_relation
 from stowage.sources.scratch import materialize
+from stowage.sources.sqlite_file import SqliteFile
 from stowage.sources.table import Layout, Receipt, without_working_columns
 
 _KINDS = ("derby", "postgresql", "mysql")
@@ -29,13 +30,13 @@ _STAGING_ATTEMPTS = 3
 
 
 class JdbcTable:
-    """A `Table` in PostgreSQL, MySQL or Derby, whose keys are its primary key.
+    """A `Table` in PostgreSQL, MySQL, Derby or a `SqliteFile`, whose keys are its primary key.
 
     Call `create` before loading, even if the table exists: that tells this object the key.
     """
 
     def __init__(self, spark: SparkSession, database: Database, name: str, connections: int = 8):
-        if database.kind not in _KINDS:
+        if database.kind not in _KINDS and not isinstance(database, SqliteFile):
             raise ValueError(f"A warehouse must be one of {_KINDS}, not {database.kind!r}.")
         self.spark = spark
         self.database = database
@@ -55,7 +56,8 @@ class JdbcTable:
             for column in schema
             if not (layout.generated_id and column.name == ID)
         ]
-        parts += [f"PRIMARY KEY ({dialect.listed(layout.keys)})"] if layout.keys else []
+        constraint = dialect.key_beside_id if layout.generated_id else "PRIMARY KEY"
+        parts += [f"{constraint} ({dialect.listed(layout.keys)})"] if layout.keys else []
         with self._transaction() as transaction:
             if not transaction.has_table(self.name):
                 transaction.execute(f"CREATE TABLE {self._table} ({', '.join(parts)})")
@@ -141,15 +143,13 @@ class JdbcTable:
         columns = ", ".join(
             self._dialect.column(column, column.name in self.layout.keys) for column in batch.schema
         )
-        writer = batch.write.options(**self.database.options, numPartitions=self.connections)
         for _ in range(_STAGING_ATTEMPTS):
             name = f"stowage_staging_{uuid.uuid4().hex[:16]}"
             staging = self._dialect.quote(name)
             with self._transaction() as transaction:
                 transaction.execute(f"CREATE TABLE {staging} ({columns})")
             try:
-                with self.database.redacting_errors():
-                    writer.save(format="jdbc", mode="append", dbtable=staging)
+                self.database.write(batch, staging, self.connections)
                 with self._transaction() as transaction:
                     staged = int(transaction.scalar(f"SELECT COUNT(*) FROM {staging}"))
                 if staged == size:

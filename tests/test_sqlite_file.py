@@ -11,10 +11,18 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
+from stowage.plans.loading.queries import load_into_database
 from stowage.sources import sqlite_file
 from stowage.sources.jdbc import DatabaseError, extract_query, read_relation
-from stowage.sources.sqlite_file import scratch_database
+from stowage.sources.jdbc_table import JdbcTable
+from stowage.sources.sqlite_file import SqliteFile, scratch_database
+from stowage.sources.stored_table import StoredTable
+from stowage.sources.table import Layout
+from tests.support import datasets
 from tests.support.compare import assert_rows
+from tests.support.processes import fetch_in_another_process, shared_databases
+
+COLUMNS = "k int, v string"
 
 
 @pytest.fixture
@@ -108,3 +116,42 @@ def test_a_remote_checkpoint_folder_serves_only_a_local_session(spark, frame, mo
     assert_rows(extract_query(spark, in_memory, "SELECT * FROM things"), [(1,)])
     with pytest.raises(ValueError, match="mounted folder"):
         scratch_database(SimpleNamespace(sparkContext=SimpleNamespace(master="yarn")))
+
+
+def test_other_processes_see_the_loaded_invoices_and_a_repeat_changes_nothing(spark, tmp_path):
+    names = ("seq", "batch_no", "idagency", "invoice_no", "order_no")
+    sent = [(1, 1, 7, "a", 1), (2, 1, 7, "A", 2), (3, 1, None, "a", 3), (4, 2, 7, "a\0 ", None)]
+    folder = datasets.write(tmp_path / "data", dms_invoices=[dict(zip(names, row)) for row in sent])
+    before = shared_databases(spark)
+    loaded = load_into_database(spark, folder).collect()
+    assert_rows([row[:3] for row in loaded], [(7, "A", 2), (7, "a", None)])
+    (file,) = shared_databases(spark) - before
+    assert_rows(fetch_in_another_process(file, "SELECT * FROM invoices"), loaded)
+    key = "SELECT name FROM pragma_table_info('invoices') WHERE pk ORDER BY pk"
+    assert fetch_in_another_process(file, key) == [["idagency"], ["invoice_no"]]
+
+    same = SqliteFile.at(str(file.parent))
+    assert_rows(load_into_database(spark, folder, same, f"{tmp_path}/again"), loaded)
+    refused = StoredTable(spark, f"{tmp_path}/again/quarantine").read()
+    assert_rows(refused.select("order_no"), [("3",)])
+
+
+def test_a_refused_or_empty_batch_leaves_no_row_column_or_receipt(spark, frame, database):
+    table = JdbcTable(spark, database, "things").create(frame(COLUMNS).schema, Layout(["k"]))
+    table.append(frame(COLUMNS, (1, "a")), "one")
+    with pytest.raises(DatabaseError, match="UNIQUE constraint"):
+        table.append(frame("k int, w int", (2, 0), (1, 0), (3, 0)), "refused")
+    table.upsert(frame("k int, w int"), "empty")
+    assert_rows(table.read(), [(1, "a")])
+    assert table.receipt("refused") is None and table.receipt("empty") is None
+    with database.transaction(spark) as transaction:
+        assert not transaction.scalar("SELECT name FROM sqlite_master WHERE name LIKE '%staging%'")
+
+
+def test_every_kind_of_load_keeps_generated_ids_and_reports_its_rows(spark, frame, database):
+    layout = Layout(["k"], generated_id=True)
+    table = JdbcTable(spark, database, "things").create(frame(COLUMNS).schema, layout)
+    assert table.append(frame(COLUMNS, (7, "a")), "one").rows == 1
+    assert table.insert_missing(frame(COLUMNS, (7, "x"), (8, "b"), (8, "b")), "two").rows == 1
+    assert table.upsert(frame("K int, w int", (7, 5), (9, 6)), "three").rows == 2
+    assert_rows(table.read(), [(1, 7, "a", 5), (2, 8, "b", None), (3, 9, None, 6)])
